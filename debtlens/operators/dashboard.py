@@ -21,7 +21,7 @@ from debtlens.operators.ordering import median_per_group, top_per_group
 from debtlens.operators.scalars import attach
 from debtlens.operators.summaries import COUNTRY_DEBT_COLUMNS, totals_by
 from debtlens.schemas import MONEY_SUM, VALUE, YEAR
-from debtlens.sources.storage import materialize
+from debtlens.sources.storage import materialize, small_frame
 
 _YEAR_AND_REGION = ["year", "selected_region"]
 _WHOLE_SELECTION = [*_YEAR_AND_REGION, "selected_measure"]
@@ -79,16 +79,9 @@ def filter_options(rows: DataFrame, preferred_year: int = REPORTING_YEAR) -> Dat
     The defaults are no filter, and the preferred year or else the latest.
     """
     observed = fill_unknown(rows.select("year", "region", "measure_type").distinct())
-    facets = F.create_map(
-        *(F.lit("year"), F.array(F.col("year").cast("string"))),
-        *(F.lit("region"), _choices("region")),
-        *(F.lit("measure_type"), _choices("measure_type")),
-    )
-    options = (
-        observed.select(F.explode(facets).alias("facet", "values"))
-        .select("facet", F.explode("values").alias("option_value"))
-        .distinct()
-    )
+    values = observed.withColumn("year", F.col("year").cast("string")).unpivot([], None, "facet", "option_value")
+    no_filter = [{"facet": facet, "option_value": ALL} for facet in ("region", "measure_type")]
+    options = values.dropna().union(small_frame(rows.sparkSession, no_filter, values.schema)).distinct()
     year = F.when(F.col("facet") == "year", F.col("option_value").try_cast("int"))
     is_all = F.col("option_value") == ALL
     menu_order = [is_all.desc(), year.desc(), "option_value"]
@@ -211,14 +204,13 @@ def country_trends(
     ``countries`` replaces the default choice; an empty list gives no rows.
     """
     if countries is None:
-        chosen = default_trend_countries(debt, selection)
+        named = fill_unknown(debt).join(materialize(default_trend_countries(debt, selection)), "country_name")
+        histories = named.where(F.array_contains(_choices("region"), F.col("selected_region")))
     else:
-        year = F.lit(selection.year).cast(YEAR) if selection else F.col("year")
-        selections = _by_region(debt, selection).select(year.alias("selected_year"), "selected_region").distinct()
-        chosen = selections.withColumn("country_name", F.explode(F.lit(sorted(set(countries))).cast("array<string>")))
-    histories = fill_unknown(debt).join(materialize(chosen), "country_name")
-    in_region = histories.where(F.array_contains(_choices("region"), F.col("selected_region")))
-    return in_region.select("selected_year", "selected_region", "country_name", "year", "value_billions_usd")
+        years = F.array(F.lit(selection.year).cast(YEAR)) if selection else debt.agg(F.collect_set("year")).scalar()
+        named = _by_region(debt.where(F.col("country_name").isin(list(countries))), selection)
+        histories = named.withColumn("years", years).withColumn("selected_year", F.explode("years"))
+    return histories.select("selected_year", "selected_region", "country_name", "year", "value_billions_usd")
 
 
 def region_totals(debt: DataFrame, selection: Selection | None = None) -> DataFrame:

@@ -4,10 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from debtlens.config import REPORTING_YEAR, TOTAL_DEBT_CODE
 from debtlens.operators import analytics
+from debtlens.plans.analytics_suite import run_suite
+from debtlens.sources.storage import fresh_folder
 from debtlens.sources.tables import read_star
 
 
+def run_analytics_suite(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = REPORTING_YEAR,
+    total_code: str = TOTAL_DEBT_CODE,
+) -> DataFrame:
+    """Answer all questions below and store the answers; one row per question with its number of rows."""
+    return run_suite(read_star(spark, data_dir, total_code), output_dir or fresh_folder(spark, "answers"), year)
+
+
 def distinct_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct country names, sorted."""
     return analytics.distinct_country_names(read_star(spark, data_dir))

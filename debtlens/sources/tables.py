@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,7 @@ from debtlens.sources.files import has_multiline_records, read_csv, read_raw_csv
 from debtlens.sources.storage import child, exists, require
 
 WIDE = "debt_wide"
-COUNTRY_META = "country_meta"
-SERIES_META = "series_meta"
+RELEASE_TABLES = (WIDE, "country_meta", "series_meta")
 REVISION_FEED = "debt_revisions"
 DELIVERIES = "export_files"
 
@@ -40,11 +40,7 @@ def read_raw(spark: SparkSession, folder: str, name: str = WIDE) -> DataFrame:
     return read_raw_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
-def read_release(
-    spark: SparkSession,
-    folder: str,
-    names: tuple[str, str, str] = (WIDE, COUNTRY_META, SERIES_META),
-) -> Release:
+def read_release(spark: SparkSession, folder: str, names: Sequence[str] = RELEASE_TABLES) -> Release:
     """A raw release. ``names`` are those of the export and the two metadata files, without extension."""
     return Release(*(read_raw(spark, folder, name) for name in names))
 
