@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.config import TOTAL_DEBT_CODE
-from debtlens.schemas import COUNTRIES, FACTS, INDICATORS, LONG_TABLE, STAR_TO_LONG_NAMES, TableSpec
+from debtlens.schemas import COUNTRIES, FACTS, INDICATORS, LONG_TABLE, STAR_TO_LONG_NAMES, VALUE, TableSpec
 
 
 @dataclass(frozen=True)
@@ -78,6 +78,10 @@ class Star:
         """Total-debt facts with their country's attributes."""
         return self.with_country(self.total_debt(year))
 
+    def debt_per_country(self, year: int | None = None) -> DataFrame:
+        """Like ``country_debt``, but added up before the join: one row per country."""
+        return self.with_country(self.total_debt(year).groupBy("country_code").agg(F.sum(VALUE).alias(VALUE)))
+
     def long_table(self) -> DataFrame:
         """The denormalised table behind the dashboard and the report."""
         joined = self.with_dimensions(self.facts)

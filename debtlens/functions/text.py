@@ -39,7 +39,7 @@ NULL_MARKERS = (
     "-1.#QNAN",
 )
 
-_NULL_MARKER_ARRAY = "array({})".format(", ".join(f"'{marker}'" for marker in NULL_MARKERS))
+_NULL_MARKERS_SQL = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
 _WORD = "[a-z0-9]+"
 
 
@@ -50,12 +50,19 @@ def trimmed(text: Column | str) -> Column:
 
 def without_marker(text: Column) -> Column:
     """Null where the cell is a missing-value marker."""
-    return F.when(~F.array_contains(F.expr(_NULL_MARKER_ARRAY), text), text)
+    return F.when(~text.isin(*NULL_MARKERS), text)
 
 
 def normalized(name: str) -> Column:
     """A raw cell with markers nulled and padding trimmed, in that order: a padded NA is text."""
-    return trimmed(without_marker(F.col(name))).alias(name)
+    # As SQL text the markers reach the JVM in one call, which tells on a table of many columns.
+    cell = quoted(name)
+    return trimmed(F.expr(f"if({cell} IN ({_NULL_MARKERS_SQL}), NULL, {cell})")).alias(name)
+
+
+def quoted(*parts: str) -> str:
+    """A column or table name as a SQL identifier."""
+    return ".".join("`{}`".format(part.replace("`", "``")) for part in parts)
 
 
 def null_if_empty(text: Column | str) -> Column:

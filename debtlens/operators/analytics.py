@@ -16,7 +16,7 @@ from debtlens.functions.measures import debt_category
 from debtlens.functions.numbers import money_sum, ratio, rounded_percent, share_exceeds
 from debtlens.operators.ordering import has_hot_group, top_per_group, with_rank, with_running_sum
 from debtlens.operators.scalars import attach
-from debtlens.schemas import MONEY_SUM, SERIES_KEY, VALUE
+from debtlens.schemas import MONEY_SUM, SERIES_KEY, VALUE, YEAR
 from debtlens.sources.storage import materialize
 
 # How many of the lowest ids are tried first, per record wanted.
@@ -114,9 +114,8 @@ def value_statistics(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
 
 def total_per_country(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
     """Total debt per country name."""
-    per_code = star.total_debt(year).groupBy("country_code").agg(F.max("year").alias("year"), F.sum(VALUE).alias(VALUE))
-    per_name = star.with_country(per_code).groupBy("country_name", "year")
-    totals = per_name.agg(money_sum(VALUE).alias("total_external_debt_usd"))
+    per_name = star.debt_per_country(year).groupBy("country_name")
+    totals = per_name.agg(F.lit(year).cast(YEAR).alias("year"), money_sum(VALUE).alias("total_external_debt_usd"))
     return totals.orderBy(F.desc("total_external_debt_usd"), "country_name")
 
 

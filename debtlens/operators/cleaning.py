@@ -15,8 +15,9 @@ from debtlens.datasets import Release
 from debtlens.functions.measures import is_debt_series, measure_type
 from debtlens.functions.numbers import parse_decimal, stored_billions
 from debtlens.functions.text import normalized, trimmed
-from debtlens.operators.ordering import number_rows
-from debtlens.schemas import COUNTRY_ATTRIBUTES, IDENTIFIERS, SERIES_ATTRIBUTES, YEAR, year_column
+from debtlens.operators.ordering import number_cells
+from debtlens.schemas import COUNTRY_ATTRIBUTES, IDENTIFIERS, SERIES_ATTRIBUTES, VALUE, YEAR, year_column
+from debtlens.sources.storage import materialize
 
 PANEL_COLUMNS = [
     *IDENTIFIERS,
@@ -28,6 +29,12 @@ PANEL_COLUMNS = [
     "value_billions_usd",
 ]
 
+# The panel columns that all observations of a wide row share.
+DESCRIPTION = [*IDENTIFIERS, *COUNTRY_ATTRIBUTES, *SERIES_ATTRIBUTES, "measure_type"]
+
+# The order of ``debt_id``: year, country name and series name, then all other columns.
+PANEL_ORDER = list(dict.fromkeys(["year", "country_name", "series_name", *PANEL_COLUMNS]))
+
 
 def require_columns(rows: DataFrame, names: Sequence[str], table: str) -> None:
     missing = [name for name in names if name not in rows.columns]
@@ -109,20 +116,33 @@ def enrich(rows: DataFrame, country_meta: DataFrame, series_meta: DataFrame) ->
     return rows.join(countries, "country_code").join(series_attributes(series_meta), "series_code", "left")
 
 
-def year_amounts(years: Sequence[int]) -> list[Column]:
-    """The trimmed cell of each year as an amount, null where it holds no number."""
-    return [parse_decimal(F.col(year_column(year))) for year in years]
+def _year_cells(years: Sequence[int]) -> Column:
+    return F.array(*map(year_column, years))
+
+
+def _amounts(cells: Column) -> Column:
+    return F.transform(cells, lambda cell: parse_decimal(cell))
+
+
+def year_amounts(years: Sequence[int]) -> Column:
+    """The trimmed year cells as an array of amounts, null where a cell holds no number."""
+    return _amounts(_year_cells(years))
+
+
+def cell_as_observation(years: Sequence[int]) -> dict[str, Column]:
+    """The year and amount columns for an element, ``index`` and ``cell``, of ``year_amounts``."""
+    return {
+        "year": F.get(F.lit(list(years)), "index").cast(YEAR),
+        VALUE: F.col("cell"),
+        "value_billions_usd": stored_billions(F.col("cell")),
+    }
 
 
 def unpivot_years(wide: DataFrame, keep: Sequence[str], years: Sequence[int]) -> DataFrame:
     """One row per trimmed year cell that holds a number. Zeros and negatives stay; nothing is imputed."""
-    cells = wide.select(*keep, F.posexplode(F.array(*year_amounts(years))).alias("index", "debt_value_usd"))
-    return cells.dropna(subset="debt_value_usd").select(
-        *keep,
-        F.lit(list(years))[F.col("index")].cast(YEAR).alias("year"),
-        "debt_value_usd",
-        stored_billions(F.col("debt_value_usd")).alias("value_billions_usd"),
-    )
+    parsed = wide.select(*keep, year_amounts(years).alias("amounts"))
+    cells = parsed.select(*keep, F.posexplode_outer("amounts").alias("index", "cell")).dropna(subset="cell")
+    return cells.withColumns(cell_as_observation(years)).drop("index", "cell")
 
 
 def describe_rows(selected: DataFrame, country_meta: DataFrame, series_meta: DataFrame) -> DataFrame:
@@ -135,22 +155,42 @@ def described_rows(release: Release) -> DataFrame:
     return describe_rows(keep_debt_series(distinct_rows(release.wide)), release.country_meta, release.series_meta)
 
 
-def to_observations(described: DataFrame, years: Sequence[int], *extra: str) -> DataFrame:
+def to_observations(described: DataFrame, years: Sequence[int]) -> DataFrame:
     """Panel rows, without ids, from described wide rows."""
-    keep = [*IDENTIFIERS, *COUNTRY_ATTRIBUTES, *SERIES_ATTRIBUTES, "measure_type", *extra]
-    return unpivot_years(described, keep, years).select(*PANEL_COLUMNS, *extra)
-
-
-def panel_order() -> list[Column]:
-    """The order of ``debt_id``: year, country name and series name, then all other columns."""
-    names = dict.fromkeys(["year", "country_name", "series_name", *PANEL_COLUMNS])
-    return [F.asc_nulls_last(name) for name in names]
+    return unpivot_years(described, DESCRIPTION, years).select(*PANEL_COLUMNS)
 
 
 def clean_panel(release: Release, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
-    """The cleaned panel of a release, with ``debt_id`` running from 1 without gaps."""
+    """The cleaned panel of a release, with ``debt_id`` running from 1 without gaps.
+
+    Identifiers order the observations alike in every year, so it is the wide rows that get sorted,
+    and the many times larger panel is never shuffled.
+    """
     years = usable_years(release.wide, start_year, end_year)
     # Different wide rows can give equal observations; their hash lets the sort spread those out.
-    described = described_rows(release).withColumn("_row_hash", F.xxhash64(*release.wide.columns))
-    observations = to_observations(described, years, "_row_hash")
-    return number_rows(observations, [*panel_order(), "_row_hash"], "debt_id").drop("_row_hash")
+    row_hash = F.xxhash64(*release.wide.columns).alias("row_hash")
+    described = described_rows(release).select(*DESCRIPTION, _year_cells(years).alias("cells"), row_hash)
+    rows = _split_rivals(described, release.wide)
+    order = [F.asc_nulls_last(name) for name in [*PANEL_ORDER, "row_hash"] if name in rows.columns]
+    numbered = number_cells(rows, order, DESCRIPTION, _amounts(F.col("cells")), len(years), "debt_id")
+    return numbered.withColumns(cell_as_observation(years)).select("debt_id", *PANEL_COLUMNS)
+
+
+def _split_rivals(described: DataFrame, wide: DataFrame) -> DataFrame:
+    """Split rows that share all identifiers with another into one row per cell, its other cells null.
+
+    Such rivals are ordered by their amounts, and so differently from year to year; each part gets
+    its amount to be sorted by. Splitting a row needlessly does no harm, so rivals are found cheaply,
+    by a hash of the identifiers alone.
+    """
+    key = F.xxhash64(*IDENTIFIERS)
+    selected = keep_debt_series(normalize_cells(wide.select(*IDENTIFIERS)))
+    rivals = materialize(selected.groupBy(key.alias("rival")).count().where("count > 1").drop("count"))
+
+    def alone(cell: Column, index: Column) -> Column:
+        return F.when(cell.isNotNull(), F.transform("cells", lambda _, place: F.when(place == index, cell)))
+
+    is_rival = F.isnotnull("rival")
+    parts = F.when(is_rival, F.array_compact(F.transform("cells", alone))).otherwise(F.array("cells"))
+    split = described.join(rivals, key == F.col("rival"), "left").withColumn("cells", F.explode(parts))
+    return split.withColumn(VALUE, F.when(is_rival, parse_decimal(F.array_max("cells"))))

@@ -94,8 +94,13 @@ def unknown_codes(staged: StagedLoad) -> DataFrame:
 
 
 def repeated_observations(facts: DataFrame) -> DataFrame:
-    """Observations stored more than once, which no key prevents and which inflate totals."""
-    per_observation = facts.groupBy(*OBSERVATION_KEY).agg(
+    """Observations stored more than once, which no key prevents and which inflate totals.
+
+    Hashes of the keys are counted first, so that the full figures are worked out only for suspects.
+    """
+    key = F.xxhash64(*OBSERVATION_KEY)
+    suspects = materialize(facts.groupBy(key.alias("suspect")).count().where("count > 1").drop("count"))
+    per_observation = facts.join(suspects, key == F.col("suspect"), "left_semi").groupBy(*OBSERVATION_KEY).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("debt_value_usd").alias("distinct_values"),
         F.min("debt_value_usd").alias("minimum_usd"),

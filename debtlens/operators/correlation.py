@@ -1,8 +1,10 @@
 """Pairwise-complete Pearson correlations between indicators.
 
-No row is made per pair of amounts. Spark gathers the amounts of each country and year, tasks turn
-blocks of these into moments by matrix products, and only one row of moments per task and indicator
-pair is shuffled. Moments are kept centred, so that large, nearly constant amounts stay accurate.
+No row is made per pair of amounts. Spark lines up the amounts of each country and year as a vector,
+tasks turn blocks of vectors into moments by matrix products, and only one row of moments per task
+and indicator pair is shuffled.
+
+Moments are kept centred, so that large, nearly constant amounts stay accurate.
 """
 
 from __future__ import annotations
@@ -13,22 +15,25 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtlens.operators.history import amounts
+from debtlens.operators.ordering import gather_by
 from debtlens.schemas import VALUE
 from debtlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_VECTOR = ["country_code", "year"]
 _PAIR = ["indicator_a", "indicator_b"]
 _MOMENTS = (
     "indicator_a string, indicator_b string, pair_count bigint, "
     "mean_a double, mean_b double, squares_a double, squares_b double, products double"
 )
 
-# A block that mentions more indicators is halved, which bounds the size of its matrices.
+# The amounts in a block. One that mentions too many indicators is halved, to bound its matrices.
+_BLOCK_CELLS = 50_000
 _BLOCK_INDICATORS = 1_024
 # Below this fraction of the raw sum of squares, a centred one has lost too many digits.
 _CANCELLATION = 1e-4
@@ -41,13 +46,10 @@ def indicator_correlations(facts: DataFrame, min_pairs: int = 3) -> DataFrame:
 
     The correlation is null if either side is constant over those.
     """
-    vectors = (
-        amounts(facts)
-        .groupBy("country_code", "year")
-        .agg(F.collect_list(F.struct("indicator_code", F.col(VALUE).cast("double").alias("amount"))).alias("cells"))
-        .select("cells")
-        .where(F.size("cells") > 1)
-    )
+    opens_vector = F.row_number().over(Window.partitionBy(*_VECTOR).orderBy("indicator_code")) == 1
+    cells = amounts(gather_by(facts, _VECTOR)).withColumn("opens", opens_vector)
+    ordered = cells.sortWithinPartitions(*_VECTOR, "indicator_code")
+    vectors = ordered.select("opens", "indicator_code", F.col(VALUE).cast("double").alias("amount"))
     moments = vectors.mapInArrow(_task_moments, _MOMENTS).repartition(*_PAIR).mapInPandas(_pool_all, _MOMENTS)
     correlation = F.try_divide("products", F.sqrt(F.col("squares_a") * F.col("squares_b")))
     clipped = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
@@ -55,26 +57,40 @@ def indicator_correlations(facts: DataFrame, min_pairs: int = 3) -> DataFrame:
 
 
 def _task_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (moments for batch in batches for moments in _block_moments(batch.column("cells")))
+    blocks = (moments for cells in _whole_vectors(batches) for moments in _block_moments(cells))
     for moments in _pool_all(blocks):
         yield pa.RecordBatch.from_pandas(moments, preserve_index=False)
 
 
-def _block_moments(vectors: pa.ListArray) -> Iterator[pd.DataFrame]:
+def _whole_vectors(batches: Iterable[pa.RecordBatch], block_cells: int = _BLOCK_CELLS) -> Iterator[pa.Table]:
+    """Regroup a task's cells into blocks that end where a country-year vector does."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= block_cells:
+            cells = pa.Table.from_batches(held)
+            last_start = np.flatnonzero(cells["opens"].to_numpy())[-1]
+            if last_start:
+                yield cells[:last_start]
+                held = cells[last_start:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _block_moments(cells: pa.Table) -> Iterator[pd.DataFrame]:
     """The moments of each indicator pair that occurs in a block of country-year vectors."""
-    cells = vectors.flatten()
-    codes = pc.unique(cells.field("indicator_code")).sort()
-    if len(codes) > _BLOCK_INDICATORS and len(vectors) > 1:
-        yield from _block_moments(vectors[: len(vectors) // 2])
-        yield from _block_moments(vectors[len(vectors) // 2 :])
+    opens = cells["opens"].to_numpy()
+    starts = np.flatnonzero(opens)
+    codes = pc.unique(cells["indicator_code"]).sort()
+    if len(codes) > _BLOCK_INDICATORS and len(starts) > 1:
+        middle = starts[len(starts) // 2]
+        yield from _block_moments(cells[:middle])
+        yield from _block_moments(cells[middle:])
         return
 
-    places = (
-        pc.index_in(cells.field("indicator_code"), codes).to_numpy(),
-        np.repeat(np.arange(len(vectors)), vectors.value_lengths()),
-    )
-    values, present = np.zeros((2, len(codes), len(vectors)))
-    values[places], present[places] = cells.field("amount").to_numpy(), 1.0
+    places = pc.index_in(cells["indicator_code"], codes).to_numpy(), np.cumsum(opens) - 1
+    values, present = np.zeros((2, len(codes), len(starts)))
+    values[places], present[places] = cells["amount"].to_numpy(), 1.0
 
     counts, sums, squares = present @ present.T, values @ present.T, (values * values) @ present.T
     a, b = np.nonzero(np.triu(counts, 1))

@@ -77,7 +77,6 @@ def parse_files(files: DataFrame, start_year: int = START_YEAR, end_year: int =
         .repartition(shuffle_partitions(files.sparkSession), "file_id", "number")
         .select("file_id", "indexes", csv_text.fields("record").alias("fields"))
     )
-    picked = records.selectExpr(
-        "file_id", *(f"get(fields, indexes[{place}]) AS {name}" for place, name in enumerate(wanted.values()))
-    )
-    return picked.withColumns({name: without_marker(csv_text.unquoted(F.col(name))) for name in wanted.values()})
+    picked = F.transform("indexes", lambda index: csv_text.unquoted(F.get("fields", index)))
+    parsed = records.select("file_id", F.transform(picked, without_marker).alias("cells"))
+    return parsed.selectExpr("file_id", *(f"cells[{place}] AS {name}" for place, name in enumerate(wanted.values())))

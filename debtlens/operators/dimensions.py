@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from debtlens.config import END_YEAR, START_YEAR
 from debtlens.datasets import Release, Star
-from debtlens.functions.numbers import stored_billions
 from debtlens.operators import cleaning
 from debtlens.operators.ordering import top_per_group
 from debtlens.schemas import COUNTRIES, FACTS, INDICATORS, LONG_TABLE, LONG_TO_STAR_NAMES
@@ -20,18 +19,16 @@ def earliest_observations(release: Release, start_year: int = START_YEAR, end_ye
     The dimensions can thus be had without reshaping and numbering the whole release.
     """
     years = cleaning.usable_years(release.wide, start_year, end_year)
-    cells = [
-        F.when(amount.isNotNull(), F.array(F.struct(F.lit(year).alias("year"), amount.alias("debt_value_usd"))))
-        for year, amount in zip(years, cleaning.year_amounts(years))
-    ]
-    earliest = cleaning.described_rows(release).select("*", F.inline(F.coalesce(*cells)))
-    with_billions = earliest.withColumn("value_billions_usd", stored_billions(F.col("debt_value_usd")))
-    return with_billions.select(*cleaning.PANEL_COLUMNS)
+    parsed = cleaning.described_rows(release).withColumn("amounts", cleaning.year_amounts(years))
+    first_filled = F.array_position(F.transform("amounts", F.isnotnull), True).cast("int")
+    leading = F.posexplode_outer(F.slice("amounts", F.lit(1), first_filled)).alias("index", "cell")
+    earliest = parsed.select(*cleaning.DESCRIPTION, leading).dropna(subset="cell")
+    return earliest.withColumns(cleaning.cell_as_observation(years)).select(*cleaning.PANEL_COLUMNS)
 
 
 def _first_rows(panel: DataFrame, code: str) -> DataFrame:
     """The first panel row of each code. Its nulls stay, even where a later row has a value."""
-    order = ["debt_id"] if "debt_id" in panel.columns else cleaning.panel_order()
+    order = ["debt_id"] if "debt_id" in panel.columns else list(map(F.asc_nulls_last, cleaning.PANEL_ORDER))
     return top_per_group(panel, [code], order, 1).withColumnsRenamed(LONG_TO_STAR_NAMES)
 
 

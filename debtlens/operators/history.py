@@ -1,7 +1,7 @@
 """How series develop over the years.
 
-An amount is the sum of an observation's fact rows. Adding those up first leaves every series one
-row per year, so the windows and arrays below are bounded by the number of years.
+An amount is the sum of an observation's fact rows. Adding those up first bounds the windows and
+arrays below by the number of years or of indicators, however many rows a country has.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from debtlens.config import END_YEAR, START_YEAR, TOTAL_DEBT_CODE
 from debtlens.datasets import Star
 from debtlens.functions.measures import debt_category
 from debtlens.functions.numbers import percent
-from debtlens.operators.ordering import with_rank
+from debtlens.operators.ordering import gather_by, with_rank
 from debtlens.schemas import MONEY_SUM, OBSERVATION_KEY, SERIES_KEY, VALUE, year_column
-from debtlens.sources.storage import materialize
 
 
 def amounts(facts: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def _year_before(column: str, keys: Sequence[str]) -> Column:
 def yearly_change(facts: DataFrame) -> DataFrame:
     """Every amount with its change on the year before, in dollars and in percent."""
     change = (F.col(VALUE) - F.col("previous_usd")).cast(MONEY_SUM)
-    paired = amounts(facts).withColumn("previous_usd", _year_before(VALUE, SERIES_KEY))
+    paired = amounts(gather_by(facts, SERIES_KEY)).withColumn("previous_usd", _year_before(VALUE, SERIES_KEY))
     return paired.withColumns({"change_usd": change, "change_pct": percent(change, F.col("previous_usd"))})
 
 
@@ -71,10 +70,10 @@ def rank_history(debt: DataFrame) -> DataFrame:
 def share_of_total_debt(facts: DataFrame, total_code: str = TOTAL_DEBT_CODE) -> DataFrame:
     """Every other series as a percentage of the same country's total debt in the same year."""
     is_total = F.col("indicator_code") == total_code
-    totals = materialize(country_amounts(facts.where(is_total)).withColumnRenamed(VALUE, "total_external_debt_usd"))
-    paired = amounts(facts.where(~is_total)).join(totals, ["country_code", "year"], "left")
-    share = percent(F.col(VALUE), F.col("total_external_debt_usd"))
-    return paired.select(*OBSERVATION_KEY, VALUE, "total_external_debt_usd", share.alias("share_pct"))
+    country_year = ["country_code", "year"]
+    total = F.max(F.when(is_total, F.col(VALUE))).over(Window.partitionBy(*country_year))
+    paired = amounts(gather_by(facts, country_year)).withColumn("total_external_debt_usd", total).where(~is_total)
+    return paired.withColumn("share_pct", percent(F.col(VALUE), F.col("total_external_debt_usd")))
 
 
 def series_coverage(facts: DataFrame) -> DataFrame:

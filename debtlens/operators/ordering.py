@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from debtlens.session import shuffle_partitions
-from debtlens.sources.storage import materialize
+from debtlens.sources.storage import materialize, small_frame
 
 Order = Sequence[Column | str]
 
@@ -42,6 +42,14 @@ def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
     return bool(total) and largest > max(_OVERLOAD_FACTOR * total / tasks, _OVERLOAD_MIN_ROWS)
 
 
+def gather_by(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Shuffle by ``group`` now, so that later steps on that or finer keys need no shuffle of their own.
+
+    If a group is hot, the rows are left for those steps to combine before they shuffle.
+    """
+    return rows if has_hot_group(rows, group) else rows.repartition(*group)
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
@@ -60,6 +68,30 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return sliced.select((start + F.col(_OFFSET)).alias(name), *rows.columns)
 
 
+def number_cells(rows: DataFrame, order: Order, keep: Sequence[str], cells: Column, width: int, name: str) -> DataFrame:
+    """Explode an array of ``width`` cells into ``index`` and ``cell``, numbering the non-null ones from 1.
+
+    Numbers run through the first cells of all rows in order, then through the second ones, and so
+    on. The rows are sorted and stored unexploded, so the ``keep`` columns move once, not per cell.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = F.array(*(F.expr(f"count(_cells[{index}])").over(so_far) for index in range(width)))
+    sliced = _slice_per_task(ranged).withColumn("_cells", cells)
+    counted = materialize(sliced.select(*keep, _SLICE, "_cells", counts.alias("_counts")))
+
+    # Counts only grow within a slice, so their greatest array is that of its last row.
+    sizes = dict(sorted(counted.groupBy(_SLICE).agg(F.max("_counts")).collect()))
+    before = list(accumulate((size[index] for index in range(width) for size in sizes.values()), initial=0))
+    starts = [{_SLICE: number, "_before": before[place : -1 : len(sizes)]} for place, number in enumerate(sizes)]
+    schema = counted.select(_SLICE, F.col("_counts").alias("_before")).schema
+    placed = counted.join(F.broadcast(small_frame(rows.sparkSession, starts, schema)), _SLICE)
+
+    exploded = placed.select("*", F.posexplode_outer("_cells").alias("index", "cell")).dropna(subset="cell")
+    number = F.get("_before", "index") + F.get("_counts", "index")
+    return exploded.select(number.alias(name), *keep, "index", "cell")
+
+
 def number_within_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
     numbered = number_rows(rows, [*group, *order], "_number").withColumn(_RUN, F.struct(*group))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from debtlens.config import END_YEAR, START_YEAR
 from debtlens.datasets import Release
 from debtlens.functions.measures import is_debt_series
 from debtlens.operators import cleaning
 from debtlens.operators.scalars import attach
-from debtlens.schemas import MONEY_SUM
+from debtlens.schemas import MONEY_SUM, YEAR
 from debtlens.sources.storage import materialize
 
 KEPT = "kept"
@@ -58,7 +59,7 @@ def row_outcomes(release: Release, start_year: int = START_YEAR, end_year: int =
     outcome = (
         F.when(~cleaning.owed_to_all_creditors().eqNullSafe(True), "other_counterpart")
         .when(~is_debt_series(F.col("series_name")).eqNullSafe(True), "other_series")
-        .when(F.isnull(F.coalesce(*cleaning.year_amounts(years))), "no_values")
+        .when(F.isnull(F.array_max(cleaning.year_amounts(years))), "no_values")
         .when(F.isnull("_regions"), "no_metadata")
         .when(F.col("_regions") == 0, "no_region")
         .otherwise(KEPT)
@@ -82,15 +83,21 @@ def reconcile_counterparts(wide: DataFrame, start_year: int = START_YEAR, end_ye
     Of several numbers for one creditor the largest counts, so repeated rows change nothing.
     """
     years = cleaning.usable_years(wide, start_year, end_year)
-    codes = ["country_code", "series_code", "counterpart_area_code"]
-    coded = cleaning.trim_cells(wide).withColumn("counterpart_area_code", F.upper("counterpart_area_code"))
-    cells = cleaning.unpivot_years(coded.where(F.least(*map(F.zeroifnull, map(F.length, codes))) > 0), codes, years)
-    amounts = cells.groupBy(*codes, "year").agg(F.max("debt_value_usd").alias("amount"))
+    series, counterpart = ["country_code", "series_code"], "counterpart_area_code"
+    trimmed = cleaning.trim_cells(wide).withColumn(counterpart, F.upper(counterpart))
+    coded = trimmed.where(" AND ".join(f"{code} != ''" for code in [*series, counterpart]))
+    rows = coded.select(*series, counterpart, cleaning.year_amounts(years).alias("amounts"))
+
+    # The years stay side by side in one array until the end, so keys are shuffled once per row.
+    def per_year(aggregate: str, name: str) -> Column:
+        return F.array(*(F.expr(f"{aggregate}(amounts[{index}])") for index in range(len(years)))).alias(name)
+
     is_world = cleaning.owed_to_all_creditors()
-    sides = amounts.groupBy("country_code", "series_code", "year").agg(
-        F.max(F.when(is_world, F.col("amount"))).alias("world_usd"),
-        F.count_if(~is_world).alias("creditor_count"),
-        F.sum(F.when(~is_world, F.col("amount"))).alias("creditors_usd"),
-    )
+    world = rows.where(is_world).groupBy(*series).agg(per_year("max", "world_usd"))
+    singles = rows.where(~is_world).groupBy(*series, counterpart).agg(per_year("max", "amounts"))
+    creditors = singles.groupBy(*series).agg(per_year("count", "creditor_count"), per_year("sum", "creditors_usd"))
+
+    paired = world.join(creditors, series).withColumn("year", F.lit(years).cast(ArrayType(YEAR)))
+    sides = paired.select(*series, F.inline(F.arrays_zip("year", "world_usd", "creditor_count", "creditors_usd")))
     difference = (F.col("world_usd") - F.col("creditors_usd")).cast(MONEY_SUM)
     return sides.dropna(subset=["world_usd", "creditors_usd"]).withColumn("difference_usd", difference)

@@ -56,7 +56,7 @@ def slice_top_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_country_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries on offer for the trend chart, for every choice of region."""
-    return dashboard.trend_country_options(read_star(spark, data_dir).country_debt())
+    return dashboard.trend_country_options(read_star(spark, data_dir).debt_per_country())
 
 
 def default_trend_countries(spark: SparkSession, data_dir: str) -> DataFrame:

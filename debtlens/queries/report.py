@@ -21,9 +21,8 @@ def build_debt_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def report_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's five findings."""
-    star = read_star(spark, data_dir)
-    debt, trend = star.country_debt(REPORTING_YEAR), summaries.global_trend(star.country_debt())
-    return reporting.findings(REPORTING_YEAR, summaries.top_countries(debt), summaries.region_totals(debt), trend)
+    trend = summaries.global_trend(read_star(spark, data_dir).country_debt())
+    return reporting.findings(REPORTING_YEAR, top_countries(spark, data_dir), region_totals(spark, data_dir), trend)
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def indicator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total external debt per region."""
-    return summaries.region_totals(read_star(spark, data_dir).country_debt(REPORTING_YEAR))
+    return summaries.region_totals(read_star(spark, data_dir).debt_per_country(REPORTING_YEAR))
 
 
 def global_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def top_n_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leading_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region with the most external debt, and its percentage of the total."""
-    return reporting.leading_region_share(read_star(spark, data_dir).country_debt(REPORTING_YEAR))
+    return reporting.leading_region_share(read_star(spark, data_dir).debt_per_country(REPORTING_YEAR))
 
 
 def period_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debtlens.datasets import Star
+from debtlens.functions.text import quoted
 from debtlens.schemas import FACTS, STAR_TABLES, VALUE, TableSpec
 from debtlens.sources.storage import child, save_table
 
@@ -37,10 +38,6 @@ def describe_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def _identifier(*parts: str) -> str:
-    return ".".join("`{}`".format(part.replace("`", "``")) for part in parts)
-
-
 def _string_literal(text: str) -> str:
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
 
@@ -51,24 +48,24 @@ def create_star_schema(spark: SparkSession, database: str, folder: str) -> None:
     They are external tables below ``folder``, so they can be recreated over the files of a stopped
     run, and dropping them removes no data.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_string_literal(folder)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_string_literal(folder)}")
     for table in reversed(STAR_TABLES):
-        spark.sql(f"DROP TABLE IF EXISTS {_identifier(database, table.name)}")
+        spark.sql(f"DROP TABLE IF EXISTS {quoted(database, table.name)}")
     for table in STAR_TABLES:
         columns = ", ".join(f"{column.name} {column.sql_type}" for column in table.columns)
         partitioning = f"PARTITIONED BY ({table.partition_column})" if table.partition_column else ""
         location = _string_literal(child(folder, f"{table.name}.parquet"))
-        name = _identifier(database, table.name)
+        name = quoted(database, table.name)
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
 
 
 def read_table(spark: SparkSession, database: str, table: TableSpec) -> DataFrame:
-    return spark.table(_identifier(database, table.name)).select(*table.names)
+    return spark.table(quoted(database, table.name)).select(*table.names)
 
 
 def replace_rows(rows: DataFrame, database: str, table: TableSpec) -> DataFrame:
     """Make typed rows the whole content of a catalog table, and return that table."""
-    spark, name = rows.sparkSession, _identifier(database, table.name)
+    spark, name = rows.sparkSession, quoted(database, table.name)
     arranged = cluster_facts(rows) if table == FACTS else rows
     writer = arranged.select(*spark.table(name).columns).write.option("partitionOverwriteMode", "static")
     writer.insertInto(name, overwrite=True)
