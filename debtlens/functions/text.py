@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from debtlens.config import UNKNOWN
+from debtlens.functions.sql_text import literal
 
 # Unicode white space, and the separator controls U+001C to U+001F.
 WHITE_SPACE = (
@@ -39,7 +40,6 @@ NULL_MARKERS = (
     "-1.#QNAN",
 )
 
-_NULL_MARKERS_SQL = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
 _WORD = "[a-z0-9]+"
 
 
@@ -48,21 +48,14 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def without_marker(text: Column) -> Column:
-    """Null where the cell is a missing-value marker."""
-    return F.when(~text.isin(*NULL_MARKERS), text)
+def trimmed_sql(text: str) -> str:
+    """``trimmed`` as SQL text, for use on every column of a wide table."""
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
-def normalized(name: str) -> Column:
-    """A raw cell with markers nulled and padding trimmed, in that order: a padded NA is text."""
-    # As SQL text the markers reach the JVM in one call, which tells on a table of many columns.
-    cell = quoted(name)
-    return trimmed(F.expr(f"if({cell} IN ({_NULL_MARKERS_SQL}), NULL, {cell})")).alias(name)
-
-
-def quoted(*parts: str) -> str:
-    """A column or table name as a SQL identifier."""
-    return ".".join("`{}`".format(part.replace("`", "``")) for part in parts)
+def without_marker_sql(text: str) -> str:
+    """SQL text that is null where the cell is a missing-value marker."""
+    return f"if({text} IN ({', '.join(map(literal, NULL_MARKERS))}), NULL, {text})"
 
 
 def null_if_empty(text: Column | str) -> Column:

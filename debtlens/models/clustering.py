@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.config import END_YEAR, START_YEAR
+from debtlens.functions.sql_text import constant_array
 from debtlens.operators.history import amounts_by_year
 from debtlens.operators.ordering import number_rows
 from debtlens.schemas import year_column
@@ -70,7 +71,7 @@ def _regroup(paths: DataFrame, length: int, old: Column, new: Column) -> tuple[d
 
 
 def _as_map(means: dict[int, list[float]]) -> Column:
-    return F.map_from_arrays(F.lit(list(means)), F.lit(list(means.values()))).cast("map<int, array<double>>")
+    return F.map_from_arrays(constant_array(means), constant_array(means.values())).cast("map<int, array<double>>")
 
 
 def _squared_distance(mean: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.config import REPORTING_YEAR
+from debtlens.functions.sql_text import literal
 from debtlens.operators.history import amounts_by_year
 from debtlens.schemas import SERIES_KEY, year_column
 from debtlens.sources.storage import materialize
@@ -90,8 +91,7 @@ def _with_features(wide: DataFrame, origins: Sequence[int]) -> DataFrame:
 
 
 def _predicted_step(coefficients: np.ndarray) -> Column:
-    band = F.col("band")
-    return sum(F.lit(per_band)[band] * F.col(name) for name, per_band in zip(FEATURES, coefficients.T.tolist()))
+    return F.expr(" + ".join(f"{literal(by_band)}[band] * {name}" for name, by_band in zip(FEATURES, coefficients.T)))
 
 
 def _fit(examples: DataFrame) -> np.ndarray:

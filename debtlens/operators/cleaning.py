@@ -14,7 +14,8 @@ from debtlens.config import ALL_CREDITORS_CODE, END_YEAR, START_YEAR
 from debtlens.datasets import Release
 from debtlens.functions.measures import is_debt_series, measure_type
 from debtlens.functions.numbers import parse_decimal, stored_billions
-from debtlens.functions.text import normalized, trimmed
+from debtlens.functions.sql_text import constant_array, quoted
+from debtlens.functions.text import trimmed_sql, without_marker_sql
 from debtlens.operators.ordering import number_cells
 from debtlens.schemas import COUNTRY_ATTRIBUTES, IDENTIFIERS, SERIES_ATTRIBUTES, VALUE, YEAR, year_column
 from debtlens.sources.storage import materialize
@@ -54,12 +55,12 @@ def usable_years(wide: DataFrame, start_year: int = START_YEAR, end_year: int =
 
 def trim_cells(rows: DataFrame) -> DataFrame:
     """Trim every cell of a text table. Nulls stay null and blank text becomes empty."""
-    return rows.select(*(trimmed(name).alias(name) for name in rows.columns))
+    return rows.selectExpr(*(f"{trimmed_sql(cell)} AS {cell}" for cell in map(quoted, rows.columns)))
 
 
 def normalize_cells(rows: DataFrame) -> DataFrame:
-    """Null the missing-value markers of a text table, then trim every cell."""
-    return rows.select(*map(normalized, rows.columns))
+    """Null the missing-value markers of a text table, then trim every cell. So a padded NA is text."""
+    return rows.selectExpr(*(f"{trimmed_sql(without_marker_sql(cell))} AS {cell}" for cell in map(quoted, rows.columns)))
 
 
 def distinct_rows(wide: DataFrame) -> DataFrame:
@@ -89,11 +90,8 @@ def series_measures(wide: DataFrame) -> DataFrame:
 
 def _attributes(meta: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The normalised attributes of a metadata table by ``key``; null where a column is absent."""
-    present = set(meta.columns)
-    return meta.select(
-        normalized("code").alias(key),
-        *(normalized(name) if name in present else F.lit(None).cast("string").alias(name) for name in attributes),
-    )
+    absent = {name: F.lit(None).cast("string") for name in attributes if name not in meta.columns}
+    return normalize_cells(meta.withColumns(absent).select(F.col("code").alias(key), *attributes))
 
 
 def country_attributes(country_meta: DataFrame) -> DataFrame:
@@ -132,7 +130,7 @@ def year_amounts(years: Sequence[int]) -> Column:
 def cell_as_observation(years: Sequence[int]) -> dict[str, Column]:
     """The year and amount columns for an element, ``index`` and ``cell``, of ``year_amounts``."""
     return {
-        "year": F.get(F.lit(list(years)), "index").cast(YEAR),
+        "year": F.get(constant_array(years), "index").cast(YEAR),
         VALUE: F.col("cell"),
         "value_billions_usd": stored_billions(F.col("cell")),
     }

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from debtlens.config import END_YEAR, START_YEAR
 from debtlens.functions import csv_text
-from debtlens.functions.text import snake_case, trimmed, without_marker
+from debtlens.functions.sql_text import constant_array
+from debtlens.functions.text import snake_case, trimmed, without_marker_sql
 from debtlens.schemas import IDENTIFIER_HEADERS, YEAR, year_column
 from debtlens.session import shuffle_partitions
 from debtlens.sources.files import LATIN_1
@@ -24,11 +25,11 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def _years_named(start_year: int, end_year: int) -> Column:
-    return F.array_intersect(F.lit([str(year) for year in range(start_year, end_year + 1)]), "names")
+    return F.array_intersect(constant_array(map(str, range(start_year, end_year + 1))), "names")
 
 
 def _identifiers_missing() -> Column:
-    return F.array_except(F.lit(list(IDENTIFIER_HEADERS)), "names")
+    return F.array_except(constant_array(IDENTIFIER_HEADERS), "names")
 
 
 def validate_headers(files: DataFrame, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
@@ -67,7 +68,7 @@ def parse_files(files: DataFrame, start_year: int = START_YEAR, end_year: int =
     """
     wanted = IDENTIFIER_HEADERS | {str(year): year_column(year) for year in range(start_year, end_year + 1)}
     is_valid = (F.size(_years_named(start_year, end_year)) > 0) & (F.size(_identifiers_missing()) == 0)
-    indexes = F.transform(F.lit(list(wanted)), lambda header: (F.array_position("names", header) - 1).cast("int"))
+    indexes = F.transform(constant_array(wanted), lambda header: (F.array_position("names", header) - 1).cast("int"))
     cut = _with_header(files).select(
         "file_id", indexes.alias("indexes"), F.when(is_valid, csv_text.records("text")).alias("records")
     )
@@ -78,5 +79,5 @@ def parse_files(files: DataFrame, start_year: int = START_YEAR, end_year: int =
         .select("file_id", "indexes", csv_text.fields("record").alias("fields"))
     )
     picked = F.transform("indexes", lambda index: csv_text.unquoted(F.get("fields", index)))
-    parsed = records.select("file_id", F.transform(picked, without_marker).alias("cells"))
-    return parsed.selectExpr("file_id", *(f"cells[{place}] AS {name}" for place, name in enumerate(wanted.values())))
+    cells = (f"{without_marker_sql(f'cells[{place}]')} AS {name}" for place, name in enumerate(wanted.values()))
+    return records.select("file_id", picked.alias("cells")).selectExpr("file_id", *cells)

@@ -17,6 +17,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from debtlens.functions.sql_text import constant_array
 from debtlens.session import shuffle_partitions
 from debtlens.sources.storage import materialize, small_frame
 
@@ -64,8 +65,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     sliced = _sort_into_slices(rows, order)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.expr("array({})".format(", ".join(f"{first}L" for first in starts)))[F.col(_SLICE)]
-    return sliced.select((start + F.col(_OFFSET)).alias(name), *rows.columns)
+    return sliced.select((F.get(constant_array(starts), _SLICE) + F.col(_OFFSET)).alias(name), *rows.columns)
 
 
 def number_cells(rows: DataFrame, order: Order, keep: Sequence[str], cells: Column, width: int, name: str) -> DataFrame:

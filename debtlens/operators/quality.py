@@ -11,18 +11,23 @@ from pyspark.sql.types import ArrayType
 from debtlens.config import END_YEAR, START_YEAR
 from debtlens.datasets import Release
 from debtlens.functions.measures import is_debt_series
+from debtlens.functions.sql_text import constant_array
 from debtlens.operators import cleaning
 from debtlens.operators.scalars import attach
-from debtlens.schemas import MONEY_SUM, YEAR
+from debtlens.schemas import MONEY_SUM, VALUE, YEAR
 from debtlens.sources.storage import materialize
 
 KEPT = "kept"
 
 
-def profile(wide: DataFrame, panel: DataFrame, years: Sequence[int]) -> DataFrame:
-    """One row that tells how much of the export survives each stage on its way to ``panel``."""
-    copies = cleaning.normalize_cells(wide).groupBy(*wide.columns).agg(F.count("*").alias("_copies"))
-    stages = copies.agg(
+def _count_copies(wide: DataFrame) -> DataFrame:
+    """The distinct normalised rows, each with the number of ``_copies`` that the export holds."""
+    return cleaning.normalize_cells(wide).groupBy(*wide.columns).agg(F.count("*").alias("_copies"))
+
+
+def export_profile(wide: DataFrame, years: Sequence[int]) -> DataFrame:
+    """One row: the export's rows as delivered, without copies and after filtering, its width and years."""
+    return _count_copies(wide).agg(
         F.zeroifnull(F.sum("_copies")).alias("raw_rows"),
         F.count("*").alias("deduplicated_rows"),
         F.count_if(cleaning.owed_to_all_creditors() & is_debt_series(F.col("series_name"))).alias("filtered_rows"),
@@ -30,19 +35,23 @@ def profile(wide: DataFrame, panel: DataFrame, years: Sequence[int]) -> DataFram
         F.lit(str(years[0])).alias("year_start"),
         F.lit(str(years[-1])).alias("year_end"),
     )
-    cleaned = panel.agg(
+
+
+def panel_profile(panel: DataFrame) -> DataFrame:
+    """One row: the cleaned panel's rows, countries, series and missing amounts."""
+    return panel.agg(
         F.count("*").alias("cleaned_rows"),
         F.count_distinct("country_code").alias("countries"),
         F.count_distinct("series_code").alias("indicators"),
-        F.count_if(F.isnull("debt_value_usd")).alias("missing_values_after_cleaning"),
+        F.count_if(F.isnull(VALUE)).alias("missing_values_after_cleaning"),
     )
-    return attach(stages, cleaned)
 
 
 def profile_release(release: Release, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
-    """The profile of a release, without the cost of numbering its panel."""
+    """How much of a release survives each cleaning stage, without the cost of numbering its panel."""
     years = cleaning.usable_years(release.wide, start_year, end_year)
-    return profile(release.wide, cleaning.to_observations(cleaning.described_rows(release), years), years)
+    panel = cleaning.to_observations(cleaning.described_rows(release), years)
+    return attach(export_profile(release.wide, years), panel_profile(panel))
 
 
 def row_outcomes(release: Release, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
@@ -52,8 +61,6 @@ def row_outcomes(release: Release, start_year: int = START_YEAR, end_year: int =
     share one ``duplicate`` row, so that a flood of copies is never gathered in one task.
     """
     years = cleaning.usable_years(release.wide, start_year, end_year)
-    columns = release.wide.columns
-    copies = cleaning.normalize_cells(release.wide).groupBy(*columns).agg(F.count("*").alias("_copies"))
     countries = cleaning.country_attributes(release.country_meta)
     regions = materialize(countries.groupBy("country_code").agg(F.count("region").alias("_regions")))
     outcome = (
@@ -65,8 +72,8 @@ def row_outcomes(release: Release, start_year: int = START_YEAR, end_year: int =
         .otherwise(KEPT)
     )
     shares = F.explode(F.create_map(outcome, F.lit(1), F.lit("duplicate"), F.col("_copies") - 1))
-    judged = copies.join(regions, "country_code", "left").select(*columns, shares.alias("outcome", "row_count"))
-    return judged.where(F.col("row_count") > 0)
+    judged = _count_copies(release.wide).join(regions, "country_code", "left")
+    return judged.select(*release.wide.columns, shares.alias("outcome", "row_count")).where("row_count > 0")
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
@@ -97,7 +104,7 @@ def reconcile_counterparts(wide: DataFrame, start_year: int = START_YEAR, end_ye
     singles = rows.where(~is_world).groupBy(*series, counterpart).agg(per_year("max", "amounts"))
     creditors = singles.groupBy(*series).agg(per_year("count", "creditor_count"), per_year("sum", "creditors_usd"))
 
-    paired = world.join(creditors, series).withColumn("year", F.lit(years).cast(ArrayType(YEAR)))
+    paired = world.join(creditors, series).withColumn("year", constant_array(years).cast(ArrayType(YEAR)))
     sides = paired.select(*series, F.inline(F.arrays_zip("year", "world_usd", "creditor_count", "creditors_usd")))
     difference = (F.col("world_usd") - F.col("creditors_usd")).cast(MONEY_SUM)
     return sides.dropna(subset=["world_usd", "creditors_usd"]).withColumn("difference_usd", difference)

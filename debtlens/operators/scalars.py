@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def row_value(row: DataFrame) -> Column:
-    """The only row of a DataFrame as a struct; null if it has no row."""
-    return row.select(F.struct("*")).scalar()
-
-
 def attach(rows: DataFrame, *figures: DataFrame) -> DataFrame:
     """Append the columns of one-row DataFrames to every row. An empty one gives nulls.
 
     Spark computes each figure once and hands it to the tasks as a constant, so nothing is joined.
     """
-    holders = {f"_figures_{index}": row_value(figure) for index, figure in enumerate(figures)}
+    holders = {f"_figures_{index}": figure.select(F.struct("*")).scalar() for index, figure in enumerate(figures)}
     return rows.withColumns(holders).select(*rows.columns, *(f"{name}.*" for name in holders))

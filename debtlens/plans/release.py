@@ -13,8 +13,9 @@ from pyspark.sql.types import IntegerType, LongType
 from debtlens.config import END_YEAR, REPORTING_YEAR, START_YEAR
 from debtlens.datasets import Release
 from debtlens.functions.numbers import money_sum
+from debtlens.functions.sql_text import constant_array
 from debtlens.operators import cleaning, dimensions, quality
-from debtlens.operators.scalars import row_value
+from debtlens.operators.scalars import attach
 from debtlens.operators.summaries import summarize
 from debtlens.schemas import COUNTRIES, FACTS, INDICATORS, MONEY_SUM, TEXT, VALUE, schema_of
 from debtlens.session import run_together
@@ -56,25 +57,29 @@ def process_release(
     """
     spark = release.wide.sparkSession
     years = cleaning.usable_years(release.wide, start_year, end_year)
-    panel = cleaning.clean_panel(release, start_year, end_year)
-    star, summaries = dimensions.build_star(panel), summarize(panel, reporting_year)
+    inputs = {
+        "panel": lambda: cleaning.clean_panel(release, start_year, end_year),
+        "export_profile": lambda: materialize(quality.export_profile(release.wide, years)),
+    }
+    panel, export_profile = run_together(spark, inputs).values()
+    summaries = summarize(panel, reporting_year)
     tables = {
         processed.LONG_TABLE_NAME: dimensions.long_table(panel),
-        COUNTRIES.name: star.countries,
-        INDICATORS.name: star.indicators,
-        FACTS.name: star.facts,
+        COUNTRIES.name: dimensions.country_dimension(panel),
+        INDICATORS.name: dimensions.indicator_dimension(panel),
+        FACTS.name: dimensions.fact_table(panel),
         **processed.summary_tables(summaries),
     }
 
     def prepare_document() -> DataFrame:
-        profile = processed.profile_as_document(quality.profile(release.wide, panel, years))
-        files = F.lit([f"{name}.csv" for name in tables])
-        return materialize(profile.withColumns({"generated_files": files, "summary": row_value(summaries.headline)}))
+        profile = processed.profile_as_document(attach(export_profile, quality.panel_profile(panel)))
+        listed = profile.withColumn("generated_files", constant_array(f"{name}.csv" for name in tables))
+        return materialize(attach(listed, processed.headline_as_document(summaries.headline)))
 
     writes = {name: partial(_write_table, rows, output_dir, name) for name, rows in tables.items()}
-    document, *outputs = run_together(spark, {processed.QUALITY_DOCUMENT_NAME: prepare_document, **writes}).values()
+    document, *outputs = run_together(spark, {"document": prepare_document, **writes}).values()
     write_document(document, processed.quality_document_path(output_dir))
-    outputs.append({"output_name": processed.QUALITY_DOCUMENT_NAME, "row_count": 1, "column_count": len(document.columns)})
+    outputs.append(_describe(processed.QUALITY_DOCUMENT_NAME, document, row_count=1))
 
     counts = document.select("cleaned_rows", "countries", "indicators").first()
     result = ProcessedRelease(small_frame(spark, outputs, _OUTPUTS), *counts)
@@ -82,6 +87,10 @@ def process_release(
     return result
 
 
+def _describe(name: str, output: DataFrame, **figures) -> dict:
+    return {"output_name": name, "column_count": len(output.columns), **figures}
+
+
 def _write_table(rows: DataFrame, folder: str, name: str) -> dict:
     """Write one CSV output and describe it by what passed through the writer."""
     figures = [F.count("*").alias("row_count")]
@@ -89,7 +98,7 @@ def _write_table(rows: DataFrame, folder: str, name: str) -> dict:
         figures.append(money_sum(VALUE).alias("value_sum_usd"))
     written = Observation()
     write_csv(rows.observe(written, *figures), processed.csv_path(folder, name))
-    return {"output_name": name, "column_count": len(rows.columns), **written.get}
+    return _describe(name, rows, **written.get)
 
 
 def publish_profile(

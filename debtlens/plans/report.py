@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from debtlens.operators import reporting
 from debtlens.operators.summaries import Summaries
@@ -30,7 +29,7 @@ def store_summaries(summaries: Summaries, folder: str) -> None:
         name: partial(write_csv, rows, processed.csv_path(folder, name))
         for name, rows in processed.summary_tables(summaries).items()
     }
-    document = summaries.headline.select(F.struct("*").alias("summary"))
+    document = processed.headline_as_document(summaries.headline)
     writes["document"] = partial(write_document, document, processed.quality_document_path(folder))
     run_together(document.sparkSession, writes)
 

@@ -96,6 +96,11 @@ def profile_as_document(profile: DataFrame) -> DataFrame:
     return profile.select(*shapes, *_PROFILE_FIELDS)
 
 
+def headline_as_document(headline: DataFrame) -> DataFrame:
+    """Headline figures in the layout of the quality document."""
+    return headline.select(F.struct("*").alias("summary"))
+
+
 def read_quality_document(spark: SparkSession, folder: str) -> DataFrame:
     """The quality document as one row; parts that it lacks are null."""
     return read_document(spark, quality_document_path(folder), QUALITY_DOCUMENT)

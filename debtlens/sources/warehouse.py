@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debtlens.datasets import Star
-from debtlens.functions.text import quoted
+from debtlens.functions.sql_text import literal, quoted
 from debtlens.schemas import FACTS, STAR_TABLES, VALUE, TableSpec
 from debtlens.sources.storage import child, save_table
 
@@ -38,23 +38,19 @@ def describe_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def _string_literal(text: str) -> str:
-    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
-
-
 def create_star_schema(spark: SparkSession, database: str, folder: str) -> None:
     """Create the database if it is absent, then drop and recreate the three typed tables.
 
     They are external tables below ``folder``, so they can be recreated over the files of a stopped
     run, and dropping them removes no data.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_string_literal(folder)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(str(folder))}")
     for table in reversed(STAR_TABLES):
         spark.sql(f"DROP TABLE IF EXISTS {quoted(database, table.name)}")
     for table in STAR_TABLES:
         columns = ", ".join(f"{column.name} {column.sql_type}" for column in table.columns)
         partitioning = f"PARTITIONED BY ({table.partition_column})" if table.partition_column else ""
-        location = _string_literal(child(folder, f"{table.name}.parquet"))
+        location = literal(child(folder, f"{table.name}.parquet"))
         name = quoted(database, table.name)
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from debtlens.functions import formatting, measures, numbers, text
+from debtlens.operators.cleaning import normalize_cells
 from debtlens.schemas import YEAR
 from debtlens.session import session_settings
 from tests.comparison import rows_of
@@ -36,7 +37,8 @@ def test_trimming_agrees_with_python(spark, texts):
 
 def test_markers_count_only_before_trimming(spark):
     cells = [*text.NULL_MARKERS, None, " NA", "  ", "na"]
-    assert evaluate(spark, lambda _: text.normalized("x"), cells) == [None] * (len(cells) - 3) + ["NA", "", "na"]
+    found = rows_of(normalize_cells(frame(spark, "`odd.name` string", [(cell,) for cell in cells])))
+    assert [cell for (cell,) in found] == [None] * (len(cells) - 3) + ["NA", "", "na"]
 
 
 def test_snake_case_is_the_same_for_names_and_for_columns(spark):
