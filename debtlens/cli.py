@@ -16,7 +16,7 @@ from debtlens.plans.revision_merge import merge_revisions
 from debtlens.plans.star_load import DATABASE, load_star
 from debtlens.session import build_session
 from debtlens.sources import processed, tables
-from debtlens.sources.storage import exists
+from debtlens.sources.storage import child, exists
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -41,6 +41,8 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load staged rows or a processed release into the typed star tables."""
+    if child(options.input) == child(options.output):
+        raise ValueError("Load into another folder than the input; its tables would be replaced.")
     _show(load_star(tables.read_staged(spark, options.input), options.output, options.database))
 
 

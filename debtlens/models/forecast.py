@@ -43,50 +43,51 @@ def forecast(facts: DataFrame, year: int = REPORTING_YEAR) -> DataFrame:
 
     The actual amount comes along for comparison and is null where there is none.
     """
-    origins = range(year - 1 - TRAINING_YEARS, year - 1)
-    wide = materialize(amounts_by_year(facts, SERIES_KEY, range(origins[0] - LOOKBACK_YEARS, year + 1)))
-    known = wide.drop(year_column(year))
-    examples = _with_features(known, origins).dropna(subset="step").select("band", "step", *FEATURES)
-    coefficients = _fit(examples)
+    known_years = range(year - 1 - TRAINING_YEARS - LOOKBACK_YEARS, year)
+    series = materialize(
+        amounts_by_year(facts, SERIES_KEY, range(known_years[0], year + 1)).select(
+            *SERIES_KEY,
+            F.col(year_column(year - 1)).alias("last_usd"),
+            F.col(year_column(year)).alias("actual_usd"),
+            F.array(*(F.ln(year_column(known)) for known in reversed(known_years))).alias("logs"),
+        )
+    )
+    past = series.select("logs", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_YEARS))).alias("origin"))
+    examples = past.withColumn("step", F.expr("logs[origin - 1] - logs[origin]")).dropna(subset="step")
+    coefficients = _fit(_with_features(examples))
 
     step = F.greatest(F.lit(-_LARGEST_STEP), F.least(F.lit(_LARGEST_STEP), _predicted_step(coefficients)))
-    last = F.col(year_column(year - 1))
-    return _with_features(wide.withColumnRenamed(year_column(year), "actual_usd"), [year - 1]).select(
-        *SERIES_KEY,
-        last.alias("last_usd"),
-        "actual_usd",
-        (last.cast("double") * F.exp(step)).alias("predicted_usd"),
-    )
+    latest = _with_features(series.where("last_usd > 0").withColumn("origin", F.lit(0)))
+    predicted = F.exp(step) * F.col("last_usd")
+    return latest.select(*SERIES_KEY, "last_usd", "actual_usd", predicted.alias("predicted_usd"))
 
 
-def _with_features(wide: DataFrame, origins: Sequence[int]) -> DataFrame:
-    """One row per series and origin year in which it is positive, as seen from that year.
+def _with_features(series: DataFrame) -> DataFrame:
+    """Add the features and the ``band`` of each series as seen from one of its years.
 
-    ``step`` is the change in the logarithm to the following year, null where that is unknown.
+    ``logs`` holds the logarithms of its amounts, newest first and null where there is no positive
+    one, and ``origin`` is the index of that year. A level is the weighted mean of the logarithms
+    relative to the origin's, and an age is the like mean of how long ago they were.
     """
-    ages = range(1, LOOKBACK_YEARS + 1)
-    years = range(origins[0] - LOOKBACK_YEARS, origins[-1] + 2)
-    logs = wide.selectExpr(
-        "*", *(f"ln({year_column(y) if year_column(y) in wide.columns else 'NULL'}) AS log_{y}" for y in years)
-    )
-    views = [
-        "struct(log_{} AS following, {})".format(origin + 1, ", ".join(f"log_{origin - a} AS back_{a}" for a in [0, *ages]))
-        for origin in origins
-    ]
-    lagged = logs.selectExpr("*", f"inline(array({', '.join(views)}))").dropna(subset="back_0")
 
-    features = {"intercept": "1D", "step": "following - back_0"}
+    def over_earlier_years(term: str) -> str:
+        """The sum of a formula in ``age`` over the years looked back on, skipping nulls."""
+        terms = (term.replace("age", str(age)) for age in range(1, LOOKBACK_YEARS + 1))
+        return "({})".format(" + ".join(f"coalesce({one}, 0)" for one in terms))
+
+    move = "abs(logs[origin + age] - logs[origin + age - 1])"
+    features = {
+        "intercept": "1D",
+        "volatility": f"try_divide({over_earlier_years(move)}, {over_earlier_years(f'int({move} >= 0)')})",
+    }
     for view, decay in DECAYS.items():
-        weight = " + ".join(["1", *(f"nvl2(back_{a}, {decay**a}D, 0)" for a in ages)])
-        level = " + ".join(f"nvl({decay**a}D * (back_{a} - back_0), 0)" for a in ages)
-        age = " + ".join(f"nvl2(back_{a}, {a * decay**a}D, 0)" for a in ages)
-        features |= {f"{view}_level": f"({level}) / ({weight})", f"{view}_age": f"({age}) / ({weight})"}
-    moves = " + ".join(f"nvl(abs(back_{a} - back_{a - 1}), 0)" for a in ages)
-    move_count = " + ".join(f"nvl2(back_{a} - back_{a - 1}, 1, 0)" for a in ages)
-    features["volatility"] = f"try_divide({moves}, {move_count})"
+        weight = f"if(logs[origin + age] IS NULL, 0, pow({decay}, age))"
+        total_weight = f"(1 + {over_earlier_years(weight)})"
+        for figure, value in {"level": "(logs[origin + age] - logs[origin])", "age": "age"}.items():
+            features[f"{view}_{figure}"] = f"{over_earlier_years(f'{weight} * {value}')} / {total_weight}"
 
     band = sum(((F.col("volatility") >= bound).cast("int") for bound in VOLATILITY_BOUNDS), F.lit(1))
-    described = lagged.withColumns({name: F.expr(formula) for name, formula in features.items()})
+    described = series.withColumns({name: F.expr(formula) for name, formula in features.items()})
     return described.withColumn("band", F.zeroifnull(band))
 
 

@@ -60,7 +60,8 @@ def trim_cells(rows: DataFrame) -> DataFrame:
 
 def normalize_cells(rows: DataFrame) -> DataFrame:
     """Null the missing-value markers of a text table, then trim every cell. So a padded NA is text."""
-    return rows.selectExpr(*(f"{trimmed_sql(without_marker_sql(cell))} AS {cell}" for cell in map(quoted, rows.columns)))
+    cells = map(quoted, rows.columns)
+    return rows.selectExpr(*(f"{trimmed_sql(without_marker_sql(cell))} AS {cell}" for cell in cells))
 
 
 def distinct_rows(wide: DataFrame) -> DataFrame:

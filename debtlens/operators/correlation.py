@@ -32,8 +32,7 @@ _MOMENTS = (
     "mean_a double, mean_b double, squares_a double, squares_b double, products double"
 )
 
-# The amounts in a block. One that mentions too many indicators is halved, to bound its matrices.
-_BLOCK_CELLS = 50_000
+# A block that mentions more indicators is halved, which bounds the size of its matrices.
 _BLOCK_INDICATORS = 1_024
 # Below this fraction of the raw sum of squares, a centred one has lost too many digits.
 _CANCELLATION = 1e-4
@@ -41,28 +40,30 @@ _CANCELLATION = 1e-4
 _POOL_EVERY = 16
 
 
-def indicator_correlations(facts: DataFrame, min_pairs: int = 3) -> DataFrame:
+def indicator_correlations(facts: DataFrame, min_pairs: int = 3, block_cells: int = 50_000) -> DataFrame:
     """Correlate every two indicators over the countries and years where both have an amount.
 
-    The correlation is null if either side is constant over those.
+    The correlation is null if either side is constant over those. A task works on about
+    ``block_cells`` amounts at a time, which bounds its memory and doesn't change the result.
     """
     opens_vector = F.row_number().over(Window.partitionBy(*_VECTOR).orderBy("indicator_code")) == 1
     cells = amounts(gather_by(facts, _VECTOR)).withColumn("opens", opens_vector)
     ordered = cells.sortWithinPartitions(*_VECTOR, "indicator_code")
     vectors = ordered.select("opens", "indicator_code", F.col(VALUE).cast("double").alias("amount"))
-    moments = vectors.mapInArrow(_task_moments, _MOMENTS).repartition(*_PAIR).mapInPandas(_pool_all, _MOMENTS)
+    per_task = vectors.mapInArrow(lambda batches: _task_moments(batches, block_cells), _MOMENTS)
+    moments = per_task.repartition(*_PAIR).mapInPandas(_pool_all, _MOMENTS)
     correlation = F.try_divide("products", F.sqrt(F.col("squares_a") * F.col("squares_b")))
     clipped = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
     return moments.where(F.col("pair_count") >= min_pairs).select(*_PAIR, "pair_count", clipped.alias("correlation"))
 
 
-def _task_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (moments for cells in _whole_vectors(batches) for moments in _block_moments(cells))
+def _task_moments(batches: Iterable[pa.RecordBatch], block_cells: int) -> Iterator[pa.RecordBatch]:
+    blocks = (moments for cells in _whole_vectors(batches, block_cells) for moments in _block_moments(cells))
     for moments in _pool_all(blocks):
         yield pa.RecordBatch.from_pandas(moments, preserve_index=False)
 
 
-def _whole_vectors(batches: Iterable[pa.RecordBatch], block_cells: int = _BLOCK_CELLS) -> Iterator[pa.Table]:
+def _whole_vectors(batches: Iterable[pa.RecordBatch], block_cells: int) -> Iterator[pa.Table]:
     """Regroup a task's cells into blocks that end where a country-year vector does."""
     held: list[pa.RecordBatch] = []
     for batch in batches:

@@ -111,7 +111,10 @@ def detail(debt: DataFrame, selection: Selection | None = None) -> DataFrame:
 
 
 def _debt_figures() -> list[Column]:
-    return [sum_or_zero(VALUE).alias("total_external_debt_usd"), F.count_distinct("country_code").alias("country_count")]
+    return [
+        sum_or_zero(VALUE).alias("total_external_debt_usd"),
+        F.count_distinct("country_code").alias("country_count"),
+    ]
 
 
 def _indicator_count() -> Column:
@@ -152,11 +155,12 @@ def _all_selections(cells: DataFrame) -> DataFrame:
 def all_kpis(debt: DataFrame, cells: DataFrame) -> DataFrame:
     """The four headline figures of every selection. The median is exact."""
     selected = _by_year_and_region(debt, None)
+    indicator_counts = _by_whole_selection(cells, None).groupBy(*_WHOLE_SELECTION).agg(_indicator_count())
     figures = (
         _all_selections(cells)
         .join(selected.groupBy(*_YEAR_AND_REGION).agg(*_debt_figures()), _YEAR_AND_REGION, "left")
         .join(_medians(selected), _YEAR_AND_REGION, "left")
-        .join(_by_whole_selection(cells, None).groupBy(*_WHOLE_SELECTION).agg(_indicator_count()), _WHOLE_SELECTION, "left")
+        .join(indicator_counts, _WHOLE_SELECTION, "left")
     )
     return figures.select(
         "year",

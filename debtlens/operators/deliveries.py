@@ -15,6 +15,7 @@ from debtlens.functions.text import snake_case, trimmed, without_marker_sql
 from debtlens.schemas import IDENTIFIER_HEADERS, YEAR, year_column
 from debtlens.session import shuffle_partitions
 from debtlens.sources.files import LATIN_1
+from debtlens.sources.storage import materialize
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -81,3 +82,8 @@ def parse_files(files: DataFrame, start_year: int = START_YEAR, end_year: int =
     picked = F.transform("indexes", lambda index: csv_text.unquoted(F.get("fields", index)))
     cells = (f"{without_marker_sql(f'cells[{place}]')} AS {name}" for place, name in enumerate(wanted.values()))
     return records.select("file_id", picked.alias("cells")).selectExpr("file_id", *cells)
+
+
+def as_export(files: DataFrame, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
+    """The files' records as the wide export of a release, stored so that they are parsed only once."""
+    return materialize(parse_files(files, start_year, end_year).drop("file_id"))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from debtlens.config import END_YEAR, START_YEAR, TOTAL_DEBT_CODE
 from debtlens.datasets import Star
 from debtlens.functions.measures import debt_category
-from debtlens.functions.numbers import percent
+from debtlens.functions.numbers import percent, sum_or_zero
+from debtlens.functions.text import or_unknown
 from debtlens.operators.ordering import gather_by, with_rank
-from debtlens.schemas import MONEY_SUM, OBSERVATION_KEY, SERIES_KEY, VALUE, year_column
+from debtlens.operators.scalars import attach
+from debtlens.schemas import MONEY, MONEY_SUM, OBSERVATION_KEY, SERIES_KEY, VALUE, YEAR, year_column
 
 
 def amounts(facts: DataFrame) -> DataFrame:
@@ -67,6 +69,33 @@ def rank_history(debt: DataFrame) -> DataFrame:
     )
 
 
+def growth_sources(star: Star) -> DataFrame:
+    """Each region's change in total debt on the year before, split by where it comes from.
+
+    The parts are the change of countries that report in both years, the debt of those that enter,
+    and that of those that leave. Only the first is real growth; the others are changes in coverage.
+    """
+    debt = star.total_debt()
+    year, no_amount = F.col("year").cast("int"), F.lit(None).cast(MONEY)
+    roles = F.stack(F.lit(2), year, F.col(VALUE), no_amount, year + 1, no_amount, F.col(VALUE))
+    pairs = (
+        debt.select("country_code", roles.alias("year", "current", "previous"))
+        .groupBy("country_code", "year")
+        .agg(F.sum("current").alias("current"), F.sum("previous").alias("previous"))
+    )
+    current, previous = F.col("current"), F.col("previous")
+    sources = star.with_country(pairs).groupBy("year", or_unknown("region").alias("region")).agg(
+        sum_or_zero(previous).alias("previous_usd"),
+        sum_or_zero(current - previous).alias("continuing_change_usd"),
+        sum_or_zero(F.when(previous.isNull(), current)).alias("entering_usd"),
+        sum_or_zero(F.when(current.isNull(), previous)).alias("leaving_usd"),
+        sum_or_zero(current).alias(VALUE),
+    )
+    span = debt.agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    inside = attach(sources, span).where("year > first_year AND year <= last_year")
+    return inside.select(*sources.columns).withColumn("year", F.col("year").cast(YEAR))
+
+
 def share_of_total_debt(facts: DataFrame, total_code: str = TOTAL_DEBT_CODE) -> DataFrame:
     """Every other series as a percentage of the same country's total debt in the same year."""
     is_total = F.col("indicator_code") == total_code

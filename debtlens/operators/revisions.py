@@ -8,18 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtlens.datasets import Star
-from debtlens.functions.numbers import stored_billions
+from debtlens.functions.dates import utc_date
+from debtlens.functions.numbers import money_sum, stored_billions
+from debtlens.operators.history import amounts, country_amounts
 from debtlens.operators.ordering import has_hot_group, number_rows, with_neighbours
 from debtlens.operators.scalars import attach
-from debtlens.schemas import FACTS, ID, MONEY_SUM, OBSERVATION_KEY, VALUE
+from debtlens.schemas import FACTS, ID, MONEY_SUM, OBSERVATION_KEY, SERIES_KEY, VALUE
 from debtlens.sources.storage import materialize
 
 REVISION_ORDER = ["revised_at", "revision_id"]
 
+# An amount is taken to be in thousands if the stored one is between these multiples of it.
+THOUSANDS_RANGE = (300, 3_000)
+
 _LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
 
 
@@ -48,6 +53,53 @@ def revision_history(revisions: DataFrame) -> DataFrame:
     )
 
 
+def debt_vintages(star: Star, revisions: DataFrame) -> DataFrame:
+    """Each year's global debt as it was known at the end of every month in which revisions of it arrived.
+
+    This shows how far a published total was still to move. Unknown countries are left out.
+    """
+    key = ["country_code", "year"]
+    stored = country_amounts(star.total_debt()).withColumnRenamed(VALUE, "stored_usd")
+    monthly = (
+        revisions.where(F.col("indicator_code") == star.total_code)
+        .groupBy(*key, F.last_day(utc_date("received_at")).alias("known_at"))
+        .agg(F.max(F.struct(*REVISION_ORDER, VALUE)).alias("latest"))
+    )
+    # The stored amount has no month and sorts first. Every row then gives the amount in force.
+    timeline = star.with_country(monthly.unionByName(stored, allowMissingColumns=True))
+    months = Window.partitionBy(*key).orderBy(F.asc_nulls_first("known_at"))
+    in_force = F.zeroifnull(F.coalesce("stored_usd", F.max("latest").over(months)[VALUE]))
+    change = F.col("in_force") - F.zeroifnull(F.lag("in_force").over(months))
+    changes = timeline.withColumn("in_force", in_force).withColumn("change", change)
+
+    steps = changes.groupBy("year", "known_at").agg(
+        F.count_if(F.col("change") != 0).alias("changed_countries"), money_sum("change").alias("change_usd")
+    )
+    total = F.sum("change_usd").over(Window.partitionBy("year").orderBy(F.asc_nulls_first("known_at")))
+    return steps.withColumn(VALUE, total.cast(MONEY_SUM)).dropna(subset="known_at")
+
+
+def sent_in_thousands(facts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Revisions that are about a thousandth of their series' stored amount, and so probably in the wrong unit.
+
+    The amount compared with is that of the nearest year, the earlier of two, in which it isn't zero.
+    """
+    cells = amounts(facts).where(F.col(VALUE) != 0).groupBy(*SERIES_KEY)
+    histories = cells.agg(F.collect_list(F.struct("year", VALUE)).alias("history"))
+    revised_series = materialize(revisions.select(*SERIES_KEY).distinct())
+    stored = materialize(histories.join(revised_series, SERIES_KEY, "left_semi"))
+
+    sent = revisions.select("revision_id", *OBSERVATION_KEY, VALUE).where(F.col(VALUE) != 0).distinct()
+    by_distance = F.transform(
+        "history", lambda cell: F.struct(F.abs(cell["year"].cast("int") - F.col("year")), cell.alias("cell"))
+    )
+    compared = sent.join(stored, SERIES_KEY).withColumn("nearest", F.array_min(by_distance)["cell"])
+    size, stored_size = F.abs(VALUE), F.abs(f"nearest.{VALUE}")
+    return compared.where(stored_size.between(*(size * multiple for multiple in THOUSANDS_RANGE))).selectExpr(
+        *sent.columns, "nearest.year AS stored_year", f"nearest.{VALUE} AS stored_usd"
+    )
+
+
 def with_unknown_codes(star: Star, revisions: DataFrame) -> DataFrame:
     """The distinct revisions that cannot be applied, flagged by which of their codes is unknown."""
     flagged = revisions

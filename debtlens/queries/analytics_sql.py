@@ -50,7 +50,9 @@ HIGHEST_COUNTRIES = f"SELECT {_COUNTRY_AND_DEBT} FROM {DEBT_2022} ORDER BY 2 DES
 
 LOWEST_COUNTRY = f"SELECT {_COUNTRY_AND_DEBT} FROM {DEBT_2022} ORDER BY 2, debt_id LIMIT 1"
 
-AVERAGE_PER_COUNTRY = f"SELECT country_name, {_MEAN} AS average_external_debt_usd FROM {DEBT} GROUP BY 1 ORDER BY 2 DESC"
+AVERAGE_PER_COUNTRY = f"""
+SELECT country_name, {_MEAN} AS average_external_debt_usd FROM {DEBT} GROUP BY 1 ORDER BY 2 DESC
+"""
 
 TOTAL_PER_INDICATOR = """
 SELECT indicator_name, measure_type, sum(debt_value_usd) AS total_value_usd

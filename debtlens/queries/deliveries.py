@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from debtlens.operators import deliveries
-from debtlens.sources.tables import read_deliveries
+from debtlens.datasets import Release
+from debtlens.operators import cleaning, deliveries
+from debtlens.sources.tables import COUNTRY_META, SERIES_META, read_deliveries, read_raw
 
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +22,10 @@ def validate_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def snake_case_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header field with its snake-case column name, flagged where names clash."""
     return deliveries.header_names(read_deliveries(spark, data_dir))
+
+
+def clean_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned, numbered panel of the delivered files. Records of a resent file count once."""
+    wide = deliveries.as_export(read_deliveries(spark, data_dir))
+    metadata = (read_raw(spark, data_dir, name) for name in (COUNTRY_META, SERIES_META))
+    return cleaning.clean_panel(Release(wide, *metadata))

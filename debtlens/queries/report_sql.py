@@ -60,7 +60,8 @@ FROM {_JOINED_DEBT_2022}
 
 TOP_N_CONCENTRATION = f"""
 SELECT *, {percent("top_usd", "total_usd")} AS top_share_pct FROM (
-    SELECT coalesce(sum(debt_value_usd) FILTER (place <= 10), 0) AS top_usd, coalesce(sum(debt_value_usd), 0) AS total_usd
+    SELECT coalesce(sum(debt_value_usd) FILTER (place <= 10), 0) AS top_usd,
+        coalesce(sum(debt_value_usd), 0) AS total_usd
     FROM (SELECT *, row_number() OVER (ORDER BY debt_value_usd DESC) AS place
           FROM debt_data WHERE year = 2022 AND indicator_code = {TOTAL})
 )

@@ -19,6 +19,11 @@ def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rank_history(read_star(spark, data_dir).total_debt())
 
 
+def debt_growth_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's yearly change in debt, split into real growth and countries entering or leaving."""
+    return history.growth_sources(read_star(spark, data_dir))
+
+
 def indicator_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series as a percentage of the same country's total debt."""
     return history.share_of_total_debt(read_star(spark, data_dir).facts)

@@ -19,7 +19,24 @@ WITH ranked AS (
     FROM {AMOUNTS} WHERE indicator_code = {TOTAL}
 )
 SELECT later.*, earlier.debt_rank - later.debt_rank AS rank_gain
-FROM ranked later LEFT JOIN ranked earlier ON earlier.country_code = later.country_code AND earlier.year = later.year - 1
+FROM ranked later
+LEFT JOIN ranked earlier ON earlier.country_code = later.country_code AND earlier.year = later.year - 1
+"""
+
+DEBT_GROWTH_SOURCES = f"""
+WITH amounts AS (
+    SELECT country_code, {or_unknown("region")} AS region, CAST(year AS INTEGER) AS year, sum(debt_value_usd) AS amount
+    FROM {DEBT} GROUP BY ALL
+),
+years AS (SELECT DISTINCT year FROM debt_data WHERE indicator_code = {TOTAL})
+SELECT year, region, coalesce(sum(earlier), 0) AS previous_usd,
+    coalesce(sum(amount - earlier), 0) AS continuing_change_usd,
+    coalesce(sum(amount) FILTER (earlier IS NULL), 0) AS entering_usd,
+    coalesce(sum(earlier) FILTER (amount IS NULL), 0) AS leaving_usd, coalesce(sum(amount), 0) AS debt_value_usd
+FROM amounts
+FULL JOIN (SELECT country_code, region, year + 1 AS year, amount AS earlier FROM amounts)
+USING (country_code, region, year)
+WHERE year > (SELECT min(year) FROM years) AND year <= (SELECT max(year) FROM years) GROUP BY ALL
 """
 
 INDICATOR_SHARE_OF_TOTAL = f"""

@@ -28,6 +28,16 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_history(read_revisions(spark, data_dir))
 
 
+def debt_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's global debt as known at the end of every month in which it was revised."""
+    return revisions.debt_vintages(read_star(spark, data_dir), read_revisions(spark, data_dir))
+
+
+def revisions_in_thousands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions that seem to have been sent in thousands of dollars, for review before a merge."""
+    return revisions.sent_in_thousands(read_star(spark, data_dir).facts, read_revisions(spark, data_dir))
+
+
 def stream_latest_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The newest figure of every revised observation."""
     job = LatestValues(spark, output_dir or fresh_folder(spark, "latest-values"))

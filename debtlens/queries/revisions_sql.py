@@ -32,6 +32,35 @@ SELECT revision_id, {_OBSERVATION}, row_number() OVER versions AS version, debt_
 FROM {_REVISIONS} WINDOW versions AS (PARTITION BY {_OBSERVATION} ORDER BY revised_at, revision_id)
 """
 
+DEBT_VINTAGES = f"""
+WITH arrivals AS (
+    SELECT *, last_day(CAST(timezone('UTC', received_at) AS DATE)) AS arrived_by
+    FROM debt_revisions SEMI JOIN countries USING (country_code) WHERE indicator_code = {TOTAL}
+),
+stored AS (SELECT * FROM {AMOUNTS} SEMI JOIN countries USING (country_code) WHERE indicator_code = {TOTAL}),
+states AS (
+    SELECT year, known_at, country_code,
+        first(coalesce(debt_value_usd, 0) ORDER BY revised_at DESC, revision_id DESC) AS now_usd,
+        coalesce(first(coalesce(debt_value_usd, 0) ORDER BY revised_at DESC, revision_id DESC)
+            FILTER (arrived_by IS DISTINCT FROM known_at), 0) AS before_usd
+    FROM (SELECT DISTINCT year, arrived_by AS known_at FROM arrivals)
+    JOIN (SELECT * FROM arrivals UNION ALL BY NAME SELECT * FROM stored) USING (year)
+    WHERE arrived_by IS NULL OR arrived_by <= known_at GROUP BY ALL
+)
+SELECT year, known_at, count(*) FILTER (now_usd <> before_usd) AS changed_countries,
+    sum(now_usd - before_usd) AS change_usd, sum(now_usd) AS debt_value_usd
+FROM states GROUP BY ALL
+"""
+
+REVISIONS_IN_THOUSANDS = f"""
+SELECT revision_id, country_code, indicator_code, sent.year, sent.debt_value_usd,
+    stored.year AS stored_year, stored.debt_value_usd AS stored_usd
+FROM {_REVISIONS} sent JOIN {AMOUNTS} stored USING (country_code, indicator_code)
+WHERE stored_usd <> 0
+QUALIFY row_number() OVER (PARTITION BY revision_id ORDER BY abs(stored_year - sent.year), stored_year) = 1
+    AND abs(stored_usd) BETWEEN 300 * abs(sent.debt_value_usd) AND 3000 * abs(sent.debt_value_usd)
+"""
+
 STREAM_REGION_TOTALS = f"""
 WITH latest AS ({STREAM_LATEST_VALUES}),
 amounts AS (

@@ -53,5 +53,5 @@ def export_long_table(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def write_partitioned_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the facts by year, indicator and country; the stored table described per year and indicator."""
-    facts = read_star(spark, data_dir).facts
-    return warehouse.describe_facts(warehouse.write_partitioned_facts(facts, output_dir or fresh_folder(spark, "facts")))
+    folder = output_dir or fresh_folder(spark, "facts")
+    return warehouse.describe_facts(warehouse.write_partitioned_facts(read_star(spark, data_dir).facts, folder))

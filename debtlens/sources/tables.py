@@ -15,17 +15,20 @@ from debtlens.sources.files import has_multiline_records, read_csv, read_raw_csv
 from debtlens.sources.storage import child, exists, require
 
 WIDE = "debt_wide"
-RELEASE_TABLES = (WIDE, "country_meta", "series_meta")
+COUNTRY_META = "country_meta"
+SERIES_META = "series_meta"
+RELEASE_TABLES = (WIDE, COUNTRY_META, SERIES_META)
 REVISION_FEED = "debt_revisions"
 DELIVERIES = "export_files"
 
 
-def _find(spark: SparkSession, folder: str, name: str) -> str:
-    for extension in ("parquet", "csv"):
-        path = child(folder, f"{name}.{extension}")
-        if exists(spark, path):
-            return path
-    raise FileNotFoundError(f"Cannot find the table {name}: {folder} has neither {name}.parquet nor {name}.csv.")
+def _find(spark: SparkSession, folder: str, name: str, *fallbacks: str) -> str:
+    """The path of a table, or else of the first of the ``fallbacks`` that the folder holds."""
+    candidates = [f"{name}.parquet", f"{name}.csv", *fallbacks]
+    for candidate in candidates:
+        if exists(spark, child(folder, candidate)):
+            return child(folder, candidate)
+    raise FileNotFoundError(f"Cannot find the table {name}: {folder} holds no {' or '.join(candidates)}.")
 
 
 def _read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -76,12 +79,8 @@ def read_star(spark: SparkSession, folder: str, total_code: str = TOTAL_DEBT_COD
 
 def read_staged(spark: SparkSession, folder: str) -> StagedLoad:
     """The ``stage_*`` tables, or else the star CSV files that processing a release wrote, as text."""
-    tables = []
-    for spec in STAR_TABLES:
-        processed = child(folder, f"{spec.name}.csv")
-        path = processed if exists(spark, processed) else _find(spark, folder, spec.staged_name)
-        tables.append(_read_declared(spark, path, spec.staged_schema))
-    return StagedLoad(*tables)
+    paths = {table: _find(spark, folder, table.staged_name, f"{table.name}.csv") for table in STAR_TABLES}
+    return StagedLoad(*(_read_declared(spark, path, table.staged_schema) for table, path in paths.items()))
 
 
 def read_revisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, LongType
 
 from debtlens.datasets import Star
+from debtlens.functions.dates import hours_between, utc_date
 from debtlens.functions.numbers import money_sum
 from debtlens.functions.text import or_unknown
 from debtlens.operators.history import country_amounts
@@ -18,7 +19,6 @@ from debtlens.streaming.base import StreamJob, first_sightings
 from debtlens.streaming.tables import INITIAL_BATCH, BatchFolders, KeyedTable
 
 _COUNT = LongType()
-_SECONDS_PER_DAY = 24 * 60 * 60
 
 # A revision is late if it arrives more than this long after it was made.
 LATE_AFTER_HOURS = 24
@@ -67,16 +67,13 @@ class RevisionActivity(StreamJob):
         self.table = KeyedTable(folders, ["revision_date", "indicator_code"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        # Counting from the epoch keeps the session's time zone out of both figures.
-        day = F.date_from_unix_date(F.floor(F.unix_seconds("revised_at") / _SECONDS_PER_DAY).cast("int"))
-        delay_hours = (F.unix_micros("received_at") - F.unix_micros("revised_at")) / 3.6e9
         return (
             first_sightings(stream, "revision_id")
-            .groupBy(day.alias("revision_date"), "indicator_code")
+            .groupBy(utc_date("revised_at").alias("revision_date"), "indicator_code")
             .agg(
                 F.count("*").alias("revision_count"),
                 F.count_if(F.isnull(VALUE)).alias("withdrawal_count"),
-                F.count_if(delay_hours > LATE_AFTER_HOURS).alias("late_count"),
+                F.count_if(hours_between("revised_at", "received_at") > LATE_AFTER_HOURS).alias("late_count"),
             )
         )
 

@@ -40,7 +40,8 @@ SCHEMAS = {
 
 def _arrow(schema: pa.Schema, rows: Sequence) -> pa.Table:
     """Rows given as dicts or tuples; the columns that a row leaves out are null."""
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, table_or_columns: str, rows: Sequence) -> DataFrame:
@@ -146,12 +147,14 @@ def _odd_release(chance: random.Random) -> dict[str, list]:
         ("\t", "Blank"),
         ("ZZZ", "North"),
     ]
-    series_meta = [(TOTAL, "Stocks", "Staff", 'A "full",\ntotal'), ("S2", None, "B"), (" S2", "Flows", "A"), (None, "X")]
+    series_meta = [(TOTAL, "Stocks", "Staff", 'A "full",\ntotal'), ("S2", None, "B")]
+    series_meta += [(" S2", "Flows", "A"), (None, "X")]
     return {"debt_wide": wide, "country_meta": country_meta, "series_meta": series_meta}
 
 
 def _odd_star(chance: random.Random) -> dict[str, list]:
-    names = ["Twin", "Twin", "twin", ' "Quoted", Rep. ', "Two\nlines", "Back\\slash\\", "\xc9ole", "\U0001f30d", "\uff5a"]
+    names = ["Twin", "Twin", "twin", ' "Quoted", Rep. ', "Two\nlines", "Back\\slash\\"]
+    names += ["\xc9ole", "\U0001f30d", "\uff5a"]
     names += ["Carriage\r\nreturn", "NA", "#Hash", *(f"Land {number}" for number in range(28))]
     regions = ["Amber Coast & Isles", "North", "north", None, "", "Unknown", "All", " ", "A, \"b\""]
     countries = [
@@ -197,7 +200,8 @@ def _odd_star(chance: random.Random) -> dict[str, list]:
 
 def _odd_staged(chance: random.Random) -> dict[str, list]:
     countries = [("AAA", "A"), ("BBB", "B"), ("BBB", "Other"), ("CCC", "C"), ("CCC", None), (None, "X"), (None, "Y")]
-    countries += [("\U0001f30d" * 6, "Six"), ("SEVEN77", "Long"), ("DDD", "d" * 160), ("EEE", "e" * 160 + " "), ("", "")]
+    countries += [("\U0001f30d" * 6, "Six"), ("SEVEN77", "Long"), ("DDD", "d" * 160)]
+    countries += [("EEE", "e" * 160 + " "), ("", "")]
     indicators = [("S1", "One", None, None, None, "x" * 999), ("S2", "Two"), ("S2", "Two"), ("S3", "Three", "m" * 81)]
     odd_values = [
         [None, "007", " 7 ", "+7", "8.0", "7-b", "", "\t9", "9223372036854775807", "9223372036854775808", "-0"],
@@ -221,7 +225,8 @@ def _odd_files() -> list[tuple]:
         "\n\r\n",
         f"{HEADER},2010",
         f'\r\n\n{HEADER},2010,2022\r\n"\xc9ole, ""Rep.""",AAA,,WLD,"Two\r\n\r\nlines",S1, 1 ,"NA"\r\n\r\n,,,\r\nFooter',
-        f'2022,"Foot-\nNote",foot note,,R\xe9vision (no.),\xa02010\t,2022,{HEADER}\n1,a,b,c,d,2,3,N\\,"C\\",x,y,z,s,extra\n',
+        f'2022,"Foot-\nNote",foot note,,R\xe9vision (no.),\xa02010\t,2022,{HEADER}\n'
+        '1,a,b,c,d,2,3,N\\,"C\\",x,y,z,s,extra\n',
         f'{HEADER},2015\n""\n \n5" pipe,"",""""," NA",n/a,"""a""",$1\n',
         f"{HEADER},2009,2023\na,b,c,d,e,f,1,2\n",
         "country name,Country Code,Series Name,2011,2013\na,b,c,1,2\n",

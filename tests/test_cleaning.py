@@ -6,13 +6,13 @@ import pytest
 
 from debtlens import Release
 from debtlens.operators import cleaning, dimensions, quality
-from debtlens.sources.tables import read_release
+from debtlens.sources.tables import RELEASE_TABLES, read_release
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import TOTAL, frame, wide_row
 
 
 def release_of(spark, wide, countries=(("AAA", "North"),), series=()):
-    return Release(frame(spark, "debt_wide", wide), frame(spark, "country_meta", countries), frame(spark, "series_meta", series))
+    return Release(*(frame(spark, name, rows) for name, rows in zip(RELEASE_TABLES, (wide, countries, series))))
 
 
 def panel_rows(release, *columns, **years):

@@ -41,8 +41,9 @@ def test_region_and_measure_may_be_left_unfiltered(star):
 
 @pytest.mark.parametrize(("preferred", "default"), [(2022, "2022"), (2015, "2023")])
 def test_the_default_year_falls_back_to_the_latest(star, preferred, default):
-    defaults = dashboard.filter_options(star.long_table(), preferred).where("is_default").select("facet", "option_value")
-    assert dict(rows_of(defaults)) == {"year": default, "region": "All", "measure_type": "All"}
+    defaults = dashboard.filter_options(star.long_table(), preferred).where("is_default")
+    chosen = dict(rows_of(defaults.select("facet", "option_value")))
+    assert chosen == {"year": default, "region": "All", "measure_type": "All"}
 
 
 def test_own_countries_replace_the_default_trend(star):

@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 
 from debtlens.functions.text import NULL_MARKERS
 from debtlens.operators.deliveries import parse_files
-from debtlens.queries import deliveries
-from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.samples import HEADER, frame
+from debtlens.queries import deliveries, release_sql
+from debtlens.schemas import IDENTIFIER_HEADERS
+from debtlens.sources.tables import COUNTRY_META, SERIES_META
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.samples import HEADER, frame, write_tables
 
 IDENTIFIERS = HEADER.split(",")
 YEARS = [str(year) for year in range(2010, 2023)]
@@ -29,14 +31,25 @@ def cell(header, record, name):
     return record[header.index(name)] if present and record[header.index(name)] not in NULL_MARKERS else None
 
 
-def test_records_of_valid_files(spark, any_dir):
-    expected = [
+def valid_records(folder):
+    return [
         (file_id, *(cell(header, record, name) for name in IDENTIFIERS + YEARS))
-        for file_id, header, records in parsed_files(any_dir)
+        for file_id, header, records in parsed_files(folder)
         if set(IDENTIFIERS) <= set(header) and set(YEARS) & set(header)
         for record in records
     ]
-    assert_same_rows(deliveries.read_export_files(spark, any_dir), expected)
+
+
+def test_records_of_valid_files(spark, any_dir):
+    assert_same_rows(deliveries.read_export_files(spark, any_dir), valid_records(any_dir))
+
+
+def test_delivered_files_are_cleaned_like_an_export(spark, medium_dir, tmp_path):
+    names = [*IDENTIFIER_HEADERS.values(), *(f"y{year}" for year in YEARS)]
+    metadata = {name: run_sql(f"SELECT * FROM {name}", medium_dir).to_pylist() for name in (COUNTRY_META, SERIES_META)}
+    wide = [dict(zip(names, record[1:])) for record in valid_records(medium_dir)]
+    as_release = write_tables(tmp_path, debt_wide=wide, **metadata)
+    assert_matches_sql(deliveries.clean_delivered_files(spark, medium_dir), release_sql.CLEAN_DEBT_PANEL, as_release)
 
 
 def test_header_validation(spark, any_dir):

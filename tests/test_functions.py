@@ -86,7 +86,8 @@ def test_integer_parsing(spark):
 def test_percentages_are_rounded_once_and_compared_exactly(spark):
     pairs = [("1", "2000000"), ("-1", "2000000"), ("1000000000", "2000000000000000.0001"), ("5", "100"), ("-6", "-100")]
     pairs += [("500000000000000.0001", "10000000000000000"), ("9" * 13, "0.0001"), ("6", "-100"), ("1", "3")]
-    rows = frame(spark, "part decimal(24,4), whole decimal(34,4)", [tuple(map(Decimal, p)) for p in [*pairs, ("1", "0")]])
+    amounts = [tuple(map(Decimal, pair)) for pair in [*pairs, ("1", "0")]]
+    rows = frame(spark, "part decimal(24,4), whole decimal(34,4)", amounts)
     part, whole = F.col("part"), F.col("whole")
     found = rows_of(rows.select(numbers.rounded_percent(part, whole), numbers.share_exceeds(part, whole, 0.05)))
 
@@ -132,5 +133,6 @@ def test_money_text_rounds_halves_as_python_does(spark, decimals):
 
 
 def test_percent_and_count_texts(spark):
-    assert evaluate(spark, formatting.percent_text, [-1234.5, 68.7509, None], "double") == ["-1,234.50%", "68.75%", None]
+    percentages = evaluate(spark, formatting.percent_text, [-1234.5, 68.7509, None], "double")
+    assert percentages == ["-1,234.50%", "68.75%", None]
     assert evaluate(spark, formatting.count_text, [0, 1234567], "bigint") == ["0", "1,234,567"]

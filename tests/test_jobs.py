@@ -82,7 +82,11 @@ def test_a_processed_release_feeds_every_later_job(spark, processed_dir, tmp_pat
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
     ("header", "message"),
-    [(f"{HEADER},1999", "no year column"), ("Country Name,1999", "no year column"), ("Country Name,2010", "series_code")],
+    [
+        (f"{HEADER},1999", "no year column"),
+        ("Country Name,1999", "no year column"),
+        ("Country Name,2010", "series_code"),
+    ],
 )
 def test_a_bad_header_stops_the_job_before_it_writes(tmp_path, header, message):
     for name, text in {"data": header, "lands": "Code,Region", "series": "Code"}.items():

@@ -61,7 +61,8 @@ def test_neighbours(spark, data, split):
 
 def test_median_is_exact(spark, data):
     expected = [(team[0][1], float(statistics.median(row[2] for row in team))) for team in teams(data)]
-    assert_same_rows(ordering.median_per_group(frame(spark, COLUMNS, data), ["team"], "score", "id", "median"), expected)
+    medians = ordering.median_per_group(frame(spark, COLUMNS, data), ["team"], "score", "id", "median")
+    assert_same_rows(medians, expected)
 
 
 def test_a_hot_group_is_noticed_and_spread_over_slices(spark):

@@ -15,10 +15,10 @@ from debtlens.models.trend_index import coverage_adjusted_trend
 from debtlens.operators import identity
 from debtlens.operators.correlation import indicator_correlations
 from debtlens.operators.distribution import approximate_reporters, concentration
-from debtlens.queries import research
+from debtlens.queries import research, research_sql
 from debtlens.queries.common_sql import AMOUNTS, TOTAL
 from debtlens.sources.tables import read_star
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.samples import debts, fact, frame
 
 
@@ -50,7 +50,8 @@ def test_quantiles_occur_in_their_group_and_are_close_in_rank(spark, any_dir):
 
 def test_reporter_estimates_are_close(spark, any_dir):
     sql = """SELECT year, coalesce(measure_type, 'Unknown'), count(*), count(DISTINCT country_code),
-        count(DISTINCT (country_code, indicator_code)) FROM debt_data JOIN indicators USING (indicator_code) GROUP BY ALL"""
+        count(DISTINCT (country_code, indicator_code))
+        FROM debt_data JOIN indicators USING (indicator_code) GROUP BY ALL"""
     found = sorted(rows_of(research.approx_distinct_reporters(spark, any_dir)))
     for estimated, exact in zip(found, sorted(rows_of(run_sql(sql, any_dir))), strict=True):
         assert estimated[:3] == exact[:3]
@@ -72,15 +73,21 @@ def test_equal_amounts_have_a_gini_of_exactly_zero(spark):
     assert row.herfindahl == pytest.approx(1 / 20)
 
 
-@pytest.mark.parametrize("settings", ["spark", "cluster_like"])
-def test_correlations_of_large_and_nearly_constant_amounts(spark, request, settings):
-    request.getfixturevalue(settings)
+@pytest.mark.usefixtures("cluster_like")
+def test_correlations_do_not_depend_on_the_block_size(spark, odd_dir):
+    found = indicator_correlations(read_star(spark, odd_dir).facts, block_cells=5)
+    assert_matches_sql(found, research_sql.INDICATOR_CORRELATIONS, odd_dir)
+
+
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize("block_cells", [5, 50_000])
+def test_correlations_of_large_and_nearly_constant_amounts(spark, block_cells):
     rows = [("lone", 0, 2022, "flat"), ("lone", 1, 2022, "rare"), ("C1", 1, 2022, "rare")]
-    for number in range(200):
+    for number in range(900):
         series = {"up": 10**13 + number, "down": 10**13 - 3 * number, "flat": "1234567.1"}
         rows += [(f"C{number}", amount, 2022, code) for code, amount in series.items()]
-    found = sorted(rows_of(indicator_correlations(facts_of(spark, rows))))
-    assert found == [("down", "flat", 200, None), ("down", "up", 200, pytest.approx(-1)), ("flat", "up", 200, None)]
+    found = sorted(rows_of(indicator_correlations(facts_of(spark, rows), block_cells=block_cells)))
+    assert found == [("down", "flat", 900, None), ("down", "up", 900, pytest.approx(-1)), ("flat", "up", 900, None)]
 
 
 def test_correlations_with_more_indicators_than_fit_a_block(spark):
@@ -111,7 +118,8 @@ def test_the_index_equals_a_regression_on_all_dummies(spark, request, folder):
     years = pd.get_dummies(amounts.year, dtype=float)
     design = np.hstack([years, pd.get_dummies(amounts.country_code, dtype=float)])
     effects = np.linalg.lstsq(design, amounts.log, rcond=None)[0][: years.shape[1]]
-    expected = zip(years.columns.tolist(), years.sum().astype(int).tolist(), (100 * np.exp(effects - effects[0])).tolist())
+    index = 100 * np.exp(effects - effects[0])
+    expected = zip(years.columns.tolist(), years.sum().astype(int).tolist(), index.tolist())
     assert_same_rows(research.coverage_adjusted_trend(spark, folder), expected)
 
 
@@ -148,7 +156,8 @@ def test_clusters_go_by_shape_and_not_by_size(spark):
         for size in (1, 1_000, 1_000_000)
         for age in range(13)
     ]
-    rows += [("gap", 1, year) for year in range(2011, 2023)] + [("zero", year - 2010, year) for year in range(2010, 2023)]
+    rows += [("gap", 1, year) for year in range(2011, 2023)]
+    rows += [("zero", year - 2010, year) for year in range(2010, 2023)]
     found = cluster_debt_paths(facts_of(spark, rows), k=2).collect()
     assert len(found) == 6 and max(row.distance for row in found) < 1e-9
     assert len({(row.country_code.split()[0], row.cluster) for row in found}) == 2
@@ -157,7 +166,8 @@ def test_clusters_go_by_shape_and_not_by_size(spark):
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
 def test_the_forecast_beats_the_last_amount_on_the_held_out_year(spark, request, folder):
     found = research.forecast_next_year(spark, request.getfixturevalue(folder)).where("actual_usd > 0")
-    model, naive = found.selectExpr(*(f"avg(abs(ln({c}) - ln(actual_usd)))" for c in ("predicted_usd", "last_usd"))).first()
+    errors = (f"avg(abs(ln({guess}) - ln(actual_usd)))" for guess in ("predicted_usd", "last_usd"))
+    model, naive = found.selectExpr(*errors).first()
     assert model < naive
 
 

@@ -28,8 +28,9 @@ def test_replacing_adding_and_withdrawing(spark, tmp_path):
         merged.select(*SHOWN),
         [(2, "A", 2022, 20, 2), (5, "B", 2022, 3, None), (6, "B", 2022, 3, None), (10, "B", 2023, 50, 5)],
     )
-    set_aside = spark.read.parquet(str(tmp_path / SET_ASIDE)).select("revision_id", "unknown_country", "unknown_indicator")
-    assert_same_rows(set_aside, [(7, True, False), (8, False, True)])
+    set_aside = spark.read.parquet(str(tmp_path / SET_ASIDE))
+    flags = set_aside.select("revision_id", "unknown_country", "unknown_indicator")
+    assert_same_rows(flags, [(7, True, False), (8, False, True)])
 
 
 def test_applying_the_same_revisions_again_changes_nothing(spark, odd_dir, tmp_path):

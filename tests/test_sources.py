@@ -12,7 +12,8 @@ from debtlens.sources import files, processed, storage
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import frame
 
-AWKWARD_TEXTS = [None, "", " ", " a ", "a,b", '"', 'a""b', "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"', "#", "NA", "\xe9\u4e2d"]
+AWKWARD_TEXTS = [None, "", " ", " a ", "a,b", '"', 'a""b', "a\nb", "a\r\nb", "a\rb", "\n"]
+AWKWARD_TEXTS += ["\\", '\\"', "#", "NA", "\xe9\u4e2d"]
 
 
 def test_standard_names():
@@ -62,8 +63,8 @@ def test_stored_facts_are_clustered_and_a_rerun_leaves_nothing_behind(spark, odd
     years = sorted((tmp_path / "debt_data.parquet").glob("year=*"))
     assert [folder.name for folder in years] == [f"year={year}" for year in range(2010, 2023)]
     for folder in years:
-        parts = [pq.read_table(part, columns=["indicator_code", "country_code"]) for part in sorted(folder.glob("part*"))]
-        keys = [key for part in parts for key in rows_of(part)]
+        parts = map(pq.read_table, sorted(folder.glob("part*")))
+        keys = [key for part in parts for key in rows_of(part.select(["indicator_code", "country_code"]))]
         assert keys == sorted(keys)
 
 

@@ -8,7 +8,7 @@ import pytest
 from debtlens.queries import release_sql, revisions, revisions_sql
 from debtlens.schemas import ID, REVISIONS, TEXT, schema_of
 from debtlens.session import session_settings
-from debtlens.sources.tables import read_raw, read_star
+from debtlens.sources.tables import read_release, read_star
 from debtlens.streaming.base import STATE_SETTINGS, read_stream
 from debtlens.streaming.panel import PanelStream
 from debtlens.streaming.revisions import LatestValues, RegionTotals, RevisionActivity
@@ -16,11 +16,13 @@ from debtlens.streaming.tables import BatchFolders, KeyedTable
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows
 
-SCHEMAS = {"debt_revisions": REVISIONS, "debt_wide": schema_of(**dict.fromkeys(samples.SCHEMAS["debt_wide"].names, TEXT))}
+WIDE = schema_of(**dict.fromkeys(samples.SCHEMAS["debt_wide"].names, TEXT))
+SCHEMAS = {"debt_revisions": REVISIONS, "debt_wide": WIDE}
 
 
 def panel_stream(spark, data, folder):
-    return PanelStream(read_raw(spark, data, "country_meta"), read_raw(spark, data, "series_meta"), range(2010, 2023), folder)
+    release = read_release(spark, data)
+    return PanelStream(release.country_meta, release.series_meta, range(2010, 2023), folder)
 
 
 def region_totals(spark, data, folder):
@@ -29,11 +31,15 @@ def region_totals(spark, data, folder):
     return job
 
 
+def feed_only(job_type):
+    return lambda spark, _, folder: job_type(spark, folder)
+
+
 STREAMS = {
     "panel": (panel_stream, "debt_wide", release_sql.STREAM_CLEAN_PANEL),
     "region totals": (region_totals, "debt_revisions", revisions_sql.STREAM_REGION_TOTALS),
-    "latest": (lambda spark, _, out: LatestValues(spark, out), "debt_revisions", revisions_sql.STREAM_LATEST_VALUES),
-    "activity": (lambda spark, _, out: RevisionActivity(spark, out), "debt_revisions", revisions_sql.STREAM_REVISION_ACTIVITY),
+    "latest": (feed_only(LatestValues), "debt_revisions", revisions_sql.STREAM_LATEST_VALUES),
+    "activity": (feed_only(RevisionActivity), "debt_revisions", revisions_sql.STREAM_REVISION_ACTIVITY),
 }
 
 
