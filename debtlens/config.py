@@ -18,3 +18,6 @@ MEDIUM_DEBT_USD = 10_000_000_000
 # Labels for "not filtered" and for a missing attribute.
 ALL = "All"
 UNKNOWN = "Unknown"
+
+# Name of the view of the k most indebted countries of a year.
+TOP_COUNTRIES_VIEW = "v_top_{k}_countries_external_debt_{year}"

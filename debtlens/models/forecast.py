@@ -9,7 +9,7 @@ one small system per band.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -69,28 +69,28 @@ def _with_features(series: DataFrame) -> DataFrame:
     one, and ``origin`` is the index of that year. A level is the weighted mean of the logarithms
     relative to the origin's, and an age is the like mean of how long ago they were.
     """
-
-    def over_earlier_years(term: str) -> str:
-        """The sum of a formula in ``age`` over the years looked back on, skipping nulls."""
-        terms = (term.replace("age", str(age)) for age in range(1, LOOKBACK_YEARS + 1))
-        return "({})".format(" + ".join(f"coalesce({one}, 0)" for one in terms))
-
-    move = "abs(logs[origin + age] - logs[origin + age - 1])"
-    features = {
-        "intercept": "1D",
-        "volatility": f"try_divide({over_earlier_years(move)}, {over_earlier_years(f'int({move} >= 0)')})",
-    }
+    ages = range(1, LOOKBACK_YEARS + 1)
+    log = [f"logs[origin + {age}]" for age in [0, *ages]]
+    moves = [f"abs({log[age - 1]} - {log[age]})" for age in ages]
+    move_count = _total(f"int({move} IS NOT NULL)" for move in moves)
+    features = {"intercept": "1D", "volatility": f"try_divide({_total(moves)}, {move_count})"}
     for view, decay in DECAYS.items():
-        weight = f"if(logs[origin + age] IS NULL, 0, pow({decay}, age))"
-        total_weight = f"(1 + {over_earlier_years(weight)})"
-        for figure, value in {"level": "(logs[origin + age] - logs[origin])", "age": "age"}.items():
-            features[f"{view}_{figure}"] = f"{over_earlier_years(f'{weight} * {value}')} / {total_weight}"
+        weights = {age: f"if({log[age]} IS NULL, 0, {literal(decay**age)})" for age in [0, *ages]}
+        level = _total(f"{weights[age]} * ({log[age]} - {log[0]})" for age in ages)
+        mean_age = _total(f"{weights[age]} * {age}" for age in ages)
+        total_weight = _total(weights.values())
+        features |= {f"{view}_level": f"{level} / {total_weight}", f"{view}_age": f"{mean_age} / {total_weight}"}
 
     band = sum(((F.col("volatility") >= bound).cast("int") for bound in VOLATILITY_BOUNDS), F.lit(1))
     described = series.withColumns({name: F.expr(formula) for name, formula in features.items()})
     return described.withColumn("band", F.zeroifnull(band))
 
 
+def _total(terms: Iterable[str]) -> str:
+    """SQL text for the sum of some terms, skipping those that are null."""
+    return "({})".format(" + ".join(f"coalesce({term}, 0)" for term in terms))
+
+
 def _predicted_step(coefficients: np.ndarray) -> Column:
     return F.expr(" + ".join(f"{literal(by_band)}[band] * {name}" for name, by_band in zip(FEATURES, coefficients.T)))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from debtlens.config import HIGH_DEBT_USD, MEDIUM_DEBT_USD, REPORTING_YEAR
+from debtlens.config import HIGH_DEBT_USD, MEDIUM_DEBT_USD, REPORTING_YEAR, TOP_COUNTRIES_VIEW
 from debtlens.datasets import Star
 from debtlens.functions.measures import debt_category
 from debtlens.functions.numbers import money_sum, ratio, rounded_percent, share_exceeds
@@ -234,7 +234,7 @@ def range_per_country(star: Star) -> DataFrame:
 
 def top_countries_view(star: Star, year: int = REPORTING_YEAR, k: int = 10) -> DataFrame:
     """Create or replace the session's view of the ``k`` most indebted countries, and read it."""
-    name = f"v_top_{k}_countries_external_debt_{year}"
+    name = TOP_COUNTRIES_VIEW.format(k=k, year=year)
     top = _largest_first(star.country_debt(year)).limit(k)
     top.select(
         "country_name",

@@ -20,7 +20,7 @@ def child(folder: str, *names: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as Hadoop's object."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -36,6 +36,13 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder if it is absent, and return its full URI."""
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if the folder is absent."""
     file_system, hadoop_path = _locate(spark, folder)

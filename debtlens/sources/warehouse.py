@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debtlens.config import REPORTING_YEAR, TOP_COUNTRIES_VIEW, TOTAL_DEBT_CODE
 from debtlens.datasets import Star
 from debtlens.functions.sql_text import literal, quoted
-from debtlens.schemas import FACTS, STAR_TABLES, VALUE, TableSpec
-from debtlens.sources.storage import child, save_table
+from debtlens.schemas import COUNTRIES, FACTS, STAR_TABLES, VALUE, TableSpec
+from debtlens.sources.storage import child, make_folder, save_table
 
 _FACT_ORDER = ["year", "indicator_code", "country_code", "debt_id"]
 
@@ -44,13 +45,14 @@ def create_star_schema(spark: SparkSession, database: str, folder: str) -> None:
     They are external tables below ``folder``, so they can be recreated over the files of a stopped
     run, and dropping them removes no data.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(str(folder))}")
+    # Locations are full URIs, because the catalog would take a relative one to lie in its warehouse.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(make_folder(spark, folder))}")
     for table in reversed(STAR_TABLES):
         spark.sql(f"DROP TABLE IF EXISTS {quoted(database, table.name)}")
     for table in STAR_TABLES:
         columns = ", ".join(f"{column.name} {column.sql_type}" for column in table.columns)
         partitioning = f"PARTITIONED BY ({table.partition_column})" if table.partition_column else ""
-        location = literal(child(folder, f"{table.name}.parquet"))
+        location = literal(make_folder(spark, child(folder, f"{table.name}.parquet")))
         name = quoted(database, table.name)
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
 
@@ -70,3 +72,20 @@ def replace_rows(rows: DataFrame, database: str, table: TableSpec) -> DataFrame:
 
 def read_catalog_star(spark: SparkSession, database: str) -> Star:
     return Star(*(read_table(spark, database, table) for table in STAR_TABLES))
+
+
+def create_top_countries_view(spark: SparkSession, database: str, year: int = REPORTING_YEAR, k: int = 10) -> DataFrame:
+    """Create or replace, for SQL users of the database, the view of the ``k`` most indebted countries."""
+    view = quoted(database, TOP_COUNTRIES_VIEW.format(k=k, year=year))
+    spark.sql(
+        f"""
+        CREATE OR REPLACE VIEW {view} AS
+        SELECT country_name, region, debt_value_usd AS total_external_debt_usd,
+            value_billions_usd AS total_external_debt_billions_usd
+        FROM {quoted(database, FACTS.name)} JOIN {quoted(database, COUNTRIES.name)} USING (country_code)
+        WHERE year = {year:d} AND indicator_code = {literal(TOTAL_DEBT_CODE)}
+        ORDER BY debt_value_usd DESC, debt_id
+        LIMIT {k:d}
+        """
+    )
+    return spark.table(view)

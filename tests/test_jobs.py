@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -130,6 +131,14 @@ def test_a_load_keeps_refused_rows_and_can_be_repeated_over_leftover_files(spark
     assert_same_rows(refused.groupBy("outcome").count(), rows_of(expected))
 
 
+def test_a_load_into_a_relative_folder_can_be_read_by_path_and_through_a_view(spark, small_dir, tmp_path):
+    folder = os.path.relpath(tmp_path / "star")
+    load_star(tables.read_staged(spark, small_dir), folder, "relative")
+    by_path = rows_of(analytics.top_countries_view(spark, str(tmp_path / "star")))
+    assert len(by_path) == 10
+    assert rows_of(warehouse.create_top_countries_view(spark, "relative")) == by_path
+
+
 def test_the_suite_stores_every_answer_and_replaces_earlier_ones(spark, small_dir, odd_dir, tmp_path):
     analytics.run_analytics_suite(spark, small_dir, str(tmp_path))
     counts = dict(rows_of(analytics.run_analytics_suite(spark, odd_dir, str(tmp_path))))
