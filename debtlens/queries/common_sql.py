@@ -8,7 +8,8 @@ DEBT_2022 = f"(SELECT * FROM {DEBT} WHERE year = 2022)"
 JOINED = "(SELECT * FROM debt_data JOIN countries USING (country_code) JOIN indicators USING (indicator_code))"
 
 AMOUNTS = """(
-    SELECT country_code, indicator_code, year, sum(debt_value_usd) AS debt_value_usd FROM debt_data GROUP BY ALL
+    SELECT country_code, indicator_code, CAST(year AS INTEGER) AS year, sum(debt_value_usd) AS debt_value_usd
+    FROM debt_data GROUP BY ALL
 )"""
 
 _MARKERS = """(

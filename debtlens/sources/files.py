@@ -35,6 +35,10 @@ def standard_names(headers: Sequence[str]) -> list[str]:
     return names
 
 
+def with_standard_names(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*standard_names(rows.columns))
+
+
 def has_multiline_records(spark: SparkSession, path: str) -> bool:
     """Whether some quoted field runs over a line end, which leaves that line an odd number of quotes.
 
@@ -48,8 +52,7 @@ def has_multiline_records(spark: SparkSession, path: str) -> bool:
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """A delivered Latin-1 CSV file: every column as text, under its standard name."""
     multiline = has_multiline_records(spark, require(spark, path, "the raw file"))
-    rows = spark.read.csv(path, encoding=LATIN_1, multiLine=multiline, **_DIALECT)
-    return rows.toDF(*standard_names(rows.columns))
+    return with_standard_names(spark.read.csv(path, encoding=LATIN_1, multiLine=multiline, **_DIALECT))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType, StructType
 from debtlens.config import TOTAL_DEBT_CODE
 from debtlens.datasets import Release, StagedLoad, Star
 from debtlens.schemas import COUNTRIES, FACTS, ID, INDICATORS, REVISIONS, STAR_TABLES, TEXT, TableSpec, schema_of
-from debtlens.sources.files import has_multiline_records, read_csv, read_raw_csv
+from debtlens.sources.files import has_multiline_records, read_csv, read_raw_csv, with_standard_names
 from debtlens.sources.storage import child, exists, require
 
 WIDE = "debt_wide"
@@ -40,7 +40,7 @@ def _read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def read_raw(spark: SparkSession, folder: str, name: str = WIDE) -> DataFrame:
     """One table of a raw release, by default the wide export. CSV is taken to be Latin-1."""
     path = _find(spark, folder, name)
-    return read_raw_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    return read_raw_csv(spark, path) if path.endswith(".csv") else with_standard_names(spark.read.parquet(path))
 
 
 def read_release(spark: SparkSession, folder: str, names: Sequence[str] = RELEASE_TABLES) -> Release:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from debtlens.session import session_settings
+from debtlens.session import is_local, session_settings, shuffle_partitions
 from debtlens.sources.storage import child, require
 
 # No row may be dropped for being late, so no watermark limits the state. RocksDB keeps it off the
@@ -56,6 +56,15 @@ def first_sightings(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(drop_close_copies, stream.schema).dropDuplicates([key])
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    if is_local(spark):
+        # Each partition is a state store of its own, and a stream never merges small partitions.
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), cores))
+    return settings
+
+
 class StreamJob(ABC):
     """A streaming query that keeps a stored table current.
 
@@ -89,8 +98,7 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        unset = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
-        with session_settings(self.spark, unset):
+        with session_settings(self.spark, _stream_settings(self.spark)):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
