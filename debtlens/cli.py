@@ -8,15 +8,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.config import END_YEAR, REPORTING_YEAR, START_YEAR, TOTAL_DEBT_CODE
+from debtlens.datasets import Star
 from debtlens.plans.analytics_suite import run_suite
-from debtlens.plans.dashboard_refresh import refresh_dashboard
+from debtlens.plans.dashboard_refresh import refresh_from_long_table, refresh_from_star
 from debtlens.plans.release import audit_release, process_release
 from debtlens.plans.report import build_report
 from debtlens.plans.revision_merge import merge_revisions
 from debtlens.plans.star_load import DATABASE, load_star
 from debtlens.session import build_session
 from debtlens.sources import processed, tables
-from debtlens.sources.storage import child, exists
+from debtlens.sources.storage import child, exists, require
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -25,6 +26,13 @@ def _show(summary: DataFrame) -> None:
     summary.show(50, truncate=False)
 
 
+def _star(spark: SparkSession, options: argparse.Namespace) -> Star:
+    star = tables.read_star(spark, options.input, options.total_code)
+    if options.facts:
+        return star.with_facts(spark.read.parquet(require(spark, options.facts, "the fact table")))
+    return star
+
+
 def _process(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn a raw release into the long table, the star, four summaries and a quality document."""
     release = tables.read_release(spark, options.input, options.names)
@@ -48,16 +56,17 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer and store all standard questions about the star tables."""
-    _show(run_suite(tables.read_star(spark, options.input, options.total_code), options.output, options.year))
+    _show(run_suite(_star(spark, options), options.output, options.year))
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the dashboard's panels, from a processed release or from the star tables."""
-    if exists(spark, processed.csv_path(options.input, processed.LONG_TABLE_NAME)):
+    if not options.facts and exists(spark, processed.csv_path(options.input, processed.LONG_TABLE_NAME)):
         long = processed.read_long_table(spark, options.input)
+        panels = refresh_from_long_table(long, options.output, options.year, options.total_code)
     else:
-        long = tables.read_star(spark, options.input).long_table()
-    _show(refresh_dashboard(long, options.output, options.year, options.total_code)["filter_options"])
+        panels = refresh_from_star(_star(spark, options), options.output, options.year)
+    _show(panels["filter_options"])
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,6 +89,7 @@ _OPTIONS = {
     "--year": {"type": int, "default": REPORTING_YEAR, "help": "reporting year"},
     "--total-code": {"default": TOTAL_DEBT_CODE, "help": "code of the total-debt series"},
     "--database": {"default": DATABASE, "help": "catalog database of the star tables"},
+    "--facts": {"help": "Parquet fact table to use instead of the input's, such as a merged one"},
     "--revisions": {"help": "folder that holds debt_revisions, if not the input folder"},
     "--names": {
         "nargs": 3,
@@ -93,8 +103,8 @@ _JOBS: dict[str, tuple[Job, list[str]]] = {
     "process": (_process, ["--names", "--start-year", "--end-year", "--year"]),
     "audit": (_audit, ["--names", "--start-year", "--end-year"]),
     "load": (_load, ["--database"]),
-    "analyse": (_analyse, ["--year", "--total-code"]),
-    "dashboard": (_dashboard, ["--year", "--total-code"]),
+    "analyse": (_analyse, ["--year", "--total-code", "--facts"]),
+    "dashboard": (_dashboard, ["--year", "--total-code", "--facts"]),
     "report": (_report, []),
     "merge": (_merge, ["--revisions"]),
 }

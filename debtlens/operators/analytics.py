@@ -14,7 +14,7 @@ from debtlens.config import HIGH_DEBT_USD, MEDIUM_DEBT_USD, REPORTING_YEAR, TOP_
 from debtlens.datasets import Star
 from debtlens.functions.measures import debt_category
 from debtlens.functions.numbers import money_sum, ratio, rounded_percent, share_exceeds
-from debtlens.operators.ordering import has_hot_group, top_per_group, with_rank, with_running_sum
+from debtlens.operators.ordering import has_hot_group, largest_per_group, with_rank, with_running_sum
 from debtlens.operators.scalars import attach
 from debtlens.schemas import MONEY_SUM, SERIES_KEY, VALUE, YEAR
 from debtlens.sources.storage import materialize
@@ -213,7 +213,7 @@ def top_countries_per_indicator(star: Star, year: int = REPORTING_YEAR, k: int =
     would gather all rows tied at the top in one task.
     """
     rows = star.with_country(star.facts_of(year)).select("indicator_code", VALUE, "country_name", "debt_id")
-    leaders = top_per_group(rows, ["indicator_code"], [F.desc(VALUE)], k)
+    leaders = largest_per_group(rows, ["indicator_code"], VALUE, [], k)
     ranks = leaders.groupBy("indicator_code", VALUE).agg(F.min("position").cast("long").alias("indicator_rank"))
     ranked = star.with_indicator(rows.join(materialize(ranks), ["indicator_code", VALUE]))
     ordered = ranked.orderBy("indicator_name", "indicator_rank", "debt_id")
@@ -282,7 +282,7 @@ def indicators_above_average(star: Star, year: int = REPORTING_YEAR) -> DataFram
 def dominant_indicator(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
     """The largest observation of each country code; ties go to the lower indicator code."""
     known = star.facts_of(year).join(star.indicators, "indicator_code", "left_semi")
-    largest = top_per_group(known, ["country_code"], [F.desc(VALUE), "indicator_code"], 1)
+    largest = largest_per_group(known, ["country_code"], VALUE, ["indicator_code"], 1)
     return _largest_first(star.with_dimensions(largest)).select(
         "country_name",
         F.col("indicator_name").alias("dominant_indicator"),

@@ -1,8 +1,8 @@
 """The data behind the dashboard's filters, headline figures and panels.
 
 Panels read one of two inputs: ``debt``, the total-debt rows of all years with their country's
-attributes, or ``cells``, the sums that ``series_cells`` makes of the long table. Given a
-``Selection`` a panel answers for that choice; given none, for every choice in one pass.
+attributes, or ``cells``, the sums per year, region and series. Given a ``Selection`` a panel answers
+for that choice; given none, for every choice in one pass.
 """
 
 from __future__ import annotations
@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtlens.config import ALL, REPORTING_YEAR
+from debtlens.datasets import Star
 from debtlens.functions.formatting import billions_text, count_text
 from debtlens.functions.numbers import billions, percent, sum_or_zero
 from debtlens.functions.text import or_unknown
-from debtlens.operators.ordering import median_per_group, top_per_group
+from debtlens.operators.ordering import largest_per_group, median_per_group
 from debtlens.operators.scalars import attach
 from debtlens.operators.summaries import COUNTRY_DEBT_COLUMNS, totals_by
-from debtlens.schemas import MONEY_SUM, VALUE, YEAR
+from debtlens.schemas import MONEY_SUM, STAR_TO_LONG_NAMES, VALUE, YEAR
 from debtlens.sources.storage import materialize, small_frame
 
+_CELL = ["year", "region", "series_code", "series_name", "measure_type"]
 _YEAR_AND_REGION = ["year", "selected_region"]
 _WHOLE_SELECTION = [*_YEAR_AND_REGION, "selected_measure"]
 
@@ -41,10 +43,16 @@ def fill_unknown(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: or_unknown(name) for name in ("region", "income_group") if name in rows.columns})
 
 
-def series_cells(long: DataFrame) -> DataFrame:
-    """The long table summed over countries: one row per year, region and series."""
-    keys = ["year", "region", "series_code", "series_name", "measure_type"]
-    return fill_unknown(long).groupBy(*keys).agg(F.sum(VALUE).alias(VALUE))
+def cells_of_long_table(long: DataFrame) -> DataFrame:
+    return fill_unknown(long).groupBy(*_CELL).agg(F.sum(VALUE).alias(VALUE))
+
+
+def cells_of_star(star: Star) -> DataFrame:
+    """The cells of the star's long table, summed by code before the indicators' texts are attached."""
+    regions = fill_unknown(star.countries.select("country_code", "region"))
+    by_code = star.facts.join(regions, "country_code").groupBy("year", "region", "indicator_code")
+    named = star.with_indicator(by_code.agg(F.sum(VALUE).alias(VALUE)))
+    return named.withColumnsRenamed(STAR_TO_LONG_NAMES).select(*_CELL, VALUE)
 
 
 def _choices(column: str) -> Column:
@@ -175,14 +183,14 @@ def all_kpis(debt: DataFrame, cells: DataFrame) -> DataFrame:
 
 def top_countries(debt: DataFrame, selection: Selection | None = None, k: int = 15) -> DataFrame:
     """The ``k`` largest total-debt rows per choice of year and region; ties go to the lower id."""
-    top = top_per_group(_by_year_and_region(debt, selection), _YEAR_AND_REGION, [F.desc(VALUE), "debt_id"], k)
+    top = largest_per_group(_by_year_and_region(debt, selection), _YEAR_AND_REGION, VALUE, ["debt_id"], k)
     return top.select(*_YEAR_AND_REGION, "position", "country_name", "region", VALUE, "value_billions_usd")
 
 
 def top_indicators(cells: DataFrame, selection: Selection | None = None, k: int = 12) -> DataFrame:
     """The ``k`` largest sums per series name and measure type, for each selection."""
     totals = totals_by(_by_whole_selection(cells, selection), *_WHOLE_SELECTION, "series_name", "measure_type")
-    top = top_per_group(totals, _WHOLE_SELECTION, [F.desc(VALUE), "series_name", "measure_type"], k)
+    top = largest_per_group(totals, _WHOLE_SELECTION, VALUE, ["series_name", "measure_type"], k)
     return top.select(*_WHOLE_SELECTION, "position", "series_name", "measure_type", VALUE, "value_billions_usd")
 
 

@@ -34,9 +34,8 @@ def _first_rows(panel: DataFrame, code: str) -> DataFrame:
 
 def country_dimension(panel: DataFrame) -> DataFrame:
     """One row per country code of a panel, numbered or not, sorted by name."""
-    return _first_rows(panel, "country_code").select(*COUNTRIES.names).orderBy(
-        F.asc_nulls_last("country_name"), "country_code"
-    )
+    countries = _first_rows(panel, "country_code").select(*COUNTRIES.names)
+    return countries.orderBy(F.asc_nulls_last("country_name"), "country_code")
 
 
 def indicator_dimension(panel: DataFrame) -> DataFrame:

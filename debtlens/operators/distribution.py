@@ -24,7 +24,7 @@ _INDICATOR_YEAR = ["indicator_code", "year"]
 def concentration(facts: DataFrame, k: int = 10) -> DataFrame:
     """Top-``k`` share, Herfindahl index and Gini coefficient of each indicator's positive amounts per year."""
     positive = amounts(facts).where(F.col(VALUE) > 0)
-    numbered = number_within_groups(positive, _INDICATOR_YEAR, [VALUE, "country_code"])
+    numbered = number_within_groups(positive, _INDICATOR_YEAR, VALUE, "country_code")
     amount, position, size = F.col(VALUE), F.col("position"), F.col("group_size")
     total, inexact = F.sum(amount), amount.cast("double")
     return numbered.groupBy(*_INDICATOR_YEAR).agg(

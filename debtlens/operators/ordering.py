@@ -26,6 +26,7 @@ Order = Sequence[Column | str]
 _SLICE = "_slice"
 _OFFSET = "_offset"
 _RUN = "_run"
+_ROUGH = "_rough"
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _OFFSET_MASK = 2**33 - 1
@@ -51,13 +52,19 @@ def gather_by(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     return rows if has_hot_group(rows, group) else rows.repartition(*group)
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "position") -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1.
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``position`` from 1.
 
     Spark cuts each group to ``k`` rows per task before the shuffle, so large groups need no slices.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(name, position).where(F.col(name) <= k)
+    return rows.withColumn("position", position).where(F.col("position") <= k)
+
+
+def largest_per_group(rows: DataFrame, group: Sequence[str], value: str, tiebreaks: Order, k: int) -> DataFrame:
+    """The ``k`` rows of each group with the largest value, with their ``position`` from 1."""
+    order = [F.desc(_ROUGH), F.desc(value), *tiebreaks]
+    return top_per_group(_with_rough(rows, value), group, order, k).drop(_ROUGH)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -92,9 +99,10 @@ def number_cells(rows: DataFrame, order: Order, keep: Sequence[str], cells: Colu
     return exploded.select(number.alias(name), *keep, "index", "cell")
 
 
-def number_within_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
-    numbered = number_rows(rows, [*group, *order], "_number").withColumn(_RUN, F.struct(*group))
+def number_within_groups(rows: DataFrame, group: Sequence[str], value: str, tiebreak: str) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1 for the smallest value, and the ``group_size``."""
+    order = [*group, _ROUGH, value, tiebreak]
+    numbered = number_rows(_with_rough(rows, value), order, "_number").withColumn(_RUN, F.struct(*group))
     spans = numbered.groupBy(*group).agg(F.min("_number").alias("_first"), F.count("*").alias("group_size"))
     joined = numbered.join(materialize(spans).select(F.struct(*group).alias(_RUN), "_first", "group_size"), _RUN)
     return joined.select(*rows.columns, (F.col("_number") - F.col("_first") + 1).alias("position"), "group_size")
@@ -102,15 +110,16 @@ def number_within_groups(rows: DataFrame, group: Sequence[str], order: Order) ->
 
 def median_per_group(rows: DataFrame, group: Sequence[str], value: str, tiebreak: str, name: str) -> DataFrame:
     """The exact median of each group, the mean of the middle two where its size is even."""
-    numbered = number_within_groups(rows.select(*group, value, tiebreak), group, [value, tiebreak])
+    numbered = number_within_groups(rows.select(*group, value, tiebreak), group, value, tiebreak)
     middle = numbered.where((2 * F.col("position") - F.col("group_size")).between(0, 2))
     return middle.groupBy(*group).agg(F.avg(value).cast("double").alias(name))
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], value: str, tiebreak: str, name: str) -> DataFrame:
     """Add each row's rank in its group, largest value first. Ties share a rank and leave a gap."""
-    sliced = _sort_into_slices(rows, [*group, F.desc(value), tiebreak])
-    local_rank = F.rank().over(Window.partitionBy(_SLICE, *group).orderBy(F.desc(value)))
+    largest_first = [F.desc(_ROUGH), F.desc(value)]
+    sliced = _sort_into_slices(_with_rough(rows, value), [*group, *largest_first, tiebreak])
+    local_rank = F.rank().over(Window.partitionBy(_SLICE, *group).orderBy(*largest_first))
     ranked = _slice_per_task(sliced).withColumn(name, local_rank)
     for keys, carried in ((group, "_rows_before"), ([*group, value], "_ties_before")):
         pieces = _pieces(sliced, keys, F.count("*").alias("rows"))
@@ -189,6 +198,11 @@ def with_neighbours(
     )
 
 
+def _with_rough(rows: DataFrame, value: str) -> DataFrame:
+    """Add the value as a double. Sorted by first, it spares most of the slow comparisons of wide decimals."""
+    return rows.withColumn(_ROUGH, F.col(value).cast("double"))
+
+
 def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Store the rows in order, each with the number of its slice and its offset in that slice."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -129,6 +129,7 @@ def findings(year: int, top_countries: DataFrame, regions: DataFrame, trend: Dat
     """Five findings: the total, the top country, concentration, the leading region and long-term change.
 
     Each comes as its subject and figures, null where they are undefined, and as a sentence.
+    ``top_countries`` must hold at least the year's ``n`` largest rows.
     """
     figures = attach(
         trend.agg(F.max(F.when(F.col("year") == year, F.col(VALUE))).alias("total_usd"), *_period_figures()),

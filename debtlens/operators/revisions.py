@@ -84,8 +84,8 @@ def sent_in_thousands(facts: DataFrame, revisions: DataFrame) -> DataFrame:
 
     The amount compared with is that of the nearest year, the earlier of two, in which it isn't zero.
     """
-    cells = amounts(facts).where(F.col(VALUE) != 0).groupBy(*SERIES_KEY)
-    histories = cells.agg(F.collect_list(F.struct("year", VALUE)).alias("history"))
+    non_zero = F.when(F.col(VALUE) != 0, F.struct("year", VALUE))
+    histories = amounts(facts).groupBy(*SERIES_KEY).agg(F.collect_list(non_zero).alias("history"))
     revised_series = materialize(revisions.select(*SERIES_KEY).distinct())
     stored = materialize(histories.join(revised_series, SERIES_KEY, "left_semi"))
 

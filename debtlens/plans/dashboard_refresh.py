@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.config import REPORTING_YEAR, TOTAL_DEBT_CODE
+from debtlens.datasets import Star
 from debtlens.operators import dashboard
 from debtlens.operators.summaries import COUNTRY_DEBT_COLUMNS
 from debtlens.session import run_together
@@ -18,20 +19,28 @@ from debtlens.sources.storage import child, materialize, save_table
 _PARTITIONS = {"detail": ["year"]}
 
 
-def refresh_dashboard(
+def refresh_from_star(star: Star, output_dir: str, preferred_year: int = REPORTING_YEAR) -> dict[str, DataFrame]:
+    """Store every panel for every selection as ``<panel>.parquet``, and return the stored panels."""
+    debt = star.with_dimensions(star.total_debt())
+    return _store_panels(debt, dashboard.cells_of_star(star), output_dir, preferred_year)
+
+
+def refresh_from_long_table(
     long: DataFrame,
     output_dir: str,
     preferred_year: int = REPORTING_YEAR,
     total_code: str = TOTAL_DEBT_CODE,
 ) -> dict[str, DataFrame]:
-    """Store every panel for every selection as ``<panel>.parquet``, and return the stored panels.
-
-    The long table is read twice in all: once for its total-debt rows and once for its sums.
-    """
-    spark = long.sparkSession
-    total_debt = long.where(F.col("series_code") == total_code).select("debt_id", *COUNTRY_DEBT_COLUMNS)
-    inputs = {"debt": partial(materialize, total_debt), "cells": partial(materialize, dashboard.series_cells(long))}
-    debt, cells = run_together(spark, inputs).values()
+    """Like ``refresh_from_star``, for the long table of a processed release."""
+    debt = long.where(F.col("series_code") == total_code)
+    return _store_panels(debt, dashboard.cells_of_long_table(long), output_dir, preferred_year)
+
+
+def _store_panels(debt: DataFrame, cells: DataFrame, output_dir: str, preferred_year: int) -> dict[str, DataFrame]:
+    """Both inputs are stored first, so the observations are read twice however many panels there are."""
+    spark = debt.sparkSession
+    inputs = {"debt": debt.select("debt_id", *COUNTRY_DEBT_COLUMNS), "cells": cells}
+    debt, cells = run_together(spark, {name: partial(materialize, rows) for name, rows in inputs.items()}).values()
     panels = {
         "kpis": partial(dashboard.all_kpis, debt, cells),
         "filter_options": partial(dashboard.filter_options, cells, preferred_year),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.operators import dashboard
 from debtlens.operators.dashboard import Selection
-from debtlens.plans import dashboard_refresh
+from debtlens.plans.dashboard_refresh import refresh_from_star
 from debtlens.sources.storage import fresh_folder
 from debtlens.sources.tables import read_star
 
@@ -19,13 +19,12 @@ FEATURED_SELECTION = Selection(region="Amber Coast & Isles", measure="debt_stock
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all panels for every selection, and return the headline figures of each."""
-    long = read_star(spark, data_dir).long_table()
-    return dashboard_refresh.refresh_dashboard(long, output_dir or fresh_folder(spark, "dashboard"))["kpis"]
+    return refresh_from_star(read_star(spark, data_dir), output_dir or fresh_folder(spark, "dashboard"))["kpis"]
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years, regions and measure types that a user can choose, with the defaults."""
-    return dashboard.filter_options(read_star(spark, data_dir).long_table())
+    return dashboard.filter_options(dashboard.cells_of_star(read_star(spark, data_dir)))
 
 
 def slice_observations(spark: SparkSession, data_dir: str, selection: Selection = FEATURED_SELECTION) -> DataFrame:
@@ -36,7 +35,7 @@ def slice_observations(spark: SparkSession, data_dir: str, selection: Selection
 def slice_kpis(spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION) -> DataFrame:
     """The four headline figures of one selection, as numbers and as displayed."""
     star = read_star(spark, data_dir)
-    return dashboard.kpis(star.country_debt(), star.long_table(), selection)
+    return dashboard.kpis(star.country_debt(), dashboard.cells_of_star(star), selection)
 
 
 def slice_detail(spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION) -> DataFrame:
@@ -51,7 +50,7 @@ def slice_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_top_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve largest indicators for every choice of year, region and measure type."""
-    return dashboard.top_indicators(dashboard.series_cells(read_star(spark, data_dir).long_table()))
+    return dashboard.top_indicators(dashboard.cells_of_star(read_star(spark, data_dir)))
 
 
 def trend_country_options(spark: SparkSession, data_dir: str) -> DataFrame:

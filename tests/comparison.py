@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
-    """Run DuckDB SQL with every Parquet table of a folder as a view."""
-    with duckdb.connect() as connection:
+    """Run DuckDB SQL with the Parquet tables of a folder as views."""
+    with duckdb.connect(config={"threads": 1}) as connection:
         for table in Path(folder).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+            if table.stem in sql:
+                files = table / "*.parquet" if table.is_dir() else table
+                connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 

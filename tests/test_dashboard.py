@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from debtlens.operators import dashboard
 from debtlens.operators.dashboard import Selection
-from debtlens.plans.dashboard_refresh import refresh_dashboard
+from debtlens.plans.dashboard_refresh import refresh_from_long_table, refresh_from_star
 from debtlens.queries import dashboard as queries
 from debtlens.queries import dashboard_sql
 from debtlens.sources.tables import read_star
@@ -60,7 +60,7 @@ def test_own_countries_replace_the_default_trend(star):
 @pytest.mark.parametrize("region", ["All", "Unknown"])
 def test_one_selection_equals_its_part_of_all_selections(spark, odd_dir, region):
     star = read_star(spark, odd_dir)
-    debt, cells = star.country_debt(), dashboard.series_cells(star.long_table())
+    debt, cells = star.country_debt(), dashboard.cells_of_star(star)
     selection = Selection(2021, region, "debt_stock")
     parts = [
         (dashboard.top_countries, debt, "year = 2021"),
@@ -74,9 +74,14 @@ def test_one_selection_equals_its_part_of_all_selections(spark, odd_dir, region)
         assert_same_rows(panel(rows, selection), expected)
 
 
-def test_refresh_stores_every_panel_and_replaces_earlier_ones(spark, odd_dir, small_dir, tmp_path):
-    refresh_dashboard(read_star(spark, odd_dir).long_table(), str(tmp_path))
-    panels = refresh_dashboard(read_star(spark, small_dir).long_table(), str(tmp_path))
+@pytest.mark.parametrize(
+    "refresh",
+    [refresh_from_star, lambda star, folder: refresh_from_long_table(star.long_table(), folder)],
+    ids=["star", "long table"],
+)
+def test_refresh_stores_every_panel_and_replaces_earlier_ones(spark, odd_dir, small_dir, tmp_path, refresh):
+    refresh(read_star(spark, odd_dir), str(tmp_path))
+    panels = refresh(read_star(spark, small_dir), str(tmp_path))
     expected = {
         "kpis": dashboard_sql.REFRESH_DASHBOARD,
         "filter_options": dashboard_sql.FILTER_OPTIONS,

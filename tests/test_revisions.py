@@ -2,8 +2,10 @@
 
 from datetime import timedelta
 
+from debtlens import cli
 from debtlens.operators.revisions import apply_revisions
-from debtlens.plans.revision_merge import SET_ASIDE, merge_revisions
+from debtlens.plans.revision_merge import MERGED, SET_ASIDE, merge_revisions
+from debtlens.queries.revisions import stream_region_totals
 from debtlens.sources.tables import read_revisions, read_star
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import fact, frame, revision, star_of
@@ -47,3 +49,11 @@ def test_new_ids_are_found_when_the_highest_id_is_taken(spark):
     revisions = frame(spark, "debt_revisions", [revision(year, "A", 1, year=year) for year in (2001, 2002)])
     ids = [row.debt_id for row in apply_revisions(star, revisions).collect()]
     assert len(set(ids)) == 5 and set(held) < set(ids)
+
+
+def test_a_merged_table_feeds_the_dashboard_and_agrees_with_the_stream(spark, small_dir, tmp_path):
+    cli.main(["merge", small_dir, str(tmp_path)])
+    cli.main(["dashboard", small_dir, str(tmp_path), "--facts", str(tmp_path / MERGED)])
+    columns = ["year", "region", "debt_value_usd"]
+    panel = spark.read.parquet(str(tmp_path / "region_totals.parquet"))
+    assert_same_rows(panel.select(*columns), rows_of(stream_region_totals(spark, small_dir).select(*columns)))
