@@ -1,9 +1,12 @@
-"""Comparing Spark results with DuckDB's and with plain Python rows."""
+"""Comparing Spark results with DuckDB's and with plain Python rows, and inspecting their plans."""
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -59,3 +62,17 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: Path | str, sorted_b
     assert_same_rows(found, rows_of(wanted))
     for name in sorted_by:
         assert all(map(_same, found[name].to_pylist(), wanted[name].to_pylist())), f"not sorted by {name}"
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_plan_scales(result: DataFrame) -> None:
+    """No cross join, no row-at-a-time Python and no window over all rows."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    for first_argument in re.findall(r"windowspecdefinition\(([^,]*),", plan):
+        assert not re.search(" ASC | DESC |specifiedwindowframe", first_argument)

@@ -5,6 +5,7 @@ import statistics
 from itertools import accumulate
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from debtlens.operators import ordering
@@ -37,6 +38,14 @@ def test_numbers_run_without_gaps_however_the_input_is_split(spark, data, partit
     assert_same_rows(ordering.number_rows(rows, [F.desc("score"), "id"], "number"), expected)
 
 
+def test_cells_are_numbered_column_by_column(spark, data):
+    cells = F.array(F.when(F.col("score") > 0, F.col("score")), F.lit(None), F.col("id"))
+    numbered = ordering.number_cells(frame(spark, COLUMNS, data), [F.desc("id")], ["id"], cells, 3, "number")
+    expected = [(row[0], 0, row[2]) for row in reversed(data) if row[2] > 0]
+    expected += [(row[0], 2, row[0]) for row in reversed(data)]
+    assert_same_rows(numbered, [(number, *cell) for number, cell in enumerate(expected, start=1)])
+
+
 def test_rank_counts_the_strictly_larger_rows(spark, data):
     expected = [(*row, 1 + sum(other[2] > row[2] for other in team)) for team in teams(data) for row in team]
     assert_same_rows(ordering.with_rank(frame(spark, COLUMNS, data), ["team"], "score", "id", "rank"), expected)
@@ -75,3 +84,18 @@ def test_a_hot_group_is_noticed_and_spread_over_slices(spark):
     numbered = ordering.number_rows(hot, ["team", "id"], "number")
     slice_sizes = [size for _, size in rows_of(numbered.groupBy(F.input_file_name()).count())]
     assert max(slice_sizes) < 30_000 / 5
+
+
+def test_numbers_survive_failed_tasks_and_stay_the_same_on_every_read(spark):
+    def fail_once_then_shuffle(batches):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        for batch in batches:
+            yield batch.take(random.sample(range(len(batch)), len(batch)))
+
+    rows = spark.range(0, 500, numPartitions=3).withColumn("score", F.shiftright("id", 4))
+    numbered = ordering.number_rows(rows.mapInArrow(fail_once_then_shuffle, rows.schema), ["score"], "number")
+    first = sorted(rows_of(numbered))
+    assert [(number, score) for number, _, score in first] == [(at + 1, at >> 4) for at in range(500)]
+    assert sorted(row[1] for row in first) == list(range(500))
+    assert sorted(rows_of(numbered.repartition(2))) == first

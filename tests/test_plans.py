@@ -1,69 +1,64 @@
 """Properties of the physical plans that decide whether a query scales."""
 
-import inspect
 import re
 
 import pytest
 
 from debtlens.operators import analytics as questions
-from debtlens.queries import analytics, dashboard, deliveries, release, report, research, warehouse
+from debtlens.queries import analytics, dashboard, deliveries, release, report, research
 from debtlens.sources.tables import read_star
 from debtlens.sources.warehouse import write_partitioned_facts
-
-QUERIES = [
-    query
-    for module in (release, deliveries, warehouse, analytics, dashboard, report, research)
-    for _, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and "output_dir" not in inspect.signature(query).parameters
+from tests.comparison import assert_plan_scales, plan_of
+
+# The plans of the other queries are checked where they are compared with their SQL.
+QUERIES_WITHOUT_SQL = [
+    deliveries.read_export_files,
+    deliveries.validate_export_headers,
+    deliveries.snake_case_headers,
+    deliveries.clean_delivered_files,
+    report.report_insights,
+    research.approx_value_quantiles,
+    research.approx_distinct_reporters,
+    research.coverage_adjusted_trend,
+    research.cluster_debt_paths,
+    research.forecast_next_year,
 ]
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result):
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def hash_shuffles(plan):
     return len(re.findall(r"Arguments: hashpartitioning", plan))
 
 
 @pytest.mark.usefixtures("cluster_like")
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_no_cross_join_row_udf_or_single_task_window(spark, small_dir, plan_of, query):
-    plan = plan_of(query(spark, small_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
-    for window in re.findall(r"windowspecdefinition\(([^,]*),", plan):
-        assert not re.search(" ASC | DESC |specifiedwindowframe", window)
+@pytest.mark.parametrize("query", QUERIES_WITHOUT_SQL)
+def test_plan_scales(spark, small_dir, query):
+    assert_plan_scales(query(spark, small_dir))
 
 
 @pytest.mark.usefixtures("cluster_like")
-def test_dimensions_are_never_broadcast_regardless_of_size(spark, small_dir, plan_of):
+def test_dimensions_are_never_broadcast_regardless_of_size(spark, small_dir):
     assert "Broadcast" not in plan_of(read_star(spark, small_dir).long_table())
     assert "Broadcast" not in plan_of(release.enrich_with_metadata(spark, small_dir))
 
 
-def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
+def test_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = plan_of(analytics.total_per_country(spark, small_dir))
     assert "EqualTo(year,2022), EqualTo(indicator_code,DT.DOD.DECT.CD)" in plan
     assert "value_billions_usd" not in plan and "region" not in plan
 
 
-def test_a_year_of_the_stored_facts_is_read_without_the_others(spark, small_dir, plan_of, tmp_path):
+def test_a_year_of_the_stored_facts_is_read_without_the_others(spark, small_dir, tmp_path):
     star = read_star(spark, small_dir)
     stored = star.with_facts(write_partitioned_facts(star.facts, str(tmp_path)))
     assert re.search(r"PartitionFilters: .*year#\d+ = 2022", plan_of(questions.global_total(stored)))
 
 
 @pytest.mark.parametrize("query", [research.yearly_change, research.indicator_share_of_total])
-def test_one_shuffle_unless_a_hot_key_must_be_combined_first(spark, medium_dir, odd_dir, plan_of, query):
+def test_one_shuffle_unless_a_hot_key_must_be_combined_first(spark, medium_dir, odd_dir, query):
     assert hash_shuffles(plan_of(query(spark, medium_dir))) == 1
     assert hash_shuffles(plan_of(query(spark, odd_dir))) == 2
 
 
-def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of):
+def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):
     assert "row_number(), 15, Partial" in plan_of(dashboard.slice_top_countries(spark, small_dir))
     assert "TakeOrderedAndProject" in plan_of(analytics.highest_countries(spark, small_dir))
