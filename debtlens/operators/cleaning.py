@@ -78,6 +78,11 @@ def keep_debt_series(wide: DataFrame, counterpart: str = ALL_CREDITORS_CODE) ->
     return wide.where(owed_to_all_creditors(counterpart) & is_debt_series(F.col("series_name")))
 
 
+def selected_rows(wide: DataFrame) -> DataFrame:
+    """The distinct, normalised rows of a raw export that the panel is made from."""
+    return keep_debt_series(distinct_rows(wide))
+
+
 def with_measure_type(rows: DataFrame) -> DataFrame:
     return rows.withColumn("measure_type", measure_type(F.col("series_code"), F.col("series_name")))
 
@@ -105,14 +110,23 @@ def series_attributes(series_meta: DataFrame) -> DataFrame:
     return _attributes(series_meta, "series_code", SERIES_ATTRIBUTES)
 
 
-def enrich(rows: DataFrame, country_meta: DataFrame, series_meta: DataFrame) -> DataFrame:
-    """Attach country and series attributes. Repeated metadata multiplies rows.
+def regional_countries(country_meta: DataFrame) -> DataFrame:
+    """The attributes of debtors with a region. The others are groups of countries, which would count debt twice."""
+    return country_attributes(country_meta).dropna(subset="region")
+
+
+def join_attributes(rows: DataFrame, countries: DataFrame, series: DataFrame) -> DataFrame:
+    """Drop rows of other countries than these; keep those of other series, with null attributes.
 
-    Debtors without a region are dropped: they are groups of countries, which would count debt
-    twice. A series without metadata stays, with null attributes.
+    An attribute replaces any further column of the export that happens to bear its name.
     """
-    countries = country_attributes(country_meta).dropna(subset="region")
-    return rows.join(countries, "country_code").join(series_attributes(series_meta), "series_code", "left")
+    own = rows.drop(*COUNTRY_ATTRIBUTES, *SERIES_ATTRIBUTES)
+    return own.join(countries, "country_code").join(series, "series_code", "left")
+
+
+def enrich(rows: DataFrame, country_meta: DataFrame, series_meta: DataFrame) -> DataFrame:
+    """Attach country and series attributes, dropping debtors without a region. Repeated metadata multiplies rows."""
+    return join_attributes(rows, regional_countries(country_meta), series_attributes(series_meta))
 
 
 def _year_cells(years: Sequence[int]) -> Column:
@@ -149,11 +163,6 @@ def describe_rows(selected: DataFrame, country_meta: DataFrame, series_meta: Dat
     return enrich(with_measure_type(selected), country_meta, series_meta)
 
 
-def described_rows(release: Release) -> DataFrame:
-    """The wide rows that make up the panel of a release."""
-    return describe_rows(keep_debt_series(distinct_rows(release.wide)), release.country_meta, release.series_meta)
-
-
 def to_observations(described: DataFrame, years: Sequence[int]) -> DataFrame:
     """Panel rows, without ids, from described wide rows."""
     return unpivot_years(described, DESCRIPTION, years).select(*PANEL_COLUMNS)
@@ -167,9 +176,9 @@ def clean_panel(release: Release, start_year: int = START_YEAR, end_year: int =
     """
     years = usable_years(release.wide, start_year, end_year)
     # Different wide rows can give equal observations; their hash lets the sort spread those out.
-    row_hash = F.xxhash64(*release.wide.columns).alias("row_hash")
-    described = described_rows(release).select(*DESCRIPTION, _year_cells(years).alias("cells"), row_hash)
-    rows = _split_rivals(described, release.wide)
+    selected = selected_rows(release.wide).withColumn("row_hash", F.xxhash64("*"))
+    described = describe_rows(selected, release.country_meta, release.series_meta)
+    rows = _split_rivals(described.select(*DESCRIPTION, _year_cells(years).alias("cells"), "row_hash"), release.wide)
     order = [F.asc_nulls_last(name) for name in [*PANEL_ORDER, "row_hash"] if name in rows.columns]
     numbered = number_cells(rows, order, DESCRIPTION, _amounts(F.col("cells")), len(years), "debt_id")
     return numbered.withColumns(cell_as_observation(years)).select("debt_id", *PANEL_COLUMNS)

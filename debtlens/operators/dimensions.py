@@ -10,26 +10,33 @@ from debtlens.datasets import Release, Star
 from debtlens.operators import cleaning
 from debtlens.operators.ordering import top_per_group
 from debtlens.schemas import COUNTRIES, FACTS, INDICATORS, LONG_TABLE, LONG_TO_STAR_NAMES
+from debtlens.sources.storage import materialize
 
 
 def earliest_observations(release: Release, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
-    """The earliest observation of every wide row, without ids.
+    """The observation of every wide row that comes first in the panel, without ids.
 
-    The panel is ordered by year first, so the first row of any country or series is among these.
-    The dimensions can thus be had without reshaping and numbering the whole release.
+    That is its earliest year, with the first of any repeated metadata. The first row of any country
+    or series is among these, so the dimensions can be had without building the whole panel.
     """
     years = cleaning.usable_years(release.wide, start_year, end_year)
-    parsed = cleaning.described_rows(release).withColumn("amounts", cleaning.year_amounts(years))
+    described = cleaning.join_attributes(
+        cleaning.with_measure_type(cleaning.selected_rows(release.wide)),
+        materialize(_first_rows(cleaning.regional_countries(release.country_meta), "country_code")),
+        _first_rows(cleaning.series_attributes(release.series_meta), "series_code"),
+    )
+    parsed = described.withColumn("amounts", cleaning.year_amounts(years))
     first_filled = F.array_position(F.transform("amounts", F.isnotnull), True).cast("int")
     leading = F.posexplode_outer(F.slice("amounts", F.lit(1), first_filled)).alias("index", "cell")
     earliest = parsed.select(*cleaning.DESCRIPTION, leading).dropna(subset="cell")
     return earliest.withColumns(cleaning.cell_as_observation(years)).select(*cleaning.PANEL_COLUMNS)
 
 
-def _first_rows(panel: DataFrame, code: str) -> DataFrame:
-    """The first panel row of each code. Its nulls stay, even where a later row has a value."""
-    order = ["debt_id"] if "debt_id" in panel.columns else list(map(F.asc_nulls_last, cleaning.PANEL_ORDER))
-    return top_per_group(panel, [code], order, 1).withColumnsRenamed(LONG_TO_STAR_NAMES)
+def _first_rows(rows: DataFrame, code: str) -> DataFrame:
+    """The first row of each code in the panel's order. Its nulls stay, even where a later row has a value."""
+    names = ["debt_id"] if "debt_id" in rows.columns else cleaning.PANEL_ORDER
+    order = [F.asc_nulls_last(name) for name in names if name in rows.columns]
+    return top_per_group(rows, [code], order, 1).drop("position")
 
 
 def country_dimension(panel: DataFrame) -> DataFrame:
@@ -40,7 +47,8 @@ def country_dimension(panel: DataFrame) -> DataFrame:
 
 def indicator_dimension(panel: DataFrame) -> DataFrame:
     """One row per series code of a panel, numbered or not, sorted by name."""
-    return _first_rows(panel, "series_code").select(*INDICATORS.names).orderBy("indicator_name", "indicator_code")
+    series = _first_rows(panel, "series_code").withColumnsRenamed(LONG_TO_STAR_NAMES)
+    return series.select(*INDICATORS.names).orderBy("indicator_name", "indicator_code")
 
 
 def fact_table(panel: DataFrame) -> DataFrame:

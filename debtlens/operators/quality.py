@@ -37,21 +37,35 @@ def export_profile(wide: DataFrame, years: Sequence[int]) -> DataFrame:
     )
 
 
-def panel_profile(panel: DataFrame) -> DataFrame:
-    """One row: the cleaned panel's rows, countries, series and missing amounts."""
+def panel_profile(panel: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row: the cleaned panel's rows, countries, series and missing amounts.
+
+    ``weight`` names a column that says how many panel rows each row stands for.
+    """
+    rows = F.col(weight) if weight else F.lit(1)
     return panel.agg(
-        F.count("*").alias("cleaned_rows"),
+        F.zeroifnull(F.sum(rows)).alias("cleaned_rows"),
         F.count_distinct("country_code").alias("countries"),
         F.count_distinct("series_code").alias("indicators"),
-        F.count_if(F.isnull(VALUE)).alias("missing_values_after_cleaning"),
+        F.zeroifnull(F.sum(F.when(F.isnull(VALUE), rows))).alias("missing_values_after_cleaning"),
     )
 
 
 def profile_release(release: Release, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
-    """How much of a release survives each cleaning stage, without the cost of numbering its panel."""
+    """How much of a release survives each cleaning stage.
+
+    The panel is neither numbered nor multiplied out: repeated metadata only weights its rows.
+    """
     years = cleaning.usable_years(release.wide, start_year, end_year)
-    panel = cleaning.to_observations(cleaning.described_rows(release), years)
-    return attach(export_profile(release.wide, years), panel_profile(panel))
+    countries = cleaning.regional_countries(release.country_meta).groupBy("country_code")
+    series = cleaning.series_attributes(release.series_meta).groupBy("series_code")
+    weighted = cleaning.join_attributes(
+        cleaning.selected_rows(release.wide),
+        materialize(countries.agg(F.count("*").alias("_country_rows"))),
+        series.agg(F.count("*").alias("_series_rows")),
+    ).withColumn("_weight", F.expr("_country_rows * coalesce(_series_rows, 1)"))
+    observations = cleaning.unpivot_years(weighted, ["country_code", "series_code", "_weight"], years)
+    return attach(export_profile(release.wide, years), panel_profile(observations, "_weight"))
 
 
 def row_outcomes(release: Release, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:

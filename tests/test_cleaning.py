@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from debtlens import Release
 from debtlens.operators import cleaning, dimensions, quality
@@ -65,6 +66,16 @@ def test_optional_metadata_columns_may_be_absent(spark):
         cleaning.country_attributes(full.country_meta.select("code"))
 
 
+def test_extra_export_columns_may_bear_any_name(spark):
+    plain = release_of(spark, [wide_row(y2022="1")])
+    extras = dict.fromkeys(["region", "source", "year", "index", "cell", "amounts", "measure_type"], F.lit("x"))
+    release = Release(plain.wide.withColumns(extras), plain.country_meta, plain.series_meta)
+    expected = rows_of(cleaning.clean_panel(plain))
+    assert rows_of(cleaning.clean_panel(release)) == expected
+    assert rows_of(dimensions.earliest_observations(release)) == [row[1:] for row in expected]
+    assert quality.profile_release(release).first().cleaned_rows == 1
+
+
 def test_a_dimension_row_is_the_first_observation_nulls_included(spark):
     wide = [wide_row(country_name="Alpha", y2011="1"), wide_row(country_name="Zulu", y2010="1")]
     release = release_of(spark, wide, [("AAA", "East", None), ("AAA", "West", "Band 1")])
