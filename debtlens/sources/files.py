@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from debtlens.functions.text import WHITE_SPACE, snake_case_name
-from debtlens.schemas import year_column
+from debtlens.schemas import TEXT, schema_of, year_column
 from debtlens.sources.storage import require
 
 LATIN_1 = "ISO-8859-1"
@@ -52,7 +52,11 @@ def has_multiline_records(spark: SparkSession, path: str) -> bool:
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """A delivered Latin-1 CSV file: every column as text, under its standard name."""
     multiline = has_multiline_records(spark, require(spark, path, "the raw file"))
-    return with_standard_names(spark.read.csv(path, encoding=LATIN_1, multiLine=multiline, **_DIALECT))
+    options = {**_DIALECT, "encoding": LATIN_1, "multiLine": multiline}
+    # The header is read as a record, since Spark would rename every column of a repeated name.
+    header = spark.read.csv(path, **{**options, "header": False}).first() or []
+    names = standard_names([name or "" for name in header])
+    return spark.read.csv(path, schema_of(**dict.fromkeys(names, TEXT)), **options)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:

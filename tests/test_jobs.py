@@ -84,6 +84,7 @@ def test_a_processed_release_feeds_every_later_job(spark, processed_dir, tmp_pat
 @pytest.mark.parametrize(
     ("header", "message"),
     [
+        ("", "no year column"),
         (f"{HEADER},1999", "no year column"),
         ("Country Name,1999", "no year column"),
         ("Country Name,2010", "series_code"),

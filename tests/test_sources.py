@@ -33,6 +33,12 @@ def test_raw_files_are_latin_1_and_split_only_where_that_is_safe(spark, tmp_path
     assert files.has_multiline_records(spark, str(path)) == ("\n" in note)
 
 
+def test_the_first_of_two_equal_headers_keeps_the_name(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("\n2010,2010,\n1,2,3\n")
+    (row,) = files.read_raw_csv(spark, str(tmp_path / "raw.csv")).collect()
+    assert row.asDict() == {"y2010": "1", "y2010__2": "2", "__3": "3"}
+
+
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     data = [(first, number, last) for number, first in enumerate(AWKWARD_TEXTS) for last in AWKWARD_TEXTS]
     rows = frame(spark, "first string, number bigint, last string", data)
