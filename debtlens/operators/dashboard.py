@@ -135,7 +135,8 @@ def _medians(selected_debt: DataFrame) -> DataFrame:
 
 def kpis(debt: DataFrame, cells: DataFrame, selection: Selection) -> DataFrame:
     """One row with the four headline figures of a selection, as numbers and as displayed."""
-    selected = _by_year_and_region(debt, selection)
+    columns = [*_YEAR_AND_REGION, "country_code", "debt_id", VALUE]
+    selected = materialize(_by_year_and_region(debt, selection).select(*columns))
     figures = attach(
         selected.agg(*_debt_figures()),
         _by_whole_selection(cells, selection).agg(_indicator_count()),

@@ -36,7 +36,9 @@ def _first_rows(rows: DataFrame, code: str) -> DataFrame:
     """The first row of each code in the panel's order. Its nulls stay, even where a later row has a value."""
     names = ["debt_id"] if "debt_id" in rows.columns else cleaning.PANEL_ORDER
     order = [F.asc_nulls_last(name) for name in names if name in rows.columns]
-    return top_per_group(rows, [code], order, 1).drop("position")
+    # Grouped by the code itself, Spark would reuse a join's partitioning and leave a hot code unsplit.
+    keyed = rows.withColumn("_code", F.col(code).cast("binary"))
+    return top_per_group(keyed, ["_code"], order, 1).drop("position", "_code")
 
 
 def country_dimension(panel: DataFrame) -> DataFrame:

@@ -102,12 +102,12 @@ def sent_in_thousands(facts: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def with_unknown_codes(star: Star, revisions: DataFrame) -> DataFrame:
     """The distinct revisions that cannot be applied, flagged by which of their codes is unknown."""
-    flagged = revisions
+    flagged = revisions.distinct()
     for kind, dimension in (("country", star.countries), ("indicator", star.indicators)):
         known = dimension.select(f"{kind}_code", F.lit(False).alias(f"unknown_{kind}"))
         flagged = flagged.join(known, f"{kind}_code", "left").fillna(True, [f"unknown_{kind}"])
     unknown = flagged.where("unknown_country OR unknown_indicator")
-    return unknown.select(*revisions.columns, "unknown_country", "unknown_indicator").distinct()
+    return unknown.select(*revisions.columns, "unknown_country", "unknown_indicator")
 
 
 def apply_revisions(star: Star, revisions: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from debtlens.config import REPORTING_YEAR, TOTAL_DEBT_CODE
 from debtlens.functions.numbers import billions, money_sum, sum_or_zero
 from debtlens.operators.scalars import attach
 from debtlens.schemas import VALUE, YEAR
+from debtlens.sources.storage import materialize
 
 COUNTRY_DEBT_COLUMNS = ["country_name", "country_code", "region", "income_group", "year", VALUE, "value_billions_usd"]
 
@@ -29,7 +30,9 @@ class Summaries:
 
 def totals_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Sums in dollars and in unrounded billions, leaving out rows with a null key."""
-    sums = rows.dropna(subset=list(keys)).groupBy(*keys).agg(money_sum(VALUE).alias(VALUE))
+    # One test per key, unlike dropna, can be pushed to whichever side of a join holds the key.
+    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    sums = keyed.groupBy(*keys).agg(money_sum(VALUE).alias(VALUE))
     return sums.withColumn("value_billions_usd", billions(F.col(VALUE)))
 
 
@@ -74,7 +77,8 @@ def headline(long: DataFrame, year: int = REPORTING_YEAR, total_code: str = TOTA
         F.min_by("country_name", F.struct(VALUE, "debt_id")).alias("lowest_country"),
         billions(F.min(VALUE)).alias("lowest_country_debt_billions_usd"),
     )
-    top_indicator = indicator_totals(in_year).limit(1)
+    # Run on its own: in one query its join would share a shuffle with the sizes and not be split if skewed.
+    top_indicator = materialize(indicator_totals(in_year).limit(1))
     indicators = top_indicator.selectExpr(
         "series_name AS top_indicator", "value_billions_usd AS top_indicator_billions_usd"
     )
