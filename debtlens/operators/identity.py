@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.functions.text import null_if_empty
 from debtlens.operators.cleaning import normalize_cells
-from debtlens.session import ship_with_tasks
+from debtlens.operators.graph import connected_components
 from debtlens.sources.storage import materialize
 
-ship_with_tasks(__name__)
-
 
 def identity_groups(wide: DataFrame) -> DataFrame:
     """For each code of a raw export, the group that chains of shared names connect it to.
@@ -33,68 +27,12 @@ def identity_groups(wide: DataFrame) -> DataFrame:
     # Every name is counted once, at its lowest code.
     tallies = pairs.select("code", F.lit(0).alias("names")).union(anchors.select("anchor", F.lit(1)))
     codes = tallies.groupBy("code").agg(F.sum("names").alias("names"))
-    groups = (
-        codes.join(labels, "code")
-        .groupBy("label")
-        .agg(F.min("code").alias("lowest"), F.count("*").alias("members"), F.sum("names").alias("group_names"))
-    )
+    sizes = [F.count("*").alias("members"), F.sum("names").alias("group_names")]
+    groups = codes.join(labels, "code").groupBy("label").agg(*sizes)
     linked = labels.join(materialize(groups), "label")
     return codes.join(linked, "code", "left").select(
         F.col("code").alias("country_code"),
-        F.coalesce("lowest", "code").alias("group_code"),
+        F.coalesce("label", "code").alias("group_code"),
         F.coalesce("members", F.lit(1)).alias("code_count"),
         F.coalesce("group_names", "names").alias("name_count"),
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Give every ``node`` of a two-column table of links a ``label`` that its component shares.
-
-    Each pass merges every node into the lowest-ranked node that it reaches within a task, and
-    keeps the links between merged nodes. Ranks are drawn anew by hashing, so any chain shrinks by
-    a constant factor per pass and the number of passes grows with the logarithm of its length.
-    Nodes that are linked only to themselves are left out.
-    """
-    links = materialize(links.toDF("a", "b").where("a != b"))
-    merges = []
-    for seed in count():
-        if links.isEmpty():
-            break
-        merges.append(materialize(_merge_within_tasks(links, seed)))
-        links = materialize(_relink(links, merges[-1]))
-
-    labels = merges.pop() if merges else links.toDF("node", "label")
-    for merge in reversed(merges):
-        followed = merge.join(labels.toDF("label", "final"), "label", "left")
-        labels = materialize(followed.select("node", F.coalesce("final", "label").alias("label")))
-    return labels
-
-
-def _merge_within_tasks(links: DataFrame, seed: int) -> DataFrame:
-    # Rebalancing brings a node's links together, but splits those of a node with very many.
-    gathered = links.union(links.select("b", "a")).hint("rebalance", "a").sortWithinPartitions("a")
-    ranked = gathered.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    roots = ranked.mapInPandas(_lowest_reachable, "node string, rank bigint, label string")
-    return roots.groupBy("node").agg(F.min(F.struct("rank", "label"))["label"].alias("label"))
-
-
-def _relink(links: DataFrame, merge: DataFrame) -> DataFrame:
-    ends = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b").where("new_a != new_b")
-    return ends.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
-
-
-def _lowest_reachable(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over one batch of links at a time, which bounds a task's memory."""
-    for links in batches:
-        parent: dict[tuple[int, str], tuple[int, str]] = {}
-        for a, b in zip(zip(links["rank_a"], links["a"]), zip(links["rank_b"], links["b"])):
-            lower, higher = sorted((_root(parent, a), _root(parent, b)))
-            parent[higher] = lower
-        yield pd.DataFrame([(node[1], *_root(parent, node)) for node in parent], columns=["node", "rank", "label"])
-
-
-def _root(parent: dict, node: tuple[int, str]) -> tuple[int, str]:
-    while parent.setdefault(node, node) != node:
-        parent[node] = parent[parent[node]]
-        node = parent[node]
-    return node
