@@ -25,6 +25,11 @@ def first_record(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted field open. A quote within a plain field opens none."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?!"{_INSIDE_QUOTES}\z){_FIELD},)*+"{_INSIDE_QUOTES}\z')
+
+
 def fields(record: Column | str) -> Column:
     """The fields of a record, still in their quotes."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -13,11 +13,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_SKEWED_JOINS: "true",
     # A whole job runs dozens of similar queries. These cut the fixed cost of planning and compiling each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -34,6 +35,15 @@ def build_session(app_name: str = "debtlens", settings: Mapping[str, str] | None
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have Spark split a join on a hot key even where that costs the next operator a shuffle.
+
+    Queries are lazy, so this has to stay set. A session that has made its own choice keeps it.
+    """
+    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

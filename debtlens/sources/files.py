@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
+from debtlens.functions.csv_text import ends_inside_quotes
 from debtlens.functions.text import WHITE_SPACE, snake_case_name
 from debtlens.schemas import TEXT, schema_of, year_column
 from debtlens.sources.storage import require
@@ -17,9 +22,12 @@ LATIN_1 = "ISO-8859-1"
 
 _DIALECT = {"header": True, "escape": '"'}
 
-# Spark reads a quoted empty field as null unless null is given another spelling. This one is a
-# Unicode noncharacter, which no text holds; unquoted empty fields are null all the same.
-_NO_TEXT = "\uffff"
+
+class FileGroup(NamedTuple):
+    """CSV files that one scan can read. Spark splits them among tasks unless they are ``multiline``."""
+
+    paths: list[str]
+    multiline: bool
 
 
 def standard_names(headers: Sequence[str]) -> list[str]:
@@ -39,45 +47,64 @@ def with_standard_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*standard_names(rows.columns))
 
 
-def has_multiline_records(spark: SparkSession, path: str) -> bool:
-    """Whether some quoted field runs over a line end, which leaves that line an odd number of quotes.
+def group_files(spark: SparkSession, path: str) -> list[FileGroup]:
+    """Group the files at a path by their header and by whether a quoted field runs over a line end.
 
-    Spark can split a large file among tasks only if none does, so one parallel scan finds out.
+    One parallel scan finds both. Files whose header itself spans lines each form a group of their own.
     """
+    lines = spark.read.text(path).select("value", "_metadata.*", F.monotonically_increasing_id().alias("number"))
     line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
+    # The first split of a file is read by one task, whose rows are numbered in order.
+    leading = F.when((F.col("file_block_start") == 0) & (F.trim(line) != ""), F.col("number"))
+    telling = lines.withColumns({"leading": leading, "is_open": ends_inside_quotes(line)})
+    files = telling.where("leading IS NOT NULL OR is_open").groupBy("file_path")
+    described = files.agg(F.min_by(line, "leading").alias("header"), F.bool_or("is_open").alias("multiline"))
+    own_group = F.when(ends_inside_quotes(F.col("header")), F.col("file_path"))
+    groups = described.groupBy("header", own_group, "multiline").agg(F.collect_list("file_path").alias("paths"))
+    found = sorted(FileGroup(sorted(map(_as_pattern, group.paths)), group.multiline) for group in groups.collect())
+    return found if len(found) > 1 else [FileGroup([path], any(group.multiline for group in found))]
+
+
+def _as_pattern(uri: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A delivered Latin-1 CSV file: every column as text, under its standard name."""
-    multiline = has_multiline_records(spark, require(spark, path, "the raw file"))
-    options = {**_DIALECT, "encoding": LATIN_1, "multiLine": multiline}
-    # The header is read as a record, since Spark would rename every column of a repeated name.
-    header = spark.read.csv(path, **{**options, "header": False}).first() or []
-    names = standard_names([name or "" for name in header])
-    return spark.read.csv(path, schema_of(**dict.fromkeys(names, TEXT)), **options)
+    """Delivered Latin-1 CSV: every column as text, under its standard name.
+
+    Each file of a folder is read by its own header. A column that a file lacks is null in its rows.
+    """
+
+    def read(group: FileGroup) -> DataFrame:
+        options = {**_DIALECT, "encoding": LATIN_1, "multiLine": group.multiline}
+        # The header is read as a record, since Spark would rename every column of a repeated name.
+        header = spark.read.csv(group.paths[0], **{**options, "header": False}).first() or []
+        names = standard_names([name or "" for name in header])
+        return spark.read.csv(group.paths, schema_of(**dict.fromkeys(names, TEXT)), **options)
+
+    parts = map(read, group_files(spark, require(spark, path, "the raw file")))
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, split: bool = True) -> DataFrame:
     """A UTF-8 CSV table, which must have the columns of ``schema``.
 
-    An empty field is null and ``""`` is empty text. A record that doesn't fit stops the job.
+    An empty field is null and ``""`` is empty text. A record that doesn't fit stops the job. Without
+    ``split`` each file is read by one task, which spares a small table the scan for line breaks.
     """
-    return spark.read.csv(
-        require(spark, path, "the table"),
-        schema,
-        multiLine=multiline,
-        enforceSchema=False,
-        mode="FAILFAST",
-        nullValue=_NO_TEXT,
-        **_DIALECT,
-    )
+    require(spark, path, "the table")
+    # Spark reads a quoted empty field as null unless null is given another spelling, so it gets one
+    # that no text has. Unquoted empty fields are null all the same.
+    options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    groups = group_files(spark, path) if split else [FileGroup([path], True)]
+    parts = (spark.read.csv(group.paths, schema, multiLine=group.multiline, **options) for group in groups)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a UTF-8 CSV table, keeping outer spaces and every digit."""
-    rows.write.csv(
+    """Replace a UTF-8 CSV table, keeping outer spaces and writing every digit of a decimal without an exponent."""
+    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    rows.withColumns({name: F.col(name).try_cast("string") for name in decimals}).write.csv(
         path,
         mode="overwrite",
         lineSep="\n",

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from debtlens.functions.text import null_if_empty
+from debtlens.operators.scalars import attach
 from debtlens.operators.summaries import COUNTRY_DEBT_COLUMNS, Summaries
 from debtlens.schemas import LONG_TABLE, MONEY_SUM, TEXT, YEAR, schema_of
-from debtlens.sources.files import read_csv, read_document, write_csv
-from debtlens.sources.storage import child
+from debtlens.sources.files import read_csv, read_document, write_csv, write_document
+from debtlens.sources.storage import child, exists, materialize
 
 LONG_TABLE_NAME = "debt_cleaned_long"
 QUALITY_DOCUMENT_NAME = "data_quality_summary"
@@ -106,6 +107,15 @@ def read_quality_document(spark: SparkSession, folder: str) -> DataFrame:
     return read_document(spark, quality_document_path(folder), QUALITY_DOCUMENT)
 
 
+def update_quality_document(fields: DataFrame, folder: str) -> None:
+    """Write some fields of the quality document. If there is one already, its other fields stay."""
+    spark, path = fields.sparkSession, quality_document_path(folder)
+    if exists(spark, path):
+        others = read_quality_document(spark, folder).drop(*fields.columns)
+        fields = materialize(attach(fields, others).select(*QUALITY_DOCUMENT.names))
+    write_document(fields, path)
+
+
 def read_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The quality profile that the quality document holds."""
     stages = [F.get(shape, 0).alias(rows) for rows, shape in _STAGE_SHAPES.items()]
@@ -120,7 +130,7 @@ def read_summaries(spark: SparkSession, folder: str) -> Summaries:
     if year is None:
         raise ValueError(f"The quality document in {folder} has no summary. Process the release first.")
     tables = {
-        kind: read_csv(spark, csv_path(folder, name.format(year=year)), schema)
+        kind: read_csv(spark, csv_path(folder, name.format(year=year)), schema, split=False)
         for kind, (name, schema) in _SUMMARY_FILES.items()
     }
     return Summaries(year=year, headline=headline, **tables)

@@ -44,6 +44,32 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.create(hadoop_path).close()
+
+
+class OwnFolders:
+    """Parquet folders that this run writes, and that it may therefore remove again."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._written: dict[int, str] = {}
+
+    def write(self, rows: DataFrame, path: str, number: int) -> None:
+        """Replace the folder at ``path``. Only one that didn't exist before becomes this run's own."""
+        is_new = not exists(self._spark, path)
+        rows.write.parquet(path, mode="overwrite")
+        if is_new:
+            self._written[number] = path
+
+    def remove_before(self, number: int) -> None:
+        for old in [old for old in self._written if old < number]:
+            file_system, hadoop_path = _locate(self._spark, self._written.pop(old))
+            file_system.delete(hadoop_path, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if the folder is absent."""
     file_system, hadoop_path = _locate(spark, folder)
@@ -72,7 +98,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new table in the shared folder and read them from there.
 
     The rows are computed once and stay the same when executors are lost. This also makes an
@@ -82,7 +108,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     file_system, hadoop_path = _locate(spark, path)
     file_system.deleteOnExit(hadoop_path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,8 @@ from pyspark.sql.types import BinaryType, StructType
 from debtlens.config import TOTAL_DEBT_CODE
 from debtlens.datasets import Release, StagedLoad, Star
 from debtlens.schemas import COUNTRIES, FACTS, ID, INDICATORS, REVISIONS, STAR_TABLES, TEXT, TableSpec, schema_of
-from debtlens.sources.files import has_multiline_records, read_csv, read_raw_csv, with_standard_names
+from debtlens.session import split_skewed_joins
+from debtlens.sources.files import read_csv, read_raw_csv, with_standard_names
 from debtlens.sources.storage import child, exists, require
 
 WIDE = "debt_wide"
@@ -33,7 +34,7 @@ def _find(spark: SparkSession, folder: str, name: str, *fallbacks: str) -> str:
 
 def _read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if path.endswith(".csv"):
-        return read_csv(spark, path, schema, multiline=has_multiline_records(spark, path))
+        return read_csv(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -45,6 +46,7 @@ def read_raw(spark: SparkSession, folder: str, name: str = WIDE) -> DataFrame:
 
 def read_release(spark: SparkSession, folder: str, names: Sequence[str] = RELEASE_TABLES) -> Release:
     """A raw release. ``names`` are those of the export and the two metadata files, without extension."""
+    split_skewed_joins(spark)
     return Release(*(read_raw(spark, folder, name) for name in names))
 
 
@@ -74,11 +76,13 @@ class _StoredStar(Star):
 
 def read_star(spark: SparkSession, folder: str, total_code: str = TOTAL_DEBT_CODE) -> Star:
     """The star tables. The files of each are listed once, for all queries on the result."""
+    split_skewed_joins(spark)
     return _StoredStar(spark, folder, total_code)
 
 
 def read_staged(spark: SparkSession, folder: str) -> StagedLoad:
     """The ``stage_*`` tables, or else the star CSV files that processing a release wrote, as text."""
+    split_skewed_joins(spark)
     paths = {table: _find(spark, folder, table.staged_name, f"{table.name}.csv") for table in STAR_TABLES}
     return StagedLoad(*(_read_declared(spark, path, table.staged_schema) for table, path in paths.items()))
 

@@ -9,6 +9,7 @@ from debtlens.config import REPORTING_YEAR, TOP_COUNTRIES_VIEW, TOTAL_DEBT_CODE
 from debtlens.datasets import Star
 from debtlens.functions.sql_text import literal, quoted
 from debtlens.schemas import COUNTRIES, FACTS, STAR_TABLES, VALUE, TableSpec
+from debtlens.session import split_skewed_joins
 from debtlens.sources.storage import child, make_folder, save_table
 
 _FACT_ORDER = ["year", "indicator_code", "country_code", "debt_id"]
@@ -71,6 +72,7 @@ def replace_rows(rows: DataFrame, database: str, table: TableSpec) -> DataFrame:
 
 
 def read_catalog_star(spark: SparkSession, database: str) -> Star:
+    split_skewed_joins(spark)
     return Star(*(read_table(spark, database, table) for table in STAR_TABLES))
 
 

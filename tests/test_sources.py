@@ -1,19 +1,22 @@
 """Files, table layout and the shared folder."""
 
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from debtlens.queries import warehouse
 from debtlens.schemas import ID, TEXT, schema_of
+from debtlens.session import session_settings
 from debtlens.sources import files, processed, storage
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import frame
 
 AWKWARD_TEXTS = [None, "", " ", " a ", "a,b", '"', 'a""b', "a\nb", "a\r\nb", "a\rb", "\n"]
-AWKWARD_TEXTS += ["\\", '\\"', "#", "NA", "\xe9\u4e2d"]
+AWKWARD_TEXTS += ["\\", '\\"', "#", "NA", "\xe9\u4e2d", "\uffff"]
 
 
 def test_standard_names():
@@ -30,7 +33,41 @@ def test_raw_files_are_latin_1_and_split_only_where_that_is_safe(spark, tmp_path
     rows = files.read_raw_csv(spark, str(path))
     assert rows.columns == ["code", "short_name", "y2010"]
     assert rows_of(rows) == [("A", "C\xf4te \"d'Or\"\\", f" {note} "), ("Footer", None, None)]
-    assert files.has_multiline_records(spark, str(path)) == ("\n" in note)
+    assert files.group_files(spark, str(path)) == [([str(path)], "\n" in note)]
+
+
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
+    parts = {"a.csv": "Code,2010,2011\nA,1,2\n", "b [1] 5%.csv": "\n2011,2010,Code\n4,3,B\n", "c.csv": ""}
+    parts |= {"d.csv": '"Foot\nNote",2010,Code\nx,5,D\n', "e.csv": '"Foot\nNote",Code,2011\ny,E,6\n'}
+    for name, text in parts.items():
+        (tmp_path / name).write_text(text)
+    rows = files.read_raw_csv(spark, str(tmp_path)).select("code", "y2010", "y2011")
+    assert_same_rows(rows, [("A", "1", "2"), ("B", "3", "4"), ("D", "5", None), ("E", None, "6")])
+
+
+def test_only_a_file_with_a_quoted_line_break_is_left_unsplit(spark, tmp_path):
+    (tmp_path / "large.csv").write_text('id,name\n0,5" pipe\n1,"a ""b"", c"\n' + "2,plain\n" * 20_000)
+    (tmp_path / "small.csv").write_text('id,name\n3,"two\nlines"\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        raw = files.read_raw_csv(spark, str(tmp_path))
+        for rows in (raw, files.read_csv(spark, str(tmp_path), raw.schema)):
+            assert rows.select(F.spark_partition_id()).distinct().count() >= 10
+            counts = [('5" pipe', 1), ('a "b", c', 1), ("plain", 20_000), ("two\nlines", 1)]
+            assert_same_rows(rows.groupBy("name").count(), counts)
+
+
+def test_the_long_table_is_split(spark, small_dir, tmp_path):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        long = warehouse.export_long_table(spark, small_dir, str(tmp_path))
+        assert long.select(F.spark_partition_id()).distinct().count() > 5 * len(long.inputFiles())
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_decimals_are_written_without_an_exponent(spark, tmp_path, ansi):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        rows = frame(spark, "billions decimal(20, 8)", [(Decimal(0),), (Decimal("1e-8"),)])
+        files.write_csv(rows.coalesce(1), str(tmp_path))
+    assert [part.read_text() for part in tmp_path.glob("part-*")] == ["billions\n0.00000000\n0.00000001\n"]
 
 
 def test_the_first_of_two_equal_headers_keeps_the_name(spark, tmp_path):
