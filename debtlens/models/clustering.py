@@ -33,22 +33,25 @@ def cluster_debt_paths(
     start_year: int = START_YEAR,
     end_year: int = END_YEAR,
     tolerance: float = 0.02,
-    max_steps: int = 100,
+    max_steps: int = 1_000,
 ) -> DataFrame:
     """Assign each complete path to one of at most ``k`` clusters, with its distance from their mean.
 
-    Stops once no more than the ``tolerance`` fraction of countries has a nearer cluster mean.
+    Stops once no more than the ``tolerance`` fraction of countries has a nearer cluster mean, and
+    raises an error if ``max_steps`` are not enough for that.
     """
     paths = number_rows(debt_paths(debt, start_year, end_year), ["log_growth", "country_code"], "number")
     countries, length = paths.count(), end_year - start_year
     cluster = _equal_groups(F.col("number"), countries, k)
     means, _ = _regroup(paths, length, cluster, cluster)
-    for _ in range(max_steps if countries else 0):
+    for _ in range(max_steps):
         nearest = _nearest(means)
         next_means, moved = _regroup(paths, length, cluster, nearest)
         if moved <= tolerance * countries:
             break
         cluster, means = nearest, next_means
+    else:
+        raise RuntimeError(f"The clusters have not settled after {max_steps} steps.")
 
     distance = F.sqrt(_squared_distance(_as_map(means)[F.col("cluster")]))
     assigned = paths.withColumn("cluster", cluster)

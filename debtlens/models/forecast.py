@@ -9,104 +9,99 @@ one small system per band.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+import sys
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtlens.config import REPORTING_YEAR
 from debtlens.functions.sql_text import literal
-from debtlens.operators.history import amounts_by_year
-from debtlens.schemas import SERIES_KEY, year_column
+from debtlens.operators.history import amounts
+from debtlens.schemas import SERIES_KEY, VALUE
 from debtlens.sources.storage import materialize
 
-# Years looked back on from the latest known one, and past steps that each series is learnt from.
-LOOKBACK_YEARS = 8
-TRAINING_YEARS = 3
-
 # Bounds on the mean absolute yearly step in the logarithm. Band 0 holds series without any step.
 VOLATILITY_BOUNDS = (0.1, 0.25, 0.5, 0.9)
 # How much less each further year back counts, for a recent and a long-run view of a series.
 DECAYS = {"recent": 0.5, "overall": 1.0}
 FEATURES = ["intercept", *(f"{view}_{figure}" for view in DECAYS for figure in ("level", "age"))]
 
-_FIT_PASSES = 2
 # Errors below this count as this, which keeps the weights of the fit finite.
 _SMALLEST_ERROR = 0.02
-# No forecast moves further than this in the logarithm.
-_LARGEST_STEP = 5.0
 
 
-def forecast(facts: DataFrame, year: int = REPORTING_YEAR) -> DataFrame:
-    """Predict ``year`` for each series that is positive the year before, from earlier years alone.
+def forecast(facts: DataFrame, year: int = REPORTING_YEAR, decay: float = 0.8, tolerance: float = 1e-3) -> DataFrame:
+    """Predict ``year`` for each series that is positive the year before, from all earlier years and no others.
 
-    The actual amount comes along for comparison and is null where there is none.
+    Every earlier step is an example, and counts ``decay`` times as much as one of the year after it. The
+    fit ends when a pass lowers the error by less than the fraction ``tolerance``. The actual amount comes
+    along for comparison and is null where there is none.
     """
-    known_years = range(year - 1 - TRAINING_YEARS - LOOKBACK_YEARS, year)
-    series = materialize(
-        amounts_by_year(facts, SERIES_KEY, range(known_years[0], year + 1)).select(
-            *SERIES_KEY,
-            F.col(year_column(year - 1)).alias("last_usd"),
-            F.col(year_column(year)).alias("actual_usd"),
-            F.array(*(F.ln(year_column(known)) for known in reversed(known_years))).alias("logs"),
-        )
+    usable = amounts(facts.where(F.col("year") <= year)).where((F.col(VALUE) > 0) | (F.col("year") == year))
+    origins = materialize(_with_features(usable.withColumn("age", year - 1 - F.col("year"))).where("age >= 0"))
+    examples = origins.where("age > 0 AND next_usd IS NOT NULL").withColumns(
+        {"step": F.ln("next_usd") - F.ln(VALUE), "importance": F.pow(F.lit(decay), "age")}
+    )
+    predicted = F.exp(_predicted_step(_fit(examples.where("importance > 0"), tolerance))) * F.col(VALUE)
+    return origins.where("age = 0").select(
+        *SERIES_KEY,
+        F.col(VALUE).alias("last_usd"),
+        F.col("next_usd").alias("actual_usd"),
+        F.when(predicted.between(sys.float_info.min, sys.float_info.max), predicted)
+        .otherwise(F.col(VALUE).cast("double"))
+        .alias("predicted_usd"),
     )
-    past = series.select("logs", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_YEARS))).alias("origin"))
-    examples = past.withColumn("step", F.expr("logs[origin - 1] - logs[origin]")).dropna(subset="step")
-    coefficients = _fit(_with_features(examples))
-
-    step = F.greatest(F.lit(-_LARGEST_STEP), F.least(F.lit(_LARGEST_STEP), _predicted_step(coefficients)))
-    latest = _with_features(series.where("last_usd > 0").withColumn("origin", F.lit(0)))
-    predicted = F.exp(step) * F.col("last_usd")
-    return latest.select(*SERIES_KEY, "last_usd", "actual_usd", predicted.alias("predicted_usd"))
 
 
 def _with_features(series: DataFrame) -> DataFrame:
-    """Add the features and the ``band`` of each series as seen from one of its years.
+    """The features and the ``band`` of each series as seen from each of its years, and the amount a year later.
 
-    ``logs`` holds the logarithms of its amounts, newest first and null where there is no positive
-    one, and ``origin`` is the index of that year. A level is the weighted mean of the logarithms
-    relative to the origin's, and an age is the like mean of how long ago they were.
+    A level is the weighted mean of the logarithms so far relative to the year's own, and an age is the
+    like mean of how long before it they were.
     """
-    ages = range(1, LOOKBACK_YEARS + 1)
-    log = [f"logs[origin + {age}]" for age in [0, *ages]]
-    moves = [f"abs({log[age - 1]} - {log[age]})" for age in ages]
-    move_count = _total(f"int({move} IS NOT NULL)" for move in moves)
-    features = {"intercept": "1D", "volatility": f"try_divide({_total(moves)}, {move_count})"}
+    in_order = Window.partitionBy(*SERIES_KEY).orderBy("year")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    log, age = F.ln(VALUE), F.col("age")
+    stepped = series.withColumns(
+        {
+            "move": F.when(F.lag(age).over(in_order) == age + 1, F.abs(log - F.lag(log).over(in_order))),
+            "next_usd": F.when(F.lead(age).over(in_order) == age - 1, F.lead(VALUE).over(in_order)),
+        }
+    )
+    features = {"intercept": F.lit(1.0), "volatility": F.avg("move").over(so_far)}
     for view, decay in DECAYS.items():
-        weights = {age: f"if({log[age]} IS NULL, 0, {literal(decay**age)})" for age in [0, *ages]}
-        level = _total(f"{weights[age]} * ({log[age]} - {log[0]})" for age in ages)
-        mean_age = _total(f"{weights[age]} * {age}" for age in ages)
-        total_weight = _total(weights.values())
-        features |= {f"{view}_level": f"{level} / {total_weight}", f"{view}_age": f"{mean_age} / {total_weight}"}
+        weight = F.pow(F.lit(decay), age)
+        for figure, value in (("level", log), ("age", age)):
+            mean = F.try_divide(F.sum(weight * value).over(so_far), F.sum(weight).over(so_far))
+            features[f"{view}_{figure}"] = F.zeroifnull(mean - value)
 
     band = sum(((F.col("volatility") >= bound).cast("int") for bound in VOLATILITY_BOUNDS), F.lit(1))
-    described = series.withColumns({name: F.expr(formula) for name, formula in features.items()})
-    return described.withColumn("band", F.zeroifnull(band))
-
-
-def _total(terms: Iterable[str]) -> str:
-    """SQL text for the sum of some terms, skipping those that are null."""
-    return "({})".format(" + ".join(f"coalesce({term}, 0)" for term in terms))
+    described = stepped.withColumns(features).withColumn("band", F.zeroifnull(band))
+    return described.select(*SERIES_KEY, "age", VALUE, "next_usd", "band", *FEATURES)
 
 
 def _predicted_step(coefficients: np.ndarray) -> Column:
     return F.expr(" + ".join(f"{literal(by_band)}[band] * {name}" for name, by_band in zip(FEATURES, coefficients.T)))
 
 
-def _fit(examples: DataFrame) -> np.ndarray:
+def _fit(examples: DataFrame, tolerance: float) -> np.ndarray:
     """Coefficients per band. A band without examples keeps zeros, which predicts no change."""
-    coefficients = np.zeros((len(VOLATILITY_BOUNDS) + 2, len(FEATURES)))
+    coefficients, last_error = np.zeros((len(VOLATILITY_BOUNDS) + 2, len(FEATURES))), math.inf
     products = ", ".join(f"sum(weight * {left} * {right})" for left in FEATURES for right in [*FEATURES, "step"])
-    weight = F.lit(1.0)
-    for _ in range(_FIT_PASSES):
-        sums = examples.withColumn("weight", weight).groupBy("band").agg(F.count("*"), F.expr(f"array({products})"))
-        for band, count, system in sums.collect():
+    while True:
+        miss = F.greatest(F.abs(F.col("step") - _predicted_step(coefficients)), F.lit(_SMALLEST_ERROR))
+        weighted = examples.withColumn("miss", miss).withColumn("weight", F.expr("importance / miss"))
+        figures = F.count("*"), F.expr("sum(importance * miss) AS error"), F.expr(f"array({products})")
+        bands = weighted.groupBy("band").agg(*figures).collect()
+        error = sum(band.error for band in bands)
+        if error >= (1 - tolerance) * last_error:
+            return coefficients
+        last_error = error
+        for band, count, _, system in bands:
             gram, target = np.hsplit(np.reshape(system, (len(FEATURES), -1)), [len(FEATURES)])
             # A penalty worth one example keeps a thinly filled band close to "no change".
             penalty = gram[0, 0] / count * np.eye(len(FEATURES))
             # Rounding makes the model independent of the order in which tasks add up.
             coefficients[band] = np.linalg.solve(gram + penalty, target).ravel().round(6)
-        weight = 1 / F.greatest(F.abs(F.col("step") - _predicted_step(coefficients)), F.lit(_SMALLEST_ERROR))
-    return coefficients
