@@ -15,6 +15,7 @@ from debtlens.plans.release import audit_release, process_release
 from debtlens.plans.report import build_report
 from debtlens.plans.revision_merge import merge_revisions
 from debtlens.plans.star_load import DATABASE, load_star
+from debtlens.schemas import FACTS
 from debtlens.session import build_session
 from debtlens.sources import processed, tables
 from debtlens.sources.storage import child, exists, require
@@ -23,13 +24,14 @@ Job = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def _show(summary: DataFrame) -> None:
-    summary.show(50, truncate=False)
+    """Print all of a table that has a row per output, outcome, menu entry or line of the report."""
+    summary.show(summary.count(), truncate=False)
 
 
 def _star(spark: SparkSession, options: argparse.Namespace) -> Star:
     star = tables.read_star(spark, options.input, options.total_code)
     if options.facts:
-        return star.with_facts(spark.read.parquet(require(spark, options.facts, "the fact table")))
+        return star.with_facts(spark.read.schema(FACTS.schema).parquet(require(spark, options.facts, "the fact table")))
     return star
 
 
@@ -51,7 +53,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load staged rows or a processed release into the typed star tables."""
     if child(options.input) == child(options.output):
         raise ValueError("Load into another folder than the input; its tables would be replaced.")
-    _show(load_star(tables.read_staged(spark, options.input), options.output, options.database))
+    _show(load_star(tables.read_staged(spark, options.input), options.output, options.database, options.year))
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,7 +81,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the fact table with the revision feed merged in."""
     revisions = tables.read_revisions(spark, options.revisions or options.input)
-    merged = merge_revisions(tables.read_star(spark, options.input), revisions, options.output)
+    merged = merge_revisions(tables.read_star(spark, options.input), revisions, options.output, options.previous)
     print(f"Stored {merged.count():,} facts.")
 
 
@@ -91,6 +93,7 @@ _OPTIONS = {
     "--database": {"default": DATABASE, "help": "catalog database of the star tables"},
     "--facts": {"help": "Parquet fact table to use instead of the input's, such as a merged one"},
     "--revisions": {"help": "folder that holds debt_revisions, if not the input folder"},
+    "--previous": {"help": "output folder of an earlier merge to carry on from"},
     "--names": {
         "nargs": 3,
         "default": tables.RELEASE_TABLES,
@@ -102,11 +105,11 @@ _OPTIONS = {
 _JOBS: dict[str, tuple[Job, list[str]]] = {
     "process": (_process, ["--names", "--start-year", "--end-year", "--year"]),
     "audit": (_audit, ["--names", "--start-year", "--end-year"]),
-    "load": (_load, ["--database"]),
+    "load": (_load, ["--database", "--year"]),
     "analyse": (_analyse, ["--year", "--total-code", "--facts"]),
     "dashboard": (_dashboard, ["--year", "--total-code", "--facts"]),
     "report": (_report, []),
-    "merge": (_merge, ["--revisions"]),
+    "merge": (_merge, ["--revisions", "--previous"]),
 }
 
 
@@ -131,3 +134,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.job(build_session(), options)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"debtlens: {error}") from error
+    print(f"The results are in {options.output}.")

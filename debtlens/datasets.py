@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from debtlens.config import TOTAL_DEBT_CODE
 from debtlens.schemas import COUNTRIES, FACTS, INDICATORS, LONG_TABLE, STAR_TO_LONG_NAMES, VALUE, TableSpec
+from debtlens.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,26 @@ class Star:
         """Attach both dimensions; indicators come last so their long texts are not shuffled."""
         return self.with_indicator(self.with_country(rows))
 
+    def of_known_countries(self, rows: DataFrame) -> DataFrame:
+        """The rows whose country is in the dimension, without its attributes.
+
+        The rows are reduced to their codes, and only the unknown ones are joined back. Those are few
+        unless the data is broken, so Spark can broadcast them by their measured size.
+        """
+        unknown = rows.select("country_code").distinct().join(self.countries, "country_code", "left_anti")
+        return rows.join(materialize(unknown), "country_code", "left_anti")
+
+    def of_known_indicators(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.indicators, "indicator_code", "left_semi")
+
+    def country_facts(self, year: int) -> DataFrame:
+        """The facts of one year with their country's attributes."""
+        return self.with_country(self.facts_of(year))
+
+    def indicator_sums(self, year: int) -> DataFrame:
+        """Per indicator code, the sum and the number of ``rows`` of one year's facts."""
+        return self.facts_of(year).groupBy("indicator_code").agg(F.sum(VALUE).alias(VALUE), F.count("*").alias("rows"))
+
     def country_debt(self, year: int | None = None) -> DataFrame:
         """Total-debt facts with their country's attributes."""
         return self.with_country(self.total_debt(year))

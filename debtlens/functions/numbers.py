@@ -55,6 +55,14 @@ def money_sum(amount: Column | str) -> Column:
     return F.sum(amount).cast(MONEY_SUM)
 
 
+def money_share(amount: Column, parts: Column) -> Column:
+    """One of ``parts`` equal shares, rounded half away from zero. A decimal division would round twice."""
+    unit = F.lit(Decimal("0.0001"))
+    rest = amount % (parts * unit)
+    rounding = F.when(2 * F.abs(rest) >= parts * unit, F.signum(rest).cast("int")).otherwise(0)
+    return (((amount - rest) / parts).cast(MONEY_SUM) + rounding * unit).cast(MONEY_SUM)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """Quotient in doubles; a decimal quotient of two sums would keep only six places."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

@@ -14,14 +14,11 @@ from debtlens.config import HIGH_DEBT_USD, MEDIUM_DEBT_USD, REPORTING_YEAR, TOP_
 from debtlens.datasets import Star
 from debtlens.functions.measures import debt_category
 from debtlens.functions.numbers import money_sum, ratio, rounded_percent, share_exceeds
-from debtlens.operators.ordering import has_hot_group, largest_per_group, with_rank, with_running_sum
+from debtlens.operators.ordering import largest_per_group, with_rank, with_running_sum
 from debtlens.operators.scalars import attach
-from debtlens.schemas import MONEY_SUM, SERIES_KEY, VALUE, YEAR
+from debtlens.schemas import MONEY_SUM, VALUE, YEAR
 from debtlens.sources.storage import materialize
 
-# How many of the lowest ids are tried first, per record wanted.
-_CANDIDATES_PER_RECORD = 100
-
 
 def _largest_first(rows: DataFrame) -> DataFrame:
     return rows.orderBy(F.desc(VALUE), "debt_id")
@@ -65,17 +62,10 @@ def star_row_counts(star: Star) -> DataFrame:
 
 
 def first_records(star: Star, k: int = 10) -> DataFrame:
-    """The ``k`` observations with the lowest ids, among those with both dimension rows.
-
-    The lowest ids are tried first. If ``k`` of them match, the last one bounds the scan; only
-    otherwise is the whole fact table joined.
-    """
-    candidates = star.facts.select("debt_id", *SERIES_KEY).orderBy("debt_id").limit(k * _CANDIDATES_PER_RECORD)
-    matches = star.with_dimensions(candidates).select("debt_id").orderBy("debt_id").limit(k)
-    bound = matches.agg(F.when(F.count("*") == k, F.max("debt_id"))).first()[0]
-    facts = star.facts if bound is None else star.facts.where(F.col("debt_id") <= bound)
+    """The ``k`` observations with the lowest ids, among those with both dimension rows. Only they get names."""
+    known = star.of_known_indicators(star.facts).join(star.countries, "country_code", "left_semi")
     columns = ["debt_id", "country_name", "country_code", "indicator_name", "indicator_code", "year", VALUE]
-    return star.with_dimensions(facts).select(*columns).orderBy("debt_id").limit(k)
+    return star.with_dimensions(known.orderBy("debt_id").limit(k)).select(*columns).orderBy("debt_id")
 
 
 def global_total(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
@@ -99,7 +89,7 @@ def records_per_country(star: Star) -> DataFrame:
 
 def records_above_threshold(star: Star, year: int = REPORTING_YEAR, threshold: int = 1_000_000_000) -> DataFrame:
     """The year's observations, of any indicator, strictly above the threshold."""
-    large = star.with_dimensions(star.facts_of(year).where(F.col(VALUE) > threshold))
+    large = star.with_indicator(star.country_facts(year).where(F.col(VALUE) > threshold))
     return _largest_first(large).select("country_name", "indicator_name", "year", VALUE)
 
 
@@ -139,8 +129,7 @@ def average_per_country(star: Star) -> DataFrame:
 
 def total_per_indicator(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
     """Sum over all countries per indicator name and measure type, largest first."""
-    per_code = star.facts_of(year).groupBy("indicator_code").agg(F.sum(VALUE).alias(VALUE))
-    per_name = star.with_indicator(per_code).groupBy("indicator_name", "measure_type")
+    per_name = star.with_indicator(star.indicator_sums(year)).groupBy("indicator_name", "measure_type")
     totals = per_name.agg(money_sum(VALUE).alias("total_value_usd"))
     return totals.orderBy(F.desc("total_value_usd"), "indicator_name", F.asc_nulls_last("measure_type"))
 
@@ -156,24 +145,24 @@ def highest_indicator(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
 def total_per_country_indicator(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
     """Sum per country name and indicator name."""
     # A year holds about one fact per country and indicator, so adding up by code first saves nothing.
-    per_name = star.with_dimensions(star.facts_of(year)).groupBy("country_name", "indicator_name")
+    per_name = star.with_indicator(star.country_facts(year)).groupBy("country_name", "indicator_name")
     totals = per_name.agg(F.sum(VALUE).alias("total_value_usd"))
     return totals.orderBy("country_name", F.desc("total_value_usd"), "indicator_name")
 
 
 def indicators_per_country(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
     """Exact number of indicator codes that each country name reports."""
-    per_name = star.with_country(star.facts_of(year)).groupBy("country_name")
+    per_name = star.country_facts(year).groupBy("country_name")
     counts = per_name.agg(F.count_distinct("indicator_code").alias("indicator_count"))
     return counts.orderBy(F.desc("indicator_count"), "country_name")
 
 
 def countries_above_average(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
     """Total-debt observations strictly above their mean, compared exactly and without dividing."""
-    debt = star.total_debt(year)
-    above = attach(debt, _sum_and_count(debt)).where(F.col(VALUE) * F.col("overall_count") > F.col("overall_sum"))
+    debt = attach(star.country_debt(year), _sum_and_count(star.total_debt(year)))
+    above = debt.where(F.col(VALUE) * F.col("overall_count") > F.col("overall_sum"))
     mean = _overall_mean().alias("average_country_debt_usd")
-    return _largest_first(star.with_country(above)).select(*_country_and_debt(), mean)
+    return _largest_first(above).select(*_country_and_debt(), mean)
 
 
 def rank_countries(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
@@ -184,26 +173,25 @@ def rank_countries(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
 
 
 def _with_global_total(star: Star, year: int) -> DataFrame:
-    debt = star.total_debt(year)
-    return debt.withColumn("global_total", debt.agg(F.sum(VALUE)).scalar())
+    return star.country_debt(year).withColumn("global_total", star.total_debt(year).agg(F.sum(VALUE)).scalar())
 
 
-def _share_table(star: Star, debt: DataFrame) -> DataFrame:
+def _share_table(debt: DataFrame) -> DataFrame:
     share = rounded_percent(F.col(VALUE), F.col("global_total"))
-    shares = star.with_country(debt).withColumn("percentage_contribution", share)
+    shares = debt.withColumn("percentage_contribution", share)
     ordered = shares.orderBy(F.desc("percentage_contribution"), F.desc(VALUE), "debt_id")
     return ordered.select(*_country_and_debt(), "percentage_contribution")
 
 
 def country_shares(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
     """Every total-debt observation as a percentage of global debt; null if that is zero."""
-    return _share_table(star, _with_global_total(star, year))
+    return _share_table(_with_global_total(star, year))
 
 
 def major_contributors(star: Star, year: int = REPORTING_YEAR, share: float = 0.05) -> DataFrame:
     """Observations whose unrounded part of global debt is strictly above ``share``."""
     debt = _with_global_total(star, year)
-    return _share_table(star, debt.where(share_exceeds(F.col(VALUE), F.col("global_total"), share)))
+    return _share_table(debt.where(share_exceeds(F.col(VALUE), F.col("global_total"), share)))
 
 
 def top_countries_per_indicator(star: Star, year: int = REPORTING_YEAR, k: int = 3) -> DataFrame:
@@ -212,7 +200,7 @@ def top_countries_per_indicator(star: Star, year: int = REPORTING_YEAR, k: int =
     The winning amounts are found first and their rows fetched by a join, because a rank window
     would gather all rows tied at the top in one task.
     """
-    rows = star.with_country(star.facts_of(year)).select("indicator_code", VALUE, "country_name", "debt_id")
+    rows = star.country_facts(year).select("indicator_code", VALUE, "country_name", "debt_id")
     leaders = largest_per_group(rows, ["indicator_code"], VALUE, [], k)
     ranks = leaders.groupBy("indicator_code", VALUE).agg(F.min("position").cast("long").alias("indicator_rank"))
     ranked = star.with_indicator(rows.join(materialize(ranks), ["indicator_code", VALUE]))
@@ -259,8 +247,7 @@ def debt_categories(
 def cumulative_per_country(star: Star) -> DataFrame:
     """Running sum of total debt per country code, by year and then id."""
     debt = star.total_debt().select("country_code", "year", "debt_id", VALUE)
-    group = ["country_code"]
-    summed = with_running_sum(debt, group, ["year", "debt_id"], VALUE, "running", split=has_hot_group(debt, group))
+    summed = with_running_sum(debt, ["country_code"], ["year", "debt_id"], VALUE, "running")
     ordered = star.with_country(summed).orderBy("country_name", "year", "debt_id")
     cumulative = F.col("running").cast(MONEY_SUM).alias("cumulative_external_debt_usd")
     return ordered.select("country_name", "year", VALUE, cumulative)
@@ -268,7 +255,7 @@ def cumulative_per_country(star: Star) -> DataFrame:
 
 def indicators_above_average(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
     """Indicator codes whose mean exceeds the mean of all the year's rows, compared exactly."""
-    per_code = star.facts_of(year).groupBy("indicator_code").agg(F.sum(VALUE).alias(VALUE), F.count("*").alias("rows"))
+    per_code = star.indicator_sums(year)
     overall = per_code.agg(F.sum(VALUE).alias("overall_sum"), F.sum("rows").alias("overall_count"))
     is_above = F.col(VALUE) * F.col("overall_count") > F.col("overall_sum") * F.col("rows")
     above = star.with_indicator(attach(per_code, overall).where(is_above)).select(
@@ -281,7 +268,7 @@ def indicators_above_average(star: Star, year: int = REPORTING_YEAR) -> DataFram
 
 def dominant_indicator(star: Star, year: int = REPORTING_YEAR) -> DataFrame:
     """The largest observation of each country code; ties go to the lower indicator code."""
-    known = star.facts_of(year).join(star.indicators, "indicator_code", "left_semi")
+    known = star.of_known_indicators(star.facts_of(year))
     largest = largest_per_group(known, ["country_code"], VALUE, ["indicator_code"], 1)
     return _largest_first(star.with_dimensions(largest)).select(
         "country_name",

@@ -73,9 +73,13 @@ def owed_to_all_creditors(code: str = ALL_CREDITORS_CODE) -> Column:
     return F.col("counterpart_area_code") == code
 
 
+def is_selected(counterpart: str = ALL_CREDITORS_CODE) -> Column:
+    return owed_to_all_creditors(counterpart) & is_debt_series(F.col("series_name"))
+
+
 def keep_debt_series(wide: DataFrame, counterpart: str = ALL_CREDITORS_CODE) -> DataFrame:
     """The all-creditor rows of debt series that are measured in current dollars."""
-    return wide.where(owed_to_all_creditors(counterpart) & is_debt_series(F.col("series_name")))
+    return wide.where(is_selected(counterpart))
 
 
 def selected_rows(wide: DataFrame) -> DataFrame:
@@ -169,22 +173,28 @@ def to_observations(described: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def clean_panel(release: Release, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
-    """The cleaned panel of a release, with ``debt_id`` running from 1 without gaps.
+    """The cleaned panel of a release, with ``debt_id`` running from 1 without gaps."""
+    years = usable_years(release.wide, start_year, end_year)
+    return number_panel(selected_rows(release.wide), release, years)
+
+
+def number_panel(selected: DataFrame, release: Release, years: Sequence[int]) -> DataFrame:
+    """The panel of a release's selected rows, which are computed once.
 
     Identifiers order the observations alike in every year, so it is the wide rows that get sorted,
     and the many times larger panel is never shuffled.
     """
-    years = usable_years(release.wide, start_year, end_year)
     # Different wide rows can give equal observations; their hash lets the sort spread those out.
-    selected = selected_rows(release.wide).withColumn("row_hash", F.xxhash64("*"))
-    described = describe_rows(selected, release.country_meta, release.series_meta)
-    rows = _split_rivals(described.select(*DESCRIPTION, _year_cells(years).alias("cells"), "row_hash"), release.wide)
-    order = [F.asc_nulls_last(name) for name in [*PANEL_ORDER, "row_hash"] if name in rows.columns]
-    numbered = number_cells(rows, order, DESCRIPTION, _amounts(F.col("cells")), len(years), "debt_id")
+    row_hash = F.xxhash64("*").alias("hash")
+    stored = materialize(selected.select(*IDENTIFIERS, _year_cells(years).alias("cells"), row_hash))
+    rows = _split_rivals(describe_rows(stored, release.country_meta, release.series_meta), stored)
+    order = [name for name in [*PANEL_ORDER, "hash"] if name in rows.columns]
+    nulls_last = F.expr(f"struct({', '.join(f'{name} IS NULL, {name}' for name in order)})")
+    numbered = number_cells(rows, nulls_last, DESCRIPTION, _amounts(F.col("cells")), len(years), "debt_id")
     return numbered.withColumns(cell_as_observation(years)).select("debt_id", *PANEL_COLUMNS)
 
 
-def _split_rivals(described: DataFrame, wide: DataFrame) -> DataFrame:
+def _split_rivals(described: DataFrame, selected: DataFrame) -> DataFrame:
     """Split rows that share all identifiers with another into one row per cell, its other cells null.
 
     Such rivals are ordered by their amounts, and so differently from year to year; each part gets
@@ -192,7 +202,6 @@ def _split_rivals(described: DataFrame, wide: DataFrame) -> DataFrame:
     by a hash of the identifiers alone.
     """
     key = F.xxhash64(*IDENTIFIERS)
-    selected = keep_debt_series(normalize_cells(wide.select(*IDENTIFIERS)))
     rivals = materialize(selected.groupBy(key.alias("rival")).count().where("count > 1").drop("count"))
 
     def alone(cell: Column, index: Column) -> Column:

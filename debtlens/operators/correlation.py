@@ -1,10 +1,11 @@
 """Pairwise-complete Pearson correlations between indicators.
 
 No row is made per pair of amounts. Spark lines up the amounts of each country and year as a vector,
-tasks turn blocks of vectors into moments by matrix products, and only one row of moments per task
-and indicator pair is shuffled.
+tasks turn blocks of vectors into sums by matrix products, and only one row of sums per task and
+indicator pair is shuffled.
 
-Moments are kept centred, so that large, nearly constant amounts stay accurate.
+Where amounts are large and nearly constant, those sums cancel. Such pairs are worked out again from
+differences that are taken in decimals.
 """
 
 from __future__ import annotations
@@ -12,55 +13,68 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtlens.operators.history import amounts
-from debtlens.operators.ordering import gather_by
 from debtlens.schemas import VALUE
 from debtlens.session import ship_with_tasks
+from debtlens.sources.storage import materialize
 
 ship_with_tasks(__name__)
 
 _VECTOR = ["country_code", "year"]
 _PAIR = ["indicator_a", "indicator_b"]
-_MOMENTS = (
-    "indicator_a string, indicator_b string, pair_count bigint, "
-    "mean_a double, mean_b double, squares_a double, squares_b double, products double"
-)
+_SUMS = ["n", "a", "b", "aa", "bb", "ab"]
 
 # A block that mentions more indicators is halved, which bounds the size of its matrices.
 _BLOCK_INDICATORS = 1_024
 # Below this fraction of the raw sum of squares, a centred one has lost too many digits.
 _CANCELLATION = 1e-4
-# Moment tables are pooled whenever this many have piled up.
-_POOL_EVERY = 16
 
 
-def indicator_correlations(facts: DataFrame, min_pairs: int = 3, block_cells: int = 50_000) -> DataFrame:
+def indicator_correlations(facts: DataFrame, min_pairs: int = 3, block_cells: int = 200_000) -> DataFrame:
     """Correlate every two indicators over the countries and years where both have an amount.
 
     The correlation is null if either side is constant over those. A task works on about
     ``block_cells`` amounts at a time, which bounds its memory and doesn't change the result.
     """
     opens_vector = F.row_number().over(Window.partitionBy(*_VECTOR).orderBy("indicator_code")) == 1
-    cells = amounts(gather_by(facts, _VECTOR)).withColumn("opens", opens_vector)
-    ordered = cells.sortWithinPartitions(*_VECTOR, "indicator_code")
+    ordered = amounts(facts).withColumn("opens", opens_vector).sortWithinPartitions(*_VECTOR, "indicator_code")
     vectors = ordered.select("opens", "indicator_code", F.col(VALUE).cast("double").alias("amount"))
-    per_task = vectors.mapInArrow(lambda batches: _task_moments(batches, block_cells), _MOMENTS)
-    moments = per_task.repartition(*_PAIR).mapInPandas(_pool_all, _MOMENTS)
-    correlation = F.try_divide("products", F.sqrt(F.col("squares_a") * F.col("squares_b")))
-    clipped = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
-    return moments.where(F.col("pair_count") >= min_pairs).select(*_PAIR, "pair_count", clipped.alias("correlation"))
+    schema = ", ".join([*(f"{name} string" for name in _PAIR), *(f"{name} double" for name in _SUMS)])
+    per_block = vectors.mapInArrow(lambda batches: _task_sums(batches, block_cells), schema)
+    sums = per_block.groupBy(*_PAIR).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    pairs = materialize(sums.where(F.col("n") >= min_pairs))
 
+    centred = {name: F.expr(f"{name} - {name[0]} * {name[1]} / n") for name in ("ab", "aa", "bb")}
+    cancels = (centred["aa"] < _CANCELLATION * F.col("aa")) | (centred["bb"] < _CANCELLATION * F.col("bb"))
+    count = F.col("n").cast("long").alias("pair_count")
+    sound = pairs.where(~cancels).select(*_PAIR, count, _correlation(*centred.values()))
+    return sound.union(_from_differences(facts, materialize(pairs.where(cancels).select(*_PAIR))))
 
-def _task_moments(batches: Iterable[pa.RecordBatch], block_cells: int) -> Iterator[pa.RecordBatch]:
-    blocks = (moments for cells in _whole_vectors(batches, block_cells) for moments in _block_moments(cells))
-    for moments in _pool_all(blocks):
-        yield pa.RecordBatch.from_pandas(moments, preserve_index=False)
+
+def _correlation(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
+    value = F.try_divide(covariance, F.sqrt(variance_a * variance_b))
+    return F.when(F.abs(value) > 1, F.signum(value)).otherwise(value).alias("correlation")
+
+
+def _from_differences(facts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Correlations of some pairs, with each side measured from its least paired amount. A constant is then zero."""
+    involved = pairs.select(F.explode(F.array(*_PAIR)).alias("indicator_code"))
+    cells = amounts(facts.join(involved, "indicator_code", "left_semi")).select(*_VECTOR, "indicator_code", VALUE)
+    left, right = (cells.toDF(*_VECTOR, f"indicator_{side}", side) for side in "ab")
+    paired = left.join(pairs, "indicator_a").join(right, [*_VECTOR, "indicator_b"])
+    least = materialize(paired.groupBy(*_PAIR).agg(*(F.min(side).alias(f"least_{side}") for side in "ab")))
+    a, b = ((F.col(side) - F.col(f"least_{side}")).cast("double") for side in "ab")
+    correlation = _correlation(F.covar_pop(a, b), F.var_pop(a), F.var_pop(b))
+    return paired.join(least, _PAIR).groupBy(*_PAIR).agg(F.count("*").alias("pair_count"), correlation)
+
+
+def _task_sums(batches: Iterable[pa.RecordBatch], block_cells: int) -> Iterator[pa.RecordBatch]:
+    return (sums for cells in _whole_vectors(batches, block_cells) for sums in _block_sums(cells))
 
 
 def _whole_vectors(batches: Iterable[pa.RecordBatch], block_cells: int) -> Iterator[pa.Table]:
@@ -78,15 +92,15 @@ def _whole_vectors(batches: Iterable[pa.RecordBatch], block_cells: int) -> Itera
         yield pa.Table.from_batches(held)
 
 
-def _block_moments(cells: pa.Table) -> Iterator[pd.DataFrame]:
-    """The moments of each indicator pair that occurs in a block of country-year vectors."""
+def _block_sums(cells: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The count, sums, squares and products of each indicator pair that occurs in a block of country-year vectors."""
     opens = cells["opens"].to_numpy()
     starts = np.flatnonzero(opens)
     codes = pc.unique(cells["indicator_code"]).sort()
     if len(codes) > _BLOCK_INDICATORS and len(starts) > 1:
         middle = starts[len(starts) // 2]
-        yield from _block_moments(cells[:middle])
-        yield from _block_moments(cells[middle:])
+        yield from _block_sums(cells[:middle])
+        yield from _block_sums(cells[middle:])
         return
 
     places = pc.index_in(cells["indicator_code"], codes).to_numpy(), np.cumsum(opens) - 1
@@ -95,55 +109,5 @@ def _block_moments(cells: pa.Table) -> Iterator[pd.DataFrame]:
 
     counts, sums, squares = present @ present.T, values @ present.T, (values * values) @ present.T
     a, b = np.nonzero(np.triu(counts, 1))
-    count = counts[a, b]
-    mean_a, mean_b = sums[a, b] / count, sums[b, a] / count
-    squares_a, squares_b = squares[a, b] - count * mean_a**2, squares[b, a] - count * mean_b**2
-    products = (values @ values.T)[a, b] - count * mean_a * mean_b
-    moments = np.column_stack([mean_a, mean_b, squares_a, squares_b, products])
-
-    cancelled = (squares_a < _CANCELLATION * squares[a, b]) | (squares_b < _CANCELLATION * squares[b, a])
-    for pair in np.flatnonzero(cancelled & (count > 1)):
-        both = present[a[pair]] * present[b[pair]] > 0
-        moments[pair] = _exact_moments(values[a[pair], both], values[b[pair], both])
-
-    names = codes.to_numpy(zero_copy_only=False)
-    table = pd.DataFrame(moments, columns=["mean_a", "mean_b", "squares_a", "squares_b", "products"])
-    yield table.assign(indicator_a=names[a], indicator_b=names[b], pair_count=count.astype(np.int64))
-
-
-def _exact_moments(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
-    """Moments by two passes. Measuring from the first value makes those of a constant exactly zero."""
-    dx, dy = x - x[0], y - y[0]
-    cx, cy = dx - dx.mean(), dy - dy.mean()
-    return x[0] + dx.mean(), y[0] + dy.mean(), cx @ cx, cy @ cy, cx @ cy
-
-
-def _pool_all(tables: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pool any number of moment tables into one, holding only a few at a time."""
-    pending: list[pd.DataFrame] = []
-    for table in tables:
-        pending.append(table)
-        if len(pending) == _POOL_EVERY:
-            pending = [_pool(pending)]
-    if pending:
-        yield _pool(pending)
-
-
-def _pool(tables: list[pd.DataFrame]) -> pd.DataFrame:
-    """Combine the moments of each pair: the spread within its parts plus that between their means."""
-    parts = pd.concat(tables, ignore_index=True)
-    pair = parts.groupby(_PAIR, sort=False).ngroup().to_numpy()
-    first = np.unique(pair, return_index=True)[1]
-    weight = parts["pair_count"].to_numpy()
-    count = np.bincount(pair, weight)
-
-    pooled = parts.loc[first, _PAIR].assign(pair_count=count.astype(np.int64))
-    apart = {}
-    for side in "ab":
-        means = parts[f"mean_{side}"].to_numpy()
-        offset = means - means[first][pair]
-        shift = np.bincount(pair, weight * offset) / count
-        pooled[f"mean_{side}"], apart[side] = means[first] + shift, offset - shift[pair]
-    for name, (left, right) in {"squares_a": "aa", "squares_b": "bb", "products": "ab"}.items():
-        pooled[name] = np.bincount(pair, parts[name] + weight * apart[left] * apart[right])
-    return pooled
+    figures = counts[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], (values @ values.T)[a, b]
+    yield pa.record_batch([codes.take(a), codes.take(b), *figures], [*_PAIR, *_SUMS])

@@ -55,6 +55,16 @@ def cells_of_star(star: Star) -> DataFrame:
     return named.withColumnsRenamed(STAR_TO_LONG_NAMES).select(*_CELL, VALUE)
 
 
+def facets_of_star(star: Star) -> DataFrame:
+    """Rows that hold every year, region and measure type of the star's long table, though not every combination.
+
+    The facts are reduced to one row per country before they meet the countries.
+    """
+    measured = star.with_indicator(star.facts).groupBy("country_code")
+    seen = measured.agg(*(F.collect_set(name).alias(name) for name in ("year", "measure_type")))
+    return star.with_country(seen).select("region", F.inline(F.arrays_zip("year", "measure_type")))
+
+
 def _choices(column: str) -> Column:
     """The filter choices that a row matches: no filter, and its own value if it has one."""
     return F.array_distinct(F.array(F.lit(ALL), F.coalesce(column, F.lit(ALL))))

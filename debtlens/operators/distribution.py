@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtlens.config import ALL, UNKNOWN
@@ -64,19 +64,26 @@ def approximate_quantiles(
     """Quantiles of every indicator and year, within ``1 / accuracy`` in rank.
 
     The sketch holds doubles, which lose digits of large amounts. A second scan turns each estimate
-    back into an amount that occurs.
+    back into an amount that occurs: of those that share its double, the nearest in exact rank.
     """
     inexact = F.col(VALUE).cast("double")
     estimates = facts.groupBy(*_INDICATOR_YEAR).agg(
         F.count("*").alias("row_count"),
         F.percentile_approx(inexact, list(quantiles.values()), accuracy).alias("estimates"),
     )
-    hits = facts.join(materialize(estimates), _INDICATOR_YEAR).where(F.array_contains("estimates", inexact))
-    exact = [
-        F.min(F.when(inexact == F.col("estimates")[index], F.col(VALUE))).alias(name)
-        for index, name in enumerate(quantiles)
-    ]
-    return hits.groupBy(*_INDICATOR_YEAR, "row_count").agg(*exact)
+    # Amounts between two estimates are only counted, as one row that sorts before the higher estimate's amounts.
+    zone = F.size(F.filter("estimates", lambda estimate: estimate < inexact)).alias("zone")
+    candidate = F.when(F.array_contains("estimates", inexact), F.col(VALUE)).alias(VALUE)
+    counted = facts.join(materialize(estimates), _INDICATOR_YEAR).groupBy(*estimates.columns, zone, candidate).count()
+    in_order = Window.partitionBy(*_INDICATOR_YEAR).orderBy("zone", F.asc_nulls_first(VALUE))
+    ranked = counted.withColumn("rank", F.sum("count").over(in_order))
+
+    def amount(index: int, quantile: float) -> Column:
+        own = F.when(inexact == F.col("estimates")[index], F.col(VALUE))
+        return F.coalesce(F.min(F.when(F.col("rank") >= quantile * F.col("row_count"), own)), F.max(own))
+
+    exact = (amount(index, quantile).alias(name) for index, (name, quantile) in enumerate(quantiles.items()))
+    return ranked.groupBy(*_INDICATOR_YEAR, "row_count").agg(*exact)
 
 
 def approximate_reporters(star: Star, log_sketch_size: int = 14) -> DataFrame:

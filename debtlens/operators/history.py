@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from debtlens.config import END_YEAR, START_YEAR, TOTAL_DEBT_CODE
 from debtlens.datasets import Star
 from debtlens.functions.measures import debt_category
-from debtlens.functions.numbers import percent, sum_or_zero
+from debtlens.functions.numbers import money_share, percent, sum_or_zero
 from debtlens.functions.text import or_unknown
-from debtlens.operators.ordering import gather_by, with_rank
+from debtlens.operators.ordering import with_rank
 from debtlens.operators.scalars import attach
 from debtlens.schemas import MONEY, MONEY_SUM, OBSERVATION_KEY, SERIES_KEY, VALUE, YEAR, year_column
 
@@ -49,7 +49,7 @@ def _year_before(column: str, keys: Sequence[str]) -> Column:
 def yearly_change(facts: DataFrame) -> DataFrame:
     """Every amount with its change on the year before, in dollars and in percent."""
     change = (F.col(VALUE) - F.col("previous_usd")).cast(MONEY_SUM)
-    paired = amounts(gather_by(facts, SERIES_KEY)).withColumn("previous_usd", _year_before(VALUE, SERIES_KEY))
+    paired = amounts(facts).withColumn("previous_usd", _year_before(VALUE, SERIES_KEY))
     return paired.withColumns({"change_usd": change, "change_pct": percent(change, F.col("previous_usd"))})
 
 
@@ -99,9 +99,8 @@ def growth_sources(star: Star) -> DataFrame:
 def share_of_total_debt(facts: DataFrame, total_code: str = TOTAL_DEBT_CODE) -> DataFrame:
     """Every other series as a percentage of the same country's total debt in the same year."""
     is_total = F.col("indicator_code") == total_code
-    country_year = ["country_code", "year"]
-    total = F.max(F.when(is_total, F.col(VALUE))).over(Window.partitionBy(*country_year))
-    paired = amounts(gather_by(facts, country_year)).withColumn("total_external_debt_usd", total).where(~is_total)
+    total = F.max(F.when(is_total, F.col(VALUE))).over(Window.partitionBy("country_code", "year"))
+    paired = amounts(facts).withColumn("total_external_debt_usd", total).where(~is_total)
     return paired.withColumn("share_pct", percent(F.col(VALUE), F.col("total_external_debt_usd")))
 
 
@@ -120,6 +119,24 @@ def series_coverage(facts: DataFrame) -> DataFrame:
     )
 
 
+def fill_gaps(facts: DataFrame) -> DataFrame:
+    """Every series with an amount in each year of its span, for charts and models that need it unbroken.
+
+    A missing year lies on the straight line between the nearest amounts, and is marked ``is_filled``.
+    """
+    in_order = Window.partitionBy(*SERIES_KEY).orderBy("year")
+    gap = F.coalesce(F.lead("year").over(in_order) - F.col("year").cast("int"), F.lit(1))
+    paired = amounts(facts).withColumns({"gap": gap, "next_usd": F.lead(VALUE).over(in_order)})
+    step, gap = F.col("step"), F.col("gap")
+    weighted = F.col(VALUE) * (gap - step) + F.col("next_usd") * step
+    return paired.withColumn("step", F.explode(F.sequence(F.lit(0), gap - 1))).select(
+        *SERIES_KEY,
+        (F.col("year") + step).cast(YEAR).alias("year"),
+        F.when(step > 0, money_share(weighted, gap)).otherwise(F.col(VALUE)).alias(VALUE),
+        (step > 0).alias("is_filled"),
+    )
+
+
 def pivot_years(star: Star, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
     """The facts in the publisher's layout: one row per country and indicator, one column per year."""
     years = range(start_year, end_year + 1)

@@ -25,31 +25,15 @@ Order = Sequence[Column | str]
 
 _SLICE = "_slice"
 _OFFSET = "_offset"
+_KEY = "_key"
 _RUN = "_run"
 _ROUGH = "_rough"
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _OFFSET_MASK = 2**33 - 1
 
-# A task is overloaded from this multiple of the mean load, provided it has this many rows.
-_OVERLOAD_FACTOR = 1.5
-_OVERLOAD_MIN_ROWS = 1_000
-
-
-def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether a shuffle by ``group`` would overload one task. Shuffles nothing but counts."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    loads = rows.groupBy(F.pmod(F.hash(*group), F.lit(tasks))).count()
-    largest, total = loads.agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and largest > max(_OVERLOAD_FACTOR * total / tasks, _OVERLOAD_MIN_ROWS)
-
-
-def gather_by(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Shuffle by ``group`` now, so that later steps on that or finer keys need no shuffle of their own.
-
-    If a group is hot, the rows are left for those steps to combine before they shuffle.
-    """
-    return rows if has_hot_group(rows, group) else rows.repartition(*group)
+# Slice bounds are chosen from a sample of this many keys per slice.
+_SAMPLES_PER_SLICE = 64
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -75,16 +59,15 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return sliced.select((F.get(constant_array(starts), _SLICE) + F.col(_OFFSET)).alias(name), *rows.columns)
 
 
-def number_cells(rows: DataFrame, order: Order, keep: Sequence[str], cells: Column, width: int, name: str) -> DataFrame:
+def number_cells(rows: DataFrame, key: Column, keep: Sequence[str], cells: Column, width: int, name: str) -> DataFrame:
     """Explode an array of ``width`` cells into ``index`` and ``cell``, numbering the non-null ones from 1.
 
-    Numbers run through the first cells of all rows in order, then through the second ones, and so
-    on. The rows are sorted and stored unexploded, so the ``keep`` columns move once, not per cell.
+    Numbers run through the first cells of all rows by ascending ``key``, then through the second ones, and
+    so on. The rows are shuffled once and stored unexploded, so the ``keep`` columns don't move per cell.
     """
-    ranged = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
-    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(_SLICE).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = F.array(*(F.expr(f"count(_cells[{index}])").over(so_far) for index in range(width)))
-    sliced = _slice_per_task(ranged).withColumn("_cells", cells)
+    sliced = _slice_per_task(_with_slice(rows, key)).withColumns({_KEY: key, "_cells": cells})
     counted = materialize(sliced.select(*keep, _SLICE, "_cells", counts.alias("_counts")))
 
     # Counts only grow within a slice, so their greatest array is that of its last row.
@@ -128,28 +111,12 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, tiebreak: str,
     return ranked.select(*rows.columns, rank.alias(name))
 
 
-def with_running_sum(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    value: str,
-    name: str,
-    split: bool = True,
-) -> DataFrame:
-    """Add the sum of ``value``, which must not be null, up to and including each row of a group.
-
-    Without ``split`` this is a plain window, which is cheaper where no group is hot.
-    """
-
-    def running(*keys: str) -> Column:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    if not split:
-        return rows.withColumn(name, running(*group))
+def with_running_sum(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value``, which must not be null, up to and including each row of a group."""
+    so_far = Window.partitionBy(_SLICE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sliced = _sort_into_slices(rows, [*group, *order])
     summed = _carry_into(
-        _slice_per_task(sliced).withColumn(name, running(_SLICE, *group)),
+        _slice_per_task(sliced).withColumn(name, F.sum(value).over(so_far)),
         group,
         _pieces(sliced, group, F.sum(value).alias("piece")),
         F.sum("piece").over(_earlier_pieces()).alias("_sum_before"),
@@ -157,33 +124,20 @@ def with_running_sum(
     return summed.select(*rows.columns, (F.col(name) + F.zeroifnull("_sum_before")).alias(name))
 
 
-def with_neighbours(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    payload: Sequence[str],
-    split: bool = True,
-) -> DataFrame:
+def with_neighbours(rows: DataFrame, group: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, and the ``previous`` and ``next`` row.
 
     The neighbours are structs of the ``order`` and ``payload`` columns, null at a group's ends.
-    Without ``split`` this is a plain window, which is cheaper where no group is hot.
     """
-    entry = F.struct(*order, *payload)
-
-    def neighbours(*keys: str) -> dict[str, Column]:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return {
-            "position": F.row_number().over(window).cast("long"),
-            "previous": F.lag(entry).over(window),
-            "next": F.lead(entry).over(window),
-        }
-
-    if not split:
-        return rows.withColumns(neighbours(*group))
+    entry, window = F.struct(*order, *payload), Window.partitionBy(_SLICE, *group).orderBy(*order)
+    neighbours = {
+        "position": F.row_number().over(window).cast("long"),
+        "previous": F.lag(entry).over(window),
+        "next": F.lead(entry).over(window),
+    }
     sliced = _sort_into_slices(rows, [*group, *order])
     linked = _carry_into(
-        _slice_per_task(sliced).withColumns(neighbours(_SLICE, *group)),
+        _slice_per_task(sliced).withColumns(neighbours),
         group,
         _pieces(sliced, group, F.count("*").alias("rows"), F.min(entry).alias("first"), F.max(entry).alias("last")),
         F.sum("rows").over(_earlier_pieces()).alias("_rows_before"),
@@ -210,6 +164,20 @@ def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _OFFSET: offset}))
 
 
+def _with_slice(rows: DataFrame, key: Column) -> DataFrame:
+    """Add the number of each row's slice without moving it, by a binary search among sampled keys."""
+    spark, keyed = rows.sparkSession, rows.withColumn(_KEY, key)
+    sample = keyed.select(_KEY).orderBy(F.xxhash64(_KEY)).limit(_SAMPLES_PER_SLICE * shuffle_partitions(spark) - 1)
+    spaced = F.filter(F.sort_array(F.collect_list(_KEY)), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+    chosen = sample.agg(spaced.alias("bounds")).toArrow()
+    bounds, sliced = spark.createDataFrame(chosen).scalar(), keyed.withColumn(_SLICE, F.lit(0))
+    for power in reversed(range(len(chosen["bounds"][0]).bit_length())):
+        further = F.col(_SLICE) + 2**power
+        reached = F.get(bounds, further - 1) <= F.col(_KEY)
+        sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+    return sliced.drop(_KEY)
+
+
 def _slice_per_task(sliced: DataFrame) -> DataFrame:
     """Give every slice a task of its own; hashing the slice numbers would let several collide."""
     return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)

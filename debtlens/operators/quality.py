@@ -1,4 +1,4 @@
-"""What cleaning does to a raw release, and whether the release agrees with itself."""
+"""What cleaning does to a raw release, and how two releases differ."""
 
 from __future__ import annotations
 
@@ -6,66 +6,70 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from debtlens.config import END_YEAR, START_YEAR
 from debtlens.datasets import Release
 from debtlens.functions.measures import is_debt_series
-from debtlens.functions.sql_text import constant_array
 from debtlens.operators import cleaning
 from debtlens.operators.scalars import attach
-from debtlens.schemas import MONEY_SUM, VALUE, YEAR
+from debtlens.schemas import MONEY_SUM, VALUE
 from debtlens.sources.storage import materialize
 
 KEPT = "kept"
+STAGES = ("raw_rows", "deduplicated_rows", "filtered_rows")
 
 
-def _count_copies(wide: DataFrame) -> DataFrame:
+def count_copies(wide: DataFrame) -> DataFrame:
     """The distinct normalised rows, each with the number of ``_copies`` that the export holds."""
     return cleaning.normalize_cells(wide).groupBy(*wide.columns).agg(F.count("*").alias("_copies"))
 
 
-def export_profile(wide: DataFrame, years: Sequence[int]) -> DataFrame:
-    """One row: the export's rows as delivered, without copies and after filtering, its width and years."""
-    return _count_copies(wide).agg(
-        F.zeroifnull(F.sum("_copies")).alias("raw_rows"),
-        F.count("*").alias("deduplicated_rows"),
-        F.count_if(cleaning.owed_to_all_creditors() & is_debt_series(F.col("series_name"))).alias("filtered_rows"),
+def stage_counts() -> list[Column]:
+    """Aggregates over ``count_copies``: the export's rows as delivered, without copies and after filtering."""
+    counts = F.zeroifnull(F.sum("_copies")), F.count("*"), F.count(F.when(cleaning.is_selected(), 1))
+    return [count.alias(stage) for count, stage in zip(counts, STAGES)]
+
+
+def as_profile(counts: DataFrame, wide: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The profile, from one row of ``STAGES`` and the panel's ``cleaned_rows``, ``countries`` and ``indicators``."""
+    return counts.select(
+        *STAGES,
         F.lit(len(wide.columns)).alias("column_count"),
         F.lit(str(years[0])).alias("year_start"),
         F.lit(str(years[-1])).alias("year_end"),
-    )
-
-
-def panel_profile(panel: DataFrame, weight: str | None = None) -> DataFrame:
-    """One row: the cleaned panel's rows, countries, series and missing amounts.
-
-    ``weight`` names a column that says how many panel rows each row stands for.
-    """
-    rows = F.col(weight) if weight else F.lit(1)
-    return panel.agg(
-        F.zeroifnull(F.sum(rows)).alias("cleaned_rows"),
-        F.count_distinct("country_code").alias("countries"),
-        F.count_distinct("series_code").alias("indicators"),
-        F.zeroifnull(F.sum(F.when(F.isnull(VALUE), rows))).alias("missing_values_after_cleaning"),
+        "cleaned_rows",
+        "countries",
+        "indicators",
+        # A cell without a number gives no observation.
+        F.lit(0).cast("long").alias("missing_values_after_cleaning"),
     )
 
 
 def profile_release(release: Release, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
     """How much of a release survives each cleaning stage.
 
-    The panel is neither numbered nor multiplied out: repeated metadata only weights its rows.
+    The panel is not built. One pass reduces the export to a row per country, in which a wide row
+    counts for its numbers, and repeated metadata only weights those.
     """
     years = cleaning.usable_years(release.wide, start_year, end_year)
-    countries = cleaning.regional_countries(release.country_meta).groupBy("country_code")
-    series = cleaning.series_attributes(release.series_meta).groupBy("series_code")
-    weighted = cleaning.join_attributes(
-        cleaning.selected_rows(release.wide),
-        materialize(countries.agg(F.count("*").alias("_country_rows"))),
-        series.agg(F.count("*").alias("_series_rows")),
-    ).withColumn("_weight", F.expr("_country_rows * coalesce(_series_rows, 1)"))
-    observations = cleaning.unpivot_years(weighted, ["country_code", "series_code", "_weight"], years)
-    return attach(export_profile(release.wide, years), panel_profile(observations, "_weight"))
+    countries = cleaning.regional_countries(release.country_meta).groupBy("country_code").count()
+    series = cleaning.series_attributes(release.series_meta).groupBy("series_code").agg(F.count("*").alias("_weight"))
+    numbers = F.when(cleaning.is_selected(), F.size(F.array_compact(cleaning.year_amounts(years))))
+    rows = count_copies(release.wide).withColumn("_numbers", numbers).join(series, "series_code", "left")
+    per_country = rows.groupBy("country_code").agg(
+        *stage_counts(),
+        F.expr("sum(_numbers * coalesce(_weight, 1)) AS observations"),
+        F.expr("collect_set(if(_numbers > 0, series_code, NULL)) AS series"),
+    )
+    stored = materialize(per_country.join(countries, "country_code", "left"))
+    kept = F.col("observations") * F.col("count")
+    totals = stored.agg(
+        *(F.zeroifnull(F.sum(stage)).alias(stage) for stage in STAGES),
+        F.zeroifnull(F.sum(kept)).alias("cleaned_rows"),
+        F.count_if(kept > 0).alias("countries"),
+    )
+    codes = stored.where(kept > 0).select(F.explode("series")).distinct()
+    return as_profile(attach(totals, codes.agg(F.count("*").alias("indicators"))), release.wide, years)
 
 
 def row_outcomes(release: Release, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
@@ -86,7 +90,7 @@ def row_outcomes(release: Release, start_year: int = START_YEAR, end_year: int =
         .otherwise(KEPT)
     )
     shares = F.explode(F.create_map(outcome, F.lit(1), F.lit("duplicate"), F.col("_copies") - 1))
-    judged = _count_copies(release.wide).join(regions, "country_code", "left")
+    judged = count_copies(release.wide).join(regions, "country_code", "left")
     return judged.select(*release.wide.columns, shares.alias("outcome", "row_count")).where("row_count > 0")
 
 
@@ -98,27 +102,26 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_counterparts(wide: DataFrame, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
-    """Compare each all-creditor amount with the sum over the single creditors.
+def compare_releases(
+    standing: Release, delivered: Release, start_year: int = START_YEAR, end_year: int = END_YEAR
+) -> DataFrame:
+    """Every cleaned observation of either release, with whether the delivered one adds, changes, confirms or lacks it.
 
-    Of several numbers for one creditor the largest counts, so repeated rows change nothing.
+    Of several amounts on one side the largest counts, and the observation ``is_ambiguous``. Copies
+    therefore change nothing, so neither side is de-duplicated or numbered.
     """
-    years = cleaning.usable_years(wide, start_year, end_year)
-    series, counterpart = ["country_code", "series_code"], "counterpart_area_code"
-    trimmed = cleaning.trim_cells(wide).withColumn(counterpart, F.upper(counterpart))
-    coded = trimmed.where(" AND ".join(f"{code} != ''" for code in [*series, counterpart]))
-    rows = coded.select(*series, counterpart, cleaning.year_amounts(years).alias("amounts"))
-
-    # The years stay side by side in one array until the end, so keys are shuffled once per row.
-    def per_year(aggregate: str, name: str) -> Column:
-        return F.array(*(F.expr(f"{aggregate}(amounts[{index}])") for index in range(len(years)))).alias(name)
-
-    is_world = cleaning.owed_to_all_creditors()
-    world = rows.where(is_world).groupBy(*series).agg(per_year("max", "world_usd"))
-    singles = rows.where(~is_world).groupBy(*series, counterpart).agg(per_year("max", "amounts"))
-    creditors = singles.groupBy(*series).agg(per_year("count", "creditor_count"), per_year("sum", "creditors_usd"))
-
-    paired = world.join(creditors, series).withColumn("year", constant_array(years).cast(ArrayType(YEAR)))
-    sides = paired.select(*series, F.inline(F.arrays_zip("year", "world_usd", "creditor_count", "creditors_usd")))
-    difference = (F.col("world_usd") - F.col("creditors_usd")).cast(MONEY_SUM)
-    return sides.dropna(subset=["world_usd", "creditors_usd"]).withColumn("difference_usd", difference)
+    key = ["country_code", "series_code"]
+
+    def observations(release: Release, name: str) -> DataFrame:
+        rows = cleaning.keep_debt_series(cleaning.normalize_cells(release.wide)).dropna(subset="series_code")
+        debtors = rows.join(cleaning.regional_countries(release.country_meta), "country_code", "left_semi")
+        years = cleaning.usable_years(release.wide, start_year, end_year)
+        return cleaning.unpivot_years(debtors, key, years).select(*key, "year", F.col(VALUE).alias(name))
+
+    old, new = F.col("release_usd"), F.col("delivered_usd")
+    both = observations(standing, "release_usd").unionByName(observations(delivered, "delivered_usd"), True)
+    varies = F.coalesce((F.min(old) < F.max(old)) | (F.min(new) < F.max(new)), F.lit(False)).alias("is_ambiguous")
+    paired = both.groupBy(*key, "year").agg(varies, F.max(old).alias("release_usd"), F.max(new).alias("delivered_usd"))
+    status = F.when(old.isNull(), "added").when(new.isNull(), "not_delivered").when(old == new, "unchanged")
+    change = (new - old).cast(MONEY_SUM).alias("change_usd")
+    return paired.select(*key, "year", status.otherwise("changed").alias("status"), old, new, change, "is_ambiguous")

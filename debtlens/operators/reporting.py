@@ -132,7 +132,7 @@ def findings(year: int, top_countries: DataFrame, regions: DataFrame, trend: Dat
     ``top_countries`` must hold at least the year's ``n`` largest rows.
     """
     figures = attach(
-        trend.agg(F.max(F.when(F.col("year") == year, F.col(VALUE))).alias("total_usd"), *_period_figures()),
+        trend.agg(sum_or_zero(F.when(F.col("year") == year, F.col(VALUE))).alias("total_usd"), *_period_figures()),
         _leading_countries(top_countries, n).agg(
             F.min_by("country_name", "position").alias("country"),
             F.max(VALUE).alias("country_usd"),

@@ -15,7 +15,7 @@ from debtlens.datasets import Star
 from debtlens.functions.dates import utc_date
 from debtlens.functions.numbers import money_sum, stored_billions
 from debtlens.operators.history import amounts, country_amounts
-from debtlens.operators.ordering import has_hot_group, number_rows, with_neighbours
+from debtlens.operators.ordering import number_rows, with_neighbours
 from debtlens.operators.scalars import attach
 from debtlens.schemas import FACTS, ID, MONEY_SUM, OBSERVATION_KEY, SERIES_KEY, VALUE
 from debtlens.sources.storage import materialize
@@ -29,20 +29,19 @@ _LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
 
 
 def latest_revisions(revisions: DataFrame, *extra: Column, key: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
-    """The id and amount of each observation's last revision, with any ``extra`` aggregates.
+    """The time, id and amount of each observation's last revision, with any ``extra`` aggregates.
 
     This is an aggregate rather than a window: it combines before the shuffle and works on streams.
     """
     latest = revisions.groupBy(*key).agg(F.max(F.struct(*REVISION_ORDER, VALUE)).alias("latest"), *extra)
     extra_names = latest.columns[len(key) + 1 :]
-    return latest.select(*key, "latest.revision_id", f"latest.{VALUE}", *extra_names)
+    return latest.select(*key, "latest.*", *extra_names)
 
 
 def revision_history(revisions: DataFrame) -> DataFrame:
     """Every revision with its version number, its period of validity and the change it made."""
     distinct = revisions.select(*OBSERVATION_KEY, *REVISION_ORDER, VALUE).distinct()
-    split = has_hot_group(revisions, OBSERVATION_KEY)
-    return with_neighbours(distinct, OBSERVATION_KEY, REVISION_ORDER, [VALUE], split).select(
+    return with_neighbours(distinct, OBSERVATION_KEY, REVISION_ORDER, [VALUE]).select(
         "revision_id",
         *OBSERVATION_KEY,
         F.col("position").alias("version"),
@@ -110,35 +109,47 @@ def with_unknown_codes(star: Star, revisions: DataFrame) -> DataFrame:
     return unknown.select(*revisions.columns, "unknown_country", "unknown_indicator")
 
 
-def apply_revisions(star: Star, revisions: DataFrame) -> DataFrame:
+def winning_revisions(star: Star, revisions: DataFrame) -> DataFrame:
+    """The last revision of each observation whose codes are known."""
+    return star.of_known_indicators(latest_revisions(revisions)).join(star.countries, "country_code", "left_semi")
+
+
+def apply_revisions(star: Star, revisions: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """The whole fact table after each observation's last revision, with the ``revision_id`` applied.
 
     A revised observation becomes one row that keeps its lowest id, a new one gets an unused id, and
-    a withdrawn one goes. Revisions with unknown codes are ignored. The facts may be the result of
-    an earlier call; applying the same revisions to it changes nothing.
+    a withdrawn one goes. Revisions with unknown codes are ignored. ``winners`` may give the
+    ``winning_revisions``, where those are stored already. The facts are read and joined once.
+
+    They may be the result of an earlier call. ``revisions`` must then include the winners of that call,
+    or a late, older revision could not be told from a newer one.
     """
     facts = star.facts
     if "revision_id" not in facts.columns:
         facts = facts.withColumn("revision_id", F.lit(None).cast(ID))
-    winners = materialize(
-        latest_revisions(revisions)
-        .join(star.indicators, "indicator_code", "left_semi")
-        .join(star.countries, "country_code", "left_semi")
-    )
-
-    lowest_ids = facts.groupBy(*OBSERVATION_KEY).agg(F.min("debt_id").alias("held_id"))
-    # Spark moves this semi-join below the aggregate when the winners are few enough to broadcast.
-    held_ids = lowest_ids.join(winners, OBSERVATION_KEY, "left_semi")
+    winners = materialize(winning_revisions(star, revisions)) if winners is None else winners
+    marked = facts.join(winners.select(*OBSERVATION_KEY, F.lit(1).alias("revised")), OBSERVATION_KEY, "left")
+    marked = materialize(marked.fillna({"revised": 0}), partition_by=["revised"])
+    replaced = marked.where("revised = 1")
+    if "revision_id" in star.facts.columns:
+        _require_history(replaced, revisions)
+
+    held_ids = replaced.groupBy(*OBSERVATION_KEY).agg(F.min("debt_id").alias("held_id"))
     written = winners.dropna(subset=VALUE).join(held_ids, OBSERVATION_KEY, "left")
     # New observations sort first, so they are numbered from 1.
     numbered = number_rows(written, [F.asc_nulls_first("held_id"), *OBSERVATION_KEY], "number")
-    new_id = F.lit(_first_free_id(facts, numbered.where(F.isnull("held_id")))) + (F.col("number") - 1)
+    new_id = F.lit(_first_free_id(marked, numbered.where(F.isnull("held_id")))) + (F.col("number") - 1)
     revised = numbered.withColumns(
         {"debt_id": F.coalesce("held_id", new_id), "value_billions_usd": stored_billions(F.col(VALUE))}
     )
-
     columns = [*FACTS.names, "revision_id"]
-    return facts.join(winners, OBSERVATION_KEY, "left_anti").select(*columns).union(revised.select(*columns))
+    return marked.where("revised = 0").select(*columns).union(revised.select(*columns))
+
+
+def _require_history(replaced: DataFrame, revisions: DataFrame) -> None:
+    unplaced = replaced.dropna(subset="revision_id").join(revisions, "revision_id", "left_anti").first()
+    if unplaced:
+        raise ValueError(f"The facts hold revision {unplaced.revision_id}, which is not among the revisions given.")
 
 
 def _first_free_id(facts: DataFrame, added: DataFrame) -> int:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.config import REPORTING_YEAR, TOTAL_DEBT_CODE
+from debtlens.datasets import Star
 from debtlens.functions.numbers import billions, money_sum, sum_or_zero
 from debtlens.operators.scalars import attach
-from debtlens.schemas import VALUE, YEAR
+from debtlens.schemas import STAR_TO_LONG_NAMES, VALUE, YEAR
+from debtlens.session import run_together
 from debtlens.sources.storage import materialize
 
 COUNTRY_DEBT_COLUMNS = ["country_name", "country_code", "region", "income_group", "year", VALUE, "value_billions_usd"]
@@ -57,19 +60,54 @@ def global_trend(debt: DataFrame) -> DataFrame:
     return totals_by(debt, "year").orderBy("year")
 
 
-def headline(long: DataFrame, year: int = REPORTING_YEAR, total_code: str = TOTAL_DEBT_CODE) -> DataFrame:
-    """One row: the size of the long table, and the year's total debt and extremes.
-
-    A year without rows has a total of zero and null extremes.
-    """
-    sizes = long.agg(
+def summarize(long: DataFrame, year: int = REPORTING_YEAR, total_code: str = TOTAL_DEBT_CODE) -> Summaries:
+    """All summaries of a long table."""
+    debt = long.where((F.col("series_code") == total_code) & (F.col("year") == year))
+    sums = _sums_per_year(long, "series_code", "series_name", "measure_type")
+    return _summaries(year, total_code, debt, sums, long.select("country_code").distinct())
+
+
+def summarize_star(star: Star, year: int = REPORTING_YEAR) -> Summaries:
+    """The summaries of the star's long table. Of its facts, only the year's total debt meets the countries."""
+    sums = star.with_indicator(_sums_per_year(star.of_known_countries(star.facts), "indicator_code"))
+    codes = star.with_country(star.of_known_indicators(star.facts).select("country_code").distinct())
+    debt = star.with_dimensions(star.total_debt(year))
+    return _summaries(year, star.total_code, debt, sums.withColumnsRenamed(STAR_TO_LONG_NAMES), codes)
+
+
+def _sums_per_year(rows: DataFrame, *series: str) -> DataFrame:
+    return rows.groupBy("year", *series).agg(money_sum(VALUE).alias(VALUE), F.count("*").alias("rows"))
+
+
+def _summaries(year: int, total_code: str, debt: DataFrame, sums: DataFrame, codes: DataFrame) -> Summaries:
+    """Everything derives from the year's total debt and the sums per year and series, which are stored once."""
+    parts = {
+        "debt": debt.select("debt_id", *COUNTRY_DEBT_COLUMNS),
+        "sums": sums.select("year", "series_code", "series_name", "measure_type", VALUE, "rows"),
+        "countries": codes.agg(F.count("country_code").alias("countries")),
+    }
+    stores = {name: partial(materialize, rows) for name, rows in parts.items()}
+    debt, sums, countries = run_together(debt.sparkSession, stores).values()
+    series_totals = indicator_totals(sums.where(F.col("year") == year))
+    sizes = sums.agg(F.zeroifnull(F.sum("rows")).alias("rows"), F.count_distinct("series_code").alias("series")).select(
         F.lit(year).cast(YEAR).alias("main_year"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("country_code").alias("country_count"),
-        F.count_distinct("series_code").alias("indicator_count"),
+        F.col("rows").alias("row_count"),
+        countries.scalar().alias("country_count"),
+        F.col("series").alias("indicator_count"),
+    )
+    return Summaries(
+        year=year,
+        top_countries=top_countries(debt),
+        indicator_totals=series_totals,
+        region_totals=region_totals(debt),
+        trend=global_trend(sums.where(F.col("series_code") == total_code)),
+        headline=_headline(sizes, debt, series_totals),
     )
-    in_year = long.where(F.col("year") == year)
-    countries = in_year.where(F.col("series_code") == total_code).agg(
+
+
+def _headline(sizes: DataFrame, debt: DataFrame, series_totals: DataFrame) -> DataFrame:
+    """One row: the sizes, and the year's total debt and extremes. Without rows those are zero and null."""
+    countries = debt.agg(
         sum_or_zero(VALUE).alias("total_external_debt_usd"),
         billions(sum_or_zero(VALUE)).alias("total_external_debt_billions_usd"),
         F.min_by("country_name", F.struct(F.negative(VALUE), "debt_id")).alias("top_country"),
@@ -77,23 +115,7 @@ def headline(long: DataFrame, year: int = REPORTING_YEAR, total_code: str = TOTA
         F.min_by("country_name", F.struct(VALUE, "debt_id")).alias("lowest_country"),
         billions(F.min(VALUE)).alias("lowest_country_debt_billions_usd"),
     )
-    # Run on its own: in one query its join would share a shuffle with the sizes and not be split if skewed.
-    top_indicator = materialize(indicator_totals(in_year).limit(1))
-    indicators = top_indicator.selectExpr(
+    indicators = series_totals.limit(1).selectExpr(
         "series_name AS top_indicator", "value_billions_usd AS top_indicator_billions_usd"
     )
     return attach(sizes, countries, indicators)
-
-
-def summarize(long: DataFrame, year: int = REPORTING_YEAR, total_code: str = TOTAL_DEBT_CODE) -> Summaries:
-    """All summaries of a long table."""
-    debt = long.where(F.col("series_code") == total_code)
-    in_year = F.col("year") == year
-    return Summaries(
-        year=year,
-        top_countries=top_countries(debt.where(in_year)),
-        indicator_totals=indicator_totals(long.where(in_year)),
-        region_totals=region_totals(debt.where(in_year)),
-        trend=global_trend(debt),
-        headline=headline(long, year, total_code),
-    )

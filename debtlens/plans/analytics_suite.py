@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DecimalType, LongType
 
 from debtlens.config import REPORTING_YEAR
 from debtlens.datasets import Star
 from debtlens.operators import analytics
-from debtlens.schemas import TEXT, schema_of
+from debtlens.schemas import FACTS, MONEY, TEXT, schema_of
 from debtlens.session import run_together
 from debtlens.sources.storage import child, materialize, save_table, small_frame
+from debtlens.sources.warehouse import create_top_countries_view, read_catalog_star
+
+_CONTROL_TOTAL = DecimalType(38, MONEY.scale)
+_ANSWERS = schema_of(query_name=TEXT, row_count=LongType(), control_total=_CONTROL_TOTAL)
 
 ABOUT_WHOLE_TABLES = (
     analytics.distinct_country_names,
@@ -52,24 +56,65 @@ ABOUT_ONE_YEAR = (
 )
 
 
+class _YearInFocus(Star):
+    """A star cut down to one year, with the joins and sums that many questions share done once."""
+
+    def __init__(self, star: Star, year: int) -> None:
+        countries = star.countries.select("country_code", "country_name", "region", F.lit(True).alias("is_known"))
+        is_total = (F.col("indicator_code") == star.total_code).cast("int")
+        named = star.facts_of(year).join(countries, "country_code", "left").withColumn("is_total", is_total)
+        self._named = materialize(named, partition_by=["is_total"])
+        super().__init__(star.countries, star.indicators, self._named.select(*FACTS.names), star.total_code)
+        self._sums = materialize(super().indicator_sums(year))
+
+    def total_debt(self, year: int | None = None) -> DataFrame:
+        return self._named.where("is_total = 1").select(*FACTS.names)
+
+    def country_facts(self, year: int) -> DataFrame:
+        return self._named.where("is_known")
+
+    def country_debt(self, year: int | None = None) -> DataFrame:
+        return self._named.where("is_known AND is_total = 1")
+
+    def indicator_sums(self, year: int) -> DataFrame:
+        return self._sums
+
+
 def run_suite(star: Star, output_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
-    """Store every answer in full as ``<question>.parquet``, and return their numbers of rows.
+    """Store every answer in full as ``<question>.parquet``, and describe what was stored.
 
-    All answers describe the same state of the tables, that of the files listed when ``star`` was
-    read. Most questions concern only the reporting year or total debt, so those facts are set aside
-    in one scan instead of being filtered out of the whole table each time.
+    Returns each answer's ``row_count``, and as ``control_total`` the sum of all its four-place decimals.
+    All answers describe the same state of the tables, that of the files listed when ``star`` was read.
     """
-    spark = star.facts.sparkSession
-    in_focus = (F.col("year") == year) | (F.col("indicator_code") == star.total_code)
-    focus = star.with_facts(materialize(star.facts.where(in_focus)))
+    return _store_answers(star.facts.sparkSession, _questions(star, year), output_dir)
+
+
+def question_database(spark: SparkSession, database: str, output_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+    """Like ``run_suite``, on the tables of a loaded database. The top ten are read through a view made there."""
+    questions = _questions(read_catalog_star(spark, database), year)
+    questions[analytics.top_countries_view.__name__] = partial(create_top_countries_view, spark, database, year)
+    return _store_answers(spark, questions, output_dir)
+
+
+def _questions(star: Star, year: int) -> dict[str, Callable[[], DataFrame]]:
+    """Most questions concern only the reporting year or total debt, so those facts are set aside first."""
+    parts = {"year": partial(_YearInFocus, star, year), "debt": partial(materialize, star.total_debt())}
+    focus, debt = run_together(star.facts.sparkSession, parts).values()
     questions = [
+        *(partial(question, star.with_facts(debt)) for question in ABOUT_DEBT_HISTORY),
         *(partial(question, star) for question in ABOUT_WHOLE_TABLES),
-        *(partial(question, focus) for question in ABOUT_DEBT_HISTORY),
         *(partial(question, focus, year) for question in ABOUT_ONE_YEAR),
     ]
+    return {question.func.__name__: question for question in questions}
+
 
-    def store(name: str, answer: Callable[[], DataFrame]) -> dict:
-        return {"query_name": name, "row_count": save_table(answer(), child(output_dir, f"{name}.parquet")).count()}
+def _store_answers(spark: SparkSession, questions: Mapping[str, Callable[[], DataFrame]], output_dir: str) -> DataFrame:
+    def store(name: str) -> dict:
+        stored = save_table(questions[name](), child(output_dir, f"{name}.parquet"))
+        amounts = [column for column, kind in stored.dtypes if kind.endswith(f",{MONEY.scale})")]
+        sums = F.array_compact(F.array(*map(F.sum, amounts), F.lit(None).cast(_CONTROL_TOTAL)))
+        total = F.aggregate(sums, F.lit(None).cast(_CONTROL_TOTAL), lambda left, right: F.zeroifnull(left) + right)
+        return dict(zip(_ANSWERS.names, (name, *stored.agg(F.count("*"), total).first())))
 
-    stored = run_together(spark, {ask.func.__name__: partial(store, ask.func.__name__, ask) for ask in questions})
-    return small_frame(spark, list(stored.values()), schema_of(query_name=TEXT, row_count=LongType()))
+    described = run_together(spark, {name: partial(store, name) for name in questions})
+    return small_frame(spark, list(described.values()), _ANSWERS)

@@ -52,16 +52,14 @@ def process_release(
 ) -> ProcessedRelease:
     """Write the long table, the star tables and four summaries as CSV, and the quality document as JSON.
 
-    All outputs are read from one stored, numbered panel, so their ids agree. Each replaces its
-    predecessor, and the document, which lists the others, is written last.
+    The export is read and de-duplicated once. All outputs come from one stored, numbered panel, so their
+    ids agree. Each replaces its predecessor, and the document, which lists the others, is written last.
     """
     spark = release.wide.sparkSession
     years = cleaning.usable_years(release.wide, start_year, end_year)
-    inputs = {
-        "panel": lambda: cleaning.clean_panel(release, start_year, end_year),
-        "export_profile": lambda: materialize(quality.export_profile(release.wide, years)),
-    }
-    panel, export_profile = run_together(spark, inputs).values()
+    stages = Observation()
+    distinct = quality.count_copies(release.wide).observe(stages, *quality.stage_counts())
+    panel = cleaning.number_panel(cleaning.keep_debt_series(distinct), release, years)
     summaries = summarize(panel, reporting_year)
     tables = {
         processed.LONG_TABLE_NAME: dimensions.long_table(panel),
@@ -72,9 +70,12 @@ def process_release(
     }
 
     def prepare_document() -> DataFrame:
-        profile = processed.profile_as_document(attach(export_profile, quality.panel_profile(panel)))
+        sizes = {"row_count": "cleaned_rows", "country_count": "countries", "indicator_count": "indicators"}
+        headline = materialize(summaries.headline)
+        counts = headline.withColumnsRenamed(sizes).withColumns({k: F.lit(rows) for k, rows in stages.get.items()})
+        profile = processed.profile_as_document(quality.as_profile(counts, release.wide, years))
         listed = profile.withColumn("generated_files", constant_array(f"{name}.csv" for name in tables))
-        return materialize(attach(listed, processed.headline_as_document(summaries.headline)))
+        return attach(listed, processed.headline_as_document(headline))
 
     writes = {name: partial(_write_table, rows, output_dir, name) for name, rows in tables.items()}
     document, *outputs = run_together(spark, {"document": prepare_document, **writes}).values()
@@ -107,9 +108,9 @@ def publish_profile(
     start_year: int = START_YEAR,
     end_year: int = END_YEAR,
 ) -> DataFrame:
-    """Write the quality profile alone as the quality document, and return it as stored."""
+    """Write the quality profile into the quality document, and return it as stored."""
     profile = quality.profile_release(release, start_year, end_year)
-    write_document(processed.profile_as_document(profile), processed.quality_document_path(output_dir))
+    processed.update_quality_document(processed.profile_as_document(profile), output_dir)
     return processed.read_profile(profile.sparkSession, output_dir)
 
 

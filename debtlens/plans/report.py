@@ -7,42 +7,62 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from debtlens.config import END_YEAR, REPORTING_YEAR, START_YEAR
+from debtlens.datasets import Release
 from debtlens.operators import reporting
 from debtlens.operators.summaries import Summaries
+from debtlens.plans.release import process_release
 from debtlens.session import run_together
 from debtlens.sources import processed
-from debtlens.sources.files import write_csv, write_document
+from debtlens.sources.files import write_csv
 from debtlens.sources.storage import child, save_table
 
+REPORT_FOLDER = "report"
+
 
 @dataclass(frozen=True)
 class Report:
-    """The stored report: its stacked tables and its five findings."""
+    """The stored report: its stacked tables, its five findings, and the years that it covers."""
 
     tables: DataFrame
     findings: DataFrame
+    period: DataFrame
 
 
 def store_summaries(summaries: Summaries, folder: str) -> None:
-    """Write summaries as processing a release does: four CSV files and a document with the headline."""
+    """Write summaries as processing a release does: four CSV files, and then the headline into the document."""
     writes = {
         name: partial(write_csv, rows, processed.csv_path(folder, name))
         for name, rows in processed.summary_tables(summaries).items()
     }
-    document = processed.headline_as_document(summaries.headline)
-    writes["document"] = partial(write_document, document, processed.quality_document_path(folder))
-    run_together(document.sparkSession, writes)
+    run_together(summaries.headline.sparkSession, writes)
+    processed.update_quality_document(processed.headline_as_document(summaries.headline), folder)
 
 
 def build_report(spark: SparkSession, summaries_dir: str, output_dir: str) -> Report:
     """Replace the report in ``output_dir`` by one on the summaries stored in ``summaries_dir``."""
     summaries = processed.read_summaries(spark, summaries_dir)
+    figures = summaries.year, summaries.top_countries, summaries.region_totals, summaries.trend
+    document = processed.read_quality_document(spark, summaries_dir)
+    parts = {
+        "tables": partial(reporting.report_tables, summaries),
+        "findings": partial(reporting.findings, *figures),
+        "period": partial(document.select, "summary.main_year", "year_start", "year_end"),
+    }
+
+    def store(name: str) -> DataFrame:
+        return save_table(parts[name](), child(output_dir, f"report_{name}.parquet"))
 
-    def store_tables() -> DataFrame:
-        return save_table(reporting.report_tables(summaries), child(output_dir, "report_tables.parquet"))
+    return Report(**run_together(spark, {name: partial(store, name) for name in parts}))
 
-    def store_findings() -> DataFrame:
-        found = reporting.findings(summaries.year, summaries.top_countries, summaries.region_totals, summaries.trend)
-        return save_table(found, child(output_dir, "report_findings.parquet"))
 
-    return Report(**run_together(spark, {"tables": store_tables, "findings": store_findings}))
+def report_release(
+    release: Release,
+    output_dir: str,
+    start_year: int = START_YEAR,
+    end_year: int = END_YEAR,
+    reporting_year: int = REPORTING_YEAR,
+) -> Report:
+    """Process a release into ``output_dir``, and build the report in its folder ``report`` from what was stored."""
+    process_release(release, output_dir, start_year, end_year, reporting_year)
+    return build_report(release.wide.sparkSession, output_dir, child(output_dir, REPORT_FOLDER))

@@ -5,22 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from debtlens.datasets import Star
-from debtlens.operators.revisions import apply_revisions, with_unknown_codes
+from debtlens.operators.revisions import apply_revisions, winning_revisions, with_unknown_codes
+from debtlens.schemas import FACTS, ID
 from debtlens.session import run_together
-from debtlens.sources.storage import child, save_table
+from debtlens.sources.storage import child, require, save_table
 
 MERGED = "debt_data_revised.parquet"
+APPLIED = "applied_revisions.parquet"
 SET_ASIDE = "unknown_code_revisions.parquet"
 
 
-def merge_revisions(star: Star, revisions: DataFrame, output_dir: str) -> DataFrame:
-    """Store the revised fact table and the revisions with unknown codes; return the former.
+def merge_revisions(star: Star, revisions: DataFrame, output_dir: str, previous_dir: str | None = None) -> DataFrame:
+    """Store the revised fact table by year, the revisions in force and those with unknown codes; return the first.
 
-    The inputs stay untouched and alone decide the result, new ids included, so running the job
-    again, also after a stop, stores the same rows.
+    With ``previous_dir``, the output of an earlier merge takes the place of the star's facts, and its
+    revisions stay in force unless newer ones are given. The inputs stay untouched and alone decide the
+    result, new ids included, so running the job again, also after a stop, stores the same rows.
     """
-    writes = {
-        MERGED: lambda: save_table(apply_revisions(star, revisions), child(output_dir, MERGED)),
-        SET_ASIDE: lambda: save_table(with_unknown_codes(star, revisions), child(output_dir, SET_ASIDE)),
-    }
-    return run_together(revisions.sparkSession, writes)[MERGED]
+    spark, history = revisions.sparkSession, revisions
+    if previous_dir:
+        if child(previous_dir) == child(output_dir):
+            raise ValueError("Merge into another folder than that of the previous merge; its tables would be replaced.")
+        merged, applied = (require(spark, child(previous_dir, name), "the earlier merge") for name in (MERGED, APPLIED))
+        star = star.with_facts(spark.read.schema(FACTS.schema.add("revision_id", ID)).parquet(merged))
+        history = revisions.unionByName(spark.read.parquet(applied), allowMissingColumns=True)
+
+    def merge() -> DataFrame:
+        winners = save_table(winning_revisions(star, history), child(output_dir, APPLIED))
+        return save_table(apply_revisions(star, history, winners), child(output_dir, MERGED), [FACTS.partition_column])
+
+    def set_aside() -> DataFrame:
+        return save_table(with_unknown_codes(star, revisions), child(output_dir, SET_ASIDE))
+
+    return run_together(spark, {MERGED: merge, SET_ASIDE: set_aside})[MERGED]

@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from debtlens.config import REPORTING_YEAR
 from debtlens.datasets import StagedLoad
 from debtlens.operators.constraints import LOADED, loadable_rows, with_load_outcome
 from debtlens.schemas import FACTS, MONEY, VALUE, TableSpec
@@ -19,8 +20,8 @@ DATABASE = "debt_star"
 REFUSED_FOLDER = "refused"
 
 
-def load_star(staged: StagedLoad, output_dir: str, database: str = DATABASE) -> DataFrame:
-    """Recreate the star tables below ``output_dir`` and load them, dimensions first.
+def load_star(staged: StagedLoad, output_dir: str, database: str = DATABASE, year: int = REPORTING_YEAR) -> DataFrame:
+    """Recreate the star tables below ``output_dir`` and load them, dimensions first, with the top-ten view of ``year``.
 
     Rows that break a constraint are kept as staged, with their outcome, in its ``refused`` folder.
     Returns the number of stored rows per table and outcome, and the sum of the loaded amounts.
@@ -31,6 +32,7 @@ def load_star(staged: StagedLoad, output_dir: str, database: str = DATABASE) ->
     counts = run_together(spark, {table.name: partial(load, table, rows) for table, rows in staged.dimensions()})
     parents = {table.key.name: warehouse.read_table(spark, database, table) for table, _ in staged.dimensions()}
     counts[FACTS.name] = load(FACTS, staged.facts, parents)
+    warehouse.create_top_countries_view(spark, database, year)
     # Stored, so that the counts still describe this load after the tables are loaded again.
     return materialize(reduce(DataFrame.unionByName, counts.values()))
 

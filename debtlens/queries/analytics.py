@@ -1,4 +1,4 @@
-"""The standard questions about the star tables, for the default reporting year unless stated."""
+"""The standard questions about the star tables. Those that take a ``year`` concern that year alone."""
 
 from __future__ import annotations
 
@@ -19,7 +19,8 @@ def run_analytics_suite(
     total_code: str = TOTAL_DEBT_CODE,
 ) -> DataFrame:
     """Answer all questions below and store the answers; one row per question with its number of rows."""
-    return run_suite(read_star(spark, data_dir, total_code), output_dir or fresh_folder(spark, "answers"), year)
+    folder = output_dir or fresh_folder(spark, "answers")
+    return run_suite(read_star(spark, data_dir, total_code), folder, year).drop("control_total")
 
 
 def distinct_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +43,9 @@ def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.first_records(read_star(spark, data_dir))
 
 
-def global_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_total(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Total external debt of all countries."""
-    return analytics.global_total(read_star(spark, data_dir))
+    return analytics.global_total(read_star(spark, data_dir), year)
 
 
 def records_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,29 +53,29 @@ def records_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.records_per_country(read_star(spark, data_dir))
 
 
-def records_above_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_above_threshold(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Observations above one billion dollars."""
-    return analytics.records_above_threshold(read_star(spark, data_dir))
+    return analytics.records_above_threshold(read_star(spark, data_dir), year)
 
 
-def value_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_statistics(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The smallest, largest and mean amount."""
-    return analytics.value_statistics(read_star(spark, data_dir))
+    return analytics.value_statistics(read_star(spark, data_dir), year)
 
 
-def total_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_per_country(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Total external debt per country name."""
-    return analytics.total_per_country(read_star(spark, data_dir))
+    return analytics.total_per_country(read_star(spark, data_dir), year)
 
 
-def highest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_countries(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The ten largest total-debt observations."""
-    return analytics.highest_countries(read_star(spark, data_dir))
+    return analytics.highest_countries(read_star(spark, data_dir), year)
 
 
-def lowest_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_country(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The smallest total-debt observation."""
-    return analytics.lowest_country(read_star(spark, data_dir))
+    return analytics.lowest_country(read_star(spark, data_dir), year)
 
 
 def average_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,54 +83,54 @@ def average_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.average_per_country(read_star(spark, data_dir))
 
 
-def total_per_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_per_indicator(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The sum over all countries per indicator name and measure type."""
-    return analytics.total_per_indicator(read_star(spark, data_dir))
+    return analytics.total_per_indicator(read_star(spark, data_dir), year)
 
 
-def highest_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_indicator(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The indicator with the largest sum."""
-    return analytics.highest_indicator(read_star(spark, data_dir))
+    return analytics.highest_indicator(read_star(spark, data_dir), year)
 
 
-def top_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_indicators(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The five indicators with the largest sums."""
-    return analytics.top_indicators(read_star(spark, data_dir))
+    return analytics.top_indicators(read_star(spark, data_dir), year)
 
 
-def total_per_country_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_per_country_indicator(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The sum per country name and indicator name."""
-    return analytics.total_per_country_indicator(read_star(spark, data_dir))
+    return analytics.total_per_country_indicator(read_star(spark, data_dir), year)
 
 
-def indicators_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicators_per_country(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The number of indicators that each country name reports."""
-    return analytics.indicators_per_country(read_star(spark, data_dir))
+    return analytics.indicators_per_country(read_star(spark, data_dir), year)
 
 
-def countries_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def countries_above_average(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Total-debt observations above their mean."""
-    return analytics.countries_above_average(read_star(spark, data_dir))
+    return analytics.countries_above_average(read_star(spark, data_dir), year)
 
 
-def rank_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_countries(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Every total-debt observation with its rank."""
-    return analytics.rank_countries(read_star(spark, data_dir))
+    return analytics.rank_countries(read_star(spark, data_dir), year)
 
 
-def country_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_shares(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Every total-debt observation as a percentage of global debt."""
-    return analytics.country_shares(read_star(spark, data_dir))
+    return analytics.country_shares(read_star(spark, data_dir), year)
 
 
-def major_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+def major_contributors(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Total-debt observations above five percent of global debt."""
-    return analytics.major_contributors(read_star(spark, data_dir))
+    return analytics.major_contributors(read_star(spark, data_dir), year)
 
 
-def top_countries_per_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_countries_per_indicator(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The observations ranked third or better within their indicator."""
-    return analytics.top_countries_per_indicator(read_star(spark, data_dir))
+    return analytics.top_countries_per_indicator(read_star(spark, data_dir), year)
 
 
 def range_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,14 +138,14 @@ def range_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.range_per_country(read_star(spark, data_dir))
 
 
-def top_countries_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_countries_view(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Create or replace the view of the ten most indebted countries, and read it."""
-    return analytics.top_countries_view(read_star(spark, data_dir))
+    return analytics.top_countries_view(read_star(spark, data_dir), year)
 
 
-def debt_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_categories(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Every total-debt observation classed as high, medium or low."""
-    return analytics.debt_categories(read_star(spark, data_dir))
+    return analytics.debt_categories(read_star(spark, data_dir), year)
 
 
 def cumulative_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,11 +153,11 @@ def cumulative_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.cumulative_per_country(read_star(spark, data_dir))
 
 
-def indicators_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicators_above_average(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Indicators whose mean amount exceeds the mean of all observations."""
-    return analytics.indicators_above_average(read_star(spark, data_dir))
+    return analytics.indicators_above_average(read_star(spark, data_dir), year)
 
 
-def dominant_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_indicator(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The indicator with the largest amount for each country."""
-    return analytics.dominant_indicator(read_star(spark, data_dir))
+    return analytics.dominant_indicator(read_star(spark, data_dir), year)

@@ -1,4 +1,7 @@
-"""The dashboard's data, computed from the star tables."""
+"""The dashboard's data, computed from the star tables.
+
+A panel for every choice of filters computes only one of them if it is given a ``selection``.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from debtlens.config import ALL, REPORTING_YEAR
 from debtlens.operators import dashboard
 from debtlens.operators.dashboard import Selection
+from debtlens.plans.dashboard_page import answer_selection
 from debtlens.plans.dashboard_refresh import refresh_from_star
 from debtlens.sources.storage import fresh_folder
 from debtlens.sources.tables import read_star
@@ -22,9 +27,21 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None
     return refresh_from_star(read_star(spark, data_dir), output_dir or fresh_folder(spark, "dashboard"))["kpis"]
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_dashboard_selection(
+    spark: SparkSession,
+    data_dir: str,
+    year: int | None = None,
+    region: str = ALL,
+    measure: str = ALL,
+    trend_countries: Sequence[str] | None = None,
+) -> DataFrame:
+    """The whole page for one selection, by default the opening one; one row per entry of each panel."""
+    return answer_selection(read_star(spark, data_dir), year, region, measure, trend_countries)
+
+
+def filter_options(spark: SparkSession, data_dir: str, preferred_year: int = REPORTING_YEAR) -> DataFrame:
     """The years, regions and measure types that a user can choose, with the defaults."""
-    return dashboard.filter_options(dashboard.cells_of_star(read_star(spark, data_dir)))
+    return dashboard.filter_options(dashboard.facets_of_star(read_star(spark, data_dir)), preferred_year)
 
 
 def slice_observations(spark: SparkSession, data_dir: str, selection: Selection = FEATURED_SELECTION) -> DataFrame:
@@ -35,7 +52,7 @@ def slice_observations(spark: SparkSession, data_dir: str, selection: Selection
 def slice_kpis(spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION) -> DataFrame:
     """The four headline figures of one selection, as numbers and as displayed."""
     star = read_star(spark, data_dir)
-    return dashboard.kpis(star.country_debt(), dashboard.cells_of_star(star), selection)
+    return dashboard.kpis(star.of_known_indicators(star.country_debt()), dashboard.cells_of_star(star), selection)
 
 
 def slice_detail(spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION) -> DataFrame:
@@ -43,31 +60,33 @@ def slice_detail(spark: SparkSession, data_dir: str, selection: Selection = OPEN
     return dashboard.detail(read_star(spark, data_dir).country_debt(), selection)
 
 
-def slice_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def slice_top_countries(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """The fifteen most indebted countries for every choice of year and region."""
-    return dashboard.top_countries(read_star(spark, data_dir).country_debt())
+    return dashboard.top_countries(read_star(spark, data_dir).country_debt(), selection)
 
 
-def slice_top_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def slice_top_indicators(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """The twelve largest indicators for every choice of year, region and measure type."""
-    return dashboard.top_indicators(dashboard.cells_of_star(read_star(spark, data_dir)))
+    return dashboard.top_indicators(dashboard.cells_of_star(read_star(spark, data_dir)), selection)
 
 
-def trend_country_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_country_options(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """The countries on offer for the trend chart, for every choice of region."""
-    return dashboard.trend_country_options(read_star(spark, data_dir).debt_per_country())
+    return dashboard.trend_country_options(read_star(spark, data_dir).debt_per_country(), selection)
 
 
-def default_trend_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_trend_countries(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """The countries that the trend chart starts with, for every choice of year and region."""
-    return dashboard.default_trend_countries(read_star(spark, data_dir).country_debt())
+    return dashboard.default_trend_countries(read_star(spark, data_dir).country_debt(), selection)
 
 
-def country_trends(spark: SparkSession, data_dir: str, countries: Sequence[str] | None = None) -> DataFrame:
+def country_trends(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None, countries: Sequence[str] | None = None
+) -> DataFrame:
     """The debt history of the five leading countries, or of ``countries``, for every year and region."""
-    return dashboard.country_trends(read_star(spark, data_dir).country_debt(), countries=countries)
+    return dashboard.country_trends(read_star(spark, data_dir).country_debt(), selection, countries)
 
 
-def slice_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def slice_region_totals(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """Each region's total external debt and share of the whole, for every year."""
-    return dashboard.region_totals(read_star(spark, data_dir).country_debt())
+    return dashboard.region_totals(read_star(spark, data_dir).country_debt(), selection)

@@ -73,7 +73,7 @@ FROM (
     SELECT coalesce(sum(debt_value_usd), 0) AS total_external_debt_usd, count(DISTINCT country_code) AS country_count,
         (SELECT count(DISTINCT indicator_code) FROM {JOINED} WHERE year = 2022) AS indicator_count,
         {_MEDIAN} AS median_country_debt_usd
-    FROM {DEBT} WHERE year = 2022
+    FROM {JOINED} WHERE year = 2022 AND indicator_code = {TOTAL}
 )
 """
 
@@ -119,3 +119,24 @@ SELECT year, region, total AS debt_value_usd, {billions("total")} AS value_billi
     {percent("total", "sum(total) OVER (PARTITION BY year)")} AS share_pct
 FROM (SELECT year, region, sum(debt_value_usd) AS total FROM {_DEBT} GROUP BY ALL) ORDER BY year, total DESC
 """
+
+ANSWER_DASHBOARD_SELECTION = f"""
+WITH opening AS (SELECT coalesce(max(year) FILTER (year = 2022), max(year)) AS year FROM {JOINED}),
+debt AS (SELECT * FROM {_OBSERVATIONS} WHERE indicator_code = {TOTAL}),
+shown AS (
+    SELECT *, row_number() OVER (ORDER BY debt_value_usd DESC, debt_id) AS place FROM debt JOIN opening USING (year)
+)
+SELECT 'kpis' AS panel, CAST(NULL AS INTEGER) AS position,
+    unnest(['total_external_debt_usd', 'country_count', 'indicator_count', 'median_country_debt_usd']) AS label,
+    CAST(NULL AS VARCHAR) AS category, year,
+    unnest([CAST(total_external_debt_usd AS DOUBLE), country_count, indicator_count, median_country_debt_usd]) AS value
+FROM ({REFRESH_DASHBOARD}) JOIN opening USING (year) WHERE region = 'All' AND measure_type = 'All'
+UNION ALL SELECT 'top_countries', place, country_name, region, year, debt_value_usd FROM shown WHERE place <= 15
+UNION ALL SELECT 'detail', NULL, country_name, region, year, debt_value_usd FROM shown
+UNION ALL SELECT 'regions', NULL, region, NULL, year, sum(debt_value_usd) FROM shown GROUP BY region, year
+UNION ALL SELECT 'top_indicators', position, series_name, measure_type, year, debt_value_usd
+FROM ({SLICE_TOP_INDICATORS}) JOIN opening USING (year) WHERE selected_region = 'All' AND selected_measure = 'All'
+UNION ALL SELECT 'trend', NULL, country_name, NULL, year, value_billions_usd
+FROM debt WHERE country_name IN (SELECT country_name FROM shown WHERE place <= 5)
+UNION ALL SELECT DISTINCT 'trend_options', NULL, country_name, NULL, (SELECT year FROM opening), NULL FROM debt
+"""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.datasets import Release
-from debtlens.operators import cleaning, deliveries
-from debtlens.sources.tables import COUNTRY_META, SERIES_META, read_deliveries, read_raw
+from debtlens.operators import cleaning, deliveries, quality
+from debtlens.sources.tables import COUNTRY_META, SERIES_META, read_deliveries, read_raw, read_release
 
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,14 @@ def snake_case_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, numbered panel of the delivered files. Records of a resent file count once."""
-    wide = deliveries.as_export(read_deliveries(spark, data_dir))
+    return cleaning.clean_panel(_delivered_release(spark, data_dir))
+
+
+def compare_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations that the delivered files add to the standing release, change, confirm or leave out."""
+    return quality.compare_releases(read_release(spark, data_dir), _delivered_release(spark, data_dir))
+
+
+def _delivered_release(spark: SparkSession, data_dir: str) -> Release:
     metadata = (read_raw(spark, data_dir, name) for name in (COUNTRY_META, SERIES_META))
-    return cleaning.clean_panel(Release(wide, *metadata))
+    return Release(deliveries.as_export(read_deliveries(spark, data_dir)), *metadata)

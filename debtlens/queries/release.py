@@ -7,11 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from debtlens.operators import cleaning, dimensions, identity, quality
+from debtlens.config import END_YEAR, REPORTING_YEAR, START_YEAR
+from debtlens.functions.text import null_if_empty
+from debtlens.operators import cleaning, creditors, dimensions, identity
 from debtlens.plans.release import audit_release, process_release, publish_profile
-from debtlens.schemas import COUNTRY_ATTRIBUTES, SERIES_ATTRIBUTES, TEXT, schema_of
-from debtlens.sources.storage import fresh_folder
-from debtlens.sources.tables import WIDE, read_raw, read_release
+from debtlens.plans.report import report_release
+from debtlens.schemas import COUNTRY_ATTRIBUTES, SERIES_ATTRIBUTES
+from debtlens.sources.storage import child, fresh_folder, require
+from debtlens.sources.tables import COUNTRY_META, WIDE, read_raw, read_release
 from debtlens.streaming.base import read_stream
 from debtlens.streaming.panel import PanelStream
 
@@ -23,6 +26,20 @@ def process_debt_release(spark: SparkSession, data_dir: str, output_dir: str | N
     return process_release(read_release(spark, data_dir), output_dir or fresh_folder(spark, "release")).outputs
 
 
+def report_from_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_year: int = START_YEAR,
+    end_year: int = END_YEAR,
+    year: int = REPORTING_YEAR,
+) -> DataFrame:
+    """Process the release and report on ``year`` from the stored files; its tables, with empty text as null."""
+    folder = output_dir or fresh_folder(spark, "release")
+    tables = report_release(read_release(spark, data_dir), folder, start_year, end_year, year).tables
+    return tables.withColumns({name: null_if_empty(name) for name in ("label", "detail", "value")})
+
+
 def clean_debt_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numbered, enriched and classified row per debt observation."""
     return cleaning.clean_panel(read_release(spark, data_dir))
@@ -91,14 +108,19 @@ def stream_clean_panel(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The cleaned observations, without ids, from reading the export as a stream of files."""
     release = read_release(spark, data_dir)
     years = cleaning.usable_years(release.wide)
-    schema = schema_of(**dict.fromkeys(release.wide.columns, TEXT))
+    schema = spark.read.parquet(require(spark, child(data_dir, f"{WIDE}.parquet"), "the table to stream")).schema
     job = PanelStream(release.country_meta, release.series_meta, years, output_dir or fresh_folder(spark, "panel"))
     return job.catch_up(read_stream(spark, data_dir, WIDE, schema))
 
 
 def reconcile_counterparts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each all-creditor amount beside the sum over the single creditors."""
-    return quality.reconcile_counterparts(read_raw(spark, data_dir))
+    return creditors.reconcile_counterparts(read_raw(spark, data_dir))
+
+
+def creditor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each creditor's yearly claims, its largest debtor and, where it borrows too, its net position."""
+    return creditors.creditor_positions(read_raw(spark, data_dir), read_raw(spark, data_dir, COUNTRY_META))
 
 
 def country_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The release queries in DuckDB SQL."""
 
-from debtlens.queries.common_sql import TOTAL, normalized, number, stored_billions, trimmed
+from debtlens.queries.common_sql import TOTAL, money_text, normalized, number, percent, stored_billions, trimmed
 
 _YEARS = [f"y{year}" for year in range(2010, 2023)]
 
@@ -146,13 +146,58 @@ judged AS (
 SELECT outcome, count(*) AS row_count, count(DISTINCT country_code) AS country_count FROM judged GROUP BY outcome
 """
 
-RECONCILE_COUNTERPARTS = f"""
-WITH amounts AS (
+_CREDITOR_AMOUNTS = f"""(
     SELECT country_code, series_code, upper(counterpart_area_code) AS counterpart, year, max(debt_value_usd) AS amount
     FROM {_numbers_of(_TRIMMED_WIDE)}
     WHERE country_code <> '' AND series_code <> '' AND counterpart_area_code <> ''
     GROUP BY ALL
+)"""
+
+CREDITOR_POSITIONS = f"""
+WITH debt AS (
+    SELECT * FROM {_CREDITOR_AMOUNTS}
+    WHERE series_code = {TOTAL}
+        AND country_code IN (SELECT {normalized("code")} FROM country_meta WHERE {normalized("region")} IS NOT NULL)
 )
+SELECT claim.counterpart AS creditor_code, claim.year, count(*) AS debtor_count, sum(claim.amount) AS claims_usd,
+    {percent("sum(claim.amount)", "sum(sum(claim.amount)) OVER (PARTITION BY claim.year)")} AS share_pct,
+    first(claim.country_code ORDER BY claim.amount DESC, claim.country_code) AS top_debtor_code,
+    max(claim.amount) AS top_debtor_usd, sum(claim.amount) - max(own.amount) AS net_usd
+FROM debt claim
+LEFT JOIN debt own ON own.country_code = claim.counterpart AND own.year = claim.year AND own.counterpart = 'WLD'
+WHERE claim.counterpart <> 'WLD'
+GROUP BY claim.counterpart, claim.year
+"""
+
+REPORT_FROM_RELEASE = f"""{_STAGES},
+debt AS (SELECT * FROM panel WHERE series_code = {TOTAL} AND year = 2022),
+sections AS (
+    SELECT 'countries' AS section, row_number() OVER (ORDER BY debt_value_usd DESC, debt_id) AS position,
+        country_name AS label, region AS detail, debt_value_usd AS amount
+    FROM debt
+    UNION ALL SELECT 'regions', row_number() OVER (ORDER BY sum(debt_value_usd) DESC, region), region, NULL,
+        sum(debt_value_usd)
+    FROM debt GROUP BY region
+    UNION ALL SELECT 'indicators', row_number() OVER (ORDER BY sum(debt_value_usd) DESC, series_code, series_name),
+        series_name, measure_type, sum(debt_value_usd)
+    FROM panel WHERE year = 2022 AND series_code IS NOT NULL GROUP BY series_code, series_name, measure_type
+)
+SELECT section, position, nullif(label, '') AS label, nullif(detail, '') AS detail, {money_text("amount")} AS value
+FROM sections WHERE position <= 10 OR section = 'regions'
+UNION ALL SELECT 'key_metrics', unnest(range(1, 8)),
+    unnest(['Main reporting year', 'Processed rows', 'Countries', 'Indicators', 'Total external debt',
+        'Highest-debt country', 'Lowest-debt country']),
+    NULL,
+    unnest(['2022', format('{{:,}}', count(*)), format('{{:,}}', count(DISTINCT country_code)),
+        format('{{:,}}', count(DISTINCT series_code)),
+        (SELECT {money_text("coalesce(sum(debt_value_usd), 0)")} FROM debt),
+        (SELECT nullif(country_name, '') FROM debt ORDER BY debt_value_usd DESC, debt_id LIMIT 1),
+        (SELECT nullif(country_name, '') FROM debt ORDER BY debt_value_usd, debt_id LIMIT 1)])
+FROM panel
+"""
+
+RECONCILE_COUNTERPARTS = f"""
+WITH amounts AS {_CREDITOR_AMOUNTS}
 SELECT country_code, series_code, year, world.amount AS world_usd, count(*) AS creditor_count,
     sum(single.amount) AS creditors_usd, world.amount - sum(single.amount) AS difference_usd
 FROM amounts world JOIN amounts single USING (country_code, series_code, year)

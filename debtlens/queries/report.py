@@ -1,4 +1,4 @@
-"""The summaries and the report of the default reporting year, computed from the star tables."""
+"""The summaries and the report of a reporting year, computed from the star tables."""
 
 from __future__ import annotations
 
@@ -12,34 +12,36 @@ from debtlens.sources.storage import fresh_folder
 from debtlens.sources.tables import read_star
 
 
-def build_debt_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_debt_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORTING_YEAR
+) -> DataFrame:
     """Store the summaries, build the report from those files, and return its stacked tables."""
     folder = output_dir or fresh_folder(spark, "report")
-    store_summaries(summaries.summarize(read_star(spark, data_dir).long_table()), folder)
+    store_summaries(summaries.summarize_star(read_star(spark, data_dir), year), folder)
     return build_report(spark, folder, folder).tables
 
 
-def report_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_insights(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The report's five findings."""
     trend = summaries.global_trend(read_star(spark, data_dir).country_debt())
-    return reporting.findings(REPORTING_YEAR, top_countries(spark, data_dir), region_totals(spark, data_dir), trend)
+    return reporting.findings(year, top_countries(spark, data_dir, year), region_totals(spark, data_dir, year), trend)
 
 
-def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_countries(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The twenty most indebted countries."""
-    return summaries.top_countries(read_star(spark, data_dir).country_debt(REPORTING_YEAR))
+    return summaries.top_countries(read_star(spark, data_dir).country_debt(year))
 
 
-def indicator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_totals(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The sum of every series over all countries."""
     star = read_star(spark, data_dir)
-    sums = summaries.totals_by(star.facts_of(REPORTING_YEAR), "indicator_code")
+    sums = summaries.totals_by(star.facts_of(year), "indicator_code")
     return summaries.indicator_totals(star.with_indicator(sums).withColumnsRenamed(STAR_TO_LONG_NAMES))
 
 
-def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_totals(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Total external debt per region."""
-    return summaries.region_totals(read_star(spark, data_dir).debt_per_country(REPORTING_YEAR))
+    return summaries.region_totals(read_star(spark, data_dir).debt_per_country(year))
 
 
 def global_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,19 +49,19 @@ def global_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.global_trend(read_star(spark, data_dir).total_debt())
 
 
-def headline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_summary(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The size of the data, total debt and the extremes, in one row."""
-    return summaries.headline(read_star(spark, data_dir).long_table())
+    return summaries.summarize_star(read_star(spark, data_dir), year).headline
 
 
-def top_n_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_n_concentration(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The percentage of total external debt that the ten largest debtors hold."""
-    return reporting.top_n_concentration(read_star(spark, data_dir).total_debt(REPORTING_YEAR))
+    return reporting.top_n_concentration(read_star(spark, data_dir).total_debt(year))
 
 
-def leading_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def leading_region_share(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The region with the most external debt, and its percentage of the total."""
-    return reporting.leading_region_share(read_star(spark, data_dir).debt_per_country(REPORTING_YEAR))
+    return reporting.leading_region_share(read_star(spark, data_dir).debt_per_country(year))
 
 
 def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,24 +69,24 @@ def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.period_change(global_trend(spark, data_dir))
 
 
-def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_metrics(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The report's seven key metrics as text."""
-    return reporting.key_metrics(headline_summary(spark, data_dir))
+    return reporting.key_metrics(headline_summary(spark, data_dir, year))
 
 
-def country_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_league_table(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The report's table of the ten most indebted countries."""
-    return reporting.country_league_table(top_countries(spark, data_dir))
+    return reporting.country_league_table(top_countries(spark, data_dir, year))
 
 
-def region_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_table(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The report's table of debt per region."""
-    return reporting.region_table(region_totals(spark, data_dir))
+    return reporting.region_table(region_totals(spark, data_dir, year))
 
 
-def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_table(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """The report's table of the ten largest series."""
-    return reporting.indicator_table(indicator_totals(spark, data_dir))
+    return reporting.indicator_table(indicator_totals(spark, data_dir, year))
 
 
 def format_measures(spark: SparkSession, data_dir: str) -> DataFrame:

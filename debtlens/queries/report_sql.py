@@ -106,7 +106,8 @@ FROM (SELECT debt_id, CAST(CAST(value_billions_usd AS VARCHAR) AS DOUBLE) AS nea
 # The subjects and figures of the five findings, without their sentences.
 FINDING_FIGURES = f"""
 WITH largest AS (SELECT * FROM {DEBT_2022} ORDER BY debt_value_usd DESC, debt_id LIMIT 10)
-SELECT 1 AS position, '2022' AS subject, {money_text(_TOTAL_2022)} AS money_text, CAST(NULL AS VARCHAR) AS percent_text
+SELECT 1 AS position, '2022' AS subject, {money_text(f"coalesce({_TOTAL_2022}, 0)")} AS money_text,
+    CAST(NULL AS VARCHAR) AS percent_text
 UNION ALL SELECT 2, first(country_name ORDER BY debt_value_usd DESC, debt_id), {money_text("max(debt_value_usd)")}, NULL
 FROM largest
 UNION ALL SELECT 3, 'top 10', NULL, {_percent_text(percent("sum(debt_value_usd)", _TOTAL_2022))} FROM largest

@@ -34,6 +34,11 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.series_coverage(read_star(spark, data_dir).facts)
 
 
+def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country's series with an amount in each year of its span, the interpolated ones marked."""
+    return history.fill_gaps(read_star(spark, data_dir).facts)
+
+
 def pivot_years_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts with one column per year."""
     return history.pivot_years(read_star(spark, data_dir))

@@ -96,3 +96,19 @@ SELECT a.indicator_code AS indicator_a, b.indicator_code AS indicator_b, count(*
 FROM {AMOUNTS} a JOIN {AMOUNTS} b USING (country_code, year)
 WHERE a.indicator_code < b.indicator_code GROUP BY 1, 2 HAVING count(*) >= 3
 """
+
+FILL_SERIES_GAPS = f"""
+WITH pairs AS (
+    SELECT *, CAST(debt_value_usd * 10000 AS HUGEINT) AS units, coalesce(lead(year) OVER years - year, 1) AS gap,
+        CAST(lead(debt_value_usd, 1, 0) OVER years * 10000 AS HUGEINT) AS next_units
+    FROM {AMOUNTS} WINDOW years AS (PARTITION BY country_code, indicator_code ORDER BY year)
+),
+steps AS (
+    SELECT *, units * (gap - step) + next_units * step AS weighted
+    FROM (SELECT *, unnest(range(gap)) AS step FROM pairs)
+)
+SELECT country_code, indicator_code, year + step AS year,
+    CAST(sign(weighted) * ((2 * abs(weighted) + gap) // (2 * gap)) AS DECIMAL(34, 0)) * 0.0001 AS debt_value_usd,
+    step > 0 AS is_filled
+FROM steps
+"""

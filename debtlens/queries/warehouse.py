@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from debtlens.config import REPORTING_YEAR
 from debtlens.operators import constraints
-from debtlens.plans.star_load import load_star
+from debtlens.plans.analytics_suite import question_database
+from debtlens.plans.star_load import DATABASE, load_star
 from debtlens.sources import processed, warehouse
-from debtlens.sources.storage import fresh_folder
+from debtlens.sources.storage import child, fresh_folder
 from debtlens.sources.tables import read_staged, read_star
 
 
@@ -19,6 +21,19 @@ def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None
     return load_star(read_staged(spark, data_dir), output_dir or fresh_folder(spark, "star"))
 
 
+def query_loaded_database(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str = DATABASE,
+    year: int = REPORTING_YEAR,
+) -> DataFrame:
+    """Load the staged rows and answer all standard questions from the database; one row per stored answer."""
+    folder = output_dir or fresh_folder(spark, "star")
+    load_star(read_staged(spark, data_dir), folder, database, year)
+    return question_database(spark, database, child(folder, "answers"), year)
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that several rows of a staged table hold."""
     return constraints.repeated_keys(read_staged(spark, data_dir))

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from debtlens.session import is_local, session_settings, shuffle_partitions
+from debtlens.session import session_settings
 from debtlens.sources.storage import child, require
 
 # No row may be dropped for being late, so no watermark limits the state. RocksDB keeps it off the
@@ -41,28 +39,14 @@ def read_stream(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def first_sightings(stream: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose key has been seen before, however long ago.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first holds it, however late its copies come.
 
-    A streaming ``dropDuplicates`` doesn't combine before its shuffle, so a row that is resent en
-    masse would fill one task. Copies within each Arrow batch are therefore dropped first.
+    A streaming ``dropDuplicates`` doesn't combine before its shuffle, so a row that is resent en masse
+    would fill one task. An aggregate does. A row is new while all its sightings bear one batch's time.
     """
-
-    def drop_close_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(pc.unique(keys), keys))
-
-    return stream.mapInArrow(drop_close_copies, stream.schema).dropDuplicates([key])
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    if is_local(spark):
-        # Each partition is a state store of its own, and a stream never merges small partitions.
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), cores))
-    return settings
+    sightings = stream.withColumn("_seen", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 class StreamJob(ABC):
@@ -71,12 +55,13 @@ class StreamJob(ABC):
     Its checkpoint and tables lie in ``folder``. Started on the same folder again, it resumes.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    def prepare(self) -> None:
+        """Store what the first micro-batch builds on. Most jobs start from nothing."""
+
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
         """The stateful part of the job: what is new or changed in each micro-batch."""
@@ -89,21 +74,30 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored table after the last finished micro-batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start the query. It runs every ``interval``, or without one until the input is used up."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start the query. It runs every ``interval``, or without one until the input is used up.
+
+        The first start fixes the number of state stores: ``state_partitions``, or the session's shuffle partitions.
+        """
+        settings = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        self.prepare()
         writer = (
             self.changes(stream)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", child(self.folder, "checkpoint"))
             .foreachBatch(self.store)
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with session_settings(self.spark, _stream_settings(self.spark)):
+        with session_settings(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored table."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
         return self.read()
 
     def land(self, changes: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from debtlens.operators import cleaning
 from debtlens.schemas import LONG_TABLE
+from debtlens.sources.files import with_standard_names
 from debtlens.sources.storage import child
 from debtlens.streaming.base import StreamJob, first_sightings
 from debtlens.streaming.tables import BatchFolders
@@ -20,12 +20,10 @@ _OBSERVATIONS = StructType([field for field in LONG_TABLE if field.name != "debt
 class PanelStream(StreamJob):
     """Appends the observations of every new export row to a long table without ids.
 
-    A row that equals an earlier one after normalising adds nothing. The state holds one SHA-256
-    digest per selected row, not the row.
+    The stream may bear the publisher's headers. A row that equals an earlier one after normalising
+    adds nothing; the state holds only the rows that are selected.
     """
 
-    output_mode = "append"
-
     def __init__(self, country_meta: DataFrame, series_meta: DataFrame, years: Sequence[int], folder: str) -> None:
         super().__init__(country_meta.sparkSession, folder)
         self.country_meta = country_meta
@@ -34,13 +32,11 @@ class PanelStream(StreamJob):
         self.table = BatchFolders(self.spark, child(folder, "observations"), _OBSERVATIONS)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        selected = cleaning.keep_debt_series(cleaning.normalize_cells(stream))
-        digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-        return first_sightings(selected.withColumn("_digest", digest), "_digest").drop("_digest")
+        return first_sightings(cleaning.keep_debt_series(cleaning.normalize_cells(with_standard_names(stream))))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         described = cleaning.describe_rows(self.land(changes), self.country_meta, self.series_meta)
         self.table.write(cleaning.to_observations(described, self.years), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read(self.table.finished())
+        return self.table.read_all()

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType, LongType
+from pyspark.sql.types import BooleanType, DateType, LongType, TimestampType
 
 from debtlens.datasets import Star
 from debtlens.functions.dates import hours_between, utc_date
@@ -33,27 +32,34 @@ class LatestValues(StreamJob):
             country_code=TEXT,
             indicator_code=TEXT,
             year=YEAR,
+            revised_at=TimestampType(),
             revision_id=ID,
             debt_value_usd=MONEY,
-            is_withdrawn=BooleanType(),
             revision_count=_COUNT,
         )
-        self.table = KeyedTable(BatchFolders(spark, child(folder, "latest_values"), schema), OBSERVATION_KEY)
+        folders = BatchFolders(spark, child(folder, "latest_values"), schema)
+        self.table = KeyedTable(folders, OBSERVATION_KEY, self._combine)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        latest = latest_revisions(first_sightings(stream, "revision_id"), F.count("*").alias("revision_count"))
-        return latest.withColumn("is_withdrawn", F.isnull(VALUE))
+        return first_sightings(stream)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.upsert(changes, batch_id)
+        self.table.upsert(self._combine(changes.withColumn("revision_count", F.lit(1))), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        is_withdrawn = F.isnull(VALUE).alias("is_withdrawn")
+        return self.table.read().select(*OBSERVATION_KEY, "revision_id", VALUE, is_withdrawn, "revision_count")
+
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        return latest_revisions(rows, F.sum("revision_count").alias("revision_count"))
 
 
 class RevisionActivity(StreamJob):
     """Revisions, withdrawals and late arrivals per indicator and UTC day on which they were made."""
 
+    _KEY = ["revision_date", "indicator_code"]
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = schema_of(
@@ -64,25 +70,27 @@ class RevisionActivity(StreamJob):
             late_count=_COUNT,
         )
         folders = BatchFolders(spark, child(folder, "activity"), schema)
-        self.table = KeyedTable(folders, ["revision_date", "indicator_code"])
+        self.table = KeyedTable(folders, self._KEY, self._combine)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return (
-            first_sightings(stream, "revision_id")
-            .groupBy(utc_date("revised_at").alias("revision_date"), "indicator_code")
-            .agg(
-                F.count("*").alias("revision_count"),
-                F.count_if(F.isnull(VALUE)).alias("withdrawal_count"),
-                F.count_if(hours_between("revised_at", "received_at") > LATE_AFTER_HOURS).alias("late_count"),
-            )
+        return first_sightings(stream).select(
+            utc_date("revised_at").alias("revision_date"),
+            "indicator_code",
+            F.lit(1).alias("revision_count"),
+            F.isnull(VALUE).cast("int").alias("withdrawal_count"),
+            (hours_between("revised_at", "received_at") > LATE_AFTER_HOURS).cast("int").alias("late_count"),
         )
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.upsert(changes, batch_id)
+        self.table.upsert(self._combine(changes), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        counts = ("revision_count", "withdrawal_count", "late_count")
+        return rows.groupBy(*self._KEY).agg(*(F.sum(name).alias(name) for name in counts))
+
 
 class RegionTotals(StreamJob):
     """Total debt per year and region, with each country's amount as last revised.
@@ -101,12 +109,11 @@ class RegionTotals(StreamJob):
         self.amounts = KeyedTable(BatchFolders(self.spark, child(folder, "amounts"), amounts), self._KEY)
         self.totals = BatchFolders(self.spark, child(folder, "totals"), totals)
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def prepare(self) -> None:
         if not self.totals.finished():
             unrevised = self._with_region(country_amounts(self.star.total_debt()), revised=False)
             self.amounts.folders.write(unrevised, INITIAL_BATCH)
             self.totals.write(_add_up(_contributions(self.amounts.read(as_of=INITIAL_BATCH), 1)), INITIAL_BATCH)
-        return super().start(stream, interval)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         # A resent revision cannot change a maximum, so copies need no state of their own here.
@@ -118,6 +125,7 @@ class RegionTotals(StreamJob):
         old, new = (self.amounts.read(as_of, keys=latest) for as_of in (batch_id - 1, batch_id))
         moves = _contributions(old, -1).unionByName(_contributions(new, 1))
         self.totals.write(_add_up(self.totals.read([batch_id - 1]).unionByName(moves)), batch_id)
+        self.totals.retire_before(batch_id - self.amounts.snapshot_every)
 
     def read(self) -> DataFrame:
         return self.totals.read(self.totals.finished()[-1:])

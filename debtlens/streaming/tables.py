@@ -6,47 +6,65 @@ that is replayed after a stop therefore neither loses rows nor counts them twice
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from debtlens.sources.storage import child, exists, list_names, small_frame
+from debtlens.sources.storage import OwnFolders, child, exists, list_names, small_frame, touch
 
 _BATCH = "batch"
 
+# Marks a finished folder. Hadoop's own marker can be switched off.
+_COMMITTED = "_COMMITTED"
+
 # The id under which a table's starting state is stored; a stream's own ids begin at 0.
 INITIAL_BATCH = -1
 
 
-@dataclass(frozen=True)
 class BatchFolders:
     """The folders of one table, by batch id."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._labelled = StructType([*schema, StructField(_BATCH, LongType())])
+        self._own = OwnFolders(spark)
 
     def _folder(self, batch_id: int) -> str:
         return child(self.path, f"{_BATCH}={batch_id}")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.names).write.parquet(self._folder(batch_id), mode="overwrite")
+        self._own.write(rows.select(*self.schema.names), self._folder(batch_id), batch_id)
+        touch(self.spark, child(self._folder(batch_id), _COMMITTED))
+
+    def retire_before(self, batch_id: int) -> None:
+        """Remove the earlier folders that this run wrote. Those of earlier runs stay."""
+        self._own.remove_before(batch_id)
 
     def finished(self) -> list[int]:
         """Ids of the finished batches, in order. Only the newest can be unfinished."""
         names = (name.partition("=") for name in list_names(self.spark, self.path))
         ids = sorted(int(number) for prefix, _, number in names if prefix == _BATCH)
-        return ids if ids and exists(self.spark, child(self._folder(ids[-1]), "_SUCCESS")) else ids[:-1]
+        return ids if ids and exists(self.spark, child(self._folder(ids[-1]), _COMMITTED)) else ids[:-1]
 
     def read_labelled(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with the id of its batch."""
-        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
         if not batch_ids:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+            return small_frame(self.spark, [], self._labelled)
+        reader = self.spark.read.schema(self._labelled).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batch_ids))
+
+    def read_all(self) -> DataFrame:
+        """The rows of all finished batches, as one partitioned table."""
+        finished = self.finished()
+        if not finished:
+            return self.read([])
+        rows = self.spark.read.schema(self._labelled).parquet(self.path)
+        return rows.where(F.col(_BATCH) <= finished[-1]).drop(_BATCH)
 
     def read(self, batch_ids: Sequence[int]) -> DataFrame:
         return self.read_labelled(batch_ids).drop(_BATCH)
@@ -57,11 +75,14 @@ class KeyedTable:
     """A table with one current row per key.
 
     A batch stores only the rows that it changes, so its cost doesn't grow with the table. Every
-    ``snapshot_every``-th batch stores all rows, which bounds the folders that a reader combines.
+    ``snapshot_every``-th batch stores all rows, which bounds the folders that a reader combines, and
+    retires what the snapshot before it superseded. A key's newest row counts, unless ``combine`` is
+    given to fold all its rows into one.
     """
 
     folders: BatchFolders
     key: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 20
 
     def _last_snapshot(self, batch_id: int) -> int:
@@ -75,8 +96,9 @@ class KeyedTable:
         """Store rows, unique in the key, that replace or add to those of earlier batches."""
         if batch_id == self._last_snapshot(batch_id):
             earlier = self.folders.read_labelled(self._batches_up_to(batch_id - 1))
-            changes = self._newest(earlier.unionByName(changes.withColumn(_BATCH, F.lit(batch_id))))
+            changes = self._current(earlier.unionByName(changes.withColumn(_BATCH, F.lit(batch_id))))
         self.folders.write(changes, batch_id)
+        self.folders.retire_before(self._last_snapshot(batch_id) - self.snapshot_every)
 
     def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those after batch ``as_of``; only those of ``keys`` if it is given."""
@@ -84,8 +106,10 @@ class KeyedTable:
         versions = self.folders.read_labelled(batch_ids)
         if keys is not None:
             versions = versions.join(keys, list(self.key), "left_semi")
-        return (self._newest(versions) if len(batch_ids) > 1 else versions).select(*self.folders.schema.names)
+        return (self._current(versions) if len(batch_ids) > 1 else versions).select(*self.folders.schema.names)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _current(self, versions: DataFrame) -> DataFrame:
+        if self.combine:
+            return self.combine(versions)
         values = [name for name in self.folders.schema.names if name not in self.key]
         return versions.groupBy(*self.key).agg(*(F.max_by(name, _BATCH).alias(name) for name in values))

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import math
 import re
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -65,14 +63,20 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: Path | str, sorted_b
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What ``explain`` prints. Capturing its output would mix up the plans of concurrent actions."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
-def assert_plan_scales(result: DataFrame) -> None:
-    """No cross join, no row-at-a-time Python and no window over all rows."""
-    plan = plan_of(result)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
-    for first_argument in re.findall(r"windowspecdefinition\(([^,]*),", plan):
-        assert not re.search(" ASC | DESC |specifiedwindowframe", first_argument)
+def assert_plans_scale(plans: Sequence[str], arrow_allowed: bool = True) -> None:
+    """No cross join, no row-at-a-time Python and no window over all rows; if asked, no Python at all."""
+    assert plans
+    for plan in plans:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan)
+        assert arrow_allowed or "InArrow" not in plan
+        for first_argument in re.findall(r"windowspecdefinition\(([^,]*),", plan):
+            assert not re.search(" ASC | DESC |specifiedwindowframe", first_argument)
+
+
+def scans_of(table: str, plans: Iterable[str]) -> int:
+    """How often the plans read a Parquet table."""
+    return sum(len(re.findall(rf"Location: .*/{table}\.parquet\]", plan)) for plan in plans)

@@ -5,10 +5,11 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from debtlens.session import build_session, session_settings
 from tests import samples
+from tests.comparison import plan_of
 
 # Settings under which a few rows take the paths of very many: shuffle joins, several sorted
 # slices, skewed partitions that get split, and many Arrow batches per task.
@@ -31,6 +32,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -47,6 +49,27 @@ def cluster_like(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is written or collected during the test, intermediate tables included."""
+    plans = []
+
+    def record(owner: type, action: str) -> None:
+        run = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            plans.append(plan_of(self._df if owner is DataFrameWriter else self))
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    for action in ("parquet", "csv", "json", "insertInto"):
+        record(DataFrameWriter, action)
+    for action in ("collect", "count", "isEmpty", "toArrow"):
+        record(type(spark.range(0)), action)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from debtlens.operators import dashboard
 from debtlens.operators.dashboard import Selection
+from debtlens.plans.dashboard_page import answer_selection
 from debtlens.plans.dashboard_refresh import refresh_from_long_table, refresh_from_star
 from debtlens.queries import dashboard as queries
 from debtlens.queries import dashboard_sql
 from debtlens.sources.tables import read_star
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import fact, star_of
+from tests.samples import fact, star_of, write_tables
 
 
 @pytest.fixture
@@ -99,3 +100,51 @@ def test_refresh_stores_every_panel_and_replaces_earlier_ones(spark, odd_dir, sm
 def test_refresh_stops_when_its_input_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Cannot find the table debt_data"):
         queries.refresh_dashboard(spark, str(tmp_path))
+
+
+def test_a_page_worked_by_hand(star):
+    page = answer_selection(star, 2022, "North", "other", trend_countries=["A", "D"])
+    figures = dict(total_external_debt_usd=7e9, country_count=3.0, indicator_count=1.0, median_country_debt_usd=2e9)
+    debts = {"C": 4e9, "B": 2e9, "A": 1e9}
+    assert_same_rows(
+        page,
+        [
+            *(("kpis", None, name, None, 2022, value) for name, value in figures.items()),
+            *(("top_countries", place, name, "North", 2022, debts[name]) for place, name in enumerate(debts, 1)),
+            *(("detail", None, name, "North", 2022, value) for name, value in debts.items()),
+            *(("trend_options", None, name, None, 2022, None) for name in debts),
+            ("top_indicators", 1, "S1", "other", 2022, 3.0),
+            ("regions", None, "North", None, 2022, 7e9),
+            ("trend", None, "A", None, 2022, 1.0),
+            ("trend", None, "A", None, 2023, 7.0),
+        ],
+    )
+
+
+def test_a_page_opens_on_the_latest_year_if_the_reporting_year_is_absent(star):
+    page = answer_selection(star.with_facts(star.facts.where("year != 2022")))
+    assert rows_of(page.where("panel = 'detail'")) == [("detail", None, "A", "North", 2023, 7e9)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.slice_top_countries,
+        queries.slice_top_indicators,
+        queries.trend_country_options,
+        queries.default_trend_countries,
+        queries.country_trends,
+        queries.slice_region_totals,
+    ],
+)
+def test_ready_made_panels_take_a_selection(spark, odd_dir, query):
+    selections = Selection(2021, "North"), None
+    chosen, everything = (query(spark, odd_dir, selection).drop("share_pct") for selection in selections)
+    assert set() < set(rows_of(chosen)) < set(rows_of(everything))
+
+
+def test_both_ways_to_the_headline_figures_need_the_total_debt_indicator(spark, tmp_path):
+    facts = [fact(1, "A", 5), fact(2, "A", 1, indicator="S1")]
+    folder = write_tables(tmp_path, debt_data=facts, countries=[("A", "Land")], indicators=[("S1", "Other")])
+    refreshed = queries.refresh_dashboard(spark, folder).where("region = 'All'")
+    assert queries.slice_kpis(spark, folder).first()[:4] == refreshed.first()[3:] == (0, 0, 1, None)

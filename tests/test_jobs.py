@@ -3,6 +3,7 @@
 import csv
 import json
 import os
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from debtlens import cli
+from debtlens.plans.analytics_suite import question_database
 from debtlens.plans.release import ROW_AUDIT
 from debtlens.plans.star_load import load_star
-from debtlens.queries import analytics, analytics_sql, release, release_sql, warehouse_sql
+from debtlens.queries import analytics, analytics_sql, release, release_sql, report, warehouse_sql
+from debtlens.queries.warehouse import query_loaded_database
 from debtlens.sources import processed, tables, warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.samples import HEADER, fact, write_tables
@@ -137,7 +140,7 @@ def test_a_load_into_a_relative_folder_can_be_read_by_path_and_through_a_view(sp
     load_star(tables.read_staged(spark, small_dir), folder, "relative")
     by_path = rows_of(analytics.top_countries_view(spark, str(tmp_path / "star")))
     assert len(by_path) == 10
-    assert rows_of(warehouse.create_top_countries_view(spark, "relative")) == by_path
+    assert rows_of(spark.table("relative.v_top_10_countries_external_debt_2022")) == by_path
 
 
 def test_the_suite_stores_every_answer_and_replaces_earlier_ones(spark, small_dir, odd_dir, tmp_path):
@@ -156,3 +159,37 @@ def test_the_suite_takes_another_year_and_total(spark, tmp_path):
     folder = write_tables(tmp_path, debt_data=facts, countries=[("A", "Land")], indicators=[("OTHER", "Other")])
     analytics.run_analytics_suite(spark, folder, str(tmp_path / "out"), year=2001, total_code="OTHER")
     assert rows_of(spark.read.parquet(str(tmp_path / "out/total_per_country.parquet"))) == [("Land", 2001, 7)]
+
+
+def test_a_loaded_database_is_questioned_from_its_tables_for_any_year(spark, small_dir, tmp_path):
+    described = rows_of(query_loaded_database(spark, small_dir, str(tmp_path / "star"), "questioned"))
+    for name in ("countries", "indicators", "debt_data"):
+        spark.table(f"questioned.{name}").write.parquet(str(tmp_path / f"flat/{name}.parquet"))
+    assert len(described) == 28
+    for name, row_count, control_total in described:
+        stored = spark.read.parquet(str(tmp_path / f"star/answers/{name}.parquet"))
+        assert_matches_sql(stored, getattr(analytics_sql, name.upper()), tmp_path / "flat")
+        rows = rows_of(stored)
+        amounts = [cell for row in rows for cell in row if isinstance(cell, Decimal) and cell.as_tuple().exponent == -4]
+        assert (row_count, control_total) == (len(rows), sum(amounts) if amounts else None)
+
+    question_database(spark, "questioned", str(tmp_path / "earlier"), year=2015)
+    assert spark.read.parquet(str(tmp_path / "earlier/global_total.parquet")).first().year == 2015
+    assert spark.catalog.getTable("questioned.v_top_10_countries_external_debt_2015").tableType == "VIEW"
+
+
+def test_reporting_and_profiling_keep_the_rest_of_the_quality_document(spark, small_dir, tmp_path):
+    folder = str(tmp_path)
+    report_tables = release.report_from_release(spark, small_dir, folder, 2012, 2020, year=2015)
+    assert report_tables.where("label = 'Main reporting year'").first().value == "2015"
+    assert rows_of(spark.read.parquet(f"{folder}/report/report_period.parquet")) == [(2015, "2012", "2020")]
+    document = stored_document(folder)
+    assert list(document) == processed.QUALITY_DOCUMENT.names
+
+    release.quality_profile(spark, small_dir, folder)
+    profiled = stored_document(folder)
+    assert (profiled["year_start"], profiled["summary"]) == ("2010", document["summary"])
+    report.build_debt_report(spark, small_dir, folder, year=2019)
+    reported = stored_document(folder)
+    assert reported["summary"]["main_year"] == 2019
+    assert reported | {"summary": None} == profiled | {"summary": None}

@@ -40,7 +40,7 @@ def test_numbers_run_without_gaps_however_the_input_is_split(spark, data, partit
 
 def test_cells_are_numbered_column_by_column(spark, data):
     cells = F.array(F.when(F.col("score") > 0, F.col("score")), F.lit(None), F.col("id"))
-    numbered = ordering.number_cells(frame(spark, COLUMNS, data), [F.desc("id")], ["id"], cells, 3, "number")
+    numbered = ordering.number_cells(frame(spark, COLUMNS, data), F.negative("id"), ["id"], cells, 3, "number")
     expected = [(row[0], 0, row[2]) for row in reversed(data) if row[2] > 0]
     expected += [(row[0], 2, row[0]) for row in reversed(data)]
     assert_same_rows(numbered, [(number, *cell) for number, cell in enumerate(expected, start=1)])
@@ -51,20 +51,18 @@ def test_rank_counts_the_strictly_larger_rows(spark, data):
     assert_same_rows(ordering.with_rank(frame(spark, COLUMNS, data), ["team"], "score", "id", "rank"), expected)
 
 
-@pytest.mark.parametrize("split", [True, False])
-def test_running_sum(spark, data, split):
+def test_running_sum(spark, data):
     expected = [(*row, total) for team in teams(data) for row, total in zip(team, accumulate(r[2] for r in team))]
-    summed = ordering.with_running_sum(frame(spark, COLUMNS, data), ["team"], ["id"], "score", "total", split)
+    summed = ordering.with_running_sum(frame(spark, COLUMNS, data), ["team"], ["id"], "score", "total")
     assert_same_rows(summed, expected)
 
 
-@pytest.mark.parametrize("split", [True, False])
-def test_neighbours(spark, data, split):
+def test_neighbours(spark, data):
     expected = []
     for team in teams(data):
         ids = [None, *(row[0] for row in team), None]
         expected += [(ids[place], place, ids[place - 1], ids[place + 1]) for place in range(1, len(team) + 1)]
-    linked = ordering.with_neighbours(frame(spark, COLUMNS, data), ["team"], ["id"], ["score"], split)
+    linked = ordering.with_neighbours(frame(spark, COLUMNS, data), ["team"], ["id"], ["score"])
     assert_same_rows(linked.selectExpr("id", "position", "previous.id AS before", "next.id AS after"), expected)
 
 
@@ -74,18 +72,22 @@ def test_median_is_exact(spark, data):
     assert_same_rows(medians, expected)
 
 
-def test_a_hot_group_is_noticed_and_spread_over_slices(spark):
-    even = spark.range(30_000).withColumn("team", F.col("id"))
-    hot = even.withColumn("team", F.greatest("id", F.lit(10_000)))
-    assert ordering.has_hot_group(hot, ["team"])
-    assert not ordering.has_hot_group(even, ["team"])
-    assert not ordering.has_hot_group(even.limit(0), ["team"])
-
+def test_a_hot_group_is_spread_over_slices(spark):
+    hot = spark.range(30_000).withColumn("team", F.greatest("id", F.lit(10_000)))
     numbered = ordering.number_rows(hot, ["team", "id"], "number")
     slice_sizes = [size for _, size in rows_of(numbered.groupBy(F.input_file_name()).count())]
     assert max(slice_sizes) < 30_000 / 5
 
 
+def test_cells_of_a_hot_group_are_spread_by_a_single_shuffle(spark, executed_plans):
+    hot = spark.range(30_000).withColumn("team", F.greatest("id", F.lit(10_000)))
+    numbered = ordering.number_cells(hot, F.struct("team", "id"), ["id"], F.array("id"), 1, "number")
+    (numbering,) = (plan for plan in executed_plans if "Window" in plan)
+    assert numbering.count(") Exchange") == 1
+    assert numbered.where("number != id + 1").isEmpty()
+    assert len(numbered.inputFiles()) == 8
+
+
 def test_numbers_survive_failed_tasks_and_stay_the_same_on_every_read(spark):
     def fail_once_then_shuffle(batches):
         if TaskContext.get().attemptNumber() == 0:

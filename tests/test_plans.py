@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from debtlens.operators import analytics as questions
-from debtlens.queries import analytics, dashboard, deliveries, release, report, research
+from debtlens.queries import analytics, dashboard, deliveries, release, report, research, revisions, warehouse
+from debtlens.session import session_settings
 from debtlens.sources.tables import read_star
 from debtlens.sources.warehouse import write_partitioned_facts
-from tests.comparison import assert_plan_scales, plan_of
+from tests.comparison import assert_plans_scale, plan_of, rows_of, scans_of
+from tests.conftest import CLUSTER_LIKE
+from tests.samples import fact, write_tables
 
 # The plans of the other queries are checked where they are compared with their SQL.
 QUERIES_WITHOUT_SQL = [
@@ -16,6 +20,8 @@ QUERIES_WITHOUT_SQL = [
     deliveries.validate_export_headers,
     deliveries.snake_case_headers,
     deliveries.clean_delivered_files,
+    deliveries.compare_deliveries,
+    warehouse.query_loaded_database,
     report.report_insights,
     research.approx_value_quantiles,
     research.approx_distinct_reporters,
@@ -25,14 +31,11 @@ QUERIES_WITHOUT_SQL = [
 ]
 
 
-def hash_shuffles(plan):
-    return len(re.findall(r"Arguments: hashpartitioning", plan))
-
-
 @pytest.mark.usefixtures("cluster_like")
 @pytest.mark.parametrize("query", QUERIES_WITHOUT_SQL)
-def test_plan_scales(spark, small_dir, query):
-    assert_plan_scales(query(spark, small_dir))
+def test_plan_scales(spark, small_dir, executed_plans, query):
+    query(spark, small_dir).toArrow()
+    assert_plans_scale(executed_plans, arrow_allowed=False)
 
 
 @pytest.mark.usefixtures("cluster_like")
@@ -54,9 +57,38 @@ def test_a_year_of_the_stored_facts_is_read_without_the_others(spark, small_dir,
 
 
 @pytest.mark.parametrize("query", [research.yearly_change, research.indicator_share_of_total])
-def test_one_shuffle_unless_a_hot_key_must_be_combined_first(spark, medium_dir, odd_dir, query):
-    assert hash_shuffles(plan_of(query(spark, medium_dir))) == 1
-    assert hash_shuffles(plan_of(query(spark, odd_dir))) == 2
+def test_even_and_skewed_tables_get_one_plan_that_combines_first(spark, medium_dir, odd_dir, query):
+    even, skewed = (re.findall(r"^\(\d+\) (\w+)", plan_of(query(spark, data)), re.M) for data in (medium_dir, odd_dir))
+    assert even == skewed
+    assert even[even.index("Exchange") - 1] == "HashAggregate"
+
+
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (release.process_debt_release, "debt_wide"),
+        (release.clean_debt_panel, "debt_wide"),
+        (release.quality_profile, "debt_wide"),
+        (revisions.upsert_revisions, "debt_data"),
+    ],
+)
+def test_a_job_reads_its_largest_table_once(spark, small_dir, executed_plans, job, table):
+    job(spark, small_dir).toArrow()
+    assert scans_of(table, executed_plans) == 1
+
+
+def test_no_join_task_gets_all_of_a_hot_country_in_a_plain_session(spark, tmp_path):
+    facts = [fact(number, f"C{number % 900 if number % 3 else 0}", number * 7_919) for number in range(60_000)]
+    folder = write_tables(tmp_path, debt_data=facts, countries=[(f"C{number}", "Land") for number in range(900)])
+    spark.read.parquet(f"{folder}/debt_data.parquet").repartition(12).write.parquet(f"{folder}/spread")
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    with session_settings(plain, CLUSTER_LIKE | {"spark.sql.shuffle.partitions": "40"}):
+        joined = read_star(plain, folder).with_country(plain.read.parquet(f"{folder}/spread"))
+        by_task = joined.withColumn("task", F.spark_partition_id()).groupBy("country_code", "task")
+        loads = [row[2] for row in rows_of(by_task.agg(F.count("*"), F.sum("debt_value_usd"), F.max("debt_id")))]
+    assert sum(loads) == 60_000 and max(loads) < 20_000 / 3
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):

@@ -18,7 +18,7 @@ from debtlens.queries import (
     warehouse,
     warehouse_sql,
 )
-from tests.comparison import assert_matches_sql, assert_plan_scales
+from tests.comparison import assert_matches_sql, assert_plans_scale
 
 MODULES = [
     (release, release_sql),
@@ -79,10 +79,10 @@ SORTED_BY = {
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_sql_with_a_plan_that_scales(spark, any_dir, query, sql):
+def test_query_matches_sql_with_a_plan_that_scales(spark, any_dir, executed_plans, query, sql):
     result = query(spark, any_dir)
     assert_matches_sql(result, sql, any_dir, SORTED_BY.get(query.__name__, ()))
-    assert_plan_scales(result)
+    assert_plans_scale(executed_plans, arrow_allowed=query is research.indicator_correlations)
 
 
 def test_findings_match_sql_and_their_sentences_quote_them(spark, any_dir):

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from debtlens.models.clustering import cluster_debt_paths
 from debtlens.models.forecast import forecast
 from debtlens.models.trend_index import coverage_adjusted_trend
-from debtlens.operators import identity
+from debtlens.operators import graph
 from debtlens.operators.correlation import indicator_correlations
-from debtlens.operators.distribution import approximate_reporters, concentration
+from debtlens.operators.distribution import approximate_quantiles, approximate_reporters, concentration
 from debtlens.queries import research, research_sql
 from debtlens.queries.common_sql import AMOUNTS, TOTAL
 from debtlens.sources.tables import read_star
@@ -48,6 +49,12 @@ def test_quantiles_occur_in_their_group_and_are_close_in_rank(spark, any_dir):
             assert sum(amount <= estimate for amount in amounts) >= (quantile - 0.01) * count
 
 
+def test_quantiles_tell_apart_amounts_that_share_a_double(spark):
+    low, high = Decimal("2000000000000.0000"), Decimal("2000000000000.0001")
+    assert approximate_quantiles(debts(spark, low, high).facts).first()[3:] == (low, low, high, high)
+    assert approximate_quantiles(debts(spark, 1, 2, low, high).facts).first()[3:] == (1, 2, low, high)
+
+
 def test_reporter_estimates_are_close(spark, any_dir):
     sql = """SELECT year, coalesce(measure_type, 'Unknown'), count(*), count(DISTINCT country_code),
         count(DISTINCT (country_code, indicator_code))
@@ -90,6 +97,12 @@ def test_correlations_of_large_and_nearly_constant_amounts(spark, block_cells):
     assert found == [("down", "flat", 900, None), ("down", "up", 900, pytest.approx(-1)), ("flat", "up", 900, None)]
 
 
+def test_correlations_see_differences_below_double_precision(spark):
+    rows = [(f"C{number}", f"9000000000000.000{number}", 2022, "a") for number in range(3)]
+    rows += [(f"C{number}", number, 2022, "b") for number in range(3)] + [("unpaired", 0, 2022, "a")]
+    assert_same_rows(indicator_correlations(facts_of(spark, rows)), [("a", "b", 3, 1.0)])
+
+
 def test_correlations_with_more_indicators_than_fit_a_block(spark):
     rows = [(f"C{n}", year * sign, year, f"S{n}{sign:+}") for n in range(600) for year in (1, 2, 3) for sign in (1, -1)]
     expected = [(f"S{n}+1", f"S{n}-1", 3, -1.0) for n in range(600)]
@@ -101,12 +114,12 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, monkeypatch):
     chain = [(f"chain {number:04}", f"chain {number + 1:04}") for number in range(1_000)]
     hub = [("hub centre", f"hub {number}") for number in range(500)]
     ring = [(f"ring {number}", f"ring {(number + 1) % 9}") for number in range(9)]
-    passes, merge = [], identity._merge_within_tasks
-    monkeypatch.setattr(identity, "_merge_within_tasks", lambda links, seed: passes.append(seed) or merge(links, seed))
+    passes, merge = [], graph._first_neighbours
+    monkeypatch.setattr(graph, "_first_neighbours", lambda links, seed: passes.append(seed) or merge(links, seed))
 
-    labels = rows_of(identity.connected_components(frame(spark, "a string, b string", chain + hub + ring * 2)))
+    labels = rows_of(graph.connected_components(frame(spark, "a string, b string", chain + hub + ring * 2)))
     assert len(labels) == 1_001 + 501 + 9
-    assert len({label for _, label in labels}) == 3
+    assert {label for _, label in labels} == {"chain 0000", "hub 0", "ring 0"}
     assert all(node.split()[0] == label.split()[0] for node, label in labels)
     assert len(passes) <= 2 * math.log2(len(chain))
 
@@ -148,6 +161,11 @@ def test_clusters_are_settled_and_tighter_than_a_plain_split(spark, request, fol
     assert (own**2).sum() <= plain + 1e-9
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark, medium_dir):
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_debt_paths(read_star(spark, medium_dir).total_debt(), tolerance=0, max_steps=1)
+
+
 def test_clusters_go_by_shape_and_not_by_size(spark):
     shapes = {"flat": lambda age: 1, "rising": lambda age: 2**age}
     rows = [
@@ -194,6 +212,17 @@ def test_the_forecast_learns_steady_growth(spark):
         assert row.predicted_usd == pytest.approx(float(row.actual_usd), rel=0.01)
 
 
+def test_the_forecast_uses_the_whole_history_and_is_not_clamped(spark):
+    def predicted(years):
+        rows = [(f"C{number}", 1, 2021) for number in range(300)]
+        for year in years:
+            rows += [(f"C{number}", 10_000**age, year + age, "old") for number in range(300) for age in (0, 1)]
+        return forecast(facts_of(spark, rows)).first().predicted_usd
+
+    assert predicted([]) == 1
+    assert predicted([1970]) > 1_000
+
+
 def test_models_of_nothing_are_empty(spark, empty_dir):
     assert research.coverage_adjusted_trend(spark, empty_dir).isEmpty()
     assert research.cluster_debt_paths(spark, empty_dir).isEmpty()

@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pytest
+
 from debtlens import cli
 from debtlens.operators.revisions import apply_revisions
 from debtlens.plans.revision_merge import MERGED, SET_ASIDE, merge_revisions
@@ -43,6 +45,20 @@ def test_applying_the_same_revisions_again_changes_nothing(spark, odd_dir, tmp_p
     assert_same_rows(apply_revisions(star.with_facts(rerun), revisions), first)
 
 
+def test_a_late_older_revision_loses_in_a_later_merge(spark, tmp_path):
+    star, first_dir = star_of(spark, [fact(1, "A", 1), fact(2, "B", 2), fact(3, "C", 3)]), str(tmp_path / "first")
+    newer = [revision(4, "A", 200, hour=5), revision(5, "B", None, hour=5), revision(6, "C", 30, hour=5)]
+    late = frame(spark, "debt_revisions", [revision(7, "A", 100), revision(8, "B", 100), revision(9, "C", 40, hour=6)])
+    first = merge_revisions(star, frame(spark, "debt_revisions", newer), first_dir)
+    second = merge_revisions(star, late, str(tmp_path / "second"), previous_dir=first_dir)
+    assert_same_rows(second.select(*SHOWN), [(1, "A", 2022, 200, 4), (3, "C", 2022, 40, 9)])
+    assert (tmp_path / "second" / MERGED / "year=2022").is_dir()
+    with pytest.raises(ValueError, match="not among the revisions given"):
+        apply_revisions(star.with_facts(first), late)
+    with pytest.raises(ValueError, match="another folder"):
+        merge_revisions(star, late, first_dir, previous_dir=first_dir)
+
+
 def test_new_ids_are_found_when_the_highest_id_is_taken(spark):
     held = [-(2**63), 0, 2**63 - 1]
     star = star_of(spark, [fact(debt_id, "A", 1) for debt_id in held])

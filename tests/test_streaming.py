@@ -5,10 +5,10 @@ from dataclasses import replace
 
 import pytest
 
-from debtlens.queries import release_sql, revisions, revisions_sql
+from debtlens.queries import release, release_sql, revisions, revisions_sql
 from debtlens.schemas import ID, REVISIONS, TEXT, schema_of
 from debtlens.session import session_settings
-from debtlens.sources.tables import read_release, read_star
+from debtlens.sources.tables import RELEASE_TABLES, read_release, read_star
 from debtlens.streaming.base import STATE_SETTINGS, read_stream
 from debtlens.streaming.panel import PanelStream
 from debtlens.streaming.revisions import LatestValues, RegionTotals, RevisionActivity
@@ -43,6 +43,27 @@ STREAMS = {
 }
 
 
+@pytest.mark.parametrize(("make_job", "feed", "sql"), STREAMS.values(), ids=STREAMS)
+def test_resent_rows_are_combined_in_the_jvm_before_the_shuffle(spark, odd_dir, tmp_path, make_job, feed, sql):
+    job = make_job(spark, odd_dir, str(tmp_path))
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        query = job.start(read_stream(spark, odd_dir, feed, SCHEMAS[feed]), state_partitions=3)
+        query.awaitTermination()
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert_matches_sql(job.read(), sql, odd_dir)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    plan = query._jsq.explainInternal(False)
+    assert "Arrow" not in plan and "Aggregate" in plan[plan.rindex("Exchange") :]
+
+
+def test_the_panel_stream_reads_the_publishers_headers(spark, small_dir, tmp_path):
+    wide, *metadata = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in RELEASE_TABLES)
+    headers = [name.removeprefix("y").replace("_", " ").title() for name in wide.columns]
+    for name, rows in zip(RELEASE_TABLES, [wide.toDF(*headers), *metadata]):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_matches_sql(release.stream_clean_panel(spark, str(tmp_path)), release_sql.STREAM_CLEAN_PANEL, small_dir)
+
+
 @pytest.mark.parametrize(("make_job", "feed", "sql"), STREAMS.values(), ids=STREAMS)
 def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, make_job, feed, sql):
     tables = samples.odd_tables()
@@ -90,6 +111,17 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         expected |= changes
         assert_same_rows(table.read(), expected.items())
     assert len({name.split("/")[-2] for name in table.read().inputFiles()}) <= 3
+    assert table.folders.finished() == [2, 3, 4, 5, 6, 7]
 
     (tmp_path / "batch=8").mkdir()
     assert_same_rows(table.read(), expected.items())
+
+
+def test_folders_of_an_earlier_run_are_never_removed(spark, tmp_path):
+    rows = spark.range(1)
+    BatchFolders(spark, str(tmp_path), rows.schema).write(rows, 0)
+    later = BatchFolders(spark, str(tmp_path), rows.schema)
+    for batch_id in (0, 1, 2):
+        later.write(rows, batch_id)
+    later.retire_before(2)
+    assert later.finished() == [0, 2]
