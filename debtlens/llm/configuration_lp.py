@@ -91,7 +91,8 @@ def best_configurations(prices: np.ndarray, tolerance: float) -> Iterator[Config
         fillings.append(fillings[split] + fillings[room - split] if split else (singles[room],) * (singles[room] > 0))
 
     values, taken = np.where(prices > 0, prices + best[::-1], 0), set()
-    for length in np.lexsort((-lengths, -values))[: np.count_nonzero(values >= (1 - tolerance) * values.max())].tolist():
+    near_best = np.count_nonzero(values >= (1 - tolerance) * values.max())
+    for length in np.lexsort((-lengths, -values))[:near_best].tolist():
         if length not in taken and taken.isdisjoint(filling := fillings[-1 - length]):
             taken.update((length, *filling))
             yield tuple(sorted((length, *filling), reverse=True))

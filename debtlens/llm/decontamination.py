@@ -72,7 +72,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
         F.expr("doc.offset + doc.at - item.offset - item.at").alias("shift"),
         F.inline(_dense_stretches(rule)),
     )
-    overlaps = verified.groupBy("doc_id", "item_id", "shift").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    overlaps = verified.groupBy("doc_id", "item_id", "shift").agg(*extent)
     return overlaps.select("doc_id", "item_id", "start", "end", (F.col("start") - F.col("shift")).alias("item_start"))
 
 

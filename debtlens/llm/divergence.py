@@ -105,7 +105,8 @@ def _measure(texts: DataFrame, rules: Rules) -> DataFrame:
         **{f"n_{name}": F.regexp_count("marked", F.lit(f"[{chars}]")) for name, chars in _MARKED_CLASSES.items()},
     }
     word_counts = _word_histogram(F.col("words"), F.col("common"), rules.common_words).alias("word_counts")
-    sized = split.select("doc_id", "lang", word_counts, *(size.cast("long").alias(name) for name, size in sizes.items()))
+    counts = (size.cast("long").alias(name) for name, size in sizes.items())
+    sized = split.select("doc_id", "lang", word_counts, *counts)
 
     classes = [F.col(f"n_{name}") for name in _MARKED_CLASSES]
     spaces, letters = F.col("n_chars") - F.col("word_chars"), F.col("word_chars") - F.col("n_marked")
@@ -122,7 +123,8 @@ def _word_histogram(words: Column, common: Column, size: int) -> Column:
     """How many words are not common, and then how often each common one occurs."""
 
     def count(hits: Column) -> Column:
-        each = F.transform(F.sequence(F.lit(1), F.lit(size)), lambda at: F.size(hits) - F.size(F.array_remove(hits, at)))
+        places = F.sequence(F.lit(1), F.lit(size))
+        each = F.transform(places, lambda place: F.size(hits) - F.size(F.array_remove(hits, place)))
         return F.array_prepend(each, F.size(words) - F.size(hits))
 
     return let(F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0), count)
@@ -141,7 +143,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(_REPEAT_WINDOW))))
+        added = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(_REPEAT_WINDOW)))
+        return _total(added)
 
     def count(windows: Column) -> Column:
         entries = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))

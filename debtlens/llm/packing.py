@@ -65,7 +65,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
     counts = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect():
+    usable_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    for length, count in pieces.groupBy(usable_length).count().collect():
         if length is None:
             raise ValueError(f"{count} pieces have no length from 1 to {capacity}.")
         counts[length] = count
@@ -86,7 +87,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` with all its ``ids`` and the ``offsets`` at which its pieces begin."""
-    sequences = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 

@@ -33,6 +33,7 @@ _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _HOST = r"[A-Za-z0-9.-]+(?::[0-9]+)?"
 _ASSIGNED = rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}"
 _ACCOUNT_NAMES = "client_?id|app_?id|account_?(?:sid|name)|user_?(?:name|id)?|login"
+_PASSWORD_NAMES = "pass(?:word|wd|phrase)?|pwd"
 _SERVICE_SCHEMES = r"postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|smtps?|ldaps?"
 _SERVICE = rf"(?:{_SERVICE_SCHEMES})://|https?://(?=(?:api|auth|s3)[.-])|(?:host|server|endpoint){_IS}(?:[a-z]+://)?"
 
@@ -41,7 +42,7 @@ DETECTORS = (
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
     Detector("hex", SECRET, "[0-9a-f]{24,}"),
     Detector("account", IDENTIFIER, rf"(?i)(?<![a-z])(?:{_ACCOUNT_NAMES}){_IS}[a-z0-9@_.+-]{{3,}}", weak=True),
-    Detector("passphrase", SECRET, rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd){_IS}[^\s"',;]{{3,}}""", weak=True),
+    Detector("passphrase", SECRET, rf"""(?i)(?<![a-z])(?:{_PASSWORD_NAMES}){_IS}[^\s"',;]{{3,}}""", weak=True),
     Detector("opaque", SECRET, "[A-Za-z0-9+/_-]{20,}={0,2}", "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", weak=True),
     Detector("endpoint", ENDPOINT, rf"(?i)(?<![a-z])(?:{_SERVICE})(?:[^\s/@]{{1,200}}@)?{_HOST}", weak=True),
 )
@@ -86,7 +87,8 @@ def redact_secrets(
         return F.array_join(pieces, placeholder)
 
     joined = docs.select(_row_key(), F.struct("*").alias("doc")).join(store(cuts), "row", "left")
-    redacted = F.when(F.isnull("gaps"), F.col("doc.text")).otherwise(let(F.col("doc.text").cast("binary"), without_spans))
+    text = F.col("doc.text")
+    redacted = F.when(F.isnull("gaps"), text).otherwise(let(text.cast("binary"), without_spans))
     return joined.select(F.col("doc").withField("text", redacted).alias("doc")).select("doc.*")
 
 

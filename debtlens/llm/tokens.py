@@ -96,7 +96,7 @@ def _splits_into_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     added = definition["added_tokens"]
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not any(definition[step] for step in ("normalizer", "truncation", "padding"))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and not any(" " in token["content"] or _punctuation_edges(token["content"].encode()).any() for token in added)

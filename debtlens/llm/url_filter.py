@@ -46,7 +46,9 @@ class Policy:
     suffixes: Sequence[str] = TWO_LABEL_SUFFIXES
 
 
-def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), policy: Policy = Policy()) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), policy: Policy = Policy()
+) -> DataFrame:
     """Judge every row of ``page_id`` and ``url``, given labelled ``outcomes`` of ``url`` and boolean ``bad``.
 
     Returns ``page_id``, ``host``, ``path``, the longest ``rule`` that fits (the first listed of equally long
