@@ -27,7 +27,7 @@ _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum()
 # Latin-1 signs, general punctuation and spaces, and CJK punctuation.
 _WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
-# Seeds travel in excerpts of this many tokens, plus the margins that verification looks at.
+# Seeds are kept in excerpts of this many tokens, plus the margins that verification looks at.
 _EXCERPT_TOKENS = 32
 
 _EXCERPTS = "id long, offset long, tokens array<long>, seeds array<struct<seed: long, at: long>>, size long"
@@ -56,20 +56,24 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
     length are searched whole. Null and empty texts overlap nothing, and repeated rows add no rows.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), or_empty("text"))
-    tests = store(items.mapInArrow(partial(_excerpts, rule=rule, known=None), _EXCERPTS))
-    known = BloomFilter(tests.select(F.explode("seeds.seed")))
-    find = partial(_excerpts, rule=rule, known=known)
-    suspects = texts_of(docs).toDF("id", "text").mapInArrow(find, _EXCERPTS)
-
-    def seeded(excerpts: DataFrame, name: str) -> DataFrame:
-        seeds = excerpts.select("*", F.inline("seeds"))
-        return seeds.select("seed", F.struct("id", "offset", "tokens", "size", "at").alias(name))
-
-    hits = seeded(suspects, "doc").join(seeded(tests, "item"), "seed")
-    verified = hits.select(
+    tests = _stored_excerpts(items, rule, known=None)
+    suspects = _stored_excerpts(texts_of(docs), rule, known=BloomFilter(tests.select(F.explode("seeds.seed"))))
+
+    # Seeds meet without their tokens. The many hits along one alignment are then verified once.
+    sides = {"doc": suspects, "item": tests}
+    doc_seeds, item_seeds = (
+        excerpts.select("excerpt", F.inline("seeds")).toDF(f"{side}_excerpt", "seed", f"{side}_at")
+        for side, excerpts in sides.items()
+    )
+    hits = doc_seeds.join(item_seeds, "seed")
+    aligned = store(hits.selectExpr("doc_excerpt", "item_excerpt", "int(doc_at - item_at) AS lag").distinct())
+    for side, excerpts in sides.items():
+        described = excerpts.select("excerpt", F.struct("id", "offset", "tokens", "size"))
+        aligned = aligned.join(described.toDF(f"{side}_excerpt", side), f"{side}_excerpt")
+    verified = aligned.select(
         F.col("doc.id").alias("doc_id"),
         F.col("item.id").alias("item_id"),
-        F.expr("doc.offset + doc.at - item.offset - item.at").alias("shift"),
+        F.expr("doc.offset - item.offset + lag").alias("shift"),
         F.inline(_dense_stretches(rule)),
     )
     extent = F.min("start").alias("start"), F.max("end").alias("end")
@@ -94,6 +98,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ove
     return without_ids(docs, store(find_overlaps(docs, benchmark, rule).select("doc_id").distinct()))
 
 
+def _stored_excerpts(texts: DataFrame, rule: Overlap, known: BloomFilter | None) -> DataFrame:
+    excerpts = texts.toDF("id", "text").mapInArrow(partial(_excerpts, rule=rule, known=known), _EXCERPTS)
+    return store(excerpts.withColumn("excerpt", F.monotonically_increasing_id()))
+
+
 def _excerpts(batches: Iterable[pa.RecordBatch], rule: Overlap, known: BloomFilter | None) -> Iterator[pa.RecordBatch]:
     """The seeds of each text that may be ``known``, gathered with the tokens around them."""
     for chunk in text_chunks(batches):
@@ -132,19 +141,16 @@ def _seeds(tokens: np.ndarray, mask: str) -> np.ndarray:
 
 
 def _dense_stretches(rule: Overlap) -> Column:
-    """Around a hit, the stretches of the document that hold enough equal tokens within one window."""
+    """Along two aligned excerpts, the stretches of the document that hold enough equal tokens within one window."""
     needed = F.least(F.lit(rule.min_matches), F.col("item.size")).cast("int")
-    steps = F.sequence(F.lit(-rule.window), F.lit(rule.window))
 
-    def token(side: str, step: Column) -> Column:
-        return F.get(f"{side}.tokens", F.col(f"{side}.at").cast("int") + step)
+    def place_if_equal(token: Column, at: Column) -> Column:
+        return F.when(token == F.get("item.tokens", at - F.col("lag")), F.col("doc.offset") + at)
 
     def stretches(equal: Column) -> Column:
         def stretch(first: Column, index: Column) -> Column:
-            origin = F.col("doc.offset") + F.col("doc.at")
-            last = F.get(equal, index + needed - 1)
-            return F.struct((origin + first).alias("start"), (origin + last + 1).alias("end"))
+            return F.struct(first.alias("start"), (F.get(equal, index + needed - 1) + 1).alias("end"))
 
         return F.filter(F.transform(equal, stretch), lambda span: span["end"] - span["start"] <= rule.window)
 
-    return let(F.filter(steps, lambda step: token("doc", step) == token("item", step)), stretches)
+    return let(F.array_compact(F.transform("doc.tokens", place_if_equal)), stretches)
