@@ -70,7 +70,9 @@ def similarity_components(
     firsts = store(filled.groupBy("digest").agg(F.min("doc_id").alias("first")))
     classed = filled.join(firsts, "digest")
     neighbours = _neighbourhoods(classed.where("doc_id = first"))
-    traverse = partial(_traverse, texts, shingle_words, ratio)
+    # The ids grow with the corpus, so they are never broadcast; hashing them spares sorting all the texts.
+    wanted = store(texts.join(neighbours.hint("shuffle_hash"), "doc_id", "left_semi"))
+    traverse = partial(_traverse, wanted, shingle_words, ratio)
 
     # Every block gets the neighbourhood's first document, which the others are most likely copies of.
     blocks = store(neighbours.groupBy("home").agg(_blocks(F.lit(True), block_documents).alias("blocks")))
