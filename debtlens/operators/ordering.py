@@ -171,7 +171,7 @@ def _with_slice(rows: DataFrame, key: Column) -> DataFrame:
     spaced = F.filter(F.sort_array(F.collect_list(_KEY)), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
     chosen = sample.agg(spaced.alias("bounds")).toArrow()
     bounds, sliced = spark.createDataFrame(chosen).scalar(), keyed.withColumn(_SLICE, F.lit(0))
-    for power in reversed(range(len(chosen["bounds"][0]).bit_length())):
+    for power in reversed(range(max(len(chosen["bounds"][0]), 1).bit_length())):
         further = F.col(_SLICE) + 2**power
         reached = F.get(bounds, further - 1) <= F.col(_KEY)
         sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
