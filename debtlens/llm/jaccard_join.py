@@ -8,10 +8,11 @@ link: similar sets must share some of their rarest shingles (prefix filtering; C
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import batched, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from debtlens.llm.columns import texts_of, without_ids
 from debtlens.llm.gather import store, sum_over_tasks
-from debtlens.llm.signature_tree import Member, spanning_links
+from debtlens.llm.signature_tree import Member, all_links, spanning_links
 from debtlens.llm.words import bounds_of, chain, list_array, members, runs, sliding, split_words, text_chunks
 from debtlens.operators.graph import connected_components, relabel
 
@@ -36,6 +37,15 @@ _LINKS_PER_BATCH = 10_000
 _SETS = "doc_id long, n_shingles long, digest binary, smallest_partner long, needed long, prefix array<long>"
 
 
+class _Corpus(NamedTuple):
+    """Every set, the ``first`` document with each, the distinct ones by neighbourhood, and how to link their blocks."""
+
+    sets: DataFrame
+    copies: DataFrame
+    neighbours: DataFrame
+    traverse: Callable[[DataFrame], DataFrame]
+
+
 def similarity_components(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -57,22 +67,7 @@ def similarity_components(
     Rows that share an id are one document, linked wherever one of its texts is. A row with a null id
     links with nothing and has a null component.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle has at least one word, and the threshold lies above 0 and at most at 1.")
-    ratio, texts = Fraction(threshold).limit_denominator(10_000), texts_of(docs)
-    count = partial(_count_shingles, size=shingle_words, cells=sketch_cells)
-    counts = sum_over_tasks(texts.select("text"), count, sketch_cells)
-    commonness = (2 * np.log2(np.maximum(counts / max(counts.mean(), 1), 1))).astype(np.uint8)
-    describe = partial(_describe_sets, size=shingle_words, threshold=ratio, commonness=commonness)
-    sets = store(texts.mapInArrow(describe, _SETS))
-
-    filled = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = store(filled.groupBy("digest").agg(F.min("doc_id").alias("first")))
-    classed = filled.join(firsts, "digest")
-    neighbours = _neighbourhoods(classed.where("doc_id = first"))
-    # The ids grow with the corpus, so they are never broadcast; hashing them spares sorting all the texts.
-    wanted = store(texts.join(neighbours.hint("shuffle_hash"), "doc_id", "left_semi"))
-    traverse = partial(_traverse, wanted, shingle_words, ratio)
+    sets, copies, neighbours, traverse = _prepare(docs, shingle_words, threshold, sketch_cells, spanning_links)
 
     # Every block gets the neighbourhood's first document, which the others are most likely copies of.
     blocks = store(neighbours.groupBy("home").agg(_blocks(F.lit(True), block_documents).alias("blocks")))
@@ -80,7 +75,7 @@ def similarity_components(
     block = F.when(F.col("doc_id") == F.col("home"), F.expr("sequence(0, blocks - 1)")).otherwise(own)
     dealt = neighbours.join(blocks, "home").select("home", "doc_id", F.explode(block).alias("block"))
     links = traverse(dealt.withColumns({"label": F.col("doc_id"), "other": F.col("block")}))
-    labels = connected_components(links.union(classed.select("doc_id", "first")))
+    labels = connected_components(links.union(copies))
 
     split = blocks.where("blocks > 1")
     if not split.isEmpty():
@@ -90,6 +85,24 @@ def similarity_components(
     return _with_labels(sets.select("doc_id", "n_shingles"), labels, "component_id")
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_documents: int = 512,
+    sketch_cells: int = 1 << 20,
+) -> DataFrame:
+    """The links behind ``similarity_components``, as a ``doc_id``, a larger ``other_id`` and ``same_set``.
+
+    A copy is paired only with the first document that has the same set, which stands for it in all
+    other pairs. Every link between different sets is listed, so near copies give very many rows.
+    """
+    _, copies, neighbours, traverse = _prepare(docs, shingle_words, threshold, sketch_cells, all_links)
+    links = traverse(_block_pairs(neighbours.withColumn("label", F.col("doc_id")), block_documents)).distinct()
+    equal = copies.where("first < doc_id").select("first", "doc_id", F.lit(True))
+    return links.select("*", F.lit(False)).union(equal).toDF("doc_id", "other_id", "same_set")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each group of linked documents, the one with the smallest id.
 
@@ -106,6 +119,26 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return kept.union(rows.groupBy("doc_id").agg(F.min_by("doc", F.struct("doc.text")).alias("doc")).select("doc.*"))
 
 
+def _prepare(docs: DataFrame, shingle_words: int, threshold: float, sketch_cells: int, find: Callable) -> _Corpus:
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("A shingle has at least one word, and the threshold lies above 0 and at most at 1.")
+    ratio, texts = Fraction(threshold).limit_denominator(10_000), texts_of(docs)
+    count = partial(_count_shingles, size=shingle_words, cells=sketch_cells)
+    counts = sum_over_tasks(texts.select("text"), count, sketch_cells)
+    commonness = (2 * np.log2(np.maximum(counts / max(counts.mean(), 1), 1))).astype(np.uint8)
+    describe = partial(_describe_sets, size=shingle_words, threshold=ratio, commonness=commonness)
+    sets = store(texts.mapInArrow(describe, _SETS))
+
+    filled = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    firsts = store(filled.groupBy("digest").agg(F.min("doc_id").alias("first")))
+    classed = filled.join(firsts, "digest")
+    neighbours = _neighbourhoods(classed.where("doc_id = first"))
+    # The ids grow with the corpus, so they are never broadcast; hashing them spares sorting all the texts.
+    wanted = store(texts.join(neighbours.hint("shuffle_hash"), "doc_id", "left_semi"))
+    link = partial(_link_blocks, size=shingle_words, find=partial(find, threshold=ratio))
+    return _Corpus(sets, classed.select("doc_id", "first"), neighbours, partial(_traverse, wanted, link))
+
+
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
     """Rows of ``home``, ``doc_id`` and ``n_shingles``, such that any two similar sets share a home."""
     postings = sets.select("doc_id", "n_shingles", "smallest_partner", "needed", F.explode("prefix").alias("token"))
@@ -153,12 +186,11 @@ def _block_pairs(labelled: DataFrame, block_documents: int) -> DataFrame:
     return store(marked).join(open_homes, "home").select("home", "doc_id", "label", block.alias("block"), others)
 
 
-def _traverse(texts: DataFrame, shingle_words: int, threshold: Fraction, dealt: DataFrame) -> DataFrame:
+def _traverse(texts: DataFrame, link: Callable, dealt: DataFrame) -> DataFrame:
     """Links between labels, from the trees of each pair of ``block`` and ``other`` of a ``home``."""
     task = ["home", "low", "high"]
     sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other"), "right": F.expr("block > other")}
     rows = dealt.withColumns(sides).join(texts, "doc_id").select(*task, "right", "label", "text")
-    link = partial(_link_blocks, size=shingle_words, threshold=threshold)
     return rows.repartition(*task).sortWithinPartitions(*task).mapInArrow(link, "a long, b long")
 
 
@@ -231,7 +263,7 @@ def _describe_sets(
         )
 
 
-def _link_blocks(batches: Iterable[pa.RecordBatch], size: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _link_blocks(batches: Iterable[pa.RecordBatch], size: int, find: Callable) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for chunk in text_chunks(batches):
             tokens, sizes = _shingle_sets(chunk["text"], size)
@@ -245,6 +277,6 @@ def _link_blocks(batches: Iterable[pa.RecordBatch], size: int, threshold: Fracti
                 if len(member.tokens):
                     (right if is_right else left).append(member)
             if left and (right or low == high):
-                yield from spanning_links(left, right, threshold)
+                yield from find(left, right)
 
     return (pa.record_batch(list(zip(*found)), ["a", "b"]) for found in batched(links(), _LINKS_PER_BATCH))

@@ -6,7 +6,7 @@ sets' sizes, which bound the overlap of any set below one node with any set belo
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -52,22 +52,44 @@ def max_overlap(left: Node, right: Node) -> int:
     return min(shared_bits + min(left.hidden, right.hidden), left.largest, right.largest)
 
 
-def spanning_links(left: Sequence[Member], right: Sequence[Member], threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Connect the sets whose Jaccard similarity reaches ``threshold``: across both sides, or within a lone ``left``.
+def spanning_links(left: Sequence[Member], right: Sequence[Member], threshold: Fraction) -> list[tuple[int, int]]:
+    """Each label with the smallest one that ``all_links`` would connect it to.
 
-    Yields each label with the smallest one that it is connected to. Pairs of nodes are pruned where their
-    overlap cannot be enough, and where all their sets are connected already.
+    Pairs of nodes whose sets are all connected already are pruned too.
     """
-    sizes = [len(member.tokens) for member in (*left, *right)]
-    width = 1 << (_BITS_PER_TOKEN * sum(sizes) // len(sizes)).bit_length()
     leaders: dict[int, int] = {}
-    part, whole = threshold.as_integer_ratio()
 
     def leader(label: int) -> int:
         while (above := leaders.get(label, label)) != label:
             leaders[label] = label = leaders.get(above, above)
         return label
 
+    def merge(lower: int, higher: int) -> None:
+        leaders[higher] = lower
+
+    _traverse(left, right, threshold, leader, merge)
+    return [(label, leader(label)) for label in leaders]
+
+
+def all_links(left: Sequence[Member], right: Sequence[Member], threshold: Fraction) -> list[tuple[int, int]]:
+    """The labels of sets whose Jaccard similarity reaches ``threshold``: across the sides, or in a lone ``left``."""
+    links: list[tuple[int, int]] = []
+    _traverse(left, right, threshold, lambda label: label, lambda *pair: links.append(pair))
+    return links
+
+
+def _traverse(
+    left: Sequence[Member],
+    right: Sequence[Member],
+    threshold: Fraction,
+    leader: Callable[[int], int],
+    link: Callable[[int, int], None],
+) -> None:
+    """Descend two trees together, and ``link`` the different leaders of similar sets, the lower one first."""
+    sizes = [len(member.tokens) for member in (*left, *right)]
+    width = 1 << (_BITS_PER_TOKEN * sum(sizes) // len(sizes)).bit_length()
+    part, whole = threshold.as_integer_ratio()
+
     def enough(overlap: int, a: Node, b: Node) -> bool:
         return whole * overlap >= part * (a.smallest + b.smallest - overlap)
 
@@ -84,8 +106,7 @@ def spanning_links(left: Sequence[Member], right: Sequence[Member], threshold: F
                 across(child, b)
             a.connected = joined(*a.children)
         elif enough(len(np.intersect1d(a.member.tokens, b.member.tokens, assume_unique=True)), a, b):
-            lower, higher = sorted((leader(a.member.label), leader(b.member.label)))
-            leaders[higher] = lower
+            link(*sorted((leader(a.member.label), leader(b.member.label))))
 
     def within(node: Node) -> None:
         if not node.connected:
@@ -98,7 +119,6 @@ def spanning_links(left: Sequence[Member], right: Sequence[Member], threshold: F
         across(build_tree(left, width), build_tree(right, width))
     else:
         within(build_tree(left, width))
-    return ((label, leader(label)) for label in leaders)
 
 
 def _leaf(member: Member, width: int) -> Node:

@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from debtlens.llm import queries, signature_tree
-from debtlens.llm.jaccard_join import drop_near_duplicates, similarity_components
+from debtlens.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from debtlens.llm.signature_tree import Member, build_tree, max_overlap, spanning_links
 from debtlens.llm.words import mix
 from tests.comparison import assert_same_rows, rows_of
@@ -55,6 +56,16 @@ def test_families_around_the_threshold(spark, size, threshold, block_documents):
     assert_same_rows(found, plain.components(rows, size, threshold))
 
 
+def test_all_pairs_of_different_sets_are_listed_and_copies_are_not_expanded(spark):
+    text = prose("family", 100)
+    rows = [(number, edited(text, *range(number, 100, 70))) for number in range(45)]
+    sets = [plain.shingles(text, 3) for _, text in rows]
+    pairs = [(a, b) for a, b in combinations(range(45), 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    found = similar_pairs(documents(spark, [*rows, (50, rows[40][1]), (51, rows[40][1])]), 3, 0.8, block_documents=8)
+    assert 100 < len(pairs) < 900
+    assert_same_rows(found, [(40, 50, True), (40, 51, True), *((a, b, False) for a, b in pairs)])
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "A B c d e f g h i"), (3, "a b c d e f g h"), (4, "\xc9"), (5, "\xe9")]
     expected = [(1, 10, 1), (2, 9, 1), (3, 8, 3), (4, 1, 4), (5, 1, 5)]
