@@ -131,28 +131,41 @@ def _word_histogram(words: Column, common: Column, size: int) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words that lie in a window which the text holds twice or more."""
+    """The number of words that lie in a window which the text holds twice or more.
 
-    def window(word: Column, at: Column) -> Column:
-        return F.concat_ws(" ", word, *(F.get(words, at + step) for step in range(1, _REPEAT_WINDOW)))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    Hashes rule out most windows cheaply. The others are compared by their words.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def window(at: Column) -> list[Column]:
+        return [F.get(words, at + step) for step in range(_REPEAT_WINDOW)]
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(_REPEAT_WINDOW)))
         return _total(added)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        suspects = _with_twins(F.transform(hashes, lambda key, at: _keyed(key, at)))
+        starts = _with_twins(F.transform(suspects, lambda at: _keyed(F.concat_ws(" ", *window(at)), at)))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, covered)).otherwise(0)
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
-    return let(F.transform(first_words, window), count)
+    return let(F.transform(first_words, lambda _, at: F.xxhash64(*window(at))), count)
+
+
+def _keyed(key: Column, at: Column) -> Column:
+    return F.struct(key.alias("key"), at.alias("at"))
+
+
+def _with_twins(entries: Column) -> Column:
+    """The places, ascending, of the ``_keyed`` entries whose key another one has too."""
+
+    def places(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            return entry["key"].isin(F.get(ordered, index - 1)["key"], F.get(ordered, index + 1)["key"])
+
+        return F.sort_array(F.filter(ordered, has_twin)["at"])
+
+    return let(F.sort_array(entries), places)
 
 
 def _references(measures: DataFrame, rules: Rules) -> DataFrame:
