@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from debtlens.llm.columns import texts_of
 from debtlens.llm.configuration_lp import Configuration, plan_sequences
@@ -63,10 +62,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     except those named like the two new ones. Pieces of equal length take their slots by id, and
     repeated rows each get one. An empty table gives no rows.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"))
+    row, key = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")
+    stored = store(pieces.drop("sequence_id", "offset").select(row, key))
+    outlines = stored.select("key", "row.length", "row.doc_id", "row.piece")
     counts = np.zeros(capacity + 1, np.int64)
     usable_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    for length, count in pieces.groupBy(usable_length).count().collect():
+    for length, count in outlines.groupBy(usable_length).count().collect():
         if length is None:
             raise ValueError(f"{count} pieces have no length from 1 to {capacity}.")
         counts[length] = count
@@ -77,12 +78,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             numbers = batch["number"].to_numpy() - 1
             slots = np.searchsorted(first_numbers, numbers, "right") - 1
             sequences = first_sequences[slots] + numbers - first_numbers[slots]
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequences, "offset": offsets[slots]})
+            yield pa.record_batch({"key": batch["key"], "sequence_id": sequences, "offset": offsets[slots]})
 
-    rows = pieces.select(F.struct("*").alias("row"))
-    numbered = number_rows(rows, ["row.length", "row.doc_id", "row.piece"], "number")
-    schema = StructType([*rows.schema]).add("sequence_id", LongType()).add("offset", LongType())
-    return numbered.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
+    # Pieces are sorted and placed without what they carry, which then moves only once.
+    numbered = number_rows(outlines, ["length", "doc_id", "piece", "key"], "number")
+    places = numbered.mapInArrow(place, "key long, sequence_id long, offset long")
+    return stored.join(places.hint("shuffle_hash"), "key").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
