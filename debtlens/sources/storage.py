@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from debtlens.session import is_local
 
+_recorded_tables: ContextVar[list[str]] = ContextVar("recorded_tables")
+
 
 def child(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
@@ -98,19 +101,44 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+class Intermediates:
+    """The tables that ``materialize`` writes inside a ``with`` block, to be removed once nothing reads them.
+
+    A table belongs to the innermost block of the thread that writes it. Leaving the block removes nothing.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._written: list[str] = []
+
+    def __enter__(self) -> Intermediates:
+        self._outer = _recorded_tables.set(self._written)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _recorded_tables.reset(self._outer)
+
+    def remove(self) -> None:
+        while self._written:
+            file_system, hadoop_path = _locate(self._spark, self._written.pop())
+            file_system.delete(hadoop_path, True)
+            file_system.cancelDeleteOnExit(hadoop_path)
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new table in the shared folder and read them from there.
 
     The rows are computed once and stay the same when executors are lost. This also makes an
     aggregate safe to join: Spark knows its size and broadcasts it only if it is small, and can
     otherwise split skewed partitions, which it doesn't do in a stage that still aggregates.
-    The table is removed when the application ends.
+    The table is removed when the application ends, or before that by ``Intermediates``.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "step")
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     file_system, hadoop_path = _locate(spark, path)
     file_system.deleteOnExit(hadoop_path)
+    _recorded_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

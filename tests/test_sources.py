@@ -120,3 +120,23 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_intermediates_remove_only_the_tables_of_their_own_block(spark):
+    def is_stored(table):
+        return all(storage.exists(spark, path) for path in table.inputFiles())
+
+    before = storage.materialize(spark.range(1))
+    with storage.Intermediates(spark) as outer:
+        with storage.Intermediates(spark) as inner:
+            step = storage.materialize(before.union(before))
+        result = storage.materialize(step)
+    after = storage.materialize(result)
+    tables = [before, step, result, after]
+
+    assert all(map(is_stored, tables))
+    inner.remove()
+    assert list(map(is_stored, tables)) == [True, False, True, True]
+    outer.remove()
+    assert list(map(is_stored, tables)) == [True, False, False, True]
+    assert after.count() == 2
