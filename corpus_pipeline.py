@@ -7,16 +7,19 @@ what each does with odd rows is stated by the operator that it calls.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debtlens.llm.decontamination import drop_contaminated
 from debtlens.llm.divergence import drop_low_quality
-from debtlens.llm.gather import store
+from debtlens.llm.gather import store_outcome
 from debtlens.llm.jaccard_join import drop_near_duplicates
 from debtlens.llm.packing import cut_into_pieces, pack_pieces
 from debtlens.llm.queries import read_table
 from debtlens.llm.secrets import redact_secrets
+from debtlens.sources.storage import Intermediates
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is stored as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir)
+    """Apply the stages to the table ``documents``.
+
+    Each result is stored as Parquet in the shared folder, and removed once the next one is complete.
+    """
+    docs, previous = read_table(spark, sf_dir), Intermediates(spark)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with Intermediates(spark) as result:
+            docs = store_outcome(spark, partial(stage, spark, docs, sf_dir))
+        previous.remove()
+        previous = result
     return docs

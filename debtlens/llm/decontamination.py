@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.llm.columns import let, or_empty, texts_of, without_ids
-from debtlens.llm.gather import store
+from debtlens.llm.gather import store, store_outcome
 from debtlens.llm.lookup import BloomFilter
 from debtlens.llm.words import list_array, members, mix, runs, split_words, text_chunks
 
@@ -95,7 +95,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ov
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """``docs`` without the ids that overlap the benchmark."""
-    return without_ids(docs, store(find_overlaps(docs, benchmark, rule).select("doc_id").distinct()))
+    leaks = store_outcome(docs.sparkSession, lambda: find_overlaps(docs, benchmark, rule).select("doc_id").distinct())
+    return without_ids(docs, leaks)
 
 
 def _stored_excerpts(texts: DataFrame, rule: Overlap, known: BloomFilter | None) -> DataFrame:

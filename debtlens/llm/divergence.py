@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.llm.columns import SPACE, let, or_empty, texts_of, without_ids, words_of
-from debtlens.llm.gather import store
+from debtlens.llm.gather import store, store_outcome
 from debtlens.operators.ordering import top_per_group
 
 # Character classes besides white space, lower-case or caseless letters, and everything else.
@@ -72,7 +72,8 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """``docs`` without the ids of which ``judge_quality`` rejects a row."""
-    return without_ids(docs, store(judge_quality(docs, rules).where(~F.col("kept")).select("doc_id")))
+    rejected = store_outcome(docs.sparkSession, lambda: judge_quality(docs, rules).where("NOT kept").select("doc_id"))
+    return without_ids(docs, rejected)
 
 
 def js_distance(counts: Column, reference: Column) -> Column:

@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.session import session_settings
-from debtlens.sources.storage import materialize
+from debtlens.sources.storage import Intermediates, materialize
 
 _BLOCK_VALUES = 4096
 _BLOCKS = "start long, values binary"
@@ -21,6 +21,15 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` what ``compute`` returns, and then remove the tables that it stored on the way there."""
+    with Intermediates(spark) as steps:
+        rows = compute()
+    outcome = store(rows)
+    steps.remove()
+    return outcome
+
+
 def sum_over_tasks(
     rows: DataFrame, vector_of: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:

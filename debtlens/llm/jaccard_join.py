@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.llm.columns import texts_of, without_ids
-from debtlens.llm.gather import store, sum_over_tasks
+from debtlens.llm.gather import store, store_outcome, sum_over_tasks
 from debtlens.llm.signature_tree import Member, all_links, spanning_links
 from debtlens.llm.words import bounds_of, chain, list_array, members, runs, sliding, split_words, text_chunks
 from debtlens.operators.graph import connected_components, relabel
@@ -108,10 +108,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Of rows that share that id, the one whose text sorts first stays. Rows with a null id all stay.
     """
-    components = similarity_components(docs, shingle_words, threshold)
-    later = F.max(F.col("doc_id") != F.col("component_id")).alias("later")
-    ids = components.dropna(subset="doc_id").groupBy("doc_id").agg(later, F.count("*").alias("rows"))
-    surplus = store(ids.where("later OR rows > 1"))
+
+    def surplus_ids() -> DataFrame:
+        components = similarity_components(docs, shingle_words, threshold)
+        later = F.max(F.col("doc_id") != F.col("component_id")).alias("later")
+        ids = components.dropna(subset="doc_id").groupBy("doc_id").agg(later, F.count("*").alias("rows"))
+        return ids.where("later OR rows > 1")
+
+    surplus = store_outcome(docs.sparkSession, surplus_ids)
     kept, repeated = without_ids(docs, surplus), surplus.where("NOT later").select("doc_id")
     if repeated.isEmpty():
         return kept

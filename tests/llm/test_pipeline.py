@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from debtlens.llm.gather import store
+from debtlens.sources.storage import list_names, shared_folder
 from tests.comparison import assert_plans_scale
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.samples import frame
@@ -63,9 +64,14 @@ def test_each_stage_takes_effect_and_survives_failed_tasks(spark, tmp_path, exec
     assert_plans_scale(executed_plans)
 
 
-def test_odd_rows_pass_through_all_stages(spark, tmp_path):
-    write_tables(spark, tmp_path, odd_rows())
-    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {-6, 8, 10}
+def test_odd_rows_pass_through_all_stages_and_only_the_result_stays_stored(spark, tmp_path):
+    docs = write_tables(spark, tmp_path, odd_rows())
+    stored_before = set(list_names(spark, shared_folder(spark)))
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert {row.doc_id for row in pieces.collect()} == {-6, 8, 10}
+    result_tables = {Path(path).parent.name for path in pieces.inputFiles()}
+    assert set(list_names(spark, shared_folder(spark))) == stored_before | result_tables
+    assert docs.count() == len(odd_rows())
 
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
