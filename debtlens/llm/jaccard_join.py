@@ -26,6 +26,7 @@ from debtlens.llm.gather import store, store_outcome, sum_over_tasks
 from debtlens.llm.signature_tree import Member, all_links, spanning_links
 from debtlens.llm.words import bounds_of, chain, list_array, members, runs, sliding, split_words, text_chunks
 from debtlens.operators.graph import connected_components, relabel
+from debtlens.session import shuffle_partitions
 
 # Sets can be similar only if their sizes are; sizes are classed by powers of this.
 _SIZE_RATIO = 1.5
@@ -74,7 +75,7 @@ def similarity_components(
     own = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
     block = F.when(F.col("doc_id") == F.col("home"), F.expr("sequence(0, blocks - 1)")).otherwise(own)
     dealt = neighbours.join(blocks, "home").select("home", "doc_id", F.explode(block).alias("block"))
-    links = traverse(dealt.withColumns({"label": F.col("doc_id"), "other": F.col("block")}))
+    links = traverse(dealt.withColumns({"label": F.col("doc_id"), "other": F.col("block"), "pair": F.col("block")}))
     labels = connected_components(links.union(copies))
 
     split = blocks.where("blocks > 1")
@@ -178,6 +179,7 @@ def _block_pairs(labelled: DataFrame, block_documents: int) -> DataFrame:
     """Deal neighbourhoods of several blocks anew, so that each ``block`` meets every ``other`` that it may link with.
 
     The largest component of a neighbourhood gets blocks of its own, which need not meet each other.
+    Each ``pair`` of blocks has a number, from 0 and without gaps within its neighbourhood.
     """
     components = labelled.groupBy("home", "label").count()
     largest = store(components.groupBy("home").agg(F.max(F.struct("count", "label"))["label"].alias("largest")))
@@ -187,15 +189,22 @@ def _block_pairs(labelled: DataFrame, block_documents: int) -> DataFrame:
     open_homes = store(marked.groupBy("home").agg(*sizes).where("outer > 0"))
     block = F.when(inside, F.col("outer") + F.pmod(lot, "inner")).otherwise(F.pmod(lot, "outer"))
     others = F.explode(F.expr("sequence(0, outer - 1 + if(inside, 0, inner))")).alias("other")
-    return store(marked).join(open_homes, "home").select("home", "doc_id", "label", block.alias("block"), others)
+    dealt = store(marked).join(open_homes, "home").select("*", block.alias("block"), others)
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    pair = low * (F.col("outer") + F.col("inner")) - F.floor(low * (low + 1) / 2) + high
+    return dealt.select("home", "doc_id", "label", "block", "other", pair.alias("pair"))
 
 
 def _traverse(texts: DataFrame, link: Callable, dealt: DataFrame) -> DataFrame:
-    """Links between labels, from the trees of each pair of ``block`` and ``other`` of a ``home``."""
-    task = ["home", "low", "high"]
-    sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other"), "right": F.expr("block > other")}
-    rows = dealt.withColumns(sides).join(texts, "doc_id").select(*task, "right", "label", "text")
-    return rows.repartition(*task).sortWithinPartitions(*task).mapInArrow(link, "a long, b long")
+    """Links between labels, from the trees of each ``pair`` of ``block`` and ``other`` of a ``home``.
+
+    A home's pairs go to the tasks in turn. Hashing them would give some tasks several and others none.
+    """
+    sides = {"alone": F.expr("block = other"), "right": F.expr("block > other")}
+    rows = dealt.withColumns(sides).join(texts, "doc_id").select("home", "pair", *sides, "label", "text")
+    tasks = shuffle_partitions(texts.sparkSession)
+    task = F.pmod(F.hash("home") + F.col("pair"), F.lit(tasks)).cast("int")
+    return rows.repartitionById(tasks, task).sortWithinPartitions("home", "pair").mapInArrow(link, "a long, b long")
 
 
 def _with_labels(rows: DataFrame, labels: DataFrame, name: str) -> DataFrame:
@@ -272,15 +281,15 @@ def _link_blocks(batches: Iterable[pa.RecordBatch], size: int, find: Callable) -
         for chunk in text_chunks(batches):
             tokens, sizes = _shingle_sets(chunk["text"], size)
             sets = map(Member, chunk["label"].to_pylist(), np.split(tokens, np.cumsum(sizes)[:-1]))
-            yield from zip(*(chunk[name].to_pylist() for name in ("home", "low", "high", "right")), sets)
+            yield from zip(*(chunk[name].to_pylist() for name in ("home", "pair", "alone", "right")), sets)
 
     def links() -> Iterator[tuple[int, int]]:
-        for (_, low, high), group in groupby(rows(), lambda row: row[:3]):
+        for (_, _, alone), group in groupby(rows(), lambda row: row[:3]):
             left, right = [], []
             for *_, is_right, member in group:
                 if len(member.tokens):
                     (right if is_right else left).append(member)
-            if left and (right or low == high):
+            if left and (right or alone):
                 yield from find(left, right)
 
     return (pa.record_batch(list(zip(*found)), ["a", "b"]) for found in batched(links(), _LINKS_PER_BATCH))
