@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from debtlens.llm.columns import texts_of, without_ids
 from debtlens.llm.gather import store, store_outcome, sum_over_tasks
 from debtlens.llm.signature_tree import Member, all_links, spanning_links
+from debtlens.llm.skew import join_evenly
 from debtlens.llm.words import bounds_of, chain, list_array, members, runs, sliding, split_words, text_chunks
 from debtlens.operators.graph import connected_components, relabel
 from debtlens.session import shuffle_partitions
@@ -39,7 +40,7 @@ _SETS = "doc_id long, n_shingles long, digest binary, smallest_partner long, nee
 
 
 class _Corpus(NamedTuple):
-    """Every set, the ``first`` document with each, the distinct ones by neighbourhood, and how to link their blocks."""
+    """Every set, each copy's ``first`` document, the distinct sets by neighbourhood, and how to link their blocks."""
 
     sets: DataFrame
     copies: DataFrame
@@ -135,13 +136,13 @@ def _prepare(docs: DataFrame, shingle_words: int, threshold: float, sketch_cells
     sets = store(texts.mapInArrow(describe, _SETS))
 
     filled = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = store(filled.groupBy("digest").agg(F.min("doc_id").alias("first")))
-    classed = filled.join(firsts, "digest")
-    neighbours = _neighbourhoods(classed.where("doc_id = first"))
+    firsts = store(filled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("count")))
+    copies = join_evenly(filled.select("doc_id", "digest"), firsts.where("count > 1"), "digest", spread_by="doc_id")
+    neighbours = _neighbourhoods(filled.join(firsts.selectExpr("digest", "first AS doc_id"), ["digest", "doc_id"]))
     # The ids grow with the corpus, so they are never broadcast; hashing them spares sorting all the texts.
     wanted = store(texts.join(neighbours.hint("shuffle_hash"), "doc_id", "left_semi"))
     link = partial(_link_blocks, size=shingle_words, find=partial(find, threshold=ratio))
-    return _Corpus(sets, classed.select("doc_id", "first"), neighbours, partial(_traverse, wanted, link))
+    return _Corpus(sets, copies.select("doc_id", "first"), neighbours, partial(_traverse, wanted, link))
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Word splitting, lookup tables, vector sums and the tokenizer."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -11,10 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from debtlens.llm.gather import sum_over_tasks
+from debtlens.llm.gather import store, sum_over_tasks
 from debtlens.llm.lookup import BloomFilter, KeyIndex, count_cutoff
+from debtlens.llm.skew import join_evenly
 from debtlens.llm.tokens import Encoder
 from debtlens.llm.words import chain, mix, sliding, split_words, text_chunks
+from debtlens.session import session_settings
 from tests.llm import plain
 from tests.samples import frame
 
@@ -64,6 +67,17 @@ def test_a_cutoff_never_splits_tied_counts(spark):
     assert [count_cutoff(counts, room) for room in (0, 2, 3, 4)] == [9, 5, 1, 0]
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_an_even_join_spreads_a_hot_key_without_adaptive_execution(spark):
+    rows = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS key")
+    table = store(rows.groupBy("key").count().withColumn("twice", 2 * F.col("key")))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "30"}):
+        joined = join_evenly(rows, table, "key", spread_by="id").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in joined) == list(range(9_000))
+    assert all(row.twice == 2 * row.key for row in joined)
+    assert max(Counter(row.task for row in joined).values()) < 3_000 / 3
+
+
 def test_vectors_of_all_tasks_are_added(spark):
     def tally(batches):
         return sum((np.bincount(batch["id"].to_numpy() % 9_000, minlength=9_000) for batch in batches), np.zeros(9_000))
