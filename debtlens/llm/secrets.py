@@ -8,6 +8,8 @@ part is reported only beside its complement. Everything here is a Spark SQL expr
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,15 +22,20 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 
 class Detector(NamedTuple):
-    """A kind of credential part. Matches of ``pattern`` in which ``check`` finds nothing are dropped."""
+    """A kind of credential part. Matches of ``pattern`` in which ``check`` finds nothing are dropped.
+
+    Every match must hold one of the literal ``cues``, which are far cheaper to look for than the pattern.
+    """
 
     kind: str
     role: str
     pattern: str
     check: str = ""
     weak: bool = False
+    cues: tuple[str, ...] = ("",)
 
 
+_SIGNS = (":", "=")
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _HOST = r"[A-Za-z0-9.-]+(?::[0-9]+)?"
 _ASSIGNED = rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}"
@@ -36,15 +43,18 @@ _ACCOUNT_NAMES = "client_?id|app_?id|account_?(?:sid|name)|user_?(?:name|id)?|lo
 _PASSWORD_NAMES = "pass(?:word|wd|phrase)?|pwd"
 _SERVICE_SCHEMES = r"postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|smtps?|ldaps?"
 _SERVICE = rf"(?:{_SERVICE_SCHEMES})://|https?://(?=(?:api|auth|s3)[.-])|(?:host|server|endpoint){_IS}(?:[a-z]+://)?"
+_ACCOUNT = rf"(?i)(?<![a-z])(?:{_ACCOUNT_NAMES}){_IS}[a-z0-9@_.+-]{{3,}}"
+_PASSPHRASE = rf"""(?i)(?<![a-z])(?:{_PASSWORD_NAMES}){_IS}[^\s"',;]{{3,}}"""
+_ENDPOINT = rf"(?i)(?<![a-z])(?:{_SERVICE})(?:[^\s/@]{{1,200}}@)?{_HOST}"
 
 DETECTORS = (
-    Detector("assign", SECRET, _ASSIGNED + "[A-Za-z0-9+/_.=-]+", "^" + _ASSIGNED + "[A-Za-z0-9+/_.=-]{6}"),
-    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
+    Detector("assign", SECRET, _ASSIGNED + "[A-Za-z0-9+/_.=-]+", "^" + _ASSIGNED + "[A-Za-z0-9+/_.=-]{6}", cues=_SIGNS),
+    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", cues=("AKIA",)),
     Detector("hex", SECRET, "[0-9a-f]{24,}"),
-    Detector("account", IDENTIFIER, rf"(?i)(?<![a-z])(?:{_ACCOUNT_NAMES}){_IS}[a-z0-9@_.+-]{{3,}}", weak=True),
-    Detector("passphrase", SECRET, rf"""(?i)(?<![a-z])(?:{_PASSWORD_NAMES}){_IS}[^\s"',;]{{3,}}""", weak=True),
+    Detector("account", IDENTIFIER, _ACCOUNT, weak=True, cues=_SIGNS),
+    Detector("passphrase", SECRET, _PASSPHRASE, weak=True, cues=_SIGNS),
     Detector("opaque", SECRET, "[A-Za-z0-9+/_-]{20,}={0,2}", "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", weak=True),
-    Detector("endpoint", ENDPOINT, rf"(?i)(?<![a-z])(?:{_SERVICE})(?:[^\s/@]{{1,200}}@)?{_HOST}", weak=True),
+    Detector("endpoint", ENDPOINT, _ENDPOINT, weak=True, cues=_SIGNS),
 )
 
 # A line without words ends a scope.
@@ -116,7 +126,8 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
             gaps = F.slice(F.split(text, detector.pattern), 1, F.size(found))
             return F.when(F.size(found) > 0, F.zip_with(found, gaps, describe)).otherwise(F.array())
 
-        return let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), with_gaps)
+        described = let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), with_gaps)
+        return F.when(reduce(or_, map(text.contains, detector.cues)), described).otherwise(F.array())
 
     all_matches = F.concat(*(matches(rank, detector) for rank, detector in enumerate(detectors)))
     # The outer form keeps Spark from running the patterns a second time in a filter.

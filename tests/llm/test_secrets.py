@@ -4,9 +4,11 @@ import random
 from hashlib import sha256
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from debtlens.llm import queries
-from debtlens.llm.secrets import find_secrets, redact_secrets
+from debtlens.llm.secrets import DETECTORS, find_secrets, redact_secrets
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import plain
 from tests.llm.corpus import documents, given_rows, odd_rows
@@ -17,6 +19,14 @@ HEX = "0123456789abcdef" * 2
 EVIDENT = ("assign", "access", "hex")
 
 
+@pytest.mark.parametrize("detector", DETECTORS, ids=lambda detector: detector.kind)
+@given(data=st.data())
+@settings(max_examples=50, deadline=None, suppress_health_check=list(HealthCheck))
+def test_every_match_holds_a_cue_of_its_detector(detector, data):
+    match = data.draw(st.from_regex(detector.pattern, fullmatch=True, alphabet=st.characters(codec="ascii")))
+    assert any(cue in match for cue in detector.cues)
+
+
 def test_weak_parts_are_reported_only_beside_their_complement(spark):
     cases = {
         f"just {OPAQUE} here": [],
