@@ -22,7 +22,10 @@ def or_empty(name: str) -> Column:
 
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(text, f"[{SPACE}]+"), "")
+    # Splitting at one plain character needs no regular expression.
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

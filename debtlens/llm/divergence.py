@@ -96,13 +96,14 @@ def _measure(texts: DataFrame, rules: Rules) -> DataFrame:
     marked = F.regexp_replace(F.regexp_replace("text", f"[a-z{SPACE}]+", ""), f"[{_PLAIN_LETTERS}]+", "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     split = texts.join(common, "lang", "left").withColumns({"words": words_of("text"), "marked": marked})
+    split = split.withColumn("window_hashes", _window_hashes(F.col("words")))
     sizes = {
         "n_words": F.size("words"),
         "n_chars": F.length("text"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_marked": F.length("marked"),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("window_hashes")),
         **{f"n_{name}": F.regexp_count("marked", F.lit(f"[{chars}]")) for name, chars in _MARKED_CLASSES.items()},
     }
     word_counts = _word_histogram(F.col("words"), F.col("common"), rules.common_words).alias("word_counts")
@@ -131,10 +132,21 @@ def _word_histogram(words: Column, common: Column, size: int) -> Column:
     return let(F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0), count)
 
 
-def _repeated_words(words: Column) -> Column:
+def _window_hashes(words: Column) -> Column:
+    """For every window, a hash of four of its words: the first and third from either end."""
+
+    def paired(values: Column, gap: int) -> Column:
+        count = F.greatest(F.size(values) - gap, F.lit(0))
+        earlier, later = F.slice(values, 1, count), F.slice(values, 1 + gap, count)
+        return F.zip_with(earlier, later, lambda first, second: F.xxhash64(first, second))
+
+    return let(paired(words, 2), lambda pairs: paired(pairs, _REPEAT_WINDOW - 3))
+
+
+def _repeated_words(words: Column, hashes: Column) -> Column:
     """The number of words that lie in a window which the text holds twice or more.
 
-    Hashes rule out most windows cheaply. The others are compared by their words.
+    The windows' ``hashes`` rule out most of them cheaply. The others are compared by all their words.
     """
 
     def window(at: Column) -> list[Column]:
@@ -144,13 +156,9 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(_REPEAT_WINDOW)))
         return _total(added)
 
-    def count(hashes: Column) -> Column:
-        suspects = _with_twins(F.transform(hashes, lambda key, at: _keyed(key, at)))
-        starts = _with_twins(F.transform(suspects, lambda at: _keyed(F.concat_ws(" ", *window(at)), at)))
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, covered)).otherwise(0)
-
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
-    return let(F.transform(first_words, lambda _, at: F.xxhash64(*window(at))), count)
+    suspects = _with_twins(F.transform(hashes, lambda key, at: _keyed(key, at)))
+    starts = _with_twins(F.transform(suspects, lambda at: _keyed(F.concat_ws(" ", *window(at)), at)))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, covered)).otherwise(0)
 
 
 def _keyed(key: Column, at: Column) -> Column:

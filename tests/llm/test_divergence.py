@@ -9,7 +9,7 @@ from debtlens.llm import queries
 from debtlens.llm.divergence import drop_low_quality, js_distance, judge_quality
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import plain
-from tests.llm.corpus import COMMON_WORDS, documents, given_rows, odd_rows, prose
+from tests.llm.corpus import COMMON_WORDS, documents, edited, given_rows, odd_rows, prose
 from tests.samples import frame
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -32,6 +32,13 @@ def test_base_measures_of_odd_and_repetitive_rows(spark):
     assert verdicts.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
+def test_windows_that_differ_in_any_one_word_are_no_repeats(spark):
+    window = "a b c d e f g h"
+    rows = [(changed, f"{window}\v{edited(window, changed)}") for changed in range(9)]
+    repeats = judge_quality(documents(spark, rows)).select("doc_id", "n_repeat_words")
+    assert_same_rows(repeats, [*((changed, 0) for changed in range(8)), (8, 16)])
+
+
 @pytest.mark.usefixtures("cluster_like")
 def test_junk_goes_and_each_language_is_its_own_measure(spark, executed_plans):
     text = prose("junk", 600)
