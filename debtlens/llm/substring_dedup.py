@@ -71,7 +71,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     min_words: int = 50,
     broadcast_shards: int = BROADCAST_SHARDS,
-    windows_per_copy: int = 1 << 16,
+    words_per_copy: int = 1 << 16,
 ) -> DataFrame:
     """Remove each word in a window of ``min_words`` words that a document with a smaller id has too.
 
@@ -80,7 +80,7 @@ def remove_repeated_passages(
     space after them; windows are judged on the input, not on what is left.
 
     Up to ``broadcast_shards`` automata are broadcast, so the text that meets them stays where it is. The
-    other shards are built in tasks, in one copy per ``windows_per_copy`` windows sent to them.
+    other shards are built in tasks, in one copy per ``words_per_copy`` words sent to them.
 
     A null text comes back empty, and texts of any length are taken whole. Rows that share an id remove
     nothing from each other, and rows with a null id neither lose words nor make others lose any.
@@ -94,7 +94,7 @@ def remove_repeated_passages(
     for step in count():
         anchor_words = min_words if step else (min_words + 1) // 2
         claims = _claims(stretches, min_words, anchor_words, seed=step)
-        streamed = store(_stream(stretches, claims, min_words, broadcast_shards, windows_per_copy))
+        streamed = store(_stream(stretches, claims, min_words, broadcast_shards, words_per_copy))
         repeats.append(streamed.where("found > 0 AND place.doc_id > owner_id").select("place.*", "found"))
         stretches = streamed.where("found = 0").select("place", "text")
         if stretches.isEmpty():
@@ -120,11 +120,12 @@ def _claims(stretches: DataFrame, min_words: int, anchor_words: int, seed: int)
 
 
 def _stream(
-    stretches: DataFrame, claims: DataFrame, min_words: int, broadcast_shards: int, windows_per_copy: int
+    stretches: DataFrame, claims: DataFrame, min_words: int, broadcast_shards: int, words_per_copy: int
 ) -> DataFrame:
     """Stream the claimed text through its owners' automata."""
-    wanted = claims.where("place != owner").groupBy("owner").agg(F.sum("windows").alias("wanted"))
-    demand = store(wanted.withColumn("copies", F.ceil(F.col("wanted") / windows_per_copy)))
+    words = F.col("windows") + (min_words - 1)
+    wanted = claims.where("place != owner").groupBy("owner").agg(F.sum(words).alias("wanted"))
+    demand = store(wanted.withColumn("copies", F.ceil(F.col("wanted") / words_per_copy)))
     most_wanted = demand.orderBy(F.desc("wanted"), "owner").limit(broadcast_shards).select("owner").toDF("place")
     short = stretches.where(F.octet_length("text") <= _BROADCAST_SHARD_BYTES)
     references = short.join(F.broadcast(most_wanted), "place").distinct().collect()
@@ -163,7 +164,9 @@ def _send(batches: Iterable[pa.RecordBatch], min_words: int, automata: Broadcast
             owner, automaton = claim["owner"], automata.value.get(tuple(claim["owner"].values()))
             cuts = {first: b" ".join(words[first : end + min_words - 1]) for first, end in _merged(claim["ranges"])}
             if owner != place:
-                claimed = [_Passage(owner, claim["copy"], _shifted(place, first), cut) for first, cut in cuts.items()]
+                # Settled passages need not meet their owner, so their ids spread them over the tasks.
+                target = place["doc_id"] if automaton else claim["copy"]
+                claimed = [_Passage(owner, target, _shifted(place, first), cut) for first, cut in cuts.items()]
                 yield from _match(claimed, [automaton], min_words) if automaton else claimed
             elif not automaton:
                 reference = b"\n".join(cuts.values())

@@ -6,13 +6,15 @@ from hashlib import sha256
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from debtlens.llm import queries
+from debtlens.llm import queries, substring_dedup
+from debtlens.llm.gather import store
 from debtlens.llm.substring_dedup import remove_repeated_passages
 from debtlens.llm.suffix_automaton import build_automaton, matching_statistics
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import plain
-from tests.llm.corpus import documents, given_rows, odd_rows
+from tests.llm.corpus import documents, given_rows, odd_rows, prose
 
 
 def assert_matches_plain(spark, rows, size, **options):
@@ -38,7 +40,18 @@ def test_texts_full_of_chance_repeats(spark, size, broadcast_shards):
     chance = random.Random(size)
     ids = chance.sample(range(99), 40)
     rows = [(doc_id, " ".join(chance.choices("aab", k=chance.randrange(60)))) for doc_id in ids]
-    assert_matches_plain(spark, rows, size, broadcast_shards=broadcast_shards, windows_per_copy=30)
+    assert_matches_plain(spark, rows, size, broadcast_shards=broadcast_shards, words_per_copy=30)
+
+
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize("options", [{}, {"broadcast_shards": 0, "words_per_copy": 500}], ids=["broadcast", "copied"])
+def test_a_passage_in_every_document_is_spread_over_the_tasks(spark, monkeypatch, options):
+    tables = []
+    monkeypatch.setattr(substring_dedup, "store", lambda rows: tables.append(store(rows)) or tables[-1])
+    assert_matches_plain(spark, [(doc_id, prose("shared", 50)) for doc_id in range(800)], 50, **options)
+    matched = next(table for table in tables if "found" in table.columns).select(F.input_file_name().alias("task"))
+    loads = [load for _, load in matched.groupBy("task").count().collect()]
+    assert sum(loads) == 799 and max(loads) < 799 / 3
 
 
 def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
