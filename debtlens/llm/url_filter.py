@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from debtlens.llm.columns import or_empty
 from debtlens.llm.gather import store
+from debtlens.llm.skew import join_evenly
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -64,7 +65,7 @@ def filter_urls(
         named = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
         fitting = F.when(fits, named).otherwise(fitting)
     by_reputation = F.when(F.col("bad_rate_bound") > policy.max_bad_rate, BLOCK).otherwise(ALLOW)
-    return located.join(reputation, "host").select(
+    return join_evenly(located, reputation, "host", spread_by="page_id").select(
         "page_id",
         "host",
         "path",
@@ -84,14 +85,16 @@ def host_and_path() -> tuple[Column, Column]:
 def host_reputation(outcomes: DataFrame, hosts: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The posterior of every host of ``outcomes`` and of the one-column table ``hosts``.
 
-    Returns ``host``, ``domain``, the numbers of ``labelled`` and ``bad`` pages, the posterior mean ``bad_rate``
-    and its lower ``bad_rate_bound``, a Wilson approximation of the beta quantile. A host without labels
-    gets its prior. Null outcomes are no labels, repeated ones count each time, and without any label
-    every rate is one half.
+    Returns ``host``, ``domain``, its ``count`` in ``hosts``, the numbers of ``labelled`` and ``bad`` pages, the
+    posterior mean ``bad_rate`` and its lower ``bad_rate_bound``, a Wilson approximation of the beta quantile.
+    A host without labels gets its prior. Null outcomes are no labels, repeated ones count each time, and
+    without any label every rate is one half.
     """
     seen = outcomes.select(host_and_path()[0], F.col("bad").cast("boolean"))
-    listed = seen.unionByName(hosts.toDF("host"), allowMissingColumns=True)
-    counted = listed.groupBy("host").agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
+    listed = seen.unionByName(hosts.toDF("host").withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    counted = listed.groupBy("host").agg(
+        F.count("asked").alias("count"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
+    )
     sites = store(counted.withColumns(_ancestors(F.col("host"), policy.suffixes)))
 
     def counts(*keys: str) -> DataFrame:
@@ -104,7 +107,8 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, policy: Policy = Poli
 
     rate, pull = F.col("bad_rate"), policy.z**2 / F.col("weight")
     bound = (rate + pull / 2 - F.sqrt(pull * rate * (1 - rate) + pull * pull / 4)) / (1 + pull)
-    return store(posterior.select("host", "domain", "labelled", "bad", "bad_rate", bound.alias("bad_rate_bound")))
+    columns = ("host", "domain", "count", "labelled", "bad", "bad_rate")
+    return store(posterior.select(*columns, bound.alias("bad_rate_bound")))
 
 
 def _ancestors(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
