@@ -6,6 +6,7 @@ Everything here is a Spark SQL expression. A text is measured within its row, so
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{M}"
 
 _REPEAT_WINDOW = 8
 
+# A window's place takes this many bits below its hash. Such numbers sort far faster than structs.
+_PLACE_BITS = 32
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -90,7 +94,8 @@ def _measure(texts: DataFrame, rules: Rules) -> DataFrame:
     uses = texts.select("lang", F.explode_outer(F.array_distinct(words_of("text"))).alias("word"))
     counts = uses.dropna(subset="word").groupBy("lang", "word").count()
     leaders = top_per_group(counts, ["lang"], [F.desc("count"), "word"], rules.common_words)
-    common = store(leaders.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common")))
+    listed = F.array_join(F.transform(F.sort_array(F.collect_list("word")), _list_item), ",")
+    common = store(leaders.groupBy("lang").agg(listed.alias("common")))
 
     # Most characters are plain letters and spaces. The other classes are counted in what those leave.
     marked = F.regexp_replace(F.regexp_replace("text", f"[a-z{SPACE}]+", ""), f"[{_PLAIN_LETTERS}]+", "")
@@ -121,60 +126,66 @@ def _measure(texts: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _list_item(word: Column) -> Column:
+    """A word as it stands in a comma-separated list: its own commas become spaces, which no word holds."""
+    return F.replace(word, F.lit(","), F.lit(" "))
+
+
 def _word_histogram(words: Column, common: Column, size: int) -> Column:
-    """How many words are not common, and then how often each common one occurs."""
+    """How many words are not in the list ``common``, and then how often each one of the list occurs."""
 
     def count(hits: Column) -> Column:
         places = F.sequence(F.lit(1), F.lit(size))
         each = F.transform(places, lambda place: F.size(hits) - F.size(F.array_remove(hits, place)))
         return F.array_prepend(each, F.size(words) - F.size(hits))
 
-    return let(F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0), count)
-
+    return let(F.array_remove(F.transform(words, lambda word: F.find_in_set(_list_item(word), common)), 0), count)
 
-def _window_hashes(words: Column) -> Column:
-    """For every window, a hash of four of its words: the first and third from either end."""
 
-    def paired(values: Column, gap: int) -> Column:
-        count = F.greatest(F.size(values) - gap, F.lit(0))
-        earlier, later = F.slice(values, 1, count), F.slice(values, 1 + gap, count)
-        return F.zip_with(earlier, later, lambda first, second: F.xxhash64(first, second))
-
-    return let(paired(words, 2), lambda pairs: paired(pairs, _REPEAT_WINDOW - 3))
+def _window_hashes(values: Column, width: int = 1) -> Column:
+    """A hash of every window, by pairing ``values`` that each stand for ``width`` words until they span one."""
+    gap = min(width, _REPEAT_WINDOW - width)
+    count = F.greatest(F.size(values) - gap, F.lit(0))
+    earlier, later = F.slice(values, 1, count), F.slice(values, 1 + gap, count)
+    pairs = F.zip_with(earlier, later, lambda first, second: F.xxhash64(first, second))
+    return pairs if width + gap == _REPEAT_WINDOW else let(pairs, lambda wider: _window_hashes(wider, width + gap))
 
 
 def _repeated_words(words: Column, hashes: Column) -> Column:
     """The number of words that lie in a window which the text holds twice or more.
 
-    The windows' ``hashes`` rule out most of them cheaply. The others are compared by all their words.
+    The windows' ``hashes`` rule out most of them cheaply. The others are compared by their words.
     """
 
-    def window(at: Column) -> list[Column]:
-        return [F.get(words, at + step) for step in range(_REPEAT_WINDOW)]
+    def hash_of(entry: Column) -> Column:
+        return F.shiftright(entry, _PLACE_BITS)
+
+    def spelt_out(entry: Column) -> Column:
+        at = entry.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        text = F.concat_ws(" ", *(F.get(words, at + step) for step in range(_REPEAT_WINDOW)))
+        # The hash comes first because the suspects are already in its order.
+        return F.struct(hash_of(entry).alias("hash"), text.alias("text"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(_REPEAT_WINDOW)))
         return _total(added)
 
-    suspects = _with_twins(F.transform(hashes, lambda key, at: _keyed(key, at)))
-    starts = _with_twins(F.transform(suspects, lambda at: _keyed(F.concat_ws(" ", *window(at)), at)))
-    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, covered)).otherwise(0)
-
-
-def _keyed(key: Column, at: Column) -> Column:
-    return F.struct(key.alias("key"), at.alias("at"))
+    suspects = _with_twins(F.transform(hashes, lambda key, at: F.shiftleft(key, _PLACE_BITS) + at), hash_of)
+    repeats = _with_twins(F.transform(suspects, spelt_out), lambda window: window["text"])
+    has_twins = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    return F.when(has_twins, let(F.sort_array(repeats["at"]), covered)).otherwise(0)
 
 
-def _with_twins(entries: Column) -> Column:
-    """The places, ascending, of the ``_keyed`` entries whose key another one has too."""
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """Sort the entries, and keep those that have the same ``key`` as a neighbour."""
 
-    def places(ordered: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
-            return entry["key"].isin(F.get(ordered, index - 1)["key"], F.get(ordered, index + 1)["key"])
+            return key(entry).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(entries), places)
+    return let(F.sort_array(entries), twins)
 
 
 def _references(measures: DataFrame, rules: Rules) -> DataFrame:

@@ -53,6 +53,13 @@ def test_junk_goes_and_each_language_is_its_own_measure(spark, executed_plans):
     assert not any(name in plan for plan in executed_plans for name in ("InArrow", "Pandas", "EvalPython"))
 
 
+def test_common_words_may_hold_commas(spark):
+    rows = CLEAN + [(100 + doc_id, text.replace("t", "t,"), "commas") for doc_id, text, _ in CLEAN]
+    distances = dict(rows_of(judge_quality(documents(spark, rows)).select("doc_id", "word_distance")))
+    compared = range(3, len(CLEAN))
+    assert [distances[100 + doc_id] for doc_id in compared] == pytest.approx([distances[doc_id] for doc_id in compared])
+
+
 def test_short_texts_are_not_compared_by_their_words(spark):
     verdicts = judge_quality(documents(spark, CLEAN))
     assert verdicts.where("(word_distance IS NULL) != (n_words < 50) OR character_distance IS NULL").isEmpty()
