@@ -32,10 +32,15 @@ _BATCH_TOKENS = 1024
 # A task adds up its word counts once it holds this many.
 _PENDING_COUNTS = 1 << 21
 
+_LOOKUPS = "doc_id long, row_hash long, key long, times long, n_tokens long, settled double"
+
 
 @dataclass(frozen=True)
 class Settings:
-    """The model's size and training schedule. The sizes bound what is collected and sent to tasks."""
+    """The model's size and training schedule. The sizes bound what is collected and sent to tasks.
+
+    ``counted_words`` only decides which counts travel with the tasks and which are joined. It changes no score.
+    """
 
     radius: int = 2
     embedding_width: int = 16
@@ -51,7 +56,10 @@ class Settings:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Input symbol, class and log P(word | class) of every shape, and after them of every counted word."""
+    """Input symbol, class and log P(word | class) of every shape, and after them of every frequent word.
+
+    A shape's share is that of a word seen once.
+    """
 
     index: KeyIndex
     symbols: np.ndarray
@@ -64,34 +72,56 @@ class Vocabulary:
         """What a window sees beyond the ends of a text."""
         return int(self.symbols.max()) + 1
 
-    def entries(self, words: Words) -> np.ndarray:
-        keys = _word_keys(words)
+    def entries(self, keys: np.ndarray) -> np.ndarray:
         ranks = self.index.find(keys)
         return np.where(ranks < 0, keys.view(np.int64) & (_SHAPES - 1), _SHAPES + ranks)
 
 
 @dataclass(frozen=True)
-class MaskedModel:
+class Head:
+    """The part of a model that travels with the tasks."""
+
     vocabulary: Vocabulary
     network: WindowNetwork
     radius: int
 
-    def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def examples(self, words: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every word, the symbols around it within its text, and its own vocabulary entry."""
-        entries = self.vocabulary.entries(words)
+        entries = self.vocabulary.entries(keys)
         at = np.arange(len(entries)) + self.radius * (members(words.counts)[0] + 1)
         padded = np.full(len(entries) + self.radius * len(words.bounds), self.vocabulary.edge_symbol)
         padded[at] = self.vocabulary.symbols[entries]
         sides = [shift for shift in range(-self.radius, self.radius + 1) if shift]
         return padded[at[:, None] + sides], entries
 
-    def log_probabilities(self, words: Words) -> np.ndarray:
-        """The log-probability of every word, given its neighbours."""
-        windows, entries = self.examples(words)
+    def settle(self, words: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every word's log-probability, and the positions of the rare words, which still lack their log count."""
+        windows, entries = self.examples(words, keys)
         classes, scores = self.vocabulary.classes[entries], self.vocabulary.log_shares[entries]
         for start in range(0, len(entries), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             scores[batch] += self.network.log_probabilities(windows[batch], classes[batch])
+        return scores, np.flatnonzero(entries < _SHAPES)
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """``tail`` has the ``key`` and ``count`` of the words that the head lacks, and stays distributed.
+
+    A word seen once needs no row there, since its log count is zero.
+    """
+
+    head: Head
+    tail: DataFrame
+
+    def log_probabilities(self, words: Words) -> np.ndarray:
+        """The log-probability of every word, given its neighbours. This runs a join, so tasks cannot call it."""
+        keys = _word_keys(words)
+        scores, rare = self.head.settle(words, keys)
+        if len(rare):
+            asked = self.tail.sparkSession.createDataFrame(pa.table({"at": rare, "key": keys[rare].view(np.int64)}))
+            found = asked.join(self.tail, "key").toArrow()
+            scores[found["at"].to_numpy()] += np.log(found["count"].to_numpy())
         return scores
 
 
@@ -104,36 +134,39 @@ def train_masked_model(docs: DataFrame, settings: Settings = Settings()) -> Mask
     nothing, repeated rows count each time, and an empty table gives an untrained model.
     """
     texts = texts_of(docs)
-    vocabulary = _count_vocabulary(texts.select("text"), settings)
+    vocabulary, tail = _count_vocabulary(texts.select("text"), settings)
     sizes = (vocabulary.edge_symbol + 1, 2 * settings.radius, settings.embedding_width, settings.hidden_width)
-    model = MaskedModel(vocabulary, initial_network(*sizes, vocabulary.class_shares), settings.radius)
+    head = Head(vocabulary, initial_network(*sizes, vocabulary.class_shares), settings.radius)
 
     part = F.pmod(F.xxhash64("doc_id"), F.lit(settings.merges_per_epoch))
     merges = settings.epochs * settings.merges_per_epoch
     for merge in range(merges):
-        learn = partial(_learn, model=model, rate=settings.learning_rate * (1 - merge / merges))
+        learn = partial(_learn, head=head, rate=settings.learning_rate * (1 - merge / merges))
         due = texts.where(part == merge % settings.merges_per_epoch).select("text")
-        sums = sum_over_tasks(due, learn, 1 + len(model.network.flat()))
+        sums = sum_over_tasks(due, learn, 1 + len(head.network.flat()))
         if sums[0]:
-            model = replace(model, network=model.network.with_flat(sums[1:] / sums[0]))
-    return model
+            head = replace(head, network=head.network.with_flat(sums[1:] / sums[0]))
+    return MaskedModel(head, tail)
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` (in nats) and ``pseudo_perplexity`` of every row.
 
-    Texts of any length are scored whole, without a shuffle. A null or empty text has no tokens, a
-    likelihood of zero and a null perplexity. Rows with repeated or null ids are scored like any other.
-    A word that the model has not counted gets the mean probability of the rare words of its class.
+    Texts of any length are scored whole, and every word by its exact count. The counts of the frequent
+    words, which would be the join's hot keys, travel with the tasks; all others are joined. A word that the
+    model never saw counts as seen once. A null or empty text has no tokens, a likelihood of zero and a null
+    perplexity. Rows with repeated or null ids are scored like any other.
     """
+    texts = texts_of(docs).withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    joined = texts.mapInArrow(partial(_lookups, head=model.head), _LOOKUPS).join(model.tail, "key", "left")
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = split_words(chunk["text"])
-            sums = np.bincount(members(words.counts)[0], model.log_probabilities(words), len(chunk)).astype(float)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": words.counts, "pseudo_log_likelihood": sums})
-
-    scored = texts_of(docs).mapInArrow(score, "doc_id long, n_tokens long, pseudo_log_likelihood double")
+    # Rows are told apart by content, which a retried task repeats. Equal rows are summed together and parted again.
+    total, copies = F.sum(F.coalesce("settled", F.col("times") * F.log("count"))), F.count("settled")
+    sums = joined.groupBy("doc_id", "row_hash").agg(
+        F.max("n_tokens").alias("n_tokens"), (total / copies).alias("pseudo_log_likelihood"), copies.alias("copies")
+    )
+    parted = sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    scored = parted.select("doc_id", "n_tokens", "pseudo_log_likelihood")
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
@@ -162,21 +195,31 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed(pending)
 
 
-def _count_vocabulary(texts: DataFrame, settings: Settings) -> Vocabulary:
-    """Frequent words keep their own counts; the others are summed by shape, so that none goes uncounted."""
+def _split_counts(counts: DataFrame, settings: Settings) -> tuple[pa.Table, DataFrame]:
+    """The most frequent words in order, among them all that the network knows by name; and the other words."""
+    frequent = counts.where(F.col("count") > count_cutoff(counts, settings.counted_words)).toArrow()
+    named = max(settings.word_classes, settings.embedded_words)
+    if len(frequent) < named:
+        frequent = counts.orderBy(F.desc("count"), "key").limit(named).toArrow()
+    if not len(frequent):
+        return frequent, counts
+    frequent = frequent.sort_by([("count", "descending"), ("key", "ascending")])
+    key, count = frequent["key"][-1].as_py(), frequent["count"][-1].as_py()
+    return frequent, counts.where((F.col("count") < count) | (F.col("count") == count) & (F.col("key") > key))
+
+
+def _count_vocabulary(texts: DataFrame, settings: Settings) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary with the frequent words' counts, and the counts of all other words that were seen again."""
     partial_counts = texts.mapInArrow(_word_counts, "key long, count long")
     counts = store(partial_counts.groupBy("key").agg(F.sum("count").alias("count")))
-    is_frequent = F.col("count") > count_cutoff(counts, settings.counted_words)
-    frequent = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-    rare = counts.where(~is_frequent).groupBy(F.pmod("key", F.lit(_SHAPES))).agg(F.sum("count"), F.count("*"))
+    frequent, rare = _split_counts(counts, settings)
 
     # Every shape holds one word more than was seen, which leaves room for new ones.
     keys = frequent["key"].to_numpy()
-    tokens = np.concatenate([np.ones(_SHAPES), frequent["count"].to_numpy()])
-    types = np.ones(len(tokens))
-    for shape, token_count, type_count in rare.collect():
+    own_counts = np.concatenate([np.ones(_SHAPES), frequent["count"].to_numpy()])
+    tokens = own_counts.copy()
+    for shape, token_count in rare.groupBy(F.pmod("key", F.lit(_SHAPES))).agg(F.sum("count")).collect():
         tokens[shape] += token_count
-        types[shape] += type_count
 
     shapes = np.concatenate([np.arange(_SHAPES), keys % _SHAPES])
     ranks = np.arange(len(shapes)) - _SHAPES
@@ -185,24 +228,47 @@ def _count_vocabulary(texts: DataFrame, settings: Settings) -> Vocabulary:
     shape_classes = np.minimum(shape_ranks, settings.shape_classes - 1)
     classes = np.where(is_class, settings.shape_classes + ranks, shape_classes[shapes])
     class_tokens = np.bincount(classes, tokens)
-    return Vocabulary(
+    vocabulary = Vocabulary(
         index=KeyIndex(keys.view(np.uint64)),
         symbols=np.where(ranks < settings.embedded_words, _SHAPES + ranks, shapes),
         classes=classes,
-        log_shares=np.log(tokens / types / class_tokens[classes]),
+        log_shares=np.log(own_counts / class_tokens[classes]),
         class_shares=class_tokens / class_tokens.sum(),
     )
+    return vocabulary, rare.where(F.col("count") > 1)
 
 
-def _learn(batches: Iterable[pa.RecordBatch], model: MaskedModel, rate: float) -> np.ndarray:
+def _learn(batches: Iterable[pa.RecordBatch], head: Head, rate: float) -> np.ndarray:
     """The number of tokens in a partition, followed by that number times the weights learnt from them."""
-    network, tokens, random = model.network.with_flat(model.network.flat()), 0, np.random.default_rng(0)
+    network, tokens, random = head.network.with_flat(head.network.flat()), 0, np.random.default_rng(0)
     for chunk in text_chunks(batches):
-        windows, entries = model.examples(split_words(chunk["text"]))
+        words = split_words(chunk["text"])
+        windows, entries = head.examples(words, _word_keys(words))
         order = random.permutation(len(entries))
-        windows, classes = windows.take(order, axis=0), model.vocabulary.classes[entries[order]]
+        windows, classes = windows.take(order, axis=0), head.vocabulary.classes[entries[order]]
         for start in range(0, len(order), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             network.learn(windows[batch], classes[batch], rate * (len(classes[batch]) / _BATCH_TOKENS) ** 0.5)
         tokens += len(order)
     return tokens * np.concatenate([[1.0], network.flat()])
+
+
+def _lookups(batches: Iterable[pa.RecordBatch], head: Head) -> Iterator[pa.RecordBatch]:
+    """A row per text with what the head has ``settled``, and one per rare word with the ``times`` it is in the text."""
+    for chunk in text_chunks(batches):
+        words, ids = split_words(chunk["text"]), chunk.select(["doc_id", "row_hash"])
+        texts, keys = members(words.counts)[0], _word_keys(words)
+        scores, rare = head.settle(words, keys)
+        settled = np.bincount(texts, scores, len(chunk)).astype(float)
+        # These rows only pass through the join, and their hashes spread them over its partitions.
+        yield _lookup_rows(ids, ids["row_hash"], pa.nulls(len(chunk), pa.int64()), words.counts, settled)
+        if len(rare):
+            rare = rare[np.lexsort((keys[rare], texts[rare]))]
+            starts, ends = runs(texts[rare], keys[rare])
+            asked = rare[starts]
+            blanks = pa.nulls(len(asked), pa.int64()), pa.nulls(len(asked), pa.float64())
+            yield _lookup_rows(ids.take(texts[asked]), keys[asked].view(np.int64), ends - starts, *blanks)
+
+
+def _lookup_rows(ids: pa.RecordBatch, *columns) -> pa.RecordBatch:
+    return pa.record_batch([*ids.columns, *columns], ["doc_id", "row_hash", "key", "times", "n_tokens", "settled"])

@@ -13,7 +13,7 @@ from debtlens.llm.window_network import initial_network
 from debtlens.llm.words import split_words
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import plain
-from tests.llm.corpus import documents, given_rows, odd_rows
+from tests.llm.corpus import documents, given_rows, odd_rows, prose
 
 
 def paired_words(seed, pairs=150):
@@ -75,6 +75,21 @@ def test_odd_rows_are_scored_whole_and_alone(spark):
     assert all((row.pseudo_perplexity is None) == (row.n_tokens == 0) for row in scores)
 
 
+def test_scores_do_not_depend_on_how_many_counts_travel_with_the_tasks(spark, cluster_like):
+    rows = [(number % 5 or None, " ".join([prose(number, 30)] * (1 + number % 4))) for number in range(12)]
+    docs = documents(spark, rows + rows[:2])
+
+    def scores(counted_words):
+        settings = Settings(word_classes=4, embedded_words=20, counted_words=counted_words, merges_per_epoch=1)
+        scored = score_pseudo_likelihood(docs, train_masked_model(docs, settings))
+        return sorted((row.doc_id or 0, row.n_tokens, row.pseudo_log_likelihood) for row in scored.collect())
+
+    whole = scores(10_000)
+    assert len(whole) == 14
+    for counted_words in (0, 150):
+        np.testing.assert_allclose(scores(counted_words), whole, rtol=1e-9)
+
+
 def test_an_empty_table_gives_a_usable_model_and_no_scores(spark):
     model = train_masked_model(documents(spark, []))
     assert score_pseudo_likelihood(documents(spark, []), model).isEmpty()
