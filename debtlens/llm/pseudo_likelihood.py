@@ -1,9 +1,12 @@
 """Masked pseudo-likelihood: every word is hidden in turn and predicted from both sides.
 
-The model is factored as P(word | window) = P(class | window) * P(word | class). A window network gives
-the first factor and the corpus counts give the second, so the probabilities of all the corpus's words
-add up to one without a softmax over them. The most frequent words are classes of their own; all
+The model is factored as P(word | window) = P(class | window) * P(word | class, window), and a window
+network gives both factors by a softmax each. The most frequent words are classes of their own; all
 others are classed by their shape, which is their first byte and the punctuation that ends them.
+
+The second softmax is over the slots of a class. Its most frequent words have a slot each. The others are
+hashed to shared slots and divide them by their exact counts, so the probabilities of all the corpus's
+words add up to one, while the weights that tasks exchange keep their size.
 """
 
 from __future__ import annotations
@@ -52,20 +55,26 @@ class Settings:
     epochs: int = 1
     merges_per_epoch: int = 3
     learning_rate: float = 0.5
+    word_slots: int = 64
+    shared_slots: int = 64
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Input symbol, class and log P(word | class) of every shape, and after them of every frequent word.
+    """Input symbol, class, own slot or -1, and log count of every shape, and after them of every frequent word.
 
-    A shape's share is that of a word seen once.
+    A shape's count is that of a word seen once. ``log_slot_tokens`` has a row per class and a column per slot.
     """
 
     index: KeyIndex
     symbols: np.ndarray
     classes: np.ndarray
-    log_shares: np.ndarray
+    own_slots: np.ndarray
+    log_counts: np.ndarray
+    log_slot_tokens: np.ndarray
+    shared_slots: int
     class_shares: np.ndarray
+    slot_shares: np.ndarray
 
     @property
     def edge_symbol(self) -> int:
@@ -76,6 +85,10 @@ class Vocabulary:
         ranks = self.index.find(keys)
         return np.where(ranks < 0, keys.view(np.int64) & (_SHAPES - 1), _SHAPES + ranks)
 
+    def targets(self, keys: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class of every word, and its slot there."""
+        return self.classes[entries], _slots(keys.view(np.int64), self.own_slots[entries], self.shared_slots)
+
 
 @dataclass(frozen=True)
 class Head:
@@ -97,10 +110,11 @@ class Head:
     def settle(self, words: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every word's log-probability, and the positions of the rare words, which still lack their log count."""
         windows, entries = self.examples(words, keys)
-        classes, scores = self.vocabulary.classes[entries], self.vocabulary.log_shares[entries]
+        classes, slots = self.vocabulary.targets(keys, entries)
+        scores = self.vocabulary.log_counts[entries] - self.vocabulary.log_slot_tokens[classes, slots]
         for start in range(0, len(entries), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            scores[batch] += self.network.log_probabilities(windows[batch], classes[batch])
+            scores[batch] += self.network.log_probabilities(windows[batch], classes[batch], slots[batch])
         return scores, np.flatnonzero(entries < _SHAPES)
 
 
@@ -136,7 +150,7 @@ def train_masked_model(docs: DataFrame, settings: Settings = Settings()) -> Mask
     texts = texts_of(docs)
     vocabulary, tail = _count_vocabulary(texts.select("text"), settings)
     sizes = (vocabulary.edge_symbol + 1, 2 * settings.radius, settings.embedding_width, settings.hidden_width)
-    head = Head(vocabulary, initial_network(*sizes, vocabulary.class_shares), settings.radius)
+    head = Head(vocabulary, initial_network(*sizes, vocabulary.class_shares, vocabulary.slot_shares), settings.radius)
 
     part = F.pmod(F.xxhash64("doc_id"), F.lit(settings.merges_per_epoch))
     merges = settings.epochs * settings.merges_per_epoch
@@ -178,6 +192,11 @@ def _word_keys(words: Words) -> np.ndarray:
     return words.hashes() & ~np.uint64(_SHAPES - 1) | endings[data[words.ends - 1]] | data[words.starts]
 
 
+def _slots(keys: np.ndarray, own_slots: np.ndarray, shared_slots: int) -> np.ndarray:
+    """Each word's own slot, or else the shared one that the hash above its shape chooses."""
+    return np.where(own_slots < 0, keys // _SHAPES % shared_slots, own_slots)
+
+
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         groups = pa.concat_tables(tables).group_by("key", use_threads=False)
@@ -214,12 +233,12 @@ def _count_vocabulary(texts: DataFrame, settings: Settings) -> tuple[Vocabulary,
     counts = store(partial_counts.groupBy("key").agg(F.sum("count").alias("count")))
     frequent, rare = _split_counts(counts, settings)
 
-    # Every shape holds one word more than was seen, which leaves room for new ones.
-    keys = frequent["key"].to_numpy()
-    own_counts = np.concatenate([np.ones(_SHAPES), frequent["count"].to_numpy()])
-    tokens = own_counts.copy()
-    for shape, token_count in rare.groupBy(F.pmod("key", F.lit(_SHAPES))).agg(F.sum("count")).collect():
-        tokens[shape] += token_count
+    # A key's lowest bits decide its class and shared slot, so sums by them give the slots' exact totals.
+    cell = F.pmod("key", F.lit(_SHAPES * settings.shared_slots)).alias("cell")
+    rare_sums = rare.groupBy(cell).agg(F.sum("count").alias("tokens")).toArrow()
+    cells, cell_tokens = rare_sums["cell"].to_numpy(), rare_sums["tokens"].to_numpy()
+    keys, key_tokens = frequent["key"].to_numpy(), frequent["count"].to_numpy()
+    tokens = np.concatenate([np.bincount(cells % _SHAPES, cell_tokens, _SHAPES), key_tokens])
 
     shapes = np.concatenate([np.arange(_SHAPES), keys % _SHAPES])
     ranks = np.arange(len(shapes)) - _SHAPES
@@ -227,13 +246,28 @@ def _count_vocabulary(texts: DataFrame, settings: Settings) -> tuple[Vocabulary,
     shape_ranks = np.argsort(np.argsort(-np.bincount(shapes, tokens * ~is_class), kind="stable"))
     shape_classes = np.minimum(shape_ranks, settings.shape_classes - 1)
     classes = np.where(is_class, settings.shape_classes + ranks, shape_classes[shapes])
-    class_tokens = np.bincount(classes, tokens)
+
+    own_slots = np.full(len(shapes), -1, np.int32)
+    for number in range(settings.shape_classes):
+        owners = np.flatnonzero(classes[_SHAPES : _SHAPES + settings.embedded_words] == number)[: settings.word_slots]
+        own_slots[_SHAPES + owners] = settings.shared_slots + np.arange(len(owners))
+
+    # Every shared slot holds one word more than was seen, which leaves room for new ones.
+    slot_tokens = np.zeros((classes.max() + 1, settings.shared_slots + settings.word_slots))
+    slot_tokens[: settings.shape_classes, : settings.shared_slots] = 1
+    np.add.at(slot_tokens, (classes[cells % _SHAPES], cells // _SHAPES), cell_tokens)
+    np.add.at(slot_tokens, (classes[_SHAPES:], _slots(keys, own_slots[_SHAPES:], settings.shared_slots)), key_tokens)
+    class_tokens = slot_tokens.sum(axis=1)
     vocabulary = Vocabulary(
         index=KeyIndex(keys.view(np.uint64)),
         symbols=np.where(ranks < settings.embedded_words, _SHAPES + ranks, shapes),
         classes=classes,
-        log_shares=np.log(own_counts / class_tokens[classes]),
+        own_slots=own_slots,
+        log_counts=np.concatenate([np.zeros(_SHAPES), np.log(key_tokens)]),
+        log_slot_tokens=np.log(np.maximum(slot_tokens, 1)),
+        shared_slots=settings.shared_slots,
         class_shares=class_tokens / class_tokens.sum(),
+        slot_shares=(slot_tokens / class_tokens[:, None])[: settings.shape_classes],
     )
     return vocabulary, rare.where(F.col("count") > 1)
 
@@ -243,12 +277,14 @@ def _learn(batches: Iterable[pa.RecordBatch], head: Head, rate: float) -> np.nda
     network, tokens, random = head.network.with_flat(head.network.flat()), 0, np.random.default_rng(0)
     for chunk in text_chunks(batches):
         words = split_words(chunk["text"])
-        windows, entries = head.examples(words, _word_keys(words))
+        keys = _word_keys(words)
+        windows, entries = head.examples(words, keys)
         order = random.permutation(len(entries))
-        windows, classes = windows.take(order, axis=0), head.vocabulary.classes[entries[order]]
+        windows, (classes, slots) = windows.take(order, axis=0), head.vocabulary.targets(keys[order], entries[order])
         for start in range(0, len(order), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            network.learn(windows[batch], classes[batch], rate * (len(classes[batch]) / _BATCH_TOKENS) ** 0.5)
+            batch_rate = rate * (len(classes[batch]) / _BATCH_TOKENS) ** 0.5
+            network.learn(windows[batch], classes[batch], batch_rate, slots[batch])
         tokens += len(order)
     return tokens * np.concatenate([[1.0], network.flat()])
 

@@ -1,20 +1,32 @@
-"""A small network that predicts the class of a hidden token from the symbols on both sides of it."""
+"""A small network that predicts a hidden token's class, and its slot there, from the symbols on both sides of it."""
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+# What an empty slot starts with, so that its bias is finite and can be averaged.
+_LEAST_SHARE = 1e-12
+
+# Logits up to this size can be exponentiated in single precision as they are.
+_SAFE_LOGIT = 60
+
 
 class WindowNetwork(NamedTuple):
-    """Concatenated embeddings of a window, one tanh layer and a softmax over the classes."""
+    """Concatenated embeddings of a window, one tanh layer and a softmax over the classes.
+
+    Each of the first ``len(slot_bias)`` classes has a second softmax of its own, over its slots.
+    """
 
     embeddings: np.ndarray
     hidden_weights: np.ndarray
     hidden_bias: np.ndarray
     output_weights: np.ndarray
     output_bias: np.ndarray
+    slot_weights: np.ndarray
+    slot_bias: np.ndarray
 
     def flat(self) -> np.ndarray:
         """All weights as one vector."""
@@ -25,18 +37,25 @@ class WindowNetwork(NamedTuple):
         parts = np.split(vector.astype(np.float32), np.cumsum([weights.size for weights in self])[:-1])
         return self._make(part.reshape(weights.shape) for part, weights in zip(parts, self))
 
-    def log_probabilities(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log-probability of each class, given the row of ``windows`` beside it."""
-        logits = self._forward(windows)[-1]
-        return logits[np.arange(len(classes)), classes] - np.log(np.exp(logits).sum(axis=1))
+    def log_probabilities(
+        self, windows: np.ndarray, classes: np.ndarray, slots: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The log-probability of each class, or of each class and slot, given the row of ``windows`` beside it."""
+        _, hidden, logits = self._forward(windows)
+        scores = _log_softmax(logits, classes)
+        if slots is not None:
+            at, groups = self._by_class(classes)
+            scores[at] += _log_softmax(self._slot_logits(hidden[at], classes[at], groups), slots[at])
+        return scores
 
-    def learn(self, windows: np.ndarray, classes: np.ndarray, rate: float) -> None:
+    def learn(self, windows: np.ndarray, classes: np.ndarray, rate: float, slots: np.ndarray | None = None) -> None:
         """One step of gradient descent on the mean cross-entropy, in place."""
         inputs, hidden, logits = self._forward(windows)
-        output_error = np.exp(logits, out=logits)
-        output_error /= output_error.sum(axis=1, keepdims=True)
-        output_error[np.arange(len(classes)), classes] -= 1
-        hidden_error = (output_error @ self.output_weights.T) * (1 - hidden * hidden)
+        output_error = _softmax_error(logits, classes)
+        hidden_error = output_error @ self.output_weights.T
+        if slots is not None:
+            self._learn_slots(hidden, hidden_error, classes, slots, rate)
+        hidden_error *= 1 - hidden * hidden
         symbols, width = windows.ravel(), self.embeddings.shape[1]
         input_error = (hidden_error @ self.hidden_weights.T).reshape(-1, width)
 
@@ -55,12 +74,48 @@ class WindowNetwork(NamedTuple):
         hidden = np.tanh(inputs @ self.hidden_weights + self.hidden_bias)
         logits = hidden @ self.output_weights
         logits += self.output_bias
-        logits -= logits.max(axis=1, keepdims=True)
         return inputs, hidden, logits
 
+    def _by_class(self, classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """The positions of the tokens whose class has slots, sorted by class, and each class's stretch of them."""
+        order = np.argsort(classes)
+        bounds = np.searchsorted(classes[order], np.arange(len(self.slot_bias) + 1)).tolist()
+        groups = [(number, slice(start, end)) for number, (start, end) in enumerate(pairwise(bounds)) if start < end]
+        return order[: bounds[-1]], groups
+
+    def _slot_logits(self, hidden: np.ndarray, classes: np.ndarray, groups: list[tuple[int, slice]]) -> np.ndarray:
+        logits = np.empty((len(hidden), self.slot_bias.shape[1]), np.float32)
+        for number, rows in groups:
+            hidden[rows].dot(self.slot_weights[number], out=logits[rows])
+        logits += self.slot_bias.take(classes, axis=0)
+        return logits
+
+    def _learn_slots(
+        self, hidden: np.ndarray, hidden_error: np.ndarray, classes: np.ndarray, slots: np.ndarray, rate: float
+    ) -> None:
+        """The second level's part of a step. What it passes back is added to ``hidden_error``."""
+        at, groups = self._by_class(classes)
+        hidden = hidden[at]
+        error = _softmax_error(self._slot_logits(hidden, classes[at], groups), slots[at])
+        passed_back = np.empty_like(hidden)
+        for number, rows in groups:
+            weights, bias, class_error = self.slot_weights[number], self.slot_bias[number], error[rows]
+            class_error.dot(weights.T, out=passed_back[rows])
+            # A class sees only its part of a batch, so the step is larger for a rare one.
+            class_error *= rate / (len(class_error) * len(classes)) ** 0.5
+            weights -= hidden[rows].T.dot(class_error)
+            bias -= class_error.sum(axis=0)
+        hidden_error[at] += passed_back
+
+
+def initial_network(
+    symbols: int, window: int, width: int, hidden: int, class_shares: np.ndarray, slot_shares: np.ndarray | None = None
+) -> WindowNetwork:
+    """An untrained network, which predicts about the ``class_shares`` whatever it sees.
 
-def initial_network(symbols: int, window: int, width: int, hidden: int, class_shares: np.ndarray) -> WindowNetwork:
-    """An untrained network, which predicts about the ``class_shares`` whatever it sees."""
+    ``slot_shares`` has a row for each of the first classes, with the shares of its slots in it.
+    """
+    slot_shares = np.ones((0, 1)) if slot_shares is None else slot_shares
     random = np.random.default_rng(0)
     weights = (
         random.normal(0, 0.3, (symbols, width)),
@@ -68,5 +123,28 @@ def initial_network(symbols: int, window: int, width: int, hidden: int, class_sh
         np.zeros(hidden),
         random.normal(0, 0.1, (hidden, len(class_shares))),
         np.log(class_shares),
+        np.zeros((len(slot_shares), hidden, slot_shares.shape[1])),
+        np.log(np.maximum(slot_shares, _LEAST_SHARE)),
     )
     return WindowNetwork(*(part.astype(np.float32) for part in weights))
+
+
+def _in_range(logits: np.ndarray) -> np.ndarray:
+    """Logits with the same softmax that are safe to exponentiate. Row maxima are slow, so they are a last resort."""
+    if logits.max(initial=0) > _SAFE_LOGIT or logits.min(initial=0) < -_SAFE_LOGIT:
+        logits -= logits.max(axis=1, keepdims=True)
+    return logits
+
+
+def _log_softmax(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The log-probability of each row's target. Overwrites ``logits``."""
+    chosen = _in_range(logits)[np.arange(len(targets)), targets]
+    return chosen - np.log(np.einsum("ij->i", np.exp(logits, out=logits)))
+
+
+def _softmax_error(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The gradient of each row's cross-entropy. Overwrites ``logits``."""
+    error = np.exp(_in_range(logits), out=logits)
+    error /= np.einsum("ij->i", error)[:, None]
+    error[np.arange(len(targets)), targets] -= 1
+    return error

@@ -44,6 +44,41 @@ def test_a_step_follows_the_numerical_gradient():
     np.testing.assert_allclose((network.flat() - before) / 0.1, slopes, atol=1e-3)
 
 
+def test_a_step_of_both_levels_follows_the_numerical_gradient():
+    network = initial_network(9, 4, 3, 5, np.full(6, 1 / 6), np.full((4, 3), 1 / 3))
+    network = network.with_flat(np.random.default_rng(1).normal(0, 0.4, len(network.flat())))
+    windows, classes, slots, before = np.array([[1, 4, 7, 2]]), np.array([3]), np.array([1]), network.flat()
+
+    def score(index, shift):
+        moved = network.with_flat(before + shift * (np.arange(len(before)) == index))
+        return moved.log_probabilities(windows, classes, slots)[0]
+
+    slopes = [(score(index, 0.01) - score(index, -0.01)) / 0.02 for index in range(len(before))]
+    network.learn(windows, classes, rate=0.1, slots=slots)
+    np.testing.assert_allclose((network.flat() - before) / 0.1, slopes, atol=1e-3)
+
+
+@pytest.mark.parametrize("shift", [-200, 50, 200])
+def test_shifting_all_logits_changes_no_probability(shift):
+    network = initial_network(9, 4, 3, 5, np.full(6, 1 / 6), np.full((4, 3), 1 / 3))
+    shifted = network._replace(output_bias=network.output_bias + shift, slot_bias=network.slot_bias + shift)
+    example = np.array([[1, 4, 7, 2], [0, 3, 3, 8]]), np.array([5, 3]), np.array([0, 1])
+    np.testing.assert_allclose(shifted.log_probabilities(*example), network.log_probabilities(*example), atol=1e-4)
+
+
+def test_the_window_tells_words_of_one_shape_apart_even_if_they_are_not_embedded(spark):
+    def triples(seed):
+        """Made-up text in which each cue stands on both sides of its own word."""
+        return " ".join(f"cue{kind} word{kind} cue{kind}" for kind in random.Random(seed).choices(range(4), k=100))
+
+    docs = documents(spark, [(number, triples(number)) for number in range(400)]).repartition(1)
+    model = train_masked_model(docs, Settings(word_classes=0, embedded_words=4, merges_per_epoch=1))
+    fluent = log_probabilities(model, "cue2 cue0 word0 cue0 cue1 word1 cue1 cue3")
+    swapped = log_probabilities(model, "cue2 cue0 word1 cue0 cue1 word0 cue1 cue3")
+    assert np.exp(fluent[[2, 5]]).min() > 0.8 and np.exp(swapped[[2, 5]]).max() < 0.1
+    assert fluent.sum() > swapped.sum() + 4
+
+
 def test_held_out_words_are_predicted_from_either_side(model):
     scores = log_probabilities(model, paired_words("held out"))
     from_the_right, from_the_left = np.exp(scores[::2].mean()), np.exp(scores[1::2].mean())
