@@ -5,6 +5,7 @@ Filters, joins and labels are applied to the wide rows, before the year columns
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,9 @@ DESCRIPTION = [*IDENTIFIERS, *COUNTRY_ATTRIBUTES, *SERIES_ATTRIBUTES, "measure_t
 # The order of ``debt_id``: year, country name and series name, then all other columns.
 PANEL_ORDER = list(dict.fromkeys(["year", "country_name", "series_name", *PANEL_COLUMNS]))
 
+# One task sorts about this many selected rows at most, however few shuffle partitions the session has.
+_ROWS_PER_SLICE = 100_000
+
 
 def require_columns(rows: DataFrame, names: Sequence[str], table: str) -> None:
     missing = [name for name in names if name not in rows.columns]
@@ -190,7 +194,8 @@ def number_panel(selected: DataFrame, release: Release, years: Sequence[int]) ->
     rows = _split_rivals(describe_rows(stored, release.country_meta, release.series_meta), stored)
     order = [name for name in [*PANEL_ORDER, "hash"] if name in rows.columns]
     nulls_last = F.expr(f"struct({', '.join(f'{name} IS NULL, {name}' for name in order)})")
-    numbered = number_cells(rows, nulls_last, DESCRIPTION, _amounts(F.col("cells")), len(years), "debt_id")
+    slices = math.ceil(stored.count() / _ROWS_PER_SLICE)
+    numbered = number_cells(rows, nulls_last, DESCRIPTION, _amounts(F.col("cells")), len(years), "debt_id", slices)
     return numbered.withColumns(cell_as_observation(years)).select("debt_id", *PANEL_COLUMNS)
 
 

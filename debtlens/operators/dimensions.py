@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from debtlens.config import END_YEAR, START_YEAR
 from debtlens.datasets import Release, Star
 from debtlens.operators import cleaning
 from debtlens.operators.ordering import top_per_group
-from debtlens.schemas import COUNTRIES, FACTS, INDICATORS, LONG_TABLE, LONG_TO_STAR_NAMES
+from debtlens.schemas import COUNTRIES, FACTS, INDICATORS, LONG_TABLE, LONG_TO_STAR_NAMES, STAR_TO_LONG_NAMES
 from debtlens.sources.storage import materialize
 
 
@@ -41,16 +43,27 @@ def _first_rows(rows: DataFrame, code: str) -> DataFrame:
     return top_per_group(keyed, ["_code"], order, 1).drop("position", "_code")
 
 
+def _first_descriptions(panel: DataFrame, code: str, names: Sequence[str]) -> DataFrame:
+    """The named columns of each code's first row.
+
+    A numbered panel is reduced to its distinct descriptions and their first ids, so that only those are sorted.
+    """
+    if "debt_id" in panel.columns:
+        panel = panel.groupBy(*names).agg(F.min("debt_id").alias("debt_id"))
+    return _first_rows(panel, code).select(*names)
+
+
 def country_dimension(panel: DataFrame) -> DataFrame:
     """One row per country code of a panel, numbered or not, sorted by name."""
-    countries = _first_rows(panel, "country_code").select(*COUNTRIES.names)
+    countries = _first_descriptions(panel, "country_code", COUNTRIES.names)
     return countries.orderBy(F.asc_nulls_last("country_name"), "country_code")
 
 
 def indicator_dimension(panel: DataFrame) -> DataFrame:
     """One row per series code of a panel, numbered or not, sorted by name."""
-    series = _first_rows(panel, "series_code").withColumnsRenamed(LONG_TO_STAR_NAMES)
-    return series.select(*INDICATORS.names).orderBy("indicator_name", "indicator_code")
+    names = [STAR_TO_LONG_NAMES.get(name, name) for name in INDICATORS.names]
+    series = _first_descriptions(panel, "series_code", names).withColumnsRenamed(LONG_TO_STAR_NAMES)
+    return series.orderBy("indicator_name", "indicator_code")
 
 
 def fact_table(panel: DataFrame) -> DataFrame:

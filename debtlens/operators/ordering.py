@@ -59,15 +59,19 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return sliced.select((F.get(constant_array(starts), _SLICE) + F.col(_OFFSET)).alias(name), *rows.columns)
 
 
-def number_cells(rows: DataFrame, key: Column, keep: Sequence[str], cells: Column, width: int, name: str) -> DataFrame:
+def number_cells(
+    rows: DataFrame, key: Column, keep: Sequence[str], cells: Column, width: int, name: str, min_slices: int = 1
+) -> DataFrame:
     """Explode an array of ``width`` cells into ``index`` and ``cell``, numbering the non-null ones from 1.
 
     Numbers run through the first cells of all rows by ascending ``key``, then through the second ones, and
     so on. The rows are shuffled once and stored unexploded, so the ``keep`` columns don't move per cell.
+    They are sorted in a slice per shuffle partition, or in ``min_slices`` if those are more.
     """
+    slices = max(min_slices, shuffle_partitions(rows.sparkSession))
     so_far = Window.partitionBy(_SLICE).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = F.array(*(F.expr(f"count(_cells[{index}])").over(so_far) for index in range(width)))
-    sliced = _slice_per_task(_with_slice(rows, key)).withColumns({_KEY: key, "_cells": cells})
+    sliced = _slice_per_task(_with_slice(rows, key, slices), slices).withColumns({_KEY: key, "_cells": cells})
     counted = materialize(sliced.select(*keep, _SLICE, "_cells", counts.alias("_counts")))
 
     # Counts only grow within a slice, so their greatest array is that of its last row.
@@ -164,10 +168,10 @@ def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _OFFSET: offset}))
 
 
-def _with_slice(rows: DataFrame, key: Column) -> DataFrame:
+def _with_slice(rows: DataFrame, key: Column, slices: int) -> DataFrame:
     """Add the number of each row's slice without moving it, by a binary search among sampled keys."""
     spark, keyed = rows.sparkSession, rows.withColumn(_KEY, key)
-    sample = keyed.select(_KEY).orderBy(F.xxhash64(_KEY)).limit(_SAMPLES_PER_SLICE * shuffle_partitions(spark) - 1)
+    sample = keyed.select(_KEY).orderBy(F.xxhash64(_KEY)).limit(_SAMPLES_PER_SLICE * slices - 1)
     spaced = F.filter(F.sort_array(F.collect_list(_KEY)), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
     chosen = sample.agg(spaced.alias("bounds")).toArrow()
     bounds, sliced = spark.createDataFrame(chosen).scalar(), keyed.withColumn(_SLICE, F.lit(0))
@@ -178,9 +182,9 @@ def _with_slice(rows: DataFrame, key: Column) -> DataFrame:
     return sliced.drop(_KEY)
 
 
-def _slice_per_task(sliced: DataFrame) -> DataFrame:
+def _slice_per_task(sliced: DataFrame, slices: int | None = None) -> DataFrame:
     """Give every slice a task of its own; hashing the slice numbers would let several collide."""
-    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+    return sliced.repartitionById(slices or shuffle_partitions(sliced.sparkSession), _SLICE)
 
 
 def _pieces(sliced: DataFrame, keys: Sequence[str], *summary: Column) -> DataFrame:

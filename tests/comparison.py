@@ -67,6 +67,11 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def steps_of(plan: str) -> list[str]:
+    """The names of a plan's operators, each after those that it reads from."""
+    return re.findall(r"^\(\d+\) (\w+)", plan, re.M)
+
+
 def assert_plans_scale(plans: Sequence[str], arrow_allowed: bool = True) -> None:
     """No cross join, no row-at-a-time Python and no window over all rows; if asked, no Python at all."""
     assert plans

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from debtlens import Release
 from debtlens.operators import cleaning, dimensions, quality
 from debtlens.sources.tables import RELEASE_TABLES, read_release
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of, steps_of
 from tests.samples import TOTAL, frame, wide_row
 
 
@@ -109,3 +109,22 @@ def test_each_raw_row_gets_the_first_outcome_that_applies(spark):
         "no_metadata": 1,
         "no_region": 1,
     }
+
+
+def test_dimensions_sort_descriptions_and_not_observations(spark):
+    renamed = wide_row(y2010="1", y2012="3") | {"country_name": "Zed", "series_name": "Old debt (current US$)"}
+    panel = cleaning.clean_panel(release_of(spark, [wide_row(y2011="2", y2012="4"), renamed]))
+    countries, indicators = dimensions.country_dimension(panel), dimensions.indicator_dimension(panel)
+    for dimension in (countries, indicators):
+        steps = steps_of(plan_of(dimension))
+        assert "HashAggregate" in steps[: steps.index("Sort")]
+    assert rows_of(countries.select("country_code", "country_name")) == [("AAA", "Zed")]
+    assert rows_of(indicators.select("indicator_code", "indicator_name")) == [(TOTAL, "Old debt (current US$)")]
+
+
+def test_a_larger_release_is_numbered_in_more_slices(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "_ROWS_PER_SLICE", 100)
+    wide = [wide_row(series=f"S{at:04}", y2010=str(at + 1), y2011=str(at + 2_001)) for at in range(2_000)]
+    panel = cleaning.clean_panel(release_of(spark, wide))
+    assert len(panel.inputFiles()) == 20
+    assert_same_rows(panel.select("debt_id", "debt_value_usd"), [(number, number) for number in range(1, 4_001)])
