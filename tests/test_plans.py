@@ -10,7 +10,7 @@ from debtlens.queries import analytics, dashboard, deliveries, release, report,
 from debtlens.session import session_settings
 from debtlens.sources.tables import read_star
 from debtlens.sources.warehouse import write_partitioned_facts
-from tests.comparison import assert_plans_scale, plan_of, rows_of, scans_of
+from tests.comparison import assert_plans_scale, plan_of, rows_of, scans_of, steps_of
 from tests.conftest import CLUSTER_LIKE
 from tests.samples import fact, write_tables
 
@@ -94,3 +94,10 @@ def test_no_join_task_gets_all_of_a_hot_country_in_a_plain_session(spark, tmp_pa
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):
     assert "row_number(), 15, Partial" in plan_of(dashboard.slice_top_countries(spark, small_dir))
     assert "TakeOrderedAndProject" in plan_of(analytics.highest_countries(spark, small_dir))
+
+
+def test_reporting_from_a_release_never_sorts_its_observations(spark, small_dir, executed_plans):
+    release.report_from_release(spark, small_dir).toArrow()
+    on_the_panel = [steps_of(plan) for plan in executed_plans if "posexplode(_cells" in plan]
+    sorting = [steps for steps in on_the_panel if "Sort" in steps]
+    assert sorting and all("HashAggregate" in steps[: steps.index("Sort")] for steps in sorting)
