@@ -6,6 +6,7 @@ arrays below by the number of years or of indicators, however many rows a countr
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,9 @@ from debtlens.operators.ordering import with_rank
 from debtlens.operators.scalars import attach
 from debtlens.schemas import MONEY, MONEY_SUM, OBSERVATION_KEY, SERIES_KEY, VALUE, YEAR, year_column
 
+# One task pivots about this many facts at most, however few shuffle partitions the session has.
+_FACTS_PER_TASK = 500_000
+
 
 def amounts(facts: DataFrame) -> DataFrame:
     """One amount per country, indicator and year."""
@@ -34,10 +38,14 @@ def country_amounts(debt: DataFrame) -> DataFrame:
 def amounts_by_year(facts: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
     """One row per key with an amount column per year, null where the year has no rows.
 
-    Conditional sums take one shuffle, where ``pivot`` takes two.
+    Conditional sums take one shuffle, where ``pivot`` takes two. The narrow facts are shuffled before they are
+    summed: stored by year, nearly every one that a task reads has a key of its own, and would hold a sum for
+    every year. They are counted first, so that the number of tasks follows their number.
     """
     sums = [F.expr(f"sum({VALUE}) FILTER (WHERE year = {year}) AS {year_column(year)}") for year in years]
-    return facts.where(F.col("year").between(years[0], years[-1])).groupBy(*keys).agg(*sums)
+    taken = facts.where(F.col("year").between(years[0], years[-1])).select(*keys, "year", VALUE)
+    tasks = max(math.ceil(taken.count() / _FACTS_PER_TASK), facts.sparkSession.sparkContext.defaultParallelism)
+    return taken.repartition(tasks, *keys).groupBy(*keys).agg(*sums)
 
 
 def _year_before(column: str, keys: Sequence[str]) -> Column:
