@@ -1,9 +1,9 @@
 """A quality classifier: perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-Smoothing follows Chen and Goodman (1998). The model is stored as one weight per n-gram: what having
-seen it adds to the log-probability of its last word, plus its log back-off weight as the context of
-the next word. A text's log-probability is then a constant per token plus the weights of its n-grams,
-so scoring is one join and one sum, and an n-gram that the model lacks needs no row at all.
+Smoothing follows Chen and Goodman (1998). The model holds the exact count of every n-gram, in shards
+whose number grows with the trusted text. What spans shards, the counts of words and of the contexts
+that end in a very frequent word, is summed by Spark and joined back. To score a corpus, every token is
+shuffled to the one shard that can know it, and the shards' answers are summed per document.
 """
 
 from __future__ import annotations
@@ -15,20 +15,24 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from debtlens.llm import ngram_shards
+from debtlens.llm.blocks import BLOCKS, rows_to_blocks
 from debtlens.llm.columns import or_empty, texts_of
-from debtlens.llm.gather import store
-from debtlens.llm.lookup import BloomFilter, KeyIndex, count_cutoff
-from debtlens.llm.words import Words, members, split_words, text_chunks
-from debtlens.sources.storage import small_frame
+from debtlens.llm.gather import store, store_outcome, sum_over_tasks
+from debtlens.llm.lookup import BloomFilter, count_cutoff
+from debtlens.llm.ngram_shards import CONTEXTS, GRAMS, MARK, TALLIES, TOKENS, WORDS, Layout, Smoothing
+from debtlens.llm.words import members
+from debtlens.session import shuffle_partitions
+from debtlens.sources.storage import Intermediates, small_frame
 
-# Stand-ins for the hashes of the marks before and after a text.
-_BEGIN, _END = 0x243F6A8885A308D3, 0x13198A2E03707344
+# So many of the most frequent words get a short code. That saves space and changes no count.
+_CODED_WORDS = 1 << 18
 
-# An n-gram's key combines its word hashes, each rotated by this many bits per step from the last word.
-_ROTATION = 13
+# Up to this many tokens are scored in one sweep over the texts.
+_TOKENS_PER_SWEEP = 1 << 24
 
 # Discounts for counts of one, two and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -36,22 +40,43 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Quantiles are taken over log-perplexities rounded up to this step.
 _QUANTILE_STEP = 0.001
 
-_LOOKUPS = "doc_id long, gram long, n_tokens long, settled double"
+_WORD_PARTS = "shard long, word long, adjusted long"
+_CONTEXT_PARTS = ", ".join(f"{name} long" for name in ("shard", "context", "length", "common", *TALLIES))
+_SUMS = "doc_id long, n_tokens long, log_probability double"
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``weights`` has a row of ``gram``, ``weight`` and ``count`` per n-gram, and stays distributed."""
+    """The tables stay distributed: ``grams`` and ``contexts`` as blocks per shard, ``words`` as a row per word."""
 
-    order: int
-    weights: DataFrame
-    unknown_log_probability: float
+    layout: Layout
+    smoothing: Smoothing
+    grams: DataFrame
+    words: DataFrame
+    contexts: DataFrame
+
+    @property
+    def order(self) -> int:
+        return self.layout.order
+
+
+def trusted_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of all documents among ``trusted_ids``. A Bloom filter spares the others the join."""
+    ids = trusted_ids.select(F.col("doc_id").cast("long")).dropna()
+    wanted = BloomFilter(ids.select(F.xxhash64("doc_id")))
+
+    def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns("key").take(wanted.passing(batch["key"].to_numpy().view(np.uint64)))
+
+    keyed = texts_of(docs).withColumn("key", F.xxhash64("doc_id"))
+    return keyed.mapInArrow(candidates, "doc_id long, text string").join(ids, "doc_id", "left_semi")
 
 
 def trusted_sample(
     docs: DataFrame, trusted_ids: DataFrame, max_documents: int = 20_000, max_bytes: int = 1 << 23
 ) -> DataFrame:
-    """Whole documents to train on: a repeatable random choice among ``trusted_ids`` within both bounds."""
+    """Whole documents for a trial run: a repeatable random choice among ``trusted_ids`` within both bounds."""
     lot = F.xxhash64("doc_id")
     ids = trusted_ids.select(F.col("doc_id").cast("long")).dropna().distinct()
     drawn = texts_of(docs).join(F.broadcast(ids.orderBy(lot).limit(max_documents)), "doc_id")
@@ -64,61 +89,45 @@ def trusted_sample(
     return texts_of(docs).join(F.broadcast(small_frame(docs.sparkSession, chosen, ids.schema)), "doc_id")
 
 
-def train_ngram_model(trusted: DataFrame, order: int = 3) -> NgramModel:
-    """Estimate the model from all of ``trusted``, by grouping and joining its n-gram counts.
+def train_ngram_model(trusted: DataFrame, order: int = 3, shard_tokens: int = 1 << 19) -> NgramModel:
+    """Count the n-grams of all of ``trusted``, in a shard per ``shard_tokens`` and at least one per shuffle partition.
 
     Texts without words are skipped and repeated rows count each time. Without any words the model
-    gives every token probability one.
+    gives every token probability one. The number of shards changes no score.
     """
     if order < 1:
         raise ValueError("The order of an n-gram model is at least 1.")
-    # w0 is the predicted word, w1 the one before it, and so on.
-    names = [f"w{back}" for back in range(order)]
-    schema = ", ".join(f"{name} long" for name in names)
-    grams = texts_of(trusted).mapInArrow(partial(_training_grams, names=names), schema)
-    levels = [store(grams.groupBy(*names).count()).withColumn("adjusted", F.col("count"))]
-    for length in range(order - 1, 0, -1):
-        # Lower orders count the different words seen before them; before a text's start there are none.
-        extensions = F.when(F.col(names[length - 1]) == _BEGIN, F.col("count")).otherwise(1)
-        sums = [F.sum("count").alias("count"), F.sum(extensions).alias("adjusted")]
-        levels.insert(0, store(levels[0].groupBy(*names[:length]).agg(*sums)))
-
-    lower, unknown = _unigrams(levels[0])
-    entries = [lower.select(_gram_key(names[:1]), "count", "gain", F.lit(None).cast("double").alias("backoff"))]
-    for length, level in enumerate(levels[1:], 2):
-        lower = store(_interpolate(level, lower, names[:length]))
-        entries.append(lower.select(_gram_key(names[:length]), "count", "gain"))
-        entries.append(lower.select(_gram_key(names[1:length]), F.col("context_count").alias("count"), "backoff"))
-    weight = F.zeroifnull(F.max("gain")) + F.zeroifnull(F.log(F.max("backoff")))
-    merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), entries).groupBy("gram")
-    return NgramModel(order, store(merged.agg(weight.alias("weight"), F.max("count").alias("count"))), unknown)
-
-
-def score_perplexity(docs: DataFrame, model: NgramModel, head_size: int = 1 << 18) -> DataFrame:
+    texts = texts_of(trusted)
+    layout = _choose_layout(texts, order, shard_tokens)
+    dealt = texts.mapInArrow(partial(ngram_shards.deal_grams, layout=layout), BLOCKS)
+    by_shard = dealt.repartitionById(layout.n_shards, "shard").sortWithinPartitions("shard")
+    grams = store(by_shard.mapInArrow(ngram_shards.merge_grams, BLOCKS))
+
+    word_parts = grams.mapInArrow(partial(ngram_shards.word_parts, order=order), _WORD_PARTS)
+    words = store(_sums(word_parts, ["word"], ["adjusted"]))
+
+    parts = grams.mapInArrow(partial(ngram_shards.context_parts, order=order, n_split=layout.n_split), _CONTEXT_PARTS)
+    with Intermediates(trusted.sparkSession) as steps:
+        totals = store(_sums(parts, ["context", "length", "common"], TALLIES))
+    answered = parts.select("shard", "context").join(totals, "context").select("shard", "context", *TALLIES)
+    contexts = store(answered.mapInArrow(rows_to_blocks, BLOCKS))
+    smoothing = _smoothing(order, grams, words, totals.where("common = 1"))
+    steps.remove()
+    return NgramModel(layout, smoothing, grams, words, contexts)
+
+
+def score_perplexity(docs: DataFrame, model: NgramModel, head_size: int = 1 << 18, max_sweeps: int = 5) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``log_probability`` (in nats) and ``perplexity`` of every document.
 
-    The model's ``head_size`` most frequent n-grams, which would be the join's hot keys, travel with the
-    tasks. All others are sharded by key and joined; a Bloom filter holds back the n-grams that no
-    shard has. Tokens are the words of the whole text and an end mark. A null or empty text has no
+    The counts of the ``head_size`` most frequent words, which most shards need, travel with the tasks, and
+    all others are joined. A large corpus is read up to ``max_sweeps`` times, each time for some of the shards,
+    so that only a part of its tokens is on disk at once. Neither setting changes a score.
+
+    Tokens are the words of the whole text and an end mark. A null or empty text has no
     tokens and a null perplexity. Rows that share an id, null included, are scored together as one
     document, so repeating a row leaves its perplexity as it is. An empty table gives no rows.
     """
-    in_every_text = F.col("gram").isin(_opening_keys(model.order).view(np.int64).tolist())
-    in_head = in_every_text | (F.col("count") > count_cutoff(model.weights, head_size))
-    head = model.weights.where(in_head).select("gram", "weight").toArrow()
-    shards = model.weights.where(~in_head).select("gram", "weight")
-    look_up = partial(
-        _lookups,
-        order=model.order,
-        unknown=model.unknown_log_probability,
-        head=KeyIndex(head["gram"].to_numpy().view(np.uint64)),
-        head_weights=np.append(head["weight"].to_numpy(), 0.0),
-        sharded=BloomFilter(shards.select("gram")),
-    )
-    joined = texts_of(docs).mapInArrow(look_up, _LOOKUPS).join(shards, "gram", "left")
-    sums = joined.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.coalesce("settled", "weight")).alias("log_probability")
-    )
+    sums = store_outcome(docs.sparkSession, partial(_sum_scores, texts_of(docs), model, head_size, max_sweeps))
     return sums.withColumn("perplexity", F.exp(-F.try_divide("log_probability", "n_tokens")))
 
 
@@ -148,98 +157,84 @@ def classify_by_perplexity(docs: DataFrame, model: NgramModel, keep_quantile: fl
     )
 
 
-def _histories(words: Words, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """For every token, its text; and the hashes of the tokens 0, 1, ... ``order - 1`` places before it."""
-    texts, places = members(words.counts + (words.counts > 0))
-    tokens = np.full(len(texts), _END, np.uint64)
-    tokens[places < words.counts[texts]] = words.hashes()
-    return texts, [np.where(places < back, np.uint64(_BEGIN), np.roll(tokens, back)) for back in range(order)]
-
-
-def _training_grams(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        _, columns = _histories(split_words(chunk["text"]), len(names))
-        yield pa.record_batch({name: column.view(np.int64) for name, column in zip(names, columns)})
+def _sums(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
 
 
-def _gram_key(names: Sequence[str]) -> Column:
-    """The key that ``_gram_keys`` gives the n-gram of these word columns, last word first."""
-    turns = ((name, _ROTATION * back % 64) for back, name in enumerate(names))
-    return F.expr(" ^ ".join(f"({name} << {bits} | {name} >>> {64 - bits})" for name, bits in turns)).alias("gram")
+def _choose_layout(texts: DataFrame, order: int, shard_tokens: int) -> Layout:
+    with Intermediates(texts.sparkSession) as steps:
+        counts = store(_sums(texts.mapInArrow(ngram_shards.count_words, "word long, count long"), ["word"], ["count"]))
+    is_mark = F.col("word") == MARK
+    tokens, marks = (total or 0 for total in counts.agg(F.sum("count"), F.sum(F.when(is_mark, F.col("count")))).first())
+    frequent = counts.where(~is_mark & (F.col("count") > count_cutoff(counts, _CODED_WORDS))).toArrow()
+    steps.remove()
+    ranked = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+    n_shards = max(shuffle_partitions(texts.sparkSession), math.ceil(tokens / shard_tokens))
+    shares = np.append(marks, ranked["count"].to_numpy()) / max(tokens, 1)
+    return Layout(order, n_shards, ranked["word"].to_numpy().view(np.uint64), shares)
 
 
-def _gram_keys(columns: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-    """Keys of the n-grams of length 1, 2, ... that end at every token."""
-    keys = np.uint64(0)
-    for back, column in enumerate(columns):
-        bits = _ROTATION * back % 64
-        keys = keys ^ (column << bits | column >> (-bits % 64))
-        yield keys
-
-
-def _opening_keys(order: int) -> np.ndarray:
-    """Keys of the contexts of a text's first word."""
-    return np.array(list(_gram_keys([np.uint64([_BEGIN])] * (order - 1))), np.uint64).ravel()
-
-
-def _discount(level: DataFrame) -> Column:
-    """What each n-gram gives up of its count, from how many of its order were seen one to four times."""
-    seen = level.agg(*(F.count_if(F.col("adjusted") == times) for times in range(1, 5))).first()
-    discounts = _FALLBACK_DISCOUNTS
+def _discounts(seen: Sequence[float]) -> list[float]:
+    """What an n-gram gives up of a count of none, one, two or more, from how many were seen one to four times."""
     if all(seen):
         scale = seen[0] / (seen[0] + 2 * seen[1])
         estimates = [times - (times + 1) * scale * seen[times] / seen[times - 1] for times in (1, 2, 3)]
-        discounts = estimates if min(estimates) > 0 else discounts
-    return F.element_at(F.array(*map(F.lit, discounts)), F.least("adjusted", F.lit(3)).cast("int"))
-
-
-def _unigrams(level: DataFrame) -> tuple[DataFrame, float]:
-    """Word probabilities, interpolated with an even share for each word and for the unknown one."""
-    discount = _discount(level)
-    words, total, freed = level.agg(F.count("*"), F.sum("adjusted"), F.sum(discount)).first()
-    unknown = freed / total / (words + 1) if words else 1.0
-    probability = (F.col("adjusted") - discount) / (total or 1) + unknown
-    return level.withColumns({"probability": probability, "gain": F.log(probability / unknown)}), math.log(unknown)
-
-
-def _interpolate(level: DataFrame, lower: DataFrame, names: Sequence[str]) -> DataFrame:
-    discounted = level.withColumn("discount", _discount(level))
-    contexts = discounted.groupBy(*names[1:]).agg(
-        F.sum("adjusted").alias("total"),
-        (F.sum("discount") / F.sum("adjusted")).alias("backoff"),
-        F.sum("count").alias("context_count"),
-    )
-    shorter = lower.select(*names[:-1], F.col("probability").alias("shorter"))
-    joined = discounted.join(store(contexts), list(names[1:])).join(shorter, list(names[:-1]))
-    own, inherited = (F.col("adjusted") - F.col("discount")) / F.col("total"), F.col("backoff") * F.col("shorter")
-    probability, gain = (own + inherited).alias("probability"), F.log1p(own / inherited).alias("gain")
-    return joined.select(*names, "count", "context_count", "backoff", probability, gain)
-
-
-def _lookups(
-    batches: Iterable[pa.RecordBatch],
-    order: int,
-    unknown: float,
-    head: KeyIndex,
-    head_weights: np.ndarray,
-    sharded: BloomFilter,
-) -> Iterator[pa.RecordBatch]:
-    """A row per text with what the head has ``settled``, and a row per n-gram that a shard may hold."""
-    opening = head_weights[head.find(_opening_keys(order))].sum()
-    for chunk in text_chunks(batches):
-        texts, columns = _histories(split_words(chunk["text"]), order)
-        tokens = np.bincount(texts, minlength=len(chunk))
-        settled = tokens * unknown + (tokens > 0) * opening
-        for keys in _gram_keys(columns):
-            places = head.find(keys)
-            settled += np.bincount(texts, head_weights[places], len(chunk))
-            asked = np.flatnonzero(places < 0)
-            asked = asked[sharded.passing(keys[asked])]
-            blanks = pa.nulls(len(asked), pa.int64()), pa.nulls(len(asked), pa.float64())
-            yield _lookup_rows(chunk["doc_id"].take(texts[asked]), keys[asked].view(np.int64), *blanks)
-        # These rows only pass through the join, and their ids spread them over its partitions.
-        yield _lookup_rows(chunk["doc_id"], chunk["doc_id"], tokens, settled)
-
-
-def _lookup_rows(*columns) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), ["doc_id", "gram", "n_tokens", "settled"])
+        if min(estimates) > 0:
+            return [0.0, *estimates]
+    return [0.0, *_FALLBACK_DISCOUNTS]
+
+
+def _smoothing(order: int, grams: DataFrame, words: DataFrame, common_contexts: DataFrame) -> Smoothing:
+    """Word probabilities are interpolated with an even share for each word and for the unknown one."""
+    rare = (F.count_if(F.col("adjusted") == times) for times in range(1, 5))
+    n_words, total, *seen = words.agg(F.count("*"), F.sum("adjusted"), *rare).first()
+    longer = sum_over_tasks(grams, partial(ngram_shards.count_rare_grams, order=order), 4 * (order - 1))
+    discounts = np.array([_discounts(counts) for counts in [seen, *longer.reshape(-1, 4)]])
+    tallies = np.array([total or 1, seen[0], seen[1], n_words - seen[0] - seen[1]])
+    unknown = ngram_shards.backoffs(tallies, discounts[0]) / (n_words + 1) if n_words else 1.0
+
+    # There are fewer split words than parts of shards.
+    common = np.stack(common_contexts.select("context", "length", *TALLIES).toArrow().columns)
+    backoffs = ngram_shards.backoffs(common[2:], discounts[common[1]].T)
+    return Smoothing(discounts, total or 1, unknown, common[0].view(np.uint64), np.log(backoffs))
+
+
+def _sum_scores(texts: DataFrame, model: NgramModel, head_size: int, max_sweeps: int) -> DataFrame:
+    """Each document's tokens and log-probability. A shard in high demand is copied, and its tokens shared out."""
+    spark, layout = texts.sparkSession, model.layout
+    head, tail = _split_word_counts(model, max(layout.n_split, min(head_size, layout.n_codes)))
+    tables = {GRAMS: model.grams, WORDS: tail, CONTEXTS: model.contexts}
+    counts = reduce(DataFrame.unionByName, (table.withColumn("kind", F.lit(kind)) for kind, table in tables.items()))
+    score = partial(ngram_shards.score_tokens, n_split=layout.n_split, smoothing=model.smoothing, head=head)
+    per_document = partial(_sums, keys=["doc_id"], values=["n_tokens", "log_probability"])
+
+    demand = sum_over_tasks(texts, partial(ngram_shards.count_demand, layout=layout), layout.n_shards)
+    tokens = max(demand.sum(), 1)
+    copies = np.ceil(demand / (2 * tokens) * max(layout.n_shards, shuffle_partitions(spark))).astype(np.int64)
+    sweeps = (np.cumsum(demand) - demand) * min(max_sweeps, math.ceil(tokens / _TOKENS_PER_SWEEP)) // tokens
+    sums = [texts.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("log_probability"))]
+    for sweep in np.unique(sweeps[copies > 0]):
+        blocks = _tokens_beside_counts(texts, counts, layout, np.where(sweeps == sweep, copies, 0))
+        sums.append(store(per_document(blocks.mapInArrow(score, _SUMS))))
+    return per_document(reduce(DataFrame.unionByName, sums))
+
+
+def _split_word_counts(model: NgramModel, head_size: int) -> tuple[np.ndarray, DataFrame]:
+    """The adjusted counts of the first word codes, and those of the others as blocks for the shards that need them."""
+    frequent = model.words.where(F.col("word").between(0, head_size - 1)).toArrow()
+    head = np.zeros(head_size, np.int64)
+    head[frequent["word"].to_numpy()] = frequent["adjusted"].to_numpy()
+    rare_words = partial(ngram_shards.word_parts, order=model.order, head_size=head_size)
+    asked = model.grams.mapInArrow(rare_words, _WORD_PARTS).drop("adjusted")
+    answered = asked.join(model.words, "word").select("shard", "word", "adjusted")
+    return head, store(answered.mapInArrow(rows_to_blocks, BLOCKS))
+
+
+def _tokens_beside_counts(texts: DataFrame, counts: DataFrame, layout: Layout, copies: np.ndarray) -> DataFrame:
+    """For each of the shards' ``copies``, in one partition: the shard's counts, and then its share of the tokens."""
+    shards = members(copies)[0].astype(np.int32)
+    numbered = pa.table({"shard": shards, "copy": np.arange(len(shards), dtype=np.int32)})
+    copied = counts.join(F.broadcast(texts.sparkSession.createDataFrame(numbered)), "shard")
+    tokens = texts.mapInArrow(partial(ngram_shards.deal_tokens, layout=layout, copies=copies), BLOCKS)
+    both = tokens.withColumn("kind", F.lit(TOKENS)).unionByName(copied.drop("shard").withColumnRenamed("copy", "shard"))
+    return both.repartitionById(len(shards), "shard").sortWithinPartitions("shard", "kind")

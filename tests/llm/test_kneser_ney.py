@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from debtlens.llm import queries
+from debtlens.llm import kneser_ney, queries
 from debtlens.llm.kneser_ney import classify_by_perplexity, score_perplexity, train_ngram_model, trusted_sample
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import plain
@@ -113,3 +113,34 @@ def test_the_query_rejects_mostly_junk(spark, medium_dir):
     junk = [kept[doc_id] for doc_id, quality in given_rows(medium_dir, "labels", ["doc_id", "quality"]) if not quality]
     assert len(kept) == len(given_rows(medium_dir))
     assert sum(kept.values()) >= 0.89 * len(kept) and sum(junk) < 0.5 * len(junk)
+
+
+def test_the_query_learns_from_every_trusted_document(spark, tmp_path):
+    # Made-up words, long enough for the trusted texts to hold 10 MB.
+    texts = [" ".join(word + "x" * 160 for word in zipf_text(seed, 3).split()) for seed in range(150)]
+    rows = [(number, texts[number % 140]) for number in range(21_000)] + list(enumerate(texts[140:], 21_000))
+    labels = spark.range(21_008).selectExpr("id AS doc_id", "int(id < 21004) AS quality", "int(id >= 21000) AS toxic")
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    probability = textbook_model([text for _, text in rows[:21_000]], 3)
+    expected = {text: sum(math.log(probability(gram)) for gram in padded_grams(text, 3)) for text in texts}
+    scores = queries.perplexity_filter(spark, str(tmp_path)).select("doc_id", "log_probability")
+    assert dict(scores.collect()) == pytest.approx({doc_id: expected[text] for doc_id, text in rows}, rel=1e-9)
+
+
+def test_shards_sweeps_and_short_codes_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_CODED_WORDS", 30)
+    monkeypatch.setattr(kneser_ney, "_TOKENS_PER_SWEEP", 100)
+    texts = {-1: TRUSTED[0], 2**40: zipf_text("held out", 900), 2**24 - 1: "w1 w2 " * 300, 0: "w1 never w2 w1 seen"}
+    probability = textbook_model(TRUSTED, 4)
+    model = train_ngram_model(documents(spark, list(enumerate(TRUSTED))), order=4, shard_tokens=183)
+    assert model.layout.n_shards == 20 and model.layout.n_split > 3
+    scores = score_perplexity(documents(spark, list(texts.items())), model, max_sweeps=3)
+    expected = [sum(math.log(probability(gram)) for gram in padded_grams(text, 4)) for text in texts.values()]
+    assert_same_rows(scores.select("doc_id", "log_probability"), zip(texts, expected))
+
+
+def test_repeated_and_null_ids_add_no_trusted_document(spark):
+    docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (3, None)])
+    ids = spark.createDataFrame([(1,), (1,), (None,), (3,), (4,)], "doc_id long")
+    assert_same_rows(kneser_ney.trusted_documents(docs, ids), [(1, "a"), (1, "a"), (3, "")])
