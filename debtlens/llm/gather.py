@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,16 @@ from debtlens.sources.storage import Intermediates, materialize
 _BLOCK_VALUES = 4096
 _BLOCKS = "start long, values binary"
 
+_BATCH_BYTES = 1 << 22
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions of a block hand rows to Python a few megabytes at a time.
+
+    A batch is held several times over outside the heap, by the executor and by its worker, and both keep that memory.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Keep rows in the shared folder, and let Spark free the shuffles that made them, which nothing needs again."""

@@ -9,7 +9,7 @@ shuffled to the one shard that can know it, and the shards' answers are summed p
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from debtlens.llm import ngram_shards
 from debtlens.llm.blocks import BLOCKS, rows_to_blocks
 from debtlens.llm.columns import or_empty, texts_of
-from debtlens.llm.gather import store, store_outcome, sum_over_tasks
-from debtlens.llm.lookup import BloomFilter, count_cutoff
+from debtlens.llm.gather import small_batches, store, store_outcome, sum_over_tasks
+from debtlens.llm.lookup import bloom_candidates, count_cutoff
 from debtlens.llm.ngram_shards import CONTEXTS, GRAMS, MARK, TALLIES, TOKENS, WORDS, Layout, Smoothing
 from debtlens.llm.words import members
 from debtlens.session import shuffle_partitions
@@ -61,16 +61,15 @@ class NgramModel:
 
 
 def trusted_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of all documents among ``trusted_ids``. A Bloom filter spares the others the join."""
-    ids = trusted_ids.select(F.col("doc_id").cast("long")).dropna()
-    wanted = BloomFilter(ids.select(F.xxhash64("doc_id")))
+    """The ``doc_id`` and ``text`` of all documents among ``trusted_ids``.
 
-    def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.drop_columns("key").take(wanted.passing(batch["key"].to_numpy().view(np.uint64)))
-
-    keyed = texts_of(docs).withColumn("key", F.xxhash64("doc_id"))
-    return keyed.mapInArrow(candidates, "doc_id long, text string").join(ids, "doc_id", "left_semi")
+    A Bloom filter picks them where they lie, and a join of ids alone finds those that passed it by chance.
+    No text is shuffled as long as these are few enough for Spark to broadcast.
+    """
+    ids, key = trusted_ids.select(F.col("doc_id").cast("long")).dropna(), F.xxhash64("doc_id")
+    candidates = bloom_candidates(texts_of(docs).dropna(subset="doc_id"), key, ids.select(key))
+    strangers = store(candidates.select("doc_id").distinct().join(ids, "doc_id", "left_anti"))
+    return candidates.join(strangers, "doc_id", "left_anti")
 
 
 def trusted_sample(
@@ -97,23 +96,9 @@ def train_ngram_model(trusted: DataFrame, order: int = 3, shard_tokens: int = 1
     """
     if order < 1:
         raise ValueError("The order of an n-gram model is at least 1.")
-    texts = texts_of(trusted)
-    layout = _choose_layout(texts, order, shard_tokens)
-    dealt = texts.mapInArrow(partial(ngram_shards.deal_grams, layout=layout), BLOCKS)
-    by_shard = dealt.repartitionById(layout.n_shards, "shard").sortWithinPartitions("shard")
-    grams = store(by_shard.mapInArrow(ngram_shards.merge_grams, BLOCKS))
-
-    word_parts = grams.mapInArrow(partial(ngram_shards.word_parts, order=order), _WORD_PARTS)
-    words = store(_sums(word_parts, ["word"], ["adjusted"]))
-
-    parts = grams.mapInArrow(partial(ngram_shards.context_parts, order=order, n_split=layout.n_split), _CONTEXT_PARTS)
-    with Intermediates(trusted.sparkSession) as steps:
-        totals = store(_sums(parts, ["context", "length", "common"], TALLIES))
-    answered = parts.select("shard", "context").join(totals, "context").select("shard", "context", *TALLIES)
-    contexts = store(answered.mapInArrow(rows_to_blocks, BLOCKS))
-    smoothing = _smoothing(order, grams, words, totals.where("common = 1"))
-    steps.remove()
-    return NgramModel(layout, smoothing, grams, words, contexts)
+    texts = texts_of(trusted).select("text")
+    with small_batches(trusted.sparkSession):
+        return _count_grams(texts, _choose_layout(texts, order, shard_tokens))
 
 
 def score_perplexity(docs: DataFrame, model: NgramModel, head_size: int = 1 << 18, max_sweeps: int = 5) -> DataFrame:
@@ -127,7 +112,8 @@ def score_perplexity(docs: DataFrame, model: NgramModel, head_size: int = 1 << 1
     tokens and a null perplexity. Rows that share an id, null included, are scored together as one
     document, so repeating a row leaves its perplexity as it is. An empty table gives no rows.
     """
-    sums = store_outcome(docs.sparkSession, partial(_sum_scores, texts_of(docs), model, head_size, max_sweeps))
+    with small_batches(docs.sparkSession):
+        sums = store_outcome(docs.sparkSession, partial(_sum_scores, texts_of(docs), model, head_size, max_sweeps))
     return sums.withColumn("perplexity", F.exp(-F.try_divide("log_probability", "n_tokens")))
 
 
@@ -161,6 +147,13 @@ def _sums(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
 
 
+def _answers(asked: DataFrame, totals: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Stored blocks with the ``values`` of every ``key`` that a shard has asked for."""
+    # A broadcast join would put the Python steps before and after it into one task, and so two workers on every core.
+    answered = asked.select("shard", key).join(totals.hint("merge"), key)
+    return store(answered.select("shard", key, *values).mapInArrow(rows_to_blocks, BLOCKS))
+
+
 def _choose_layout(texts: DataFrame, order: int, shard_tokens: int) -> Layout:
     with Intermediates(texts.sparkSession) as steps:
         counts = store(_sums(texts.mapInArrow(ngram_shards.count_words, "word long, count long"), ["word"], ["count"]))
@@ -174,6 +167,24 @@ def _choose_layout(texts: DataFrame, order: int, shard_tokens: int) -> Layout:
     return Layout(order, n_shards, ranked["word"].to_numpy().view(np.uint64), shares)
 
 
+def _count_grams(texts: DataFrame, layout: Layout) -> NgramModel:
+    order = layout.order
+    dealt = texts.mapInArrow(partial(ngram_shards.deal_grams, layout=layout), BLOCKS)
+    by_shard = dealt.repartitionById(layout.n_shards, "shard").sortWithinPartitions("shard")
+    grams = store(by_shard.mapInArrow(ngram_shards.merge_grams, BLOCKS))
+
+    word_parts = grams.mapInArrow(partial(ngram_shards.word_parts, order=order), _WORD_PARTS)
+    words = store(_sums(word_parts, ["word"], ["adjusted"]))
+
+    parts = grams.mapInArrow(partial(ngram_shards.context_parts, order=order, n_split=layout.n_split), _CONTEXT_PARTS)
+    with Intermediates(texts.sparkSession) as steps:
+        totals = store(_sums(parts, ["context", "length", "common"], TALLIES))
+    contexts = _answers(parts, totals, "context", TALLIES)
+    smoothing = _smoothing(order, grams, words, totals.where("common = 1"))
+    steps.remove()
+    return NgramModel(layout, smoothing, grams, words, contexts)
+
+
 def _discounts(seen: Sequence[float]) -> list[float]:
     """What an n-gram gives up of a count of none, one, two or more, from how many were seen one to four times."""
     if all(seen):
@@ -206,17 +217,21 @@ def _sum_scores(texts: DataFrame, model: NgramModel, head_size: int, max_sweeps:
     tables = {GRAMS: model.grams, WORDS: tail, CONTEXTS: model.contexts}
     counts = reduce(DataFrame.unionByName, (table.withColumn("kind", F.lit(kind)) for kind, table in tables.items()))
     score = partial(ngram_shards.score_tokens, n_split=layout.n_split, smoothing=model.smoothing, head=head)
-    per_document = partial(_sums, keys=["doc_id"], values=["n_tokens", "log_probability"])
 
     demand = sum_over_tasks(texts, partial(ngram_shards.count_demand, layout=layout), layout.n_shards)
     tokens = max(demand.sum(), 1)
     copies = np.ceil(demand / (2 * tokens) * max(layout.n_shards, shuffle_partitions(spark))).astype(np.int64)
     sweeps = (np.cumsum(demand) - demand) * min(max_sweeps, math.ceil(tokens / _TOKENS_PER_SWEEP)) // tokens
-    sums = [texts.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("log_probability"))]
+    totals = texts.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("log_probability"))
+    n_groups, swept = int(np.bincount(sweeps.astype(np.int64), copies).max()), []
     for sweep in np.unique(sweeps[copies > 0]):
         blocks = _tokens_beside_counts(texts, counts, layout, np.where(sweeps == sweep, copies, 0))
-        sums.append(store(per_document(blocks.mapInArrow(score, _SUMS))))
-    return per_document(reduce(DataFrame.unionByName, sums))
+        parts = blocks.mapInArrow(partial(score, n_groups=n_groups), BLOCKS).repartitionById(n_groups, "shard")
+        swept.append(store(parts.mapInArrow(partial(ngram_shards.merge_scores, n_groups=n_groups), BLOCKS)))
+    if swept:
+        grouped = reduce(DataFrame.unionByName, swept).repartitionById(n_groups, "shard")
+        totals = totals.unionByName(grouped.mapInArrow(ngram_shards.score_rows, _SUMS))
+    return _sums(totals, ["doc_id"], ["n_tokens", "log_probability"])
 
 
 def _split_word_counts(model: NgramModel, head_size: int) -> tuple[np.ndarray, DataFrame]:
@@ -225,9 +240,7 @@ def _split_word_counts(model: NgramModel, head_size: int) -> tuple[np.ndarray, D
     head = np.zeros(head_size, np.int64)
     head[frequent["word"].to_numpy()] = frequent["adjusted"].to_numpy()
     rare_words = partial(ngram_shards.word_parts, order=model.order, head_size=head_size)
-    asked = model.grams.mapInArrow(rare_words, _WORD_PARTS).drop("adjusted")
-    answered = asked.join(model.words, "word").select("shard", "word", "adjusted")
-    return head, store(answered.mapInArrow(rows_to_blocks, BLOCKS))
+    return head, _answers(model.grams.mapInArrow(rare_words, _WORD_PARTS), model.words, "word", ["adjusted"])
 
 
 def _tokens_beside_counts(texts: DataFrame, counts: DataFrame, layout: Layout, copies: np.ndarray) -> DataFrame:

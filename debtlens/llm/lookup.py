@@ -40,11 +40,8 @@ class BloomFilter:
     """
 
     def __init__(self, keys: DataFrame, max_bytes: int = 1 << 23) -> None:
-        bits = max(1, min(keys.count().bit_length() + 3, (max_bytes // 8).bit_length() - 1))
-        self._shift = 64 - bits
-        flags = reduce(_either, (F.expr(f"shiftleft(1L, int(key >> {shift} & 63))") for shift in _FLAG_SHIFTS))
-        cell = F.shiftrightunsigned("key", self._shift).alias("cell")
-        cells = keys.toDF("key").groupBy(cell).agg(F.bit_or(flags).alias("flags")).toArrow()
+        bits, table = _bloom_cells(keys, max_bytes)
+        self._shift, cells = 64 - bits, table.toArrow()
         self._cells = np.zeros(2**bits, np.uint64)
         self._cells[cells["cell"].to_numpy()] = cells["flags"].to_numpy().view(np.uint64)
 
@@ -58,6 +55,30 @@ class BloomFilter:
         return at
 
 
+def bloom_candidates(rows: DataFrame, key: Column, keys: DataFrame, max_bytes: int = 1 << 23) -> DataFrame:
+    """The rows whose ``key`` passes a ``BloomFilter`` of ``keys``. Its cells are joined, so no row goes to Python."""
+    bits, cells = _bloom_cells(keys, max_bytes)
+    flags = _flags(key)
+    passes = (_cell(key, bits) == F.col("_cell")) & (flags.bitwiseAND(F.col("_flags")) == flags)
+    return rows.join(F.broadcast(cells.toDF("_cell", "_flags")), passes, "left_semi")
+
+
+def _bloom_cells(keys: DataFrame, max_bytes: int) -> tuple[int, DataFrame]:
+    """How many bits of a key choose its cell, and the ``flags`` of every ``cell`` that has any."""
+    bits = max(1, min(keys.count().bit_length() + 3, (max_bytes // 8).bit_length() - 1))
+    key = F.col("key")
+    return bits, keys.toDF("key").groupBy(_cell(key, bits).alias("cell")).agg(F.bit_or(_flags(key)).alias("flags"))
+
+
+def _cell(key: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(key, 64 - bits)
+
+
+def _flags(key: Column) -> Column:
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in _FLAG_SHIFTS)
+    return reduce(_either, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+
+
 def _either(left: Column, right: Column) -> Column:
     return left.bitwiseOR(right)
 

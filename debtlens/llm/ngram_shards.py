@@ -193,9 +193,43 @@ def deal_tokens(batches: Iterable[pa.RecordBatch], layout: Layout, copies: np.nd
 
 
 def score_tokens(
-    batches: Iterable[pa.RecordBatch], n_split: int, smoothing: Smoothing, head: np.ndarray
+    batches: Iterable[pa.RecordBatch], n_split: int, smoothing: Smoothing, head: np.ndarray, n_groups: int
 ) -> Iterator[pa.RecordBatch]:
-    """Partial sums per document, from blocks sorted by shard and kind. Only a shard's counts are held in memory."""
+    """Blocks of partial sums for ``n_groups`` groups of documents, from blocks sorted by shard and kind.
+
+    With many shards there is nearly a sum per token, so the sums go back in blocks, as the tokens came.
+    """
+    for sums in buffered(_partial_sums(batches, n_split, smoothing, head)):
+        yield to_blocks(_keys(sums[:1]) % n_groups, sums)
+
+
+def merge_scores(batches: Iterable[pa.RecordBatch], n_groups: int) -> Iterator[pa.RecordBatch]:
+    """The blocks of ``score_tokens`` with each document's sums added up."""
+    for sums in _document_sums(batches):
+        yield to_blocks(_keys(sums[:1]) % n_groups, sums)
+
+
+def score_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like ``merge_scores``, but as rows."""
+    for sums in _document_sums(batches):
+        ids, is_null, n_tokens = sums[:3].view(np.int64)
+        ids = pa.array(ids, mask=is_null > 0)
+        yield pa.record_batch({"doc_id": ids, "n_tokens": n_tokens, "log_probability": sums[3].view(np.float64)})
+
+
+def _document_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """One sum per document of each buffer that the blocks fill."""
+    for sums in buffered(map(table_of, block_rows(batches))):
+        sums = sums.take(np.lexsort(sums[:2]), axis=1)
+        starts, _ = runs(*sums[:2])
+        weights = np.add.reduceat(sums[3].view(np.float64), starts)
+        yield np.vstack([sums[:2, starts], np.add.reduceat(sums[2], starts), weights.view(np.uint64)])
+
+
+def _partial_sums(
+    batches: Iterable[pa.RecordBatch], n_split: int, smoothing: Smoothing, head: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Tables of a document's id, whether that is null, its tokens and their weight. One shard is held at a time."""
     widths = {GRAMS: max(len(smoothing.discounts), 2) + 1, WORDS: 2, CONTEXTS: 1 + len(TALLIES)}
     for _, rows in groupby(block_rows(batches), itemgetter("shard")):
         held = {kind: np.empty((width, 0), np.uint64) for kind, width in widths.items()}
@@ -206,9 +240,8 @@ def score_tokens(
             shard = _Shard(held, n_split, smoothing, head)
             for tokens in map(table_of, blocks):
                 starts, ends = runs(*tokens[:2])
-                ids = pa.array(tokens[0, starts].view(np.int64), mask=tokens[1, starts] > 0)
                 sums = np.add.reduceat(shard.weights(tokens[2:]), starts)
-                yield pa.record_batch({"doc_id": ids, "n_tokens": ends - starts, "log_probability": sums})
+                yield np.vstack([tokens[:2, starts], (ends - starts).view(np.uint64), sums.view(np.uint64)])
             del shard
 
 

@@ -2,13 +2,16 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
-from debtlens.llm import kneser_ney, queries
+from debtlens.llm import kneser_ney, lookup, ngram_shards, queries
 from debtlens.llm.kneser_ney import classify_by_perplexity, score_perplexity, train_ngram_model, trusted_sample
-from tests.comparison import assert_same_rows, rows_of
+from debtlens.session import session_settings
+from tests.comparison import assert_same_rows, plan_of, rows_of, steps_of
 from tests.llm import plain
 from tests.llm.corpus import documents, given_rows, odd_rows, prose
 
@@ -144,3 +147,50 @@ def test_repeated_and_null_ids_add_no_trusted_document(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (3, None)])
     ids = spark.createDataFrame([(1,), (1,), (None,), (3,), (4,)], "doc_id long")
     assert_same_rows(kneser_ney.trusted_documents(docs, ids), [(1, "a"), (1, "a"), (3, "")])
+
+
+def test_choosing_trusted_documents_moves_no_text_when_their_ids_are_too_many_to_broadcast(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "string(id) AS text")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        trusted = kneser_ney.trusted_documents(docs, docs.where("doc_id % 2 = 0"))
+        plan = plan_of(trusted)
+        assert_same_rows(trusted, [(number, str(number)) for number in range(0, 40_000, 2)])
+    assert "MapInArrow" not in plan and not re.search(r"\) Exchange\nInput .*text#", plan)
+
+
+def test_documents_that_pass_a_crowded_bloom_filter_by_chance_are_not_trusted(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "bloom_candidates", partial(lookup.bloom_candidates, max_bytes=16))
+    docs = documents(spark, [(number or None, "a") for number in range(600)])
+    trusted = kneser_ney.trusted_documents(docs, docs.where("doc_id >= 300"))
+    assert_same_rows(trusted, [(number, "a") for number in range(300, 600)])
+
+
+def test_a_task_needs_one_python_worker_and_gets_its_texts_in_small_batches(spark, monkeypatch, executed_plans):
+    count_words = ngram_shards.count_words
+
+    def count_in_small_batches(batches):
+        for batch in batches:
+            if batch.nbytes > 5_000_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from count_words([batch])
+
+    monkeypatch.setattr(ngram_shards, "count_words", count_in_small_batches)
+    docs = spark.range(120, numPartitions=1).selectExpr("id AS doc_id", "repeat('x', 100000) || ' ' || id AS text")
+    assert score_perplexity(docs, train_ngram_model(docs)).count() == 120
+    for plan in executed_plans:
+        assert all(stage.count("MapInArrow") <= 1 for stage in " ".join(steps_of(plan)).split(" Exchange "))
+
+
+def test_the_shards_partial_sums_never_become_rows(spark, model, monkeypatch):
+    docs = documents(spark, [(number, zipf_text(number, 300)) for number in range(50)])
+    map_in_arrow, n_rows = type(docs).mapInArrow, []
+
+    def counted(self, *arguments):
+        rows = map_in_arrow(self, *arguments)
+        if "log_probability" in rows.columns:
+            n_rows.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    score_perplexity(docs, model)
+    assert model.layout.n_shards > 1 and n_rows == [50]
