@@ -19,7 +19,8 @@ from debtlens.functions.sql_text import constant_array, quoted
 from debtlens.functions.text import trimmed_sql, without_marker_sql
 from debtlens.operators.ordering import number_cells
 from debtlens.schemas import COUNTRY_ATTRIBUTES, IDENTIFIERS, SERIES_ATTRIBUTES, VALUE, YEAR, year_column
-from debtlens.sources.storage import materialize
+from debtlens.session import shuffle_partitions
+from debtlens.sources.storage import input_bytes, materialize
 
 PANEL_COLUMNS = [
     *IDENTIFIERS,
@@ -40,6 +41,9 @@ PANEL_ORDER = list(dict.fromkeys(["year", "country_name", "series_name", *PANEL_
 # One task sorts about this many selected rows at most, however few shuffle partitions the session has.
 _ROWS_PER_SLICE = 100_000
 
+# One task compares the rows of about this much of an export's files, which take many times as much memory.
+_EXPORT_BYTES_PER_TASK = 1 << 22
+
 
 def require_columns(rows: DataFrame, names: Sequence[str], table: str) -> None:
     missing = [name for name in names if name not in rows.columns]
@@ -68,9 +72,22 @@ def normalize_cells(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"{trimmed_sql(without_marker_sql(cell))} AS {cell}" for cell in cells))
 
 
+def merge_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of ``_copies``, in as many tasks as the size of their files needs.
+
+    Most rows have no copy, so a task that combined them as it read would hold its whole split. They are dealt out
+    first instead, by content and split. That also lets a flood of copies meet only as one count per split.
+    """
+    cells = [quoted(name) for name in rows.columns]
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(input_bytes(rows) / _EXPORT_BYTES_PER_TASK))
+    dealt = rows.withColumn("_split", F.spark_partition_id()).repartition(tasks, *cells, "_split")
+    counted = dealt.groupBy(*cells, "_split").agg(F.count("*").alias("_copies"))
+    return counted.repartition(tasks, *cells).groupBy(*cells).agg(F.sum("_copies").alias("_copies"))
+
+
 def distinct_rows(wide: DataFrame) -> DataFrame:
     """Normalised rows without copies. All columns are compared, also years that are not used."""
-    return normalize_cells(wide).distinct()
+    return merge_copies(normalize_cells(wide)).drop("_copies")
 
 
 def owed_to_all_creditors(code: str = ALL_CREDITORS_CODE) -> Column:
@@ -88,7 +105,7 @@ def keep_debt_series(wide: DataFrame, counterpart: str = ALL_CREDITORS_CODE) ->
 
 def selected_rows(wide: DataFrame) -> DataFrame:
     """The distinct, normalised rows of a raw export that the panel is made from."""
-    return keep_debt_series(distinct_rows(wide))
+    return merge_copies(keep_debt_series(normalize_cells(wide))).drop("_copies")
 
 
 def with_measure_type(rows: DataFrame) -> DataFrame:

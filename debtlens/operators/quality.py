@@ -21,7 +21,7 @@ STAGES = ("raw_rows", "deduplicated_rows", "filtered_rows")
 
 def count_copies(wide: DataFrame) -> DataFrame:
     """The distinct normalised rows, each with the number of ``_copies`` that the export holds."""
-    return cleaning.normalize_cells(wide).groupBy(*wide.columns).agg(F.count("*").alias("_copies"))
+    return cleaning.merge_copies(cleaning.normalize_cells(wide))
 
 
 def stage_counts() -> list[Column]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextvars import ContextVar
 
 import pyarrow as pa
@@ -22,9 +22,9 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str, parse: Callable = str):
     """The Hadoop file system that holds a path, and the path as Hadoop's object."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(parse(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -33,6 +33,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are read from, found without reading any; zero if there are none."""
+    uri = rows.sparkSession._jvm.java.net.URI
+    located = (_locate(rows.sparkSession, path, uri) for path in rows.inputFiles())
+    return sum(file_system.getFileStatus(hadoop_path).getLen() for file_system, hadoop_path in located)
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return the path, or stop with an error that says what was expected there."""
     if not exists(spark, path):

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from debtlens.operators import analytics as questions
+from debtlens.operators import cleaning, quality
 from debtlens.queries import analytics, dashboard, deliveries, release, report, research, revisions, warehouse
 from debtlens.session import session_settings
 from debtlens.sources.tables import read_star
 from debtlens.sources.warehouse import write_partitioned_facts
-from tests.comparison import assert_plans_scale, plan_of, rows_of, scans_of, steps_of
+from tests.comparison import assert_plans_scale, assert_same_rows, plan_of, rows_of, scans_of, steps_of
 from tests.conftest import CLUSTER_LIKE
 from tests.samples import fact, write_tables
 
@@ -101,3 +102,20 @@ def test_reporting_from_a_release_never_sorts_its_observations(spark, small_dir,
     on_the_panel = [steps_of(plan) for plan in executed_plans if "posexplode(_cells" in plan]
     sorting = [steps for steps in on_the_panel if "Sort" in steps]
     assert sorting and all("HashAggregate" in steps[: steps.index("Sort")] for steps in sorting)
+
+
+def test_reporting_from_a_release_deals_the_export_out_before_comparing_rows(spark, small_dir, executed_plans):
+    release.report_from_release(spark, small_dir).toArrow()
+    (steps,) = (steps_of(plan) for plan in executed_plans if scans_of("debt_wide", [plan]))
+    assert steps.index("Exchange") < steps.index("HashAggregate")
+
+
+def test_a_larger_export_is_compared_in_more_tasks(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "export 100%"
+    spark.range(900, numPartitions=3).selectExpr("nullif(string(id % 3), '0') AS code").write.parquet(str(folder))
+    size = sum(file.stat().st_size for file in folder.glob("*.parquet"))
+    monkeypatch.setattr(cleaning, "_EXPORT_BYTES_PER_TASK", size / 19.5)
+    wide = spark.read.parquet(str(folder))
+    for rows in (quality.count_copies(wide), cleaning.distinct_rows(wide)):
+        assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(rows))) == {"20"}
+    assert_same_rows(quality.count_copies(wide), [(None, 300), ("1", 300), ("2", 300)])
