@@ -105,16 +105,14 @@ class Head:
         padded = np.full(len(entries) + self.radius * len(words.bounds), self.vocabulary.edge_symbol)
         padded[at] = self.vocabulary.symbols[entries]
         sides = [shift for shift in range(-self.radius, self.radius + 1) if shift]
-        return padded[at[:, None] + sides], entries
+        return np.stack([padded.take(at + shift) for shift in sides], axis=1), entries
 
     def settle(self, words: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every word's log-probability, and the positions of the rare words, which still lack their log count."""
         windows, entries = self.examples(words, keys)
         classes, slots = self.vocabulary.targets(keys, entries)
         scores = self.vocabulary.log_counts[entries] - self.vocabulary.log_slot_tokens[classes, slots]
-        for start in range(0, len(entries), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            scores[batch] += self.network.log_probabilities(windows[batch], classes[batch], slots[batch])
+        scores += self.network.log_probabilities(windows, classes, slots, _BATCH_TOKENS)
         return scores, np.flatnonzero(entries < _SHAPES)
 
 
@@ -281,10 +279,7 @@ def _learn(batches: Iterable[pa.RecordBatch], head: Head, rate: float) -> np.nda
         windows, entries = head.examples(words, keys)
         order = random.permutation(len(entries))
         windows, (classes, slots) = windows.take(order, axis=0), head.vocabulary.targets(keys[order], entries[order])
-        for start in range(0, len(order), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            batch_rate = rate * (len(classes[batch]) / _BATCH_TOKENS) ** 0.5
-            network.learn(windows[batch], classes[batch], batch_rate, slots[batch])
+        network.learn(windows, classes, rate, slots, _BATCH_TOKENS)
         tokens += len(order)
     return tokens * np.concatenate([[1.0], network.flat()])
 

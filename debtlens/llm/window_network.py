@@ -13,6 +13,9 @@ _LEAST_SHARE = 1e-12
 # Logits up to this size can be exponentiated in single precision as they are.
 _SAFE_LOGIT = 60
 
+# BLAS multiplies so few rows without first copying them, which is faster for narrow matrices.
+_TILE_ROWS = 256
+
 
 class WindowNetwork(NamedTuple):
     """Concatenated embeddings of a window, one tanh layer and a softmax over the classes.
@@ -38,74 +41,116 @@ class WindowNetwork(NamedTuple):
         return self._make(part.reshape(weights.shape) for part, weights in zip(parts, self))
 
     def log_probabilities(
-        self, windows: np.ndarray, classes: np.ndarray, slots: np.ndarray | None = None
+        self, windows: np.ndarray, classes: np.ndarray, slots: np.ndarray | None = None, batch_size: int | None = None
     ) -> np.ndarray:
         """The log-probability of each class, or of each class and slot, given the row of ``windows`` beside it."""
-        _, hidden, logits = self._forward(windows)
-        scores = _log_softmax(logits, classes)
-        if slots is not None:
-            at, groups = self._by_class(classes)
-            scores[at] += _log_softmax(self._slot_logits(hidden[at], classes[at], groups), slots[at])
+        layers, scores = _Layers(self), np.empty(len(classes), np.float32)
+        for rows in _batches(len(classes), batch_size):
+            scores[rows] = layers.score(windows[rows], classes[rows], None if slots is None else slots[rows])
         return scores
 
-    def learn(self, windows: np.ndarray, classes: np.ndarray, rate: float, slots: np.ndarray | None = None) -> None:
-        """One step of gradient descent on the mean cross-entropy, in place."""
-        inputs, hidden, logits = self._forward(windows)
-        output_error = _softmax_error(logits, classes)
-        hidden_error = output_error @ self.output_weights.T
+    def learn(
+        self,
+        windows: np.ndarray,
+        classes: np.ndarray,
+        rate: float,
+        slots: np.ndarray | None = None,
+        batch_size: int | None = None,
+    ) -> None:
+        """Gradient descent on the mean cross-entropy, in place: one step, or one per ``batch_size`` examples.
+
+        A last batch that is not full takes a shorter step.
+        """
+        layers = _Layers(self)
+        for rows in _batches(len(classes), batch_size):
+            batch_rate = rate * (len(classes[rows]) / (rows.stop - rows.start)) ** 0.5
+            layers.step(windows[rows], classes[rows], None if slots is None else slots[rows], batch_rate)
+        self.output_weights[:], self.output_bias[:] = layers.output[:-1], layers.output[-1]
+        self.slot_weights[:], self.slot_bias[:] = layers.slots[:, :-1], layers.slots[:, -1]
+
+
+class _Layers:
+    """A network laid out for many batches.
+
+    ``output`` and ``slots`` are copies of the softmax weights with the bias as a last row, which meets a hidden unit
+    that is always one. So the matrix products add the biases and give their gradients. Other weights are shared.
+    """
+
+    def __init__(self, network: WindowNetwork) -> None:
+        self.network = network
+        self.output = np.vstack([network.output_weights, network.output_bias])
+        self.slots = np.concatenate([network.slot_weights, network.slot_bias[:, None]], axis=1)
+        self._forwards, self._backwards = list(self.slots), [weights[:-1].T for weights in self.slots]
+        # Scattered sums cost by the element, and one complex element adds two weights.
+        self._element = np.float32 if network.embeddings.shape[1] % 2 else np.complex64
+        elements = network.embeddings.view(self._element)
+        self._elements, self._cells = elements.reshape(-1), np.arange(elements.size).reshape(elements.shape)
+
+    def score(self, windows: np.ndarray, classes: np.ndarray, slots: np.ndarray | None) -> np.ndarray:
+        hidden = _with_ones(self._forward(windows)[1])
+        scores = _log_softmax(_product(hidden, self.output), classes)
         if slots is not None:
-            self._learn_slots(hidden, hidden_error, classes, slots, rate)
-        hidden_error *= 1 - hidden * hidden
-        symbols, width = windows.ravel(), self.embeddings.shape[1]
-        input_error = (hidden_error @ self.hidden_weights.T).reshape(-1, width)
+            at, logits, _ = self._slot_logits(hidden, classes)
+            scores[at] += _log_softmax(logits, slots[at])
+        return scores
 
+    def step(self, windows: np.ndarray, classes: np.ndarray, slots: np.ndarray | None, rate: float) -> None:
+        inputs, active = self._forward(windows)
+        hidden = _with_ones(active)
+        output_error = _softmax_error(_product(hidden, self.output), classes)
+        hidden_error = _product(output_error, self.output[:-1].T)
         step = np.float32(rate / len(classes))
-        self.output_weights[:] -= step * (hidden.T @ output_error)
-        self.output_bias[:] -= step * output_error.sum(axis=0)
-        self.hidden_weights[:] -= step * (inputs.T @ hidden_error)
-        self.hidden_bias[:] -= step * hidden_error.sum(axis=0)
+        self.output[:-1] -= step * (active.T @ output_error)
+        self.output[-1] -= step * np.einsum("ij->j", output_error)
+        # Freed now, its memory is still in the processor's cache for the next large array.
+        del output_error
+        if slots is not None:
+            hidden_error += self._step_slots(hidden, classes, slots, rate)
+
+        active *= active
+        hidden_error *= np.subtract(1, active, out=active)
+        symbols = windows.ravel()
+        input_error = _product(hidden_error, self.network.hidden_weights.T).reshape(len(symbols), -1)
+        self.network.hidden_weights[:] -= step * (inputs.T @ hidden_error)
+        self.network.hidden_bias[:] -= step * np.einsum("ij->j", hidden_error)
         # A symbol's step shrinks with its count, so rare ones learn fast and frequent ones stay stable.
-        input_error *= (-rate / np.sqrt(np.bincount(symbols)[symbols], dtype=np.float32))[:, None]
-        cells = symbols[:, None] * width + np.arange(width)
-        np.add.at(self.embeddings.reshape(-1), cells.ravel(), input_error.ravel())
-
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs = self.embeddings.take(windows, axis=0).reshape(len(windows), -1)
-        hidden = np.tanh(inputs @ self.hidden_weights + self.hidden_bias)
-        logits = hidden @ self.output_weights
-        logits += self.output_bias
-        return inputs, hidden, logits
-
-    def _by_class(self, classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
-        """The positions of the tokens whose class has slots, sorted by class, and each class's stretch of them."""
-        order = np.argsort(classes)
-        bounds = np.searchsorted(classes[order], np.arange(len(self.slot_bias) + 1)).tolist()
-        groups = [(number, slice(start, end)) for number, (start, end) in enumerate(pairwise(bounds)) if start < end]
-        return order[: bounds[-1]], groups
-
-    def _slot_logits(self, hidden: np.ndarray, classes: np.ndarray, groups: list[tuple[int, slice]]) -> np.ndarray:
-        logits = np.empty((len(hidden), self.slot_bias.shape[1]), np.float32)
-        for number, rows in groups:
-            hidden[rows].dot(self.slot_weights[number], out=logits[rows])
-        logits += self.slot_bias.take(classes, axis=0)
-        return logits
-
-    def _learn_slots(
-        self, hidden: np.ndarray, hidden_error: np.ndarray, classes: np.ndarray, slots: np.ndarray, rate: float
-    ) -> None:
-        """The second level's part of a step. What it passes back is added to ``hidden_error``."""
-        at, groups = self._by_class(classes)
-        hidden = hidden[at]
-        error = _softmax_error(self._slot_logits(hidden, classes[at], groups), slots[at])
-        passed_back = np.empty_like(hidden)
-        for number, rows in groups:
-            weights, bias, class_error = self.slot_weights[number], self.slot_bias[number], error[rows]
-            class_error.dot(weights.T, out=passed_back[rows])
+        input_error *= (-rate / np.sqrt(np.bincount(symbols).take(symbols), dtype=np.float32))[:, None]
+        np.add.at(self._elements, self._cells.take(symbols, axis=0).ravel(), input_error.view(self._element).ravel())
+
+    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inputs = self.network.embeddings.take(windows, axis=0).reshape(len(windows), -1)
+        sums = _product(inputs, self.network.hidden_weights)
+        sums += self.network.hidden_bias
+        return inputs, np.tanh(sums, out=sums)
+
+    def _slot_logits(self, hidden: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+        """The positions of the tokens whose class has slots, sorted by class, and their logits.
+
+        Each class among them is listed with its number, its stretch, and views of its hidden units and logits.
+        """
+        order = classes.argsort()
+        bounds = classes[order].searchsorted(np.arange(len(self.slots) + 1)).tolist()
+        at, groups = order[: bounds[-1]], []
+        hidden, logits = hidden.take(at, axis=0), np.empty((len(at), self.slots.shape[2]), np.float32)
+        for number, (start, end) in enumerate(pairwise(bounds)):
+            if start < end:
+                seen = hidden[start:end]
+                groups.append((number, start, end, seen, seen.dot(self._forwards[number], logits[start:end])))
+        return at, logits, groups
+
+    def _step_slots(self, hidden: np.ndarray, classes: np.ndarray, slots: np.ndarray, rate: float) -> np.ndarray:
+        """The second level's part of a step. Returns the error that it passes back to each token's hidden units."""
+        at, logits, groups = self._slot_logits(hidden, classes)
+        _softmax_error(logits, slots[at])
+        passed_back, n_tokens = np.zeros((len(at) + 1, hidden.shape[1] - 1), np.float32), len(classes)
+        for number, start, end, seen, error in groups:
+            error.dot(self._backwards[number], passed_back[start:end])
             # A class sees only its part of a batch, so the step is larger for a rare one.
-            class_error *= rate / (len(class_error) * len(classes)) ** 0.5
-            weights -= hidden[rows].T.dot(class_error)
-            bias -= class_error.sum(axis=0)
-        hidden_error[at] += passed_back
+            error *= rate / ((end - start) * n_tokens) ** 0.5
+            self._forwards[number] -= seen.T.dot(error)
+        places = np.full(n_tokens, len(at))
+        places[at] = np.arange(len(at))
+        return passed_back.take(places, axis=0)
 
 
 def initial_network(
@@ -129,6 +174,23 @@ def initial_network(
     return WindowNetwork(*(part.astype(np.float32) for part in weights))
 
 
+def _batches(n_examples: int, batch_size: int | None) -> list[slice]:
+    size = batch_size or max(n_examples, 1)
+    return [slice(start, start + size) for start in range(0, n_examples, size)]
+
+
+def _with_ones(rows: np.ndarray) -> np.ndarray:
+    wider = np.empty((len(rows), rows.shape[1] + 1), np.float32)
+    wider[:, :-1], wider[:, -1] = rows, 1
+    return wider
+
+
+def _product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    if len(rows) % _TILE_ROWS:
+        return rows @ weights
+    return (rows.reshape(-1, _TILE_ROWS, rows.shape[1]) @ np.ascontiguousarray(weights)).reshape(len(rows), -1)
+
+
 def _in_range(logits: np.ndarray) -> np.ndarray:
     """Logits with the same softmax that are safe to exponentiate. Row maxima are slow, so they are a last resort."""
     if logits.max(initial=0) > _SAFE_LOGIT or logits.min(initial=0) < -_SAFE_LOGIT:

@@ -137,3 +137,18 @@ def test_the_query_scores_all_words_better_than_their_frequencies_do(spark, medi
     counts = np.unique([word for _, text in docs for word in plain.words(text)], return_counts=True)[1]
     by_frequency = counts @ np.log(counts / counts.sum())
     assert sum(total for (total,) in rows_of(scores.select("pseudo_log_likelihood"))) > by_frequency
+
+
+@pytest.mark.parametrize("width", [3, 16])
+def test_a_run_of_batches_learns_and_scores_like_single_steps(width):
+    draw = np.random.default_rng(2)
+    together = initial_network(40, 4, width, 8, np.full(6, 1 / 6), np.full((4, 5), 1 / 5))
+    singly = together.with_flat(together.flat())
+    windows = draw.integers(40, size=(1100, 4))
+    classes, slots = draw.integers(6, size=1100), draw.integers(5, size=1100)
+    together.learn(windows, classes, 0.5, slots, batch_size=512)
+    for rows in np.split(np.arange(1100), [512, 1024]):
+        singly.learn(windows[rows], classes[rows], 0.5 * (len(rows) / 512) ** 0.5, slots[rows])
+    np.testing.assert_allclose(together.flat(), singly.flat(), atol=1e-6)
+    scores = together.log_probabilities(windows, classes, slots, batch_size=512)
+    np.testing.assert_allclose(scores, singly.log_probabilities(windows, classes, slots), atol=1e-5)
