export_long_table: skip the extra scan of the CSV it just wrote

Symptom: The export read every row three times: from the facts, from the CSV as plain text, and from the CSV again as typed rows.
Evidence: The text pass only looks for quoted line breaks. On 3,469,249 facts it took 14 of about 53 task seconds and two exchanges of its own.
Fix: Count rows with a line break during the write. If there are none, the files are split and read directly; otherwise they are scanned as before.
Effect: at 1 GB of input CPU 753 -> 656 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.39 -> 7.45 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 319 -> 117 MB; at 6 GB of input CPU 4207 -> 3201 s, shuffle 6.69 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 86.25 -> 44.61 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 319 -> 235 MB; with hot keys, at 1 GB of input CPU 809 -> 650 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.23 -> 7.38 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 319 -> 117 MB.

@@ -62,8 +62,8 @@ def check_observation_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_long_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The star joined into the long table, published as CSV and read back typed."""
     folder = output_dir or fresh_folder(spark, "export")
-    processed.write_long_table(read_star(spark, data_dir).long_table(), folder)
-    return processed.read_long_table(spark, folder)
+    plain = processed.write_long_table(read_star(spark, data_dir).long_table(), folder)
+    return processed.read_long_table(spark, folder, plain)
 
 
 def write_partitioned_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

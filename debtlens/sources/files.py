@@ -47,11 +47,14 @@ def with_standard_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*standard_names(rows.columns))
 
 
-def group_files(spark: SparkSession, path: str) -> list[FileGroup]:
+def group_files(spark: SparkSession, path: str, plain: bool = False) -> list[FileGroup]:
     """Group the files at a path by their header and by whether a quoted field runs over a line end.
 
     One parallel scan finds both. Files whose header itself spans lines each form a group of their own.
+    Files that are known to be ``plain``, with the same header and every record on one line, need no scan.
     """
+    if plain:
+        return [FileGroup([path], False)]
     lines = spark.read.text(path).select("value", "_metadata.*", F.monotonically_increasing_id().alias("number"))
     line = F.col("value")
     # The first split of a file is read by one task, whose rows are numbered in order.
@@ -86,17 +89,18 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, split: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, split: bool = True, plain: bool = False) -> DataFrame:
     """A UTF-8 CSV table, which must have the columns of ``schema``.
 
     An empty field is null and ``""`` is empty text. A record that doesn't fit stops the job. Without
-    ``split`` each file is read by one task, which spares a small table the scan for line breaks.
+    ``split`` each file is read by one task, which spares a small table the scan for line breaks. A table
+    that was just written without any is ``plain``, and is split without that scan.
     """
     require(spark, path, "the table")
     # Spark reads a quoted empty field as null unless null is given another spelling, so it gets one
     # that no text has. Unquoted empty fields are null all the same.
     options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    groups = group_files(spark, path) if split else [FileGroup([path], True)]
+    groups = group_files(spark, path, plain) if split else [FileGroup([path], True)]
     parts = (spark.read.csv(group.paths, schema, multiLine=group.multiline, **options) for group in groups)
     return reduce(DataFrame.unionByName, parts)
 

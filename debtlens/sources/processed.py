@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
@@ -76,14 +76,21 @@ def quality_document_path(folder: str) -> str:
     return child(folder, f"{QUALITY_DOCUMENT_NAME}.json")
 
 
-def write_long_table(long: DataFrame, folder: str) -> None:
-    """Replace the long table. Null and empty text are both written as an empty field."""
+def write_long_table(long: DataFrame, folder: str) -> bool:
+    """Replace the long table. Null and empty text are both written as an empty field.
+
+    Returns whether its files are plain, in that no text holds a line break.
+    """
     texts = {field.name: null_if_empty(field.name) for field in LONG_TABLE if field.dataType == TEXT}
-    write_csv(long.withColumns(texts), csv_path(folder, LONG_TABLE_NAME))
+    text, written = F.concat_ws("", *texts), Observation()
+    broken_rows = F.count_if(text.contains("\n") | text.contains("\r")).alias("broken_rows")
+    write_csv(long.withColumns(texts).observe(written, broken_rows), csv_path(folder, LONG_TABLE_NAME))
+    return written.get["broken_rows"] == 0
 
 
-def read_long_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_csv(spark, csv_path(folder, LONG_TABLE_NAME), LONG_TABLE)
+def read_long_table(spark: SparkSession, folder: str, plain: bool = False) -> DataFrame:
+    """The long table. If its writer has found it ``plain``, it is not scanned for line breaks first."""
+    return read_csv(spark, csv_path(folder, LONG_TABLE_NAME), LONG_TABLE, plain=plain)
 
 
 def summary_tables(summaries: Summaries) -> dict[str, DataFrame]:

@@ -13,7 +13,7 @@ from debtlens.schemas import ID, TEXT, schema_of
 from debtlens.session import session_settings
 from debtlens.sources import files, processed, storage
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import frame
+from tests.samples import TOTAL, fact, frame, write_tables
 
 AWKWARD_TEXTS = [None, "", " ", " a ", "a,b", '"', 'a""b', "a\nb", "a\r\nb", "a\rb", "\n"]
 AWKWARD_TEXTS += ["\\", '\\"', "#", "NA", "\xe9\u4e2d", "\uffff"]
@@ -62,6 +62,16 @@ def test_the_long_table_is_split(spark, small_dir, tmp_path):
         assert long.select(F.spark_partition_id()).distinct().count() > 5 * len(long.inputFiles())
 
 
+@pytest.mark.parametrize("text", [None, "", ' a, "b" ', "a\nb", "a\rb", "a\r\nb"])
+def test_an_export_is_scanned_for_line_breaks_only_if_it_holds_one(spark, tmp_path, executed_plans, text):
+    facts = [fact(1, "A", 5), fact(2, "A", 5), fact(3, "B", 7), fact(4, "UNKNOWN", 9)]
+    countries = [("A", "Land", None, text), ("B", "Isle"), ("UNUSED", "two\nlines")]
+    folder = write_tables(tmp_path, debt_data=facts, countries=countries, indicators=[(TOTAL, "Debt")])
+    long = warehouse.export_long_table(spark, folder, str(tmp_path / "export"))
+    assert_same_rows(long.select("debt_id", "region"), [(1, text or None), (2, text or None), (3, None)])
+    assert any("Scan text" in plan for plan in executed_plans) == bool({"\n", "\r"} & set(text or ""))
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_decimals_are_written_without_an_exponent(spark, tmp_path, ansi):
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
