dropped_rows_audit: shuffle the export once instead of two or three times

Symptom: The audit shuffled about five times the size of the files it read.
Evidence: All 26 columns were shuffled twice to merge copies (90 and 93 MB for 307,380 rows), and once more for the region join when that table is too large to broadcast.
Fix: Deal rows out once by country, which serves both the merge and the join. A scan of the key column finds tasks that would get more than an even share, and only their rows take the two-step path. Exports with few, large countries are dealt out by all identifiers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 665 -> 694 s, shuffle 1.86 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.81 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 144 -> 176 MB; at 6 GB of input CPU 2062 -> 1997 s, shuffle 10.85 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 4.23 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 665 -> 668 s, shuffle 1.88 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.80 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 144 -> 176 MB.

@@ -44,6 +44,9 @@ _ROWS_PER_SLICE = 100_000
 # One task compares the rows of about this much of an export's files, which take many times as much memory.
 _EXPORT_BYTES_PER_TASK = 1 << 22
 
+# Rows that are dealt out by a key fill their tasks less evenly, so they get this many times as many tasks.
+_KEY_SLACK = 1.25
+
 
 def require_columns(rows: DataFrame, names: Sequence[str], table: str) -> None:
     missing = [name for name in names if name not in rows.columns]
@@ -72,14 +75,41 @@ def normalize_cells(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"{trimmed_sql(without_marker_sql(cell))} AS {cell}" for cell in cells))
 
 
-def merge_copies(rows: DataFrame) -> DataFrame:
+def _export_tasks(rows: DataFrame, slack: float = 1) -> int:
+    needed = math.ceil(input_bytes(rows) / _EXPORT_BYTES_PER_TASK)
+    return math.ceil(slack * max(shuffle_partitions(rows.sparkSession), needed))
+
+
+def spreading_key(wide: DataFrame) -> tuple[list[str], Column]:
+    """A key that spreads most rows of a raw export evenly, and the condition for those that it would crowd together.
+
+    The key is the country, or all identifiers where countries are too large. A task is crowded if it would get
+    more rows than ``merge_copies`` gives it without a key. Only the key's columns are read to find that out.
+    """
+    tasks = _export_tasks(wide, _KEY_SLACK)
+    for key in (["country_code"], IDENTIFIERS):
+        # This is the task to which ``repartition`` sends the normalised row.
+        task = F.pmod(F.hash(*(F.expr(trimmed_sql(without_marker_sql(name))) for name in key)), tasks)
+        loads = dict(wide.groupBy(task).count().collect())
+        total = sum(loads.values())
+        crowded = {number: load for number, load in loads.items() if load > _KEY_SLACK * total / tasks}
+        if sum(crowded.values()) <= total / 2:
+            break
+    return key, task.isin(list(crowded))
+
+
+def merge_copies(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """The distinct rows, each with its number of ``_copies``, in as many tasks as the size of their files needs.
 
     Most rows have no copy, so a task that combined them as it read would hold its whole split. They are dealt out
     first instead, by content and split. That also lets a flood of copies meet only as one count per split.
+    Rows that a ``key`` spreads evenly hold no such flood. They are shuffled only once, and stay partitioned by it.
     """
     cells = [quoted(name) for name in rows.columns]
-    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(input_bytes(rows) / _EXPORT_BYTES_PER_TASK))
+    if key:
+        by_key = rows.repartition(_export_tasks(rows, _KEY_SLACK), *key)
+        return by_key.groupBy(*cells).agg(F.count("*").alias("_copies"))
+    tasks = _export_tasks(rows)
     dealt = rows.withColumn("_split", F.spark_partition_id()).repartition(tasks, *cells, "_split")
     counted = dealt.groupBy(*cells, "_split").agg(F.count("*").alias("_copies"))
     return counted.repartition(tasks, *cells).groupBy(*cells).agg(F.sum("_copies").alias("_copies"))

@@ -19,9 +19,9 @@ KEPT = "kept"
 STAGES = ("raw_rows", "deduplicated_rows", "filtered_rows")
 
 
-def count_copies(wide: DataFrame) -> DataFrame:
+def count_copies(wide: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """The distinct normalised rows, each with the number of ``_copies`` that the export holds."""
-    return cleaning.merge_copies(cleaning.normalize_cells(wide))
+    return cleaning.merge_copies(cleaning.normalize_cells(wide), key)
 
 
 def stage_counts() -> list[Column]:
@@ -77,6 +77,9 @@ def row_outcomes(release: Release, start_year: int = START_YEAR, end_year: int =
 
     ``row_count`` says how many raw rows a row stands for: the surplus copies of a repeated row
     share one ``duplicate`` row, so that a flood of copies is never gathered in one task.
+
+    One shuffle by country brings a row to its copies and to its metadata. Only the rows that this
+    would crowd into a task are first spread out, and so shuffled more often.
     """
     years = cleaning.usable_years(release.wide, start_year, end_year)
     countries = cleaning.country_attributes(release.country_meta)
@@ -90,7 +93,11 @@ def row_outcomes(release: Release, start_year: int = START_YEAR, end_year: int =
         .otherwise(KEPT)
     )
     shares = F.explode(F.create_map(outcome, F.lit(1), F.lit("duplicate"), F.col("_copies") - 1))
-    judged = count_copies(release.wide).join(regions, "country_code", "left")
+    key, crowded = cleaning.spreading_key(release.wide)
+    # Each part is joined on its own, since a union would lose the partitioning by country.
+    even = count_copies(release.wide.where(~crowded), key).join(regions, "country_code", "left")
+    uneven = count_copies(release.wide.where(crowded)).join(regions, "country_code", "left")
+    judged = even.unionByName(uneven)
     return judged.select(*release.wide.columns, shares.alias("outcome", "row_count")).where("row_count > 0")
 
 

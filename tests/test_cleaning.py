@@ -1,5 +1,6 @@
 """The rules of cleaning, one small case each."""
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from debtlens import Release
 from debtlens.operators import cleaning, dimensions, quality
+from debtlens.schemas import IDENTIFIERS
+from debtlens.session import shuffle_partitions
 from debtlens.sources.tables import RELEASE_TABLES, read_release
 from tests.comparison import assert_same_rows, plan_of, rows_of, steps_of
 from tests.samples import TOTAL, frame, wide_row
@@ -111,6 +114,41 @@ def test_each_raw_row_gets_the_first_outcome_that_applies(spark):
     }
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_the_audit_finds_copies_and_metadata_in_one_shuffle(spark):
+    wide = [wide_row(f"C{at % 1_000}", y2022=str(at % 2_000)) for at in range(3_000)]
+    outcomes = quality.row_outcomes(release_of(spark, wide, [(f"C{at}", "North") for at in range(900)]))
+    assert sum("Exchange" in step.split("\n")[0] and "y2022" in step for step in plan_of(outcomes).split("\n\n")) == 1
+    counts = [("kept", 1_800, 900), ("no_metadata", 200, 100), ("duplicate", 1_000, 1_000)]
+    assert_same_rows(quality.outcome_counts(outcomes), counts)
+
+
+@pytest.mark.parametrize(("countries", "key"), [(1_000, ["country_code"]), (3, IDENTIFIERS)])
+def test_no_task_gets_more_than_an_even_share_of_the_rows_dealt_out_by_key(spark, countries, key):
+    rows = [wide_row(f" C{at % countries}", f"S{at}") for at in range(3_000)] + [wide_row("HOT")] * 1_000
+    wide = frame(spark, "debt_wide", rows)
+    found, crowded = cleaning.spreading_key(wide)
+    even = quality.count_copies(wide.where(~crowded), found)
+    loads = Counter(task for (task,) in rows_of(even.select(F.spark_partition_id())))
+    assert found == key
+    assert even.where("country_code = 'HOT'").isEmpty()
+    assert loads.total() > 2_500 and max(loads.values()) <= len(rows) / shuffle_partitions(spark)
+
+
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize("countries", [2, 500])
+def test_the_audit_merges_padded_null_and_flooding_copies(spark, countries):
+    wide = [wide_row(f"C{at % countries}", f"S{at}", y2022="1") for at in range(1_000)]
+    wide += [row | {"country_code": f"{row['country_code']}\xa0"} for row in wide[:100]]
+    wide += [wide_row(None, y2022="1") | {"country_code": code} for code in (None, "NA", "", " NA ", " ")]
+    wide += [{}, {"country_code": "null"}, {"series_code": ""}] * 100
+    meta = [(f"C{at}", "North") for at in range(countries)] * 2 + [(None, "North"), (" NA", None)]
+    outcomes = quality.row_outcomes(release_of(spark, wide, meta))
+    counts = [("kept", 1_000, countries), ("duplicate", 401, min(countries, 100)), ("other_counterpart", 1, 0)]
+    assert_same_rows(quality.outcome_counts(outcomes), [*counts, ("no_metadata", 2, 1), ("no_region", 1, 1)])
+    assert outcomes.where("outcome = 'duplicate'").count() == 102
+
+
 def test_dimensions_sort_descriptions_and_not_observations(spark):
     renamed = wide_row(y2010="1", y2012="3") | {"country_name": "Zed", "series_name": "Old debt (current US$)"}
     panel = cleaning.clean_panel(release_of(spark, [wide_row(y2011="2", y2012="4"), renamed]))
