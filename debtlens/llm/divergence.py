quality_rules: find the common words without shuffling the vocabulary

Symptom: The quality rules shuffled 368 MB for 0.51 GB of documents, although no text is shuffled.
Evidence: 328 MB were 17,352,627 partial counts of every word of every task, of which only 24 words per language are kept.
Fix: A small preview names likely words. The pass over all documents counts those one by one and the others by hash bucket, which bounds them from above. A language in which a bucket reaches the leaders is recounted word by word, so the list stays exact.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 772 -> 747 s, shuffle 0.31 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.87 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 134 -> 68 MB; at 6 GB of input CPU 5154 -> 4868 s, shuffle 2.37 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 18.64 GB, longest task 72 -> 72 s, peak JVM execution memory of a task 235 -> 117 MB; with hot keys, at 0.6 GB of input CPU 484 -> 462 s, shuffle 0.15 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.57 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 84 -> 68 MB.

@@ -25,6 +25,13 @@ _REPEAT_WINDOW = 8
 # A window's place takes this many bits below its hash. Such numbers sort far faster than structs.
 _PLACE_BITS = 32
 
+# A word is likely to be common if, in a preview, it reaches a share of the uses of its language's first word.
+# Other words are counted in buckets, many more than a document has words. These numbers affect only the cost.
+_PREVIEW_SHARE = 0.01
+_LIKELY_SHARE = 0.05
+_MAX_LIKELY = 1 << 16
+_BUCKETS = 1 << 13
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -90,10 +97,48 @@ def js_distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms) / 2, F.lit(0.0)))
 
 
+def _word_uses(texts: DataFrame) -> DataFrame:
+    """A row of ``lang`` and ``word`` for each distinct word of each document."""
+    return texts.select("lang", F.explode_outer(F.array_distinct(words_of("text"))).alias("word")).dropna(subset="word")
+
+
+def _most_used(uses: DataFrame, size: int) -> DataFrame:
+    """The ``size`` most frequent rows of each language. A tie goes to a null word, and then to the lower one."""
+    counts = uses.groupBy(*uses.columns).count()
+    return top_per_group(counts, ["lang"], [F.desc("count"), F.asc_nulls_first("word")], size)
+
+
+def _likely_words(texts: DataFrame) -> DataFrame:
+    """The ``lang`` and ``word`` of at most ``_MAX_LIKELY`` words that are frequent in a preview of the documents."""
+    seen = store(_word_uses(texts.sample(_PREVIEW_SHARE, seed=0)).groupBy("lang", "word").count().where("count > 1"))
+    peaks = store(seen.groupBy("lang").agg(F.max("count").alias("peak")))
+    frequent = seen.join(peaks, "lang").where(F.col("count") >= _LIKELY_SHARE * F.col("peak"))
+    return frequent.orderBy(F.desc("count")).limit(_MAX_LIKELY).select("lang", "word")
+
+
+def _common_words(texts: DataFrame, size: int) -> DataFrame:
+    """Exactly the ``size`` words that most documents of each language use, without shuffling its vocabulary.
+
+    Over all documents, likely words are counted one by one and the others by hash bucket. No word is used more
+    than its bucket, so likely words that beat every bucket are the true leaders. A language in which a bucket
+    is among the leaders is counted again, word by word.
+    """
+    key = F.xxhash64("lang", "word")
+    likely = store(_likely_words(texts).select(key.alias("likely")).distinct())
+    is_likely = F.isnotnull("likely")
+    word, bucket = F.when(is_likely, F.col("word")), F.when(~is_likely, F.pmod(key, _BUCKETS))
+    uses = _word_uses(texts).join(F.broadcast(likely), key == F.col("likely"), "left")
+    tallied = _most_used(uses.select("lang", word.alias("word"), bucket.alias("bucket")), size)
+    leaders = store(tallied.select("lang", "word"))
+    unsure = leaders.where(F.isnull("word")).select("lang")
+    if unsure.isEmpty():
+        return leaders
+    recounted = _most_used(_word_uses(texts.join(unsure, "lang", "left_semi")), size)
+    return leaders.join(unsure, "lang", "left_anti").unionByName(recounted.select("lang", "word"))
+
+
 def _measure(texts: DataFrame, rules: Rules) -> DataFrame:
-    uses = texts.select("lang", F.explode_outer(F.array_distinct(words_of("text"))).alias("word"))
-    counts = uses.dropna(subset="word").groupBy("lang", "word").count()
-    leaders = top_per_group(counts, ["lang"], [F.desc("count"), "word"], rules.common_words)
+    leaders = _common_words(texts, rules.common_words)
     listed = F.array_join(F.transform(F.sort_array(F.collect_list("word")), _list_item), ",")
     common = store(leaders.groupBy("lang").agg(listed.alias("common")))
 
