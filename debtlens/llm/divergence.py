@@ -65,7 +65,9 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     are measured whole, and rows with repeated or null ids are judged one by one.
     """
     measures = store(_measure(texts_of(docs, or_empty("lang")), rules))
-    pool = measures.where(~F.col("base_failed"))
+    # The sizes are the sums of the histograms, so they tell no further documents apart.
+    profiles = measures.select("lang", "character_counts", "word_counts", "n_chars", "n_words", "base_failed")
+    pool = store(profiles.where(~F.col("base_failed")).distinct())
     typical = _compare(pool, _references(pool, rules), rules).where("kept")
     return _compare(measures, _references(typical, rules), rules).select(
         "doc_id",
@@ -233,12 +235,11 @@ def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(entries), twins)
 
 
-def _references(measures: DataFrame, rules: Rules) -> DataFrame:
+def _references(pool: DataFrame, rules: Rules) -> DataFrame:
     def pooled(name: str, bins: int) -> Column:
         return F.expr(f"array({', '.join(f'sum({name}[{index}])' for index in range(bins))})")
 
-    languages = measures.select("lang", "character_counts", "word_counts").distinct().groupBy("lang")
-    references = languages.agg(
+    references = pool.groupBy("lang").agg(
         F.count("*").alias("documents"),
         pooled("character_counts", len(_MARKED_CLASSES) + 3).alias("character_reference"),
         pooled("word_counts", rules.common_words + 1).alias("word_reference"),
